@@ -3,9 +3,11 @@
 from collections.abc import Iterable
 from enum import Enum
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+_SHORT_FRAME = 4
+
 
 class MeanFrame(Enum):
     """The rows that a rolling mean covers."""
@@ -20,12 +22,22 @@ def unit_lags(window: WindowSpec, offsets: Iterable[int] = (1, 2, 3)) -> dict[st
     return {f"lag{offset}_units": F.lag("units_sold", offset).over(window) for offset in offsets}
 
 
-def rolling_mean(window: WindowSpec, size: int, frame: MeanFrame, value: str = "units_sold") -> Column:
-    """The mean of the non-null values in a frame of ``size`` rows."""
+def rolling_mean(window: WindowSpec, size: int, frame: MeanFrame) -> Column:
+    """The mean of the non-null ``units_sold`` in a frame of ``size`` rows.
+
+    Spark adds up a sliding frame anew for every row. A long one is therefore taken as the difference
+    of two running totals, which is exact for whole units.
+    """
     last = 0 if frame is MeanFrame.TRAILING else -1
-    rows = window.rowsBetween(last - size + 1, last)
-    mean = F.avg(value).over(rows)
-    return F.when(F.count(value).over(rows) == size, mean) if frame is MeanFrame.PRIOR_FULL else mean
+
+    def in_frame(total: Column) -> Column:
+        if size <= _SHORT_FRAME:
+            return total.over(window.rowsBetween(last - size + 1, last))
+        through_frame = total.over(window.rowsBetween(Window.unboundedPreceding, last))
+        return through_frame - F.zeroifnull(total.over(window.rowsBetween(Window.unboundedPreceding, last - size)))
+
+    units, days = in_frame(F.sum("units_sold")), in_frame(F.count("units_sold"))
+    return F.when(days >= (size if frame is MeanFrame.PRIOR_FULL else 1), units / days)
 
 
 def row_mean(*columns: str) -> Column:

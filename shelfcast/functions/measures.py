@@ -40,12 +40,14 @@ def mape_epsilon(actual: str = ACTUAL, predicted: str = PREDICTION) -> Column:
 
 
 def correlation(first: str, second: str) -> Column:
-    """Pearson correlation over the rows that have both values.
+    """Pearson correlation over the rows that have both values; null where either side is constant.
 
-    It is null where either side is constant, a case in which ``corr`` raises under ANSI arithmetic.
+    ``corr`` raises on a constant under ANSI arithmetic, or returns noise if rounding leaves it a tiny variance.
     """
+    has_both = F.col(first).isNotNull() & F.col(second).isNotNull()
+    x, y = F.when(has_both, F.col(first)), F.when(has_both, F.col(second))
     spread = F.sqrt(F.regr_sxx(first, second) * F.regr_syy(first, second))
-    return F.try_divide(F.regr_sxy(first, second), spread)
+    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), F.try_divide(F.regr_sxy(first, second), spread))
 
 
 def band_start(value: str, width: int) -> Column:

@@ -2,11 +2,12 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from shelfcast.functions.names import clean_name
 from shelfcast.schema import ESSENTIAL_COLUMNS
@@ -45,6 +46,13 @@ def parse_dates(rows: DataFrame, pattern: str | None = None) -> DataFrame:
     return rows.withColumn("date", F.try_to_date("date", pattern))
 
 
+def parse_text_columns(rows: DataFrame, declared: Iterable[StructField]) -> DataFrame:
+    """Give text columns their declared type, matched by name. A value that does not fit fails the job."""
+    text = {name for name, type_name in rows.dtypes if type_name == "string"}
+    typed = {field.name: F.col(field.name).cast(field.dataType) for field in declared if field.name in text}
+    return rows.withColumns(typed)
+
+
 def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows that have a value in each of the columns, with filters that reach the scan."""
     for column in columns:

@@ -11,6 +11,7 @@ from shelfcast.functions.pricing import price_position, promo_from_text
 from shelfcast.operators.cleaning import drop_incomplete
 from shelfcast.operators.ordering import with_running_total
 from shelfcast.schema import KEY, SERIES, TARGET
+from shelfcast.sources.tables import small_table
 
 PLOT_MEASURES = ("price", "discount", "units_sold")
 
@@ -19,20 +20,14 @@ _WHISKER_REACH = 1.5
 _FENCE_TOLERANCE = 1e-9
 
 
-def measure_values(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The rows that have every measure, in long form: the ``keep`` columns, ``measure`` and ``value``."""
-    complete = drop_incomplete(rows, [*keep, *measures])
-    doubles = complete.select(*keep, *(F.col(name).cast("double") for name in measures))
-    return doubles.unpivot(list(keep), list(measures), "measure", "value")
-
-
 def box_plot(rows: DataFrame, measures: Sequence[str] = PLOT_MEASURES) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts.
 
     Ranks come from a distributed running total over value counts, where ``percentile`` would gather
     all distinct values in one task.
     """
-    counts = measure_values(rows, measures).groupBy("measure", "value").count()
+    doubles = drop_incomplete(rows, measures).select([F.col(name).cast("double") for name in measures])
+    counts = doubles.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count()
     ranked = with_running_total(counts, ["measure", "value"], "count", "through")
     # All measures have the same n rows, so the running total passes a multiple of n between measures.
     n = ranked.agg((F.sum("count") / len(measures)).cast("long")).scalar()
@@ -89,17 +84,20 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str] = PLOT_MEASURES)
 
 
 def target_correlations(features: DataFrame, names: Sequence[str], target: str = TARGET) -> DataFrame:
-    """Each feature's Pearson correlation with the target, over the rows where the feature has a value."""
-    cells = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("n"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            correlation(name, target).alias("correlation"),
+    """Each feature's Pearson correlation with the target, over the rows that have both."""
+    doubles = drop_incomplete(features, [target]).select([F.col(name).cast("double") for name in (target, *names)])
+    # A row without any value counts nowhere, but lists its feature even if the table is empty.
+    every_feature = small_table(features.sparkSession, [(name,) for name in names], "feature string")
+    return (
+        doubles.unpivot(target, list(names), "feature", "value")
+        .unionByName(every_feature, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(
+            F.count("value").alias("n"),
+            (F.count(target) - F.count("value")).alias("null_count"),
+            correlation("value", target).alias("correlation"),
         )
-        for name in names
-    ]
-    return features.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    )
 
 
 def demand_by_driver(facts: DataFrame) -> DataFrame:

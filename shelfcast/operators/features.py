@@ -143,5 +143,6 @@ def _all_features(facts: DataFrame, conventions: Conventions) -> DataFrame:
             "_date_after_next": F.lead("date", 2).over(window),
         }
 
-    rows = over_series(facts, record_order(facts), columns, before=3, after=2, distinct=conventions.drop_repeats)
+    order = record_order(facts)
+    rows = over_series(facts, order, columns, before=len(LAGS), after=2, distinct=conventions.drop_repeats)
     return with_row_features(rows, weather, conventions)

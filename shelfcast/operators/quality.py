@@ -89,7 +89,7 @@ def store_and_product_differences(rows: DataFrame, stores: DataFrame, products:
 
 
 def integrity_checks(facts: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Check that no key repeats, that every store reports every product daily, and that the stores are the listed ones."""
+    """Check that no key repeats, every store reports every product daily, and the stores are the listed ones."""
     per_store = (
         facts.groupBy(*KEY)
         .count()

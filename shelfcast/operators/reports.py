@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import drop_incomplete
-from shelfcast.operators.skew import salted_join
-from shelfcast.schema import KEY
+from shelfcast.operators.skew import HotSeries, salted_join
+from shelfcast.schema import FEED_SCHEMA, KEY
 
 STAMP = ("reported_at", "report_id")
 
@@ -35,18 +35,17 @@ def earlier_and_later(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def as_history(rows: DataFrame) -> DataFrame:
     """Mark rows as ``kept`` from the initial load. They have no stamp, so any report replaces them."""
-    return rows.withColumns(
-        {"origin": F.lit("kept"), "report_id": F.lit(None).cast("long"), "reported_at": F.lit(None).cast("timestamp_ntz")}
-    )
+    no_stamp = {name: F.lit(None).cast(FEED_SCHEMA[name].dataType) for name in STAMP}
+    return rows.withColumns({"origin": F.lit("kept"), **no_stamp})
 
 
-def apply_reports(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_reports(stored: DataFrame, winners: DataFrame, hot: HotSeries | None = None) -> DataFrame:
     """Merge ``newest_reports`` into stored rows that have an ``origin`` and a stamp.
 
     A reported key ends up with one row: ``updated`` if the initial load had the key, else
     ``inserted``. All other rows stay, repeats included.
     """
-    marked = salted_join(stored, winners.select(*KEY, F.lit(True).alias("_reported")), KEY, "left")
+    marked = salted_join(stored, winners.select(*KEY, F.lit(True).alias("_reported")), KEY, "left", hot)
     untouched = marked.where(F.col("_reported").isNull()).select(*stored.columns)
     contenders = marked.where("_reported").select(*stored.columns)
     contenders = contenders.unionByName(winners.withColumn("origin", F.lit("inserted")).select(*stored.columns))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.cleaning import drop_incomplete
 from shelfcast.operators.features import history_columns
 from shelfcast.operators.reports import STAMP, apply_reports, as_history
-from shelfcast.operators.skew import over_series, salted_join
+from shelfcast.operators.skew import HotSeries, find_hot_series, over_series, salted_join
 from shelfcast.schema import KEY, LAGS, ROLLING_MEAN, SERIES, TARGET
 from shelfcast.sources.scratch import materialize
 
@@ -22,7 +22,8 @@ _STORED = (*ROLLING_COLUMNS, "next_date", "origin", *STAMP)
 
 def initial_rows(facts: DataFrame) -> DataFrame:
     """The rolling features of the distinct records that have a complete key."""
-    rows = over_series(drop_incomplete(facts, KEY), ["date", "units_sold"], _columns, before=3, after=1, distinct=True)
+    records = drop_incomplete(facts, KEY)
+    rows = over_series(records, ["date", "units_sold"], _columns, before=len(LAGS), after=1, distinct=True)
     return as_history(rows).select(*_STORED)
 
 
@@ -31,21 +32,19 @@ def recomputed_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
     ``changed`` marks the reported rows and the neighbours whose features they feed.
     """
-    earliest = winners.agg(F.min("date")).scalar()
-    open_rows = stored.where(F.col("next_date").isNull() | (F.col("next_date") >= earliest))
-    stale = materialize(_with_first_change(open_rows, winners).where(_is_stale()))
+    earliest = winners.agg(F.min("date")).first()[0]
+    open_rows = stored.where(F.col("next_date").isNull() | (F.col("next_date") >= F.lit(earliest)))
+    hot = find_hot_series(open_rows)
+    stale = materialize(_with_first_change(open_rows, winners, hot).where(_is_stale()))
 
-    records = apply_reports(stale.select(*_RECORD, F.lit(False).alias("_new")), winners.withColumn("_new", F.lit(True)))
-    earlier_units = F.create_map(*(part for back, lag in enumerate(LAGS, 1) for part in (F.lit(back), F.col(lag))))
-    context = stale.where(F.col("date") < F.col("_first_change")).select(
-        *KEY, F.explode(earlier_units).alias("_back", "units_sold")
-    )
+    old, new = stale.select(*_RECORD, F.lit(False).alias("_new")), winners.withColumn("_new", F.lit(True))
+    rows = apply_reports(old, new, hot).unionByName(_earlier_units(stale), allowMissingColumns=True)
 
     def columns(window: WindowSpec) -> dict[str, Column]:
-        return {**_columns(window), "changed": F.max("_new").over(window.rowsBetween(-3, 1))}
+        return {**_columns(window), "changed": F.max("_new").over(window.rowsBetween(-len(LAGS), 1))}
 
-    rows = records.unionByName(context, allowMissingColumns=True)
-    rows = over_series(rows, ["date", F.desc_nulls_last("_back"), "units_sold"], columns, before=3, after=1)
+    order = ["date", F.desc_nulls_last("_back"), "units_sold"]
+    rows = over_series(rows, order, columns, before=len(LAGS), after=1, hot=hot)
     return rows.where(F.col("_back").isNull()).select(*_STORED, "changed")
 
 
@@ -58,8 +57,16 @@ def _columns(window: WindowSpec) -> dict[str, Column]:
     return {**history_columns(window), "next_date": F.lead("date").over(window)}
 
 
-def _with_first_change(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    return salted_join(stored, winners.groupBy(*SERIES).agg(F.min("date").alias("_first_change")), SERIES, "left")
+def _earlier_units(stale: DataFrame) -> DataFrame:
+    """The lags of each series' first stale row as rows of their own, ``_back`` rows before it."""
+    lags = F.map_from_arrays(F.lit(list(range(1, len(LAGS) + 1))), F.array(*LAGS))
+    first_rows = stale.where(F.col("date") < F.col("_first_change"))
+    return first_rows.select(*KEY, F.explode(lags).alias("_back", "units_sold"))
+
+
+def _with_first_change(stored: DataFrame, winners: DataFrame, hot: HotSeries | None = None) -> DataFrame:
+    first_changes = winners.groupBy(*SERIES).agg(F.min("date").alias("_first_change"))
+    return salted_join(stored, first_changes, SERIES, "left", hot)
 
 
 def _is_stale() -> Column:

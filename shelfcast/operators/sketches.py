@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import drop_incomplete
-from shelfcast.operators.distributions import PLOT_MEASURES, measure_values
+from shelfcast.operators.distributions import PLOT_MEASURES
 from shelfcast.schema import KEY, SERIES
 
 # A theta sketch of 2^14 entries is exact up to that many values and has a 0.8% standard error beyond.
@@ -24,11 +24,12 @@ def monthly_key_counts(facts: DataFrame) -> DataFrame:
     ids = {"store_count": ["store_id"], "product_count": ["product_id"], "series_count": SERIES}
     sketches = [F.theta_sketch_agg(F.xxhash64(*ids[name]), _THETA_LOG_ENTRIES).alias(name) for name in ids]
     estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, _THETA_LOG_ENTRIES)).alias(name) for name in ids]
+    month_name = F.substring_index(F.col("month").cast("string"), "-", 2)
     return (
         drop_incomplete(facts, KEY)
         .groupBy(F.trunc("date", "month").alias("month"))
         .agg(F.count("*").alias("row_count"), *sketches)
-        .withColumn("time_span", F.explode(F.array(F.substring_index(F.col("month").cast("string"), "-", 2), F.lit("all"))))
+        .withColumn("time_span", F.explode(F.array(month_name, F.lit("all"))))
         .groupBy("time_span")
         .agg(F.sum("row_count").alias("row_count"), *estimates)
     )
@@ -36,13 +37,14 @@ def monthly_key_counts(facts: DataFrame) -> DataFrame:
 
 def quantiles_by(rows: DataFrame, group: str, measures: Sequence[str] = PLOT_MEASURES) -> DataFrame:
     """Estimated quartiles and 99th percentile of each measure per group, within 0.01% in rank."""
-    quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    shares = list(_QUANTILES.values())
+    sketches = [F.percentile_approx(F.col(m).cast("double"), shares, _QUANTILE_ACCURACY).alias(m) for m in measures]
     return (
-        measure_values(rows, measures, keep=[group])
-        .groupBy(group, "measure")
-        .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
-        .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(_QUANTILES)})
-        .drop("quantiles")
+        drop_incomplete(rows, [group, *measures])
+        .groupBy(group)
+        .agg(F.count("*").alias("n"), *sketches)
+        .unpivot([group, "n"], list(measures), "measure", "quantiles")
+        .select(group, "measure", "n", *(F.col("quantiles")[at].alias(name) for at, name in enumerate(_QUANTILES)))
     )
 
 

@@ -3,6 +3,7 @@
 A healthy series has one row per day, but null ids, a stuck sender or a mass of copies can pile up
 under one store and product. Each operator here first counts rows per series, a pass over two
 columns. Ordinary series then take the plain plan; hot ones are split, with exactly the same result.
+Steps over the same rows can share one count by passing ``hot``.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,16 +22,17 @@ DEFAULT_HOT_ROWS = 10_000
 _HOT_SHARE_OF_PARTITION = 0.25
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+HotSeries = dict[int, int]
 
 
-def find_hot_series(rows: DataFrame) -> dict[int, int]:
+def find_hot_series(rows: DataFrame) -> HotSeries:
     """Map the hash of each hot series to the number of tasks that it should be spread over.
 
     A hot series holds more than one of ``shares`` equal shares of the rows, so fewer than ``shares``
     can exist. A series whose hash collides with a hot one is merely split as well.
     """
     spark = rows.sparkSession
-    shares = ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / _HOT_SHARE_OF_PARTITION)
+    shares = ceil(_shuffle_partitions(spark) / _HOT_SHARE_OF_PARTITION)
     sizes = rows.groupBy(_series_hash()).count().where(F.col("count") > _hot_rows(spark))
     largest = sizes.orderBy(F.desc("count")).limit(shares).collect()
     if not largest:
@@ -40,41 +42,62 @@ def find_hot_series(rows: DataFrame) -> dict[int, int]:
 
 
 def over_series(
-    rows: DataFrame, order: Order, columns: WindowColumns, *, before: int, after: int, distinct: bool = False
+    rows: DataFrame,
+    order: Order,
+    columns: WindowColumns,
+    *,
+    before: int,
+    after: int,
+    distinct: bool = False,
+    hot: HotSeries | None = None,
 ) -> DataFrame:
     """Add window columns that look at most ``before`` rows back and ``after`` rows ahead in a series.
 
     With ``distinct``, repeated rows are dropped first; for ordinary series this shares the window's shuffle.
     """
-    hot = find_hot_series(rows)
+    if hot is None:
+        hot = find_hot_series(rows)
     if not hot:
         return _over_whole_series(rows, order, columns, distinct)
     ordinary = _over_whole_series(rows.where(~_is_among(hot)), order, columns, distinct)
     crowded = rows.where(_is_among(hot))
-    return ordinary.unionByName(_over_blocks(crowded.distinct() if distinct else crowded, order, columns, before, after))
+    if distinct:
+        crowded = crowded.distinct()
+    return ordinary.unionByName(_over_blocks(crowded, order, columns, before, after))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotSeries | None = None
+) -> DataFrame:
     """Join rows of any skew to a ``lookup`` that has few rows per key; the keys include the series.
 
     Rows of a hot series are dealt to several tasks, each of which gets a copy of that series' lookup
     rows. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    return _join_with_salts(rows, lookup, keys, how, find_hot_series(rows))
+    if hot is None:
+        hot = find_hot_series(rows)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    tasks_by_series = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    tasks = F.when(_is_among(hot), tasks_by_series[_series_hash()]).otherwise(1)
+    # The input partition spreads equal rows. Unlike a random salt, it is the same when a task is retried.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), tasks)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def match_all(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner`` or ``left`` join on keys that include the series, where either side may be skewed."""
-    hot = find_hot_series(right)
-    if not hot:
-        return salted_join(left, right, keys, how)
-    is_hot = _is_among(hot)
-    ordinary = salted_join(left.where(~is_hot), right.where(~is_hot), keys, how)
+    hot_left, hot_right = find_hot_series(left), find_hot_series(right)
+    if not hot_right:
+        return salted_join(left, right, keys, how, hot_left)
+    is_hot = _is_among(hot_right)
+    ordinary = salted_join(left.where(~is_hot), right.where(~is_hot), keys, how, hot_left)
     left, right = left.where(is_hot), right.where(is_hot)
-    joined = ordinary.unionByName(_join_with_salts(right, left, keys, "inner", hot))
+    joined = ordinary.unionByName(salted_join(right, left, keys, "inner", hot_right))
     if how == "inner":
         return joined
-    unmatched = salted_join(left, right.select(*keys).distinct(), keys, "left_anti")
+    unmatched = salted_join(left, right.select(*keys).distinct(), keys, "left_anti", hot_left)
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -82,11 +105,15 @@ def _hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _series_hash() -> Column:
     return F.xxhash64(*SERIES)
 
 
-def _is_among(hot: dict[int, int]) -> Column:
+def _is_among(hot: HotSeries) -> Column:
     return _series_hash().isin(*hot)
 
 
@@ -104,20 +131,9 @@ def _over_blocks(rows: DataFrame, order: Order, columns: WindowColumns, before:
     return (
         with_position(rows, [*SERIES, *order], "_position")
         .withColumn("_block", F.explode(blocks_that_need_row))
+        # Near copies compress so well that adaptive execution would merge the blocks back into one task.
+        .repartition(_shuffle_partitions(rows.sparkSession), "_block")
         .withColumns(columns(Window.partitionBy("_block", *SERIES).orderBy(position)))
         .where(F.col("_block") == F.floor(position / size))
         .drop("_position", "_block")
     )
-
-
-def _join_with_salts(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: dict[int, int]
-) -> DataFrame:
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    tasks_by_series = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    tasks = F.when(_is_among(hot), tasks_by_series[_series_hash()]).otherwise(1)
-    # The input partition spreads equal rows. Unlike a random salt, it is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), tasks)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")

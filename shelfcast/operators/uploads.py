@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.csv import VALUE_PATTERNS, parse_value, split_header, split_record, unquote
+from shelfcast.functions.csv import VALUE_PATTERNS, parse_value, split_header, split_record
 from shelfcast.functions.names import clean_name_column
 from shelfcast.schema import RAW_SCHEMA
 from shelfcast.sources.scratch import materialize
@@ -42,7 +42,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .join(widths, "file_name")
         .withColumn("fields", split_record(F.col("line_text")))
         .select("file_name", F.posexplode(F.when(F.size("fields") == F.col("width"), F.col("fields"))))
-        .select("file_name", (F.col("pos") + 1).alias("position"), unquote(F.col("col")).alias("text"))
+        .select("file_name", (F.col("pos") + 1).alias("position"), F.col("col").alias("text"))
     )
     every_position = widths.select("file_name", F.explode(F.sequence(F.lit(1), "width")).alias("position"))
     text, narrowest, widest = F.col("text"), F.min("rank"), F.max("rank")
@@ -70,9 +70,9 @@ def check_lines(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
     accepted = _headers(lines).where(F.transform("names", clean_name_column) == F.lit(schema.names))
     accepted = materialize(accepted.select("file_name", F.lit(True).alias("_accepted")))
 
-    texts = {f"_text_{name}": _field_text(F.get("_fields", index)) for index, name in enumerate(schema.names)}
-    values = {f.name: parse_value(F.col(f"_text_{f.name}"), f.dataType.simpleString()) for f in schema}
-    unfit = [F.when(F.col(f"_text_{name}").isNotNull() & F.col(name).isNull(), name) for name in schema.names]
+    texts = {name: F.get("_fields", index) for index, name in enumerate(schema.names)}
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    unfit = [F.when(F.col(name).isNull() & (texts[name] != ""), name) for name in texts if types[name] != "string"]
     reason = (
         F.when(F.col("_accepted").isNull(), "bad_header")
         .when(~F.array_size("_fields").eqNullSafe(len(schema)), "bad_shape")
@@ -83,9 +83,8 @@ def check_lines(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
         _body(lines)
         .join(accepted, "file_name", "left")
         .withColumn("_fields", split_record(F.col("line_text")))
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("_unfit", F.coalesce(*unfit))
+        .withColumns({name: parse_value(text, types[name]) for name, text in texts.items()})
+        .withColumn("_unfit", F.coalesce(*unfit, F.lit(None).cast("string")))
         .withColumn("reason", reason)
         # Filters stop at a generator. Pushed further down, they would parse the line again for each field.
         .select("file_name", "line_no", "line_text", *schema.names, F.inline(F.array(verdict)))
@@ -105,18 +104,15 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    first_lines = lines.where(F.col("line_no") == 1)
-    headers = first_lines.select("file_name", split_header(F.col("line_text")).alias("names"))
-    return headers.where(F.col("names").isNotNull())
+    is_first = F.col("line_no") == 1
+    # Without this guard, a filter on the names could be pushed to the scan and parse every line as a header.
+    names = F.when(is_first, split_header(F.col("line_text")))
+    return lines.where(is_first).select("file_name", names.alias("names")).where(F.col("names").isNotNull())
 
 
 def _body(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1)
 
 
-def _field_text(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), unquote(field))
-
-
 def _rank_of_narrowest_type(text: Column) -> Column:
     return F.coalesce(*(F.when(parse_value(text, name).isNotNull(), rank) for rank, name in enumerate(_TYPES)))
