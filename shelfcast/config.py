@@ -101,6 +101,7 @@ class Config:
     """Settings of a whole run, from uploaded files to dashboard extracts."""
 
     table_prefix: str = "demand_"
+    partition_grain: str = "month"
     training: TrainingConfig = TrainingConfig()
     forecast: ForecastConfig = ForecastConfig()
     dashboard: DashboardConfig = DashboardConfig()

@@ -1,13 +1,42 @@
-"""The profiling job: a first look at a catalog table."""
+"""The profiling jobs: a first look at a catalog table, and the full exploratory report."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.cleaning import standardise_columns
-from shelfcast.operators.profiling import column_profile
+from shelfcast.concurrency import run_together
+from shelfcast.operators import distributions, profiling, quality
+from shelfcast.operators.cleaning import require_columns, standardise_columns
+from shelfcast.schema import FACT_COLUMNS
+from shelfcast.sources.tables import write_csv
+
+_REPORTS = {
+    "columns": profiling.column_profile,
+    "product_coverage": profiling.product_coverage,
+    "weather": profiling.weather_summary,
+    "promotion_spellings": profiling.promotion_spellings,
+    "daily_totals": profiling.daily_totals,
+    "low_sales": profiling.low_sales_by_product,
+    "box_plot": distributions.box_plot,
+    "correlations": distributions.correlation_matrix,
+    "histogram": distributions.histogram,
+    "series_completeness": quality.series_completeness,
+}
 
 
 def profile_table(spark: SparkSession, table_name: str, example_rows: int = 5) -> DataFrame:
     """Show a few example rows of the table and return the profile of its columns over all rows."""
     table = standardise_columns(spark.table(table_name))
     table.show(example_rows)
-    return column_profile(table)
+    return profiling.column_profile(table)
+
+
+def store_profile(facts: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Replace one CSV subfolder of ``folder`` per exploratory table, and return the stored tables by name."""
+
+    def store(name: str) -> DataFrame:
+        return write_csv(_REPORTS[name](facts), f"{folder}/{name}")
+
+    require_columns(facts, FACT_COLUMNS, "The daily table")
+    stored = run_together(facts.sparkSession, [partial(store, name) for name in _REPORTS])
+    return dict(zip(_REPORTS, stored, strict=True))

@@ -61,7 +61,7 @@ class Workflow:
     def _stage(self, name: str, work: Callable[[], RowCounts], *inputs: object) -> RowCounts:
         receipt = f"{self.folder}/receipts/{name}.json"
         fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()
-        earlier = json.loads(filesystem.read_text(self.spark, receipt) or "{}")
+        earlier = self._read_receipt(receipt)
         if earlier.get("inputs") == fingerprint:
             logger.info("Stage %s is already finished", name)
             return earlier["row_counts"]
@@ -72,6 +72,13 @@ class Workflow:
         filesystem.write_text(self.spark, receipt, json.dumps({"inputs": fingerprint, "row_counts": counts}))
         return counts
 
+    def _read_receipt(self, path: str) -> dict:
+        """A receipt that is absent, withdrawn or cut off by a stop vouches for nothing."""
+        try:
+            return json.loads(filesystem.read_text(self.spark, path))
+        except json.JSONDecodeError:
+            return {}
+
     @property
     def _table_folder(self) -> str:
         return f"{self.folder}/tables/{RAW_TABLE}"

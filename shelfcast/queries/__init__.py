@@ -4,3 +4,22 @@
 session's checkpoint folder. Where SQL can state a result, a constant beside the query does so in
 DuckDB's dialect, as directly as possible; the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.queries import accuracy, dashboards, features, feed, forecasts, models, profiling, quality, uploads
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query under its function's name."""
+    return {
+        name: function
+        for module in (uploads, profiling, quality, features, models, forecasts, accuracy, dashboards, feed)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -37,7 +37,8 @@ DAILY = f"""daily AS (
 
 WINNERS = f"""winners AS (
     SELECT * FROM fact_feed WHERE {HAS_KEY}
-    QUALIFY row_number() OVER (PARTITION BY date, store_id, product_id ORDER BY reported_at DESC, report_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY date, store_id, product_id ORDER BY reported_at DESC, report_id DESC) = 1)"""
 
 
 def standard_features(source: str) -> str:

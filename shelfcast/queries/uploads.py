@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.config import Config
 from shelfcast.operators.uploads import header_names, infer_types
 from shelfcast.plans.features import features_from_csv
 from shelfcast.plans.ingest import ingest_uploads, quarantine
@@ -28,6 +29,8 @@ def _typed(text: str, type_name: str) -> str:
 
 
 _VALUES = {f.name: _typed(f"fields[{at}]", f.dataType.simpleString()) for at, f in enumerate(RAW_SCHEMA, 1)}
+_UNFIT_CASES = [f"WHEN fields[{at}] <> '' AND {name} IS NULL THEN '{name}'" for at, name in enumerate(_VALUES, 1)]
+_TYPE_CASES = [f"WHEN bool_and({_typed('cell', t)} IS NOT NULL) FILTER (cell <> '') THEN '{t}'" for t in _SPELLINGS]
 
 _RECORDS = f"""records AS (
     SELECT file_name, line_no, line_text,
@@ -48,8 +51,7 @@ typed AS (
     FROM records LEFT JOIN headers USING (file_name) WHERE line_no > 1),
 checked AS (
     SELECT *,
-        CASE {" ".join(f"WHEN fields[{at}] <> '' AND {name} IS NULL THEN '{name}'" for at, name in enumerate(_VALUES, 1))}
-        END AS unfit,
+        CASE {" ".join(_UNFIT_CASES)} END AS unfit,
         CASE WHEN names IS DISTINCT FROM {RAW_SCHEMA.names} THEN 'bad_header'
             WHEN len(fields) IS DISTINCT FROM {len(RAW_SCHEMA)} THEN 'bad_shape'
             WHEN unfit IS NOT NULL THEN 'bad_value' END AS reason
@@ -90,8 +92,7 @@ cells AS (
     SELECT p.file_name, position, fields[position] AS cell
     FROM positions p LEFT JOIN records r ON r.file_name = p.file_name AND line_no > 1 AND len(fields) = width)
 SELECT file_name, position,
-    CASE {" ".join(f"WHEN bool_and({_typed('cell', t)} IS NOT NULL) FILTER (cell <> '') THEN '{t}'" for t in _SPELLINGS)}
-        ELSE 'string' END AS inferred_type,
+    CASE {" ".join(_TYPE_CASES)} ELSE 'string' END AS inferred_type,
     count(*) FILTER (cell <> '') AS value_count, count(*) FILTER (cell = '') AS empty_count
 FROM cells GROUP BY file_name, position"""
 
@@ -137,9 +138,9 @@ SELECT file_name, count(l.line_no) AS loaded_rows, count(*) FILTER (u.line_no >
 FROM upload_lines u LEFT JOIN loaded l USING (file_name, line_no) GROUP BY file_name"""
 
 
-def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_stages(spark: SparkSession, data_dir: str, config: Config = Config()) -> DataFrame:
     """Run every stage from the uploads to the dashboard extracts, and count the rows of each output."""
-    return Workflow(spark, new_folder(spark, "workflow")).run(read_table(spark, data_dir, "upload_lines"))
+    return Workflow(spark, new_folder(spark, "workflow"), config).run(read_table(spark, data_dir, "upload_lines"))
 
 
 RUN_ALL_STAGES_SQL = f"""

@@ -68,6 +68,8 @@ FEATURE_SCHEMA = StructType(
     ]
 )
 
+PREDICTION_FIELD = StructField(PREDICTION, DoubleType())
+
 FACT_COLUMNS = tuple(FACT_SCHEMA.names)
 FEATURE_COLUMNS = tuple(FEATURE_SCHEMA.names)
 MEASURES = ("units_sold", "price", "discount", "inventory_level", "competitor_pricing")

@@ -3,7 +3,6 @@
 Nothing is held only on an executor, so losing one costs a few tasks and never the job.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
     if not context.getCheckpointDir():

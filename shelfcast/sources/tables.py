@@ -39,16 +39,25 @@ def read_parquet_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """CSV files from a trusted writer. Without a schema, Spark infers one in an extra pass.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *, infer: bool = False) -> DataFrame:
+    """CSV files from a trusted writer. Without a schema all columns are text, or inferred in an extra pass.
 
     Uploads that may be damaged go through ``csv_files.read_lines`` instead.
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**_CSV_OPTIONS, mode="FAILFAST")
     if schema is None:
-        return reader.csv(path, inferSchema=True)
+        return reader.csv(path, inferSchema=infer, enforceSchema=False)
     # With a null marker that never occurs, an empty field is null and a quoted empty field is empty text.
-    return reader.csv(path, schema=schema, nullValue="\0", mode="FAILFAST")
+    return reader.csv(path, schema=schema, nullValue="\0", multiLine=True)
+
+
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """``table:NAME`` from the catalog, ``csv:PATH`` or a path ending in ``.csv`` as text, and all else as Parquet."""
+    if source.startswith("table:"):
+        return spark.table(source.removeprefix("table:"))
+    if source.startswith("csv:") or source.endswith(".csv"):
+        return read_csv(spark, source.removeprefix("csv:"))
+    return spark.read.parquet(source)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

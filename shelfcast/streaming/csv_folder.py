@@ -48,7 +48,9 @@ class CsvFolderLoader:
         lines = number_lines(with_row_ids(text), self.raw_folder)
         stored = write_parquet(loaded_rows(check_lines(lines)), f"{self.folder}/table/batch={batch_id}")
         arrived = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("lines"))
-        loaded = stored.groupBy("file_name").agg(F.count("*").alias("loaded_rows"), F.sum("units_sold").alias("total_units"))
+        loaded = stored.groupBy("file_name").agg(
+            F.count("*").alias("loaded_rows"), F.sum("units_sold").alias("total_units")
+        )
         ledger = arrived.join(loaded, "file_name", "left").fillna(0)
         ledger = ledger.withColumn("rejected_rows", F.col("lines") - F.col("loaded_rows"))
         write_parquet(ledger.select("file_name", *_COUNTS), f"{self.folder}/ledger/batch={batch_id}")
