@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import Config, load_config
 from shelfcast.operators import quality
+from shelfcast.operators.cleaning import standardise_columns
 from shelfcast.operators.features import EXPLORATORY, STANDARD, STRICT
 from shelfcast.plans import training
 from shelfcast.plans.dashboards import export_dashboards
@@ -65,12 +66,13 @@ def _profile(spark: SparkSession, args: Namespace, config: Config) -> None:
 
 def _check(spark: SparkSession, args: Namespace, config: Config) -> int:
     """Check the integrity of the daily records or, with --forecast, whether a forecast is acceptable."""
-    inputs = _records(spark, args.actuals), read_source(spark, args.stores), read_source(spark, args.products)
+    facts = _records(spark, args.actuals)
+    lists = [standardise_columns(read_source(spark, source)) for source in (args.stores, args.products)]
     if args.forecast:
         limits = quality.ForecastLimits(config.forecast.first_day, config.forecast.last_day)
-        checks = quality.forecast_checks(_records(spark, args.forecast), *inputs, limits).collect()
+        checks = quality.forecast_checks(_records(spark, args.forecast), facts, *lists, limits).collect()
     else:
-        checks = quality.integrity_checks(*inputs).collect()
+        checks = quality.integrity_checks(facts, *lists).collect()
     for check in checks:
         print("passed" if check.passed else "FAILED", check.check_name, check.observed)
     return 0 if all(check.passed for check in checks) else 1

@@ -27,6 +27,8 @@ TRAINING_FEATURES = (
 # A forecast reaches into a year that the model has never seen, so it trades the year for today's sales.
 FORECAST_FEATURES = ("units_sold", *(name for name in TRAINING_FEATURES if name != "year"))
 
+_ALSO_WRITTEN_AS = {tuple: list, float: int}
+
 
 @dataclass(frozen=True)
 class BoosterSettings:
@@ -117,11 +119,17 @@ def _override(defaults: Any, settings: dict[str, Any]) -> Any:
     unknown = sorted(settings.keys() - {field.name for field in fields(defaults)})
     if unknown:
         raise ValueError(f"Unknown settings for {type(defaults).__name__}: {', '.join(unknown)}")
-    changes = {}
-    for name, value in settings.items():
-        default = getattr(defaults, name)
-        if is_dataclass(default):
-            changes[name] = _override(default, value)
-        else:
-            changes[name] = tuple(value) if isinstance(value, list) else value
+    changes = {name: _like(getattr(defaults, name), name, value) for name, value in settings.items()}
     return replace(defaults, **changes)
+
+
+def _like(default: Any, name: str, value: Any) -> Any:
+    """The value of a setting in the type of its default."""
+    if is_dataclass(default):
+        if not isinstance(value, dict):
+            raise ValueError(f"The setting {name} must be a table, not {value!r}")
+        return _override(default, value)
+    wanted = type(default)
+    if type(value) not in (wanted, _ALSO_WRITTEN_AS.get(wanted)):
+        raise ValueError(f"The setting {name} must be of type {wanted.__name__}, not {value!r}")
+    return value if type(value) is wanted else wanted(value)

@@ -80,5 +80,5 @@ def within_dates_of(rows: DataFrame, other: DataFrame, days_after: int = 0) -> D
 
     Before a join on dates, this keeps years of history that cannot match out of the scan and the shuffle.
     """
-    first, last = other.agg(F.min("date")).scalar(), other.agg(F.max("date")).scalar()
-    return rows.where(F.col("date").between(first, F.date_add(last, days_after)))
+    first, last = other.agg(F.min("date"), F.date_add(F.max("date"), days_after)).first()
+    return rows.where(F.col("date").between(F.lit(first), F.lit(last)))

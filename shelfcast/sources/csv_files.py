@@ -50,7 +50,10 @@ def land_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_P
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of a CSV file or of all files below a folder, landed or not."""
+    """The numbered lines of a CSV file or of all files below a folder, landed or not.
+
+    Line ends and a file's byte-order mark are not part of the text.
+    """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There are no CSV files to read: {folder} does not exist")
     # Numbering takes two passes. Two scans could split the files differently; a stored scan cannot.

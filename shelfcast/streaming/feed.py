@@ -7,6 +7,7 @@ touches, and whatever is derived from those partitions is computed again.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ class FeedView:
 
     def update(self, batch: DataFrame) -> None:
         """Apply one batch of reports. Applying it again changes nothing."""
-        reports = self._reports()
+        reports = self._reports
         reports.recover()
         set_aside(batch, f"{self.folder}/set_aside")
         touched = reports.partitions_of(drop_incomplete(batch, KEY))
@@ -65,17 +66,19 @@ class FeedView:
             return
         reports.rewrite(self.retain(newest_reports(reports.read(touched).unionByName(batch))))
         if self.derive:
-            self._result().replace(self.derive(reports.read(touched)))
+            self._result.replace(self.derive(reports.read(touched)))
 
     def read(self) -> DataFrame:
         """The result as it is stored now."""
-        return self.present((self._result() if self.derive else self._reports()).read())
+        return self.present((self._result if self.derive else self._reports).read())
 
+    @cached_property
     def _reports(self) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/reports", FEED_SCHEMA, self.layout)
 
+    @cached_property
     def _result(self) -> PartitionedTable:
-        schema = self.derive(self._reports().read([])).schema
+        schema = self.derive(self._reports.read([])).schema
         return PartitionedTable(self.spark, f"{self.folder}/result", schema, self.layout)
 
 
