@@ -1,8 +1,9 @@
-"""Running independent Spark jobs side by side."""
+"""How much runs side by side: independent jobs, and the tasks of a stage."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
 
+_MIN_TRAINING_ROWS_PER_TASK = 20_000
+_MAX_TRAINING_ROWS_PER_TASK = 2_000_000
+
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit the jobs from several threads and return their results in order.
@@ -22,3 +26,14 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle. Naming it in ``repartition`` keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def training_tasks(spark: SparkSession, rows: int) -> int:
+    """One task per core, but fewer if they would have too little to do and more if their rows would not fit."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(rows / _MIN_TRAINING_ROWS_PER_TASK))
+    return max(worthwhile, ceil(rows / _MAX_TRAINING_ROWS_PER_TASK))

@@ -44,7 +44,7 @@ class BoosterSettings:
 
 
 # For jobs that fit several models, or need a good model quickly rather than the best one.
-COMPACT_BOOSTER = BoosterSettings(trees=20, learning_rate=0.1, max_depth=5)
+COMPACT_BOOSTER = BoosterSettings(trees=10, learning_rate=0.3, max_depth=5)
 
 
 @dataclass(frozen=True)

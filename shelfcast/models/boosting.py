@@ -3,7 +3,6 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import training_tasks
 from shelfcast.config import BoosterSettings
 from shelfcast.operators.cleaning import drop_incomplete, require_columns
 from shelfcast.schema import ACTUAL, PREDICTION, TARGET
@@ -21,8 +21,6 @@ from shelfcast.sources.tables import small_table, write_parquet
 # Spark's trees take no nulls. A value below every real one lets a split set the missing rows apart.
 MISSING = -1e12
 
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 2_000_000
 _TREES_PER_CHECKPOINT = 5
 
 _VECTOR, _LABEL = "_features", "_label"
@@ -108,12 +106,6 @@ def fit_model(rows: DataFrame, features: Sequence[str], settings: BoosterSetting
     return DemandModel(booster.fit(examples), tuple(features), _weather_codes(rows))
 
 
-def training_tasks(spark: SparkSession, rows: int) -> int:
-    """One task per core, but fewer if they would have too little to do and more if their rows would not fit."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(rows / _MIN_ROWS_PER_TASK))
-    return max(worthwhile, ceil(rows / _MAX_ROWS_PER_TASK))
-
-
 def _vector(features: Sequence[str]) -> Column:
     values = (F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(MISSING)), F.lit(MISSING)) for name in features)
     return array_to_vector(F.array(*values))

@@ -1,18 +1,23 @@
-"""One-pass estimates for very large tables. Tasks exchange fixed-size sketches instead of values."""
+"""One-pass estimates for very large tables. Tasks exchange fixed-size sketches instead of values.
+
+Sketches are merged in two steps, so that no task has to merge those of all input partitions.
+"""
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import shuffle_partitions
 from shelfcast.operators.cleaning import drop_incomplete
 from shelfcast.operators.distributions import PLOT_MEASURES
 from shelfcast.schema import KEY, SERIES
 
 # A theta sketch of 2^14 entries is exact up to that many values and has a 0.8% standard error beyond.
 _THETA_LOG_ENTRIES = 14
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is exact up to that many values and errs by about 0.02% in rank beyond.
+_KLL_SIZE = 16_384
 _QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
 
 
@@ -26,8 +31,7 @@ def monthly_key_counts(facts: DataFrame) -> DataFrame:
     estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, _THETA_LOG_ENTRIES)).alias(name) for name in ids]
     month_name = F.substring_index(F.col("month").cast("string"), "-", 2)
     return (
-        drop_incomplete(facts, KEY)
-        .groupBy(F.trunc("date", "month").alias("month"))
+        _in_bundles(drop_incomplete(facts, KEY), F.trunc("date", "month").alias("month"))
         .agg(F.count("*").alias("row_count"), *sketches)
         .withColumn("time_span", F.explode(F.array(month_name, F.lit("all"))))
         .groupBy("time_span")
@@ -36,14 +40,16 @@ def monthly_key_counts(facts: DataFrame) -> DataFrame:
 
 
 def quantiles_by(rows: DataFrame, group: str, measures: Sequence[str] = PLOT_MEASURES) -> DataFrame:
-    """Estimated quartiles and 99th percentile of each measure per group, within 0.01% in rank."""
-    shares = list(_QUANTILES.values())
-    sketches = [F.percentile_approx(F.col(m).cast("double"), shares, _QUANTILE_ACCURACY).alias(m) for m in measures]
+    """Estimated quartiles and 99th percentile of each measure per group. Each is a value that occurs."""
+    sketches = [F.kll_sketch_agg_double(F.col(name).cast("double"), _KLL_SIZE).alias(name) for name in measures]
+    merged = F.kll_merge_agg_double("sketch", _KLL_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(_QUANTILES.values())))
     return (
-        drop_incomplete(rows, [group, *measures])
-        .groupBy(group)
+        _in_bundles(drop_incomplete(rows, [group, *measures]), group)
         .agg(F.count("*").alias("n"), *sketches)
-        .unpivot([group, "n"], list(measures), "measure", "quantiles")
+        .unpivot([group, "n"], list(measures), "measure", "sketch")
+        .groupBy(group, "measure")
+        .agg(F.sum("n").alias("n"), quantiles.alias("quantiles"))
         .select(group, "measure", "n", *(F.col("quantiles")[at].alias(name) for at, name in enumerate(_QUANTILES)))
     )
 
@@ -55,15 +61,25 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float =
     frequent value is missed, and none with less than half the share is reported.
     """
     cut = 0.75 * min_share
-    candidates, tracked = ceil(2 / min_share), ceil(100 / min_share)
-    tops = [
-        F.call_function("approx_top_k", F.col(name).cast("string"), F.lit(candidates), F.lit(tracked)).alias(name)
-        for name in columns
+    candidates, tracked = F.lit(ceil(2 / min_share)), F.lit(ceil(50 / min_share))
+    sketches = [
+        F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), tracked).alias(name) for name in columns
     ]
+    merged = [F.call_function("approx_top_k_combine", name, tracked).alias(name) for name in columns]
     return (
-        rows.agg(F.count("*").alias("_rows"), *tops)
+        _in_bundles(rows)
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .agg(F.sum("_rows").alias("_rows"), *merged)
+        .where(F.col("_rows") > 0)
+        .withColumns({name: F.call_function("approx_top_k_estimate", name, candidates) for name in columns})
         .unpivot("_rows", list(columns), "column_name", "top")
         .select("_rows", "column_name", F.inline("top").alias("column_value", "estimated_rows"))
         .where(F.col("column_value").isNotNull() & (F.col("estimated_rows") >= cut * F.col("_rows")))
         .drop("_rows")
     )
+
+
+def _in_bundles(rows: DataFrame, *groups: Column | str) -> GroupedData:
+    """Group also by a bundle of input partitions. A task still keeps one sketch per group."""
+    bundles = ceil(sqrt(shuffle_partitions(rows.sparkSession)))
+    return rows.withColumn("_bundle", F.spark_partition_id() % bundles).groupBy("_bundle", *groups)

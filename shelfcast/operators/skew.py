@@ -1,9 +1,9 @@
 """Windows and joins that stay parallel when one series holds a large share of all rows.
 
 A healthy series has one row per day, but null ids, a stuck sender or a mass of copies can pile up
-under one store and product. Each operator here first counts rows per series, a pass over two
+under one store and product. Each operator here first looks for such series, in a pass over two
 columns. Ordinary series then take the plain plan; hot ones are split, with exactly the same result.
-Steps over the same rows can share one count by passing ``hot``.
+Steps over the same rows can share that pass by handing on ``hot``.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import shuffle_partitions
 from shelfcast.operators.ordering import Order, with_position
 from shelfcast.schema import SERIES
 
@@ -20,6 +21,8 @@ DEFAULT_HOT_ROWS = 10_000
 
 # A series is hot if it would fill more than this fraction of an average shuffle partition.
 _HOT_SHARE_OF_PARTITION = 0.25
+# Sizes are estimated from enough rows to see this many of the smallest series that could be hot.
+_ROWS_PER_ESTIMATE = 100
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 HotSeries = dict[int, int]
@@ -29,18 +32,29 @@ def find_hot_series(rows: DataFrame) -> HotSeries:
     """Map the hash of each hot series to the number of tasks that it should be spread over.
 
     A hot series holds more than one of ``shares`` equal shares of the rows, so fewer than ``shares``
-    can exist. A series whose hash collides with a hot one is merely split as well.
+    can exist. Sizes are estimates: they decide where rows are processed, never which.
     """
     spark = rows.sparkSession
-    shares = ceil(_shuffle_partitions(spark) / _HOT_SHARE_OF_PARTITION)
-    sizes = rows.groupBy(_series_hash()).count().where(F.col("count") > _hot_rows(spark))
+    shares = ceil(shuffle_partitions(spark) / _HOT_SHARE_OF_PARTITION)
+    # Files that hold a few days each would shuffle nearly every row for an exact count.
+    fraction = min(1.0, _ROWS_PER_ESTIMATE / _hot_rows(spark))
+    seen = rows.select(*SERIES).sample(fraction, seed=0)
+    sizes = seen.groupBy(_series_hash()).count().where(F.col("count") > fraction * _hot_rows(spark))
     largest = sizes.orderBy(F.desc("count")).limit(shares).collect()
     if not largest:
         return {}
-    share = rows.count() / shares
+    share = seen.count() / shares
     return {series: ceil(size / share) for series, size in largest if size > share}
 
 
+def without_hot_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeated rows of hot series only. All other rows stay, and are not shuffled."""
+    hot = find_hot_series(rows)
+    if not hot:
+        return rows
+    return rows.where(~_is_among(hot)).unionByName(rows.where(_is_among(hot)).distinct())
+
+
 def over_series(
     rows: DataFrame,
     order: Order,
@@ -81,7 +95,7 @@ def salted_join(
     tasks_by_series = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
     tasks = F.when(_is_among(hot), tasks_by_series[_series_hash()]).otherwise(1)
     # The input partition spreads equal rows. Unlike a random salt, it is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), tasks)
+    salt = F.when(_is_among(hot), F.pmod(F.hash(F.spark_partition_id(), *rows.columns), tasks)).otherwise(0)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -105,10 +119,6 @@ def _hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _series_hash() -> Column:
     return F.xxhash64(*SERIES)
 
@@ -132,7 +142,7 @@ def _over_blocks(rows: DataFrame, order: Order, columns: WindowColumns, before:
         with_position(rows, [*SERIES, *order], "_position")
         .withColumn("_block", F.explode(blocks_that_need_row))
         # Near copies compress so well that adaptive execution would merge the blocks back into one task.
-        .repartition(_shuffle_partitions(rows.sparkSession), "_block")
+        .repartition(shuffle_partitions(rows.sparkSession), "_block")
         .withColumns(columns(Window.partitionBy("_block", *SERIES).orderBy(position)))
         .where(F.col("_block") == F.floor(position / size))
         .drop("_position", "_block")

@@ -77,7 +77,9 @@ class RollingFeatureTable:
 def set_aside(feed: DataFrame, folder: str) -> None:
     """Add the reports without a complete key to a Parquet folder, each once however often it is sent."""
     spark = feed.sparkSession
-    reports = keyless_reports(feed).select(*FEED_SCHEMA.names).distinct()
+    reports = keyless_reports(feed).select(*FEED_SCHEMA.names)
     if filesystem.exists(spark, folder):
-        reports = reports.join(spark.read.schema(FEED_SCHEMA).parquet(folder), "report_id", "left_anti")
-    reports.write.parquet(folder, "append")
+        if reports.isEmpty():
+            return
+        reports = reports.distinct().join(spark.read.schema(FEED_SCHEMA).parquet(folder), "report_id", "left_anti")
+    reports.distinct().write.parquet(folder, "append")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shelfcast.concurrency import shuffle_partitions
 from shelfcast.sources import filesystem
 from shelfcast.sources.scratch import materialize
 
@@ -40,7 +41,7 @@ def land_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_P
     (
         headers.unionByName(body)
         .withColumn("file", F.url_encode("file_name"))
-        .repartition("piece", "file")
+        .repartition(shuffle_partitions(lines.sparkSession), "piece", "file")
         .sortWithinPartitions("piece", "file", "line_no")
         .select("piece", "file", _single_line("line_text"))
         .write.partitionBy("piece", "file")

@@ -69,6 +69,9 @@ class PartitionedTable:
         Spark drops a partition before it moves the new one in, and a stop in between would lose the
         only copy. So the rows are staged and noted as pending first, for ``recover`` to finish.
         """
+        if not filesystem.exists(self.spark, self.folder):
+            self.replace(rows)
+            return
         staging = f"_staging/{uuid.uuid4().hex}"
         self._arrange(rows).write.parquet(f"{self.folder}/{staging}")
         filesystem.write_text(self.spark, self._pending_note, staging)
