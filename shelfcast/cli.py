@@ -35,7 +35,6 @@ Job = Callable[[SparkSession, Namespace, Config], int | None]
 
 _CONVENTIONS = {"standard": STANDARD, "exploratory": EXPLORATORY, "strict": STRICT}
 _UPDATED_TABLES = {"records": DailyTable, "features": RollingFeatureTable}
-_FEED_VIEWS = {"records": feed.current_records, "totals": feed.daily_store_totals, "lags": feed.series_lags}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -45,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"shelfcast {args.command}").getOrCreate()
-    with scratch_scope(spark):
+    with scratch_scope():
         return args.job(spark, args, config) or 0
 
 
@@ -114,15 +113,28 @@ def _dashboards(spark: SparkSession, args: Namespace, config: Config) -> None:
 
 def _update(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Merge new days and corrections into a stored table of records or of rolling features."""
-    table = _UPDATED_TABLES[args.table](spark, args.output, config.partition_grain)
+    table = _UPDATED_TABLES[args.table](spark, args.output, config.partitions.history_grain)
     if args.start_from:
         table.create(_records(spark, args.start_from))
     table.merge(spark.read.parquet(args.feed))
 
 
 def _follow_feed(spark: SparkSession, args: Namespace, config: Config) -> None:
-    """Keep the newest records, the daily store totals or each series' lags current from a stream of reports."""
-    view = _FEED_VIEWS[args.view](spark, args.output)
+    """Keep records, store totals, forecast errors, lags or next-day scores current from a stream of reports."""
+    grain, buckets = config.partitions.stream_grain, config.partitions.series_buckets
+    match args.view:
+        case "records":
+            view = feed.current_records(spark, args.output, grain)
+        case "totals":
+            view = feed.daily_store_totals(spark, args.output, grain)
+        case "errors" if args.forecast:
+            view = feed.forecast_errors(_records(spark, args.forecast), args.output, grain)
+        case "lags":
+            view = feed.series_lags(spark, args.output, buckets)
+        case "scores" if args.model:
+            view = feed.next_day_scores(spark, args.model, args.output, buckets)
+        case _:
+            raise SystemExit("follow-feed needs --forecast for errors and --model for scores")
     view.start(feed.read_feed(spark, args.feed), args.every).awaitTermination()
 
 
@@ -184,7 +196,9 @@ def _parser() -> ArgumentParser:
     update.add_argument("--start-from", metavar="SOURCE", help="first replace the table with this history")
 
     follow_feed = command("follow-feed", _follow_feed, folders=["feed", "output"])
-    follow_feed.add_argument("view", choices=_FEED_VIEWS)
+    follow_feed.add_argument("view", choices=["records", "totals", "errors", "lags", "scores"])
+    follow_feed.add_argument("--forecast", metavar="SOURCE", help="the published forecast, for errors")
+    follow_feed.add_argument("--model", metavar="FOLDER", help="a saved model, for scores")
     for stream in (follow_feed, command("follow-uploads", _follow_uploads, folders=["uploads", "output"])):
         stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes" or so')
 

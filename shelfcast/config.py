@@ -98,15 +98,27 @@ class DashboardConfig:
     test_start: date = SplitDates.test_start
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How the tables that take corrections are cut up. Finer parts make an update rewrite less.
+
+    A grain is ``day``, ``week`` or ``month``. A table must keep its setting for life.
+    """
+
+    history_grain: str = "month"
+    stream_grain: str = "week"
+    series_buckets: int = 16
+
+
 @dataclass(frozen=True)
 class Config:
     """Settings of a whole run, from uploaded files to dashboard extracts."""
 
     table_prefix: str = "demand_"
-    partition_grain: str = "month"
     training: TrainingConfig = TrainingConfig()
     forecast: ForecastConfig = ForecastConfig()
     dashboard: DashboardConfig = DashboardConfig()
+    partitions: Partitioning = Partitioning()
 
 
 def load_config(path: str) -> Config:

@@ -6,12 +6,14 @@ keep that stamp, so reports may be applied in any order, in any portions and any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from shelfcast.operators.cleaning import drop_incomplete
 from shelfcast.operators.skew import HotSeries, salted_join
 from shelfcast.schema import FEED_SCHEMA, KEY
 
 STAMP = ("reported_at", "report_id")
+PROVENANCE = (StructField("origin", StringType()), *(FEED_SCHEMA[name] for name in STAMP))
 
 
 def keyless_reports(feed: DataFrame) -> DataFrame:

@@ -6,25 +6,28 @@ a change" a plain filter, and this row's own lags stand in for all history befor
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfcast.operators.cleaning import drop_incomplete
 from shelfcast.operators.features import history_columns
-from shelfcast.operators.reports import STAMP, apply_reports, as_history
+from shelfcast.operators.reports import PROVENANCE, STAMP, apply_reports, as_history
 from shelfcast.operators.skew import HotSeries, find_hot_series, over_series, salted_join
-from shelfcast.schema import KEY, LAGS, ROLLING_MEAN, SERIES, TARGET
+from shelfcast.schema import FEATURE_SCHEMA, KEY, LAGS, ROLLING_MEAN, SERIES, TARGET
 from shelfcast.sources.scratch import materialize
 
 ROLLING_COLUMNS = (*KEY, "units_sold", *LAGS, ROLLING_MEAN, TARGET)
+STORED_SCHEMA = StructType(
+    [*(FEATURE_SCHEMA[name] for name in ROLLING_COLUMNS), StructField("next_date", DateType()), *PROVENANCE]
+)
 
 _RECORD = (*KEY, "units_sold", "origin", *STAMP)
-_STORED = (*ROLLING_COLUMNS, "next_date", "origin", *STAMP)
 
 
 def initial_rows(facts: DataFrame) -> DataFrame:
     """The rolling features of the distinct records that have a complete key."""
     records = drop_incomplete(facts, KEY)
     rows = over_series(records, ["date", "units_sold"], _columns, before=len(LAGS), after=1, distinct=True)
-    return as_history(rows).select(*_STORED)
+    return as_history(rows).select(*STORED_SCHEMA.names)
 
 
 def recomputed_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
@@ -45,12 +48,12 @@ def recomputed_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
     order = ["date", F.desc_nulls_last("_back"), "units_sold"]
     rows = over_series(rows, order, columns, before=len(LAGS), after=1, hot=hot)
-    return rows.where(F.col("_back").isNull()).select(*_STORED, "changed")
+    return rows.where(F.col("_back").isNull()).select(*STORED_SCHEMA.names, "changed")
 
 
 def unaffected_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The stored rows that ``recomputed_rows`` does not cover."""
-    return _with_first_change(stored, winners).where(~_is_stale()).select(*_STORED)
+    return _with_first_change(stored, winners).where(~_is_stale()).select(*STORED_SCHEMA.names)
 
 
 def _columns(window: WindowSpec) -> dict[str, Column]:

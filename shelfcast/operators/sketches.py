@@ -65,14 +65,13 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float =
     sketches = [
         F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), tracked).alias(name) for name in columns
     ]
-    merged = [F.call_function("approx_top_k_combine", name, tracked).alias(name) for name in columns]
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     return (
         _in_bundles(rows)
         .agg(F.count("*").alias("_rows"), *sketches)
-        .agg(F.sum("_rows").alias("_rows"), *merged)
-        .where(F.col("_rows") > 0)
-        .withColumns({name: F.call_function("approx_top_k_estimate", name, candidates) for name in columns})
-        .unpivot("_rows", list(columns), "column_name", "top")
+        .unpivot("_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("_rows").alias("_rows"), F.call_function("approx_top_k_estimate", merged, candidates).alias("top"))
         .select("_rows", "column_name", F.inline("top").alias("column_value", "estimated_rows"))
         .where(F.col("column_value").isNotNull() & (F.col("estimated_rows") >= cut * F.col("_rows")))
         .drop("_rows")

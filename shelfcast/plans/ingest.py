@@ -3,12 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import Config
 from shelfcast.operators.uploads import check_lines, loaded_rows, rejected_lines
 from shelfcast.sources.csv_files import land_files, read_lines
+from shelfcast.sources.scratch import scratch_scope
 from shelfcast.sources.tables import register_table, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -33,6 +34,7 @@ def ingest_uploads(
     return load_raw_folder(lines.sparkSession, raw_folder, table_folder, table_prefix)
 
 
+@scratch_scope()
 def load_raw_folder(
     spark: SparkSession,
     raw_folder: str,
@@ -41,10 +43,11 @@ def load_raw_folder(
     quarantine_folder: str | None = None,
 ) -> Ingested:
     """Store the lines of a CSV folder that fit the declared schema, and register them in the catalog."""
-    lines = read_lines(spark, raw_folder)
-    checked = check_lines(lines)
-    loaded = write_parquet(loaded_rows(checked), table_folder).count()
-    rejected = lines.where(F.col("line_no") > 1).count() - loaded
+    checked, counts = check_lines(read_lines(spark, raw_folder)), Observation()
+    counted = checked.observe(counts, F.count("*").alias("lines"), F.count("reason").alias("rejected"))
+    write_parquet(loaded_rows(counted), table_folder)
+    rejected = counts.get["rejected"]
+    loaded = counts.get["lines"] - rejected
     if quarantine_folder:
         write_parquet(rejected_lines(checked), quarantine_folder)
     name = table_prefix + RAW_TABLE
@@ -53,6 +56,7 @@ def load_raw_folder(
     return Ingested(name, loaded, rejected)
 
 
+@scratch_scope()
 def quarantine(lines: DataFrame, folder: str) -> DataFrame:
     """Store and return every line that would not load, with the reason."""
     return write_parquet(rejected_lines(check_lines(lines)), folder)

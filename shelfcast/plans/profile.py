@@ -8,6 +8,7 @@ from shelfcast.concurrency import run_together
 from shelfcast.operators import distributions, profiling, quality
 from shelfcast.operators.cleaning import require_columns, standardise_columns
 from shelfcast.schema import FACT_COLUMNS
+from shelfcast.sources.scratch import scratch_scope
 from shelfcast.sources.tables import write_csv
 
 _REPORTS = {
@@ -31,6 +32,7 @@ def profile_table(spark: SparkSession, table_name: str, example_rows: int = 5) -
     return profiling.column_profile(table)
 
 
+@scratch_scope()
 def store_profile(facts: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace one CSV subfolder of ``folder`` per exploratory table, and return the stored tables by name."""
 

@@ -4,75 +4,83 @@ A run rewrites only the partitions that it changes. It can be repeated, or stopp
 again, without loss or doubles.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from shelfcast.config import Partitioning
 from shelfcast.operators import rolling
-from shelfcast.operators.reports import STAMP, apply_reports, as_history, keyless_reports, newest_reports
-from shelfcast.schema import FACT_COLUMNS, FACT_SCHEMA, FEATURE_SCHEMA, FEED_SCHEMA
+from shelfcast.operators.reports import PROVENANCE, apply_reports, as_history, keyless_reports, newest_reports
+from shelfcast.schema import FACT_COLUMNS, FACT_SCHEMA, FEED_SCHEMA
 from shelfcast.sources import filesystem
 from shelfcast.sources.partitioned import PartitionedTable, by_period
 from shelfcast.sources.scratch import materialize, scratch_scope
 
-_PROVENANCE = [StructField("origin", StringType()), *(FEED_SCHEMA[name] for name in STAMP)]
 
+class CorrectableTable(ABC):
+    """A stored table that starts from the history and then takes reports, partitioned by day, week or month."""
 
-class DailyTable:
-    """The stored daily records, partitioned by ``grain``: day, week or month."""
+    schema: StructType
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month") -> None:
-        schema = StructType([*FACT_SCHEMA, *_PROVENANCE])
-        self._table = PartitionedTable(spark, f"{folder}/table", schema, by_period(grain))
+    def __init__(self, spark: SparkSession, folder: str, grain: str = Partitioning.history_grain) -> None:
+        self._table = PartitionedTable(spark, f"{folder}/table", self.schema, by_period(grain))
         self.set_aside_folder = f"{folder}/set_aside"
 
-    def create(self, facts: DataFrame) -> None:
-        """Start the table from the history, repeats and incomplete keys included."""
-        self._table.create(as_history(facts))
-
+    @scratch_scope()
     def merge(self, feed: DataFrame) -> None:
-        """Apply new days and corrections."""
-        table = self._table
-        table.recover()
+        """Apply new days and corrections. Reports without a complete key are set aside."""
+        self._table.recover()
         set_aside(feed, self.set_aside_folder)
-        with scratch_scope(table.spark):
-            winners = materialize(newest_reports(feed))
-            table.rewrite(apply_reports(table.read(table.partitions_of(winners)), winners))
+        self._table.rewrite(self._changed_partitions(materialize(newest_reports(feed))))
+
+    @abstractmethod
+    def create(self, facts: DataFrame) -> None:
+        """Replace the table with what the history gives."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        """The records with their ``origin`` and the report that supplied them."""
-        return self._table.read().select(*FACT_COLUMNS, "origin", "report_id")
+        """The table, as a full rebuild from the history and all merged reports would give it."""
 
+    @abstractmethod
+    def _changed_partitions(self, winners: DataFrame) -> DataFrame:
+        """All new rows of the partitions that these reports change."""
 
-class RollingFeatureTable:
-    """Stored lags, rolling means and targets, partitioned by ``grain``: day, week or month."""
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month") -> None:
-        features = [FEATURE_SCHEMA[name] for name in rolling.ROLLING_COLUMNS]
-        schema = StructType([*features, StructField("next_date", DateType()), *_PROVENANCE])
-        self._table = PartitionedTable(spark, f"{folder}/table", schema, by_period(grain))
-        self.set_aside_folder = f"{folder}/set_aside"
+class DailyTable(CorrectableTable):
+    """The daily records, repeats and incomplete keys included, with their ``origin`` and ``report_id``."""
+
+    schema = StructType([*FACT_SCHEMA, *PROVENANCE])
 
     def create(self, facts: DataFrame) -> None:
-        """Start the table with the features of the history."""
-        with scratch_scope(self._table.spark):
-            self._table.create(rolling.initial_rows(facts))
+        self._table.create(as_history(facts))
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(*FACT_COLUMNS, "origin", "report_id")
+
+    def _changed_partitions(self, winners: DataFrame) -> DataFrame:
+        return apply_reports(self._table.read(self._table.partitions_of(winners)), winners)
 
-    def merge(self, feed: DataFrame) -> None:
-        """Apply new days and corrections, and correct the features of their neighbours."""
-        table = self._table
-        table.recover()
-        set_aside(feed, self.set_aside_folder)
-        with scratch_scope(table.spark):
-            winners = materialize(newest_reports(feed))
-            recomputed = materialize(rolling.recomputed_rows(table.read(), winners))
-            changed = table.partitions_of(recomputed.where("changed"))
-            replacements = recomputed.where(table.layout.isin(*changed)).drop("changed")
-            table.rewrite(rolling.unaffected_rows(table.read(changed), winners).unionByName(replacements))
+
+class RollingFeatureTable(CorrectableTable):
+    """Lags, rolling means and targets. A report also corrects the features of the rows around it."""
+
+    schema = rolling.STORED_SCHEMA
+
+    @scratch_scope()
+    def create(self, facts: DataFrame) -> None:
+        self._table.create(rolling.initial_rows(facts))
 
     def read(self) -> DataFrame:
-        """The features, as a full rebuild from history and feed would give them."""
         return self._table.read().select(*rolling.ROLLING_COLUMNS)
 
+    def _changed_partitions(self, winners: DataFrame) -> DataFrame:
+        table = self._table
+        recomputed = materialize(rolling.recomputed_rows(table.read(), winners))
+        changed = table.partitions_of(recomputed.where("changed"))
+        replacements = recomputed.where(table.layout.value.isin(*changed)).drop("changed")
+        return rolling.unaffected_rows(table.read(changed), winners).unionByName(replacements)
+
 
 def set_aside(feed: DataFrame, folder: str) -> None:
     """Add the reports without a complete key to a Parquet folder, each once however often it is sent."""

@@ -22,7 +22,6 @@ from shelfcast.plans.ingest import RAW_TABLE, ingest_uploads
 from shelfcast.plans.training import train
 from shelfcast.schema import KEY, PREDICTION
 from shelfcast.sources import filesystem
-from shelfcast.sources.scratch import scratch_scope
 from shelfcast.sources.tables import register_table, small_table
 
 logger = logging.getLogger(__name__)
@@ -67,8 +66,7 @@ class Workflow:
             return earlier["row_counts"]
         # From here on the outputs are no longer those that an earlier receipt vouches for.
         filesystem.write_text(self.spark, receipt, "")
-        with scratch_scope(self.spark):
-            counts = work()
+        counts = work()
         filesystem.write_text(self.spark, receipt, json.dumps({"inputs": fingerprint, "row_counts": counts}))
         return counts
 

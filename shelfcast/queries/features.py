@@ -18,9 +18,10 @@ logger = logging.getLogger(__name__)
 _SALES = (*KEY, "units_sold")
 
 
-def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_feature_table(spark: SparkSession, data_dir: str, *, keep_null_targets: bool = False) -> DataFrame:
     """Build and store the model-ready feature table."""
-    return store_features(read_table(spark, data_dir, "daily_facts"), new_folder(spark, "features"))
+    facts = read_table(spark, data_dir, "daily_facts")
+    return store_features(facts, new_folder(spark, "features"), keep_null_targets=keep_null_targets)
 
 
 BUILD_FEATURE_TABLE_SQL = sql.standard_features("daily_facts")

@@ -138,9 +138,13 @@ SELECT file_name, count(l.line_no) AS loaded_rows, count(*) FILTER (u.line_no >
 FROM upload_lines u LEFT JOIN loaded l USING (file_name, line_no) GROUP BY file_name"""
 
 
-def run_all_stages(spark: SparkSession, data_dir: str, config: Config = Config()) -> DataFrame:
-    """Run every stage from the uploads to the dashboard extracts, and count the rows of each output."""
-    return Workflow(spark, new_folder(spark, "workflow"), config).run(read_table(spark, data_dir, "upload_lines"))
+def run_all_stages(spark: SparkSession, data_dir: str, config: Config = Config(), folder: str = "") -> DataFrame:
+    """Run every stage from the uploads to the dashboard extracts, and count the rows of each output.
+
+    Given the ``folder`` of a stopped run, it resumes that run.
+    """
+    workflow = Workflow(spark, folder or new_folder(spark, "workflow"), config)
+    return workflow.run(read_table(spark, data_dir, "upload_lines"))
 
 
 RUN_ALL_STAGES_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.concurrency import shuffle_partitions
 from shelfcast.sources import filesystem
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, scratch_scope
 
 LINES_PER_PIECE = 250_000
 
@@ -19,6 +19,7 @@ _LANDED_PATH = r"/piece=(\d+)/file=([^/]*)/[^/]*\z"
 _SKIPS = "_numbering/skips"
 
 
+@scratch_scope()
 def land_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Replace ``folder`` with the CSV files that the lines make up, their text unchanged.
 

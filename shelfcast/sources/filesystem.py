@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder; none if there is no such folder."""
+    system, location = resolve(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace one small text file."""
     system, location = resolve(spark, path)

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,49 +12,58 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.schema import SERIES
 from shelfcast.sources import filesystem
+from shelfcast.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
-PARTITION = "part"
 
+class Layout(NamedTuple):
+    """The name of a table's partition column, and the text that it holds for a row."""
 
-def by_period(grain: str = "month") -> Column:
+    name: str
+    value: Column
+
+
+def by_period(grain: str) -> Layout:
     """Partition rows by the first day of their ``day``, ``week`` or ``month``."""
     if grain not in ("day", "week", "month"):
         raise ValueError(f"The grain must be day, week or month, not {grain!r}")
     start = F.col("date") if grain == "day" else F.trunc("date", grain)
-    return F.coalesce(start.cast("string"), F.lit("undated"))
+    return Layout(f"{grain}_of", F.coalesce(start.cast("string"), F.lit("undated")))
 
 
-def by_series(buckets: int = 16) -> Column:
+def by_series(buckets: int) -> Layout:
     """Partition rows by a hash of their series."""
-    return F.pmod(F.xxhash64(*SERIES), F.lit(buckets)).cast("string")
+    return Layout(f"bucket_of_{buckets}", F.pmod(F.xxhash64(*SERIES), F.lit(buckets)).cast("string"))
 
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
-    """An ordinary Parquet table with one writer, which rewrites only the partitions that change.
-
-    ``layout`` computes a row's partition and must stay the same for the life of the table.
-    """
+    """An ordinary Parquet table with one writer, which rewrites only the partitions that change."""
 
     spark: SparkSession
     folder: str
     schema: StructType
-    layout: Column
+    layout: Layout
+
+    def __post_init__(self) -> None:
+        # Under another layout an update would miss the stored rows of its keys, and so double them.
+        stored = {name.partition("=")[0] for name in filesystem.names_in(self.spark, self.folder) if "=" in name}
+        if stored - {self.layout.name}:
+            raise ValueError(f"{self.folder} is partitioned by {', '.join(sorted(stored))}, not {self.layout.name}")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong to; the calendar or the bucket count bounds their number."""
-        return [row[0] for row in rows.select(self.layout).distinct().collect()]
+        return [row[0] for row in rows.select(self.layout.value).distinct().collect()]
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or the given ones. A table not yet written is empty."""
         if not filesystem.exists(self.spark, self.folder):
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+            return small_table(self.spark, [], self.schema)
         rows = self._scan(self.folder)
         if partitions is not None:
-            rows = rows.where(F.col(PARTITION).isin(*partitions))
-        return rows.drop(PARTITION)
+            rows = rows.where(F.col(self.layout.name).isin(*partitions))
+        return rows.drop(self.layout.name)
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -96,10 +106,12 @@ class PartitionedTable:
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows in few files, while a large partition still gets many tasks."""
-        return rows.select(*self.schema.names, self.layout.alias(PARTITION)).hint("rebalance", PARTITION)
+        name, value = self.layout
+        return rows.select(*self.schema.names, value.alias(name)).hint("rebalance", name)
 
     def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema, StructField(PARTITION, StringType())])).parquet(folder)
+        schema = StructType([*self.schema, StructField(self.layout.name, StringType())])
+        return self.spark.read.schema(schema).parquet(folder)
 
     def _save(self, rows: DataFrame, scope: str) -> None:
-        rows.write.option("partitionOverwriteMode", scope).parquet(self.folder, "overwrite", PARTITION)
+        rows.write.option("partitionOverwriteMode", scope).parquet(self.folder, "overwrite", self.layout.name)

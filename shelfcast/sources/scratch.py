@@ -6,14 +6,14 @@ Nothing is held only on an executor, so losing one costs a few tasks and never t
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import filesystem
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
+    if scope := _scope.get():
+        system, location = filesystem.resolve(spark, folder)
+        scope.callback(system.delete, location, True)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -56,14 +56,11 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the tables that ``materialize`` wrote inside it."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block or a decorated job, the tables that ``materialize`` wrote inside it.
+
+    Whatever is needed afterwards must have been stored elsewhere by then.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            system, location = filesystem.resolve(spark, folder)
-            system.delete(location, True)

@@ -9,10 +9,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.config import Partitioning
 from shelfcast.functions.measures import abs_error, mae, rmse
 from shelfcast.models.boosting import DemandModel
 from shelfcast.operators.charts import unit_totals
@@ -21,7 +22,7 @@ from shelfcast.operators.features import latest_with_lags, recent_rows, with_row
 from shelfcast.operators.reports import newest_reports
 from shelfcast.plans.updates import set_aside
 from shelfcast.schema import FACT_COLUMNS, FEED_SCHEMA, KEY, LAGS, PREDICTION, ROLLING_MEAN, SERIES
-from shelfcast.sources.partitioned import PartitionedTable, by_period, by_series
+from shelfcast.sources.partitioned import Layout, PartitionedTable, by_period, by_series
 from shelfcast.streaming.runner import start_batches
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -47,7 +48,7 @@ class FeedView:
 
     spark: SparkSession
     folder: str
-    layout: Column
+    layout: Layout
     retain: Transformation = _unchanged
     derive: Transformation | None = None
     present: Transformation = _unchanged
@@ -82,12 +83,12 @@ class FeedView:
         return PartitionedTable(self.spark, f"{self.folder}/result", schema, self.layout)
 
 
-def current_records(spark: SparkSession, folder: str, grain: str = "week") -> FeedView:
+def current_records(spark: SparkSession, folder: str, grain: str = Partitioning.stream_grain) -> FeedView:
     """The newest record of every key, with the report that supplied it."""
     return FeedView(spark, folder, by_period(grain), present=lambda reports: reports.select(*FACT_COLUMNS, "report_id"))
 
 
-def daily_store_totals(spark: SparkSession, folder: str, grain: str = "week") -> FeedView:
+def daily_store_totals(spark: SparkSession, folder: str, grain: str = Partitioning.stream_grain) -> FeedView:
     """Units per day and store, in which a correction replaces the earlier figure."""
 
     def totals(reports: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def daily_store_totals(spark: SparkSession, folder: str, grain: str = "week") ->
     return FeedView(spark, folder, by_period(grain), derive=totals)
 
 
-def forecast_errors(forecast: DataFrame, folder: str, grain: str = "week") -> FeedView:
+def forecast_errors(forecast: DataFrame, folder: str, grain: str = Partitioning.stream_grain) -> FeedView:
     """RMSE and MAE per day and store of a published forecast, against the sales reported so far."""
 
     def errors(reports: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def forecast_errors(forecast: DataFrame, folder: str, grain: str = "week") -> Fe
     )
 
 
-def series_lags(spark: SparkSession, folder: str, buckets: int = 16) -> FeedView:
+def series_lags(spark: SparkSession, folder: str, buckets: int = Partitioning.series_buckets) -> FeedView:
     """Each series' latest value with its lags and trailing mean."""
 
     def lags(reports: DataFrame) -> DataFrame:
@@ -131,7 +132,9 @@ def series_lags(spark: SparkSession, folder: str, buckets: int = 16) -> FeedView
     return FeedView(spark, folder, by_series(buckets), retain=_latest_days, derive=lags)
 
 
-def next_day_scores(spark: SparkSession, model_folder: str, folder: str, buckets: int = 16) -> FeedView:
+def next_day_scores(
+    spark: SparkSession, model_folder: str, folder: str, buckets: int = Partitioning.series_buckets
+) -> FeedView:
     """A saved model's prediction for the day after each series' latest report."""
     model = DemandModel.load(spark, model_folder)
 

@@ -16,10 +16,6 @@ def start_batches(
     Progress is kept in ``folder``. After a stop Spark delivers the unfinished batch again, so
     ``handle`` must leave the same result when it is repeated.
     """
-
-    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            handle(batch, batch_id)
-
-    writer = stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.writeStream.foreachBatch(scratch_scope()(handle))
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables, seasonal_tables
-from tests.support import write_table
+from tests.support import AS_IF_LARGE, write_table
 
 
 @pytest.fixture(scope="session")
@@ -50,14 +50,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: shuffled joins, several tasks and hot series."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.shelfcast.hotSeriesRows": "25",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

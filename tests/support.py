@@ -21,7 +21,14 @@ HEADER = (
 
 # Every level of every tree is a Spark job, so tests of what surrounds a model use a small one.
 SMALL_BOOSTER = BoosterSettings(trees=3, learning_rate=0.3, max_depth=3)
-SMALL_CONFIG = Config(training=TrainingConfig(booster=SMALL_BOOSTER), forecast=ForecastConfig(booster=SMALL_BOOSTER))
+SMALL_CONFIG = Config("small_", TrainingConfig(booster=SMALL_BOOSTER), ForecastConfig(booster=SMALL_BOOSTER))
+
+# Settings under which small tables take the paths of large ones: shuffled joins, several tasks and hot series.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.shelfcast.hotSeriesRows": "25",
+}
 
 
 class Stopped(Exception):

@@ -14,6 +14,26 @@ from shelfcast.schema import ACTUAL, KEY, PREDICTION
 from shelfcast.sources.tables import read_table
 from tests.support import assert_same_rows, day, facts, forecast, record, rows, run_sql
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        profiling.approx_key_counts,
+        profiling.approx_store_quartiles,
+        profiling.approx_frequent_values,
+        dashboards.scatter_sample,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, query):
+    assert rows(query(spark, empty_dir)) == []
+
+
+def test_a_column_of_nulls_has_no_frequent_value(spark):
+    table = facts(spark, [record(1, 1, weather_condition=None)])
+    assert rows(sketches.frequent_values(table, ["store_id", "weather_condition"])) == [("store_id", "S001", 1)]
+
 
 def test_small_key_counts_are_exact(spark, awkward_dir):
     spans = defaultdict(list)

@@ -7,9 +7,9 @@ import pytest
 
 from shelfcast.models.forecasting import frozen_forecast, future_features, moving_average_forecast, recursive_forecast
 from shelfcast.models.lstm import Lstm
-from shelfcast.models.sequence import SequenceSettings, sequence_windows
+from shelfcast.models.sequence import SequenceModel, SequenceSettings, sequence_windows
 from shelfcast.operators.series import daily_units
-from shelfcast.plans.forecast import fit_forecaster
+from shelfcast.plans.forecast import fit_forecaster, store_sequence_forecast
 from shelfcast.queries import forecasts
 from shelfcast.queries.shared_sql import DAILY
 from shelfcast.schema import ACTUAL, KEY, LAGS, PREDICTION, ROLLING_MEAN
@@ -106,3 +106,10 @@ def test_the_sequence_model_beats_the_series_mean_on_unseen_days(spark, seasonal
     ((days, model_error, baseline_error),) = rows(run_sql(errors, seasonal_dir, forecast=forecast))
     assert days > 70
     assert model_error < 0.8 * baseline_error
+
+
+def test_a_loaded_sequence_model_repeats_the_stored_forecast(spark, awkward_dir, tmp_path):
+    history, settings = read_table(spark, awkward_dir, "daily_facts"), SequenceSettings(history_days=5, epochs=1)
+    stored = store_sequence_forecast(history, str(tmp_path), date(2030, 1, 1), settings)
+    latest = sequence_windows(daily_units(history), settings).where("is_latest")
+    assert_same_rows(SequenceModel.load(spark, f"{tmp_path}/model.json").forecast(latest), stored.drop(ACTUAL))

@@ -1,6 +1,7 @@
 """Models are judged on held-out days against a constant baseline, and their rows against SQL."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import date
 
@@ -97,6 +98,20 @@ def test_a_loaded_model_predicts_like_the_saved_one(spark, features, trained, fo
         DemandModel.load(spark, f"{folder}/absent")
 
 
+def test_losing_cached_partitions_during_a_fit_does_not_change_the_model(spark, features):
+    settings = replace(SMALL_BOOSTER, trees=8, row_share=0.9)
+    context, losses = spark.sparkContext._jsc, 0
+    with ThreadPoolExecutor(1) as pool:
+        fitting = pool.submit(fit_model, features, TRAINING_FEATURES, settings)
+        # Dropping every cached block is what the loss of all executors would do.
+        while not wait([fitting], timeout=0.2).done:
+            for cached in list(context.getPersistentRDDs()):
+                losses += context.sc().env().blockManager().removeRdd(cached)
+    assert losses
+    undisturbed = fit_model(features, TRAINING_FEATURES, settings)
+    assert_same_rows(fitting.result().predict(features), undisturbed.predict(features))
+
+
 def test_a_model_needs_rows(features):
     with pytest.raises(ValueError, match="0 rows"):
         fit_model(features.where("false"), TRAINING_FEATURES, SMALL_BOOSTER)

@@ -1,11 +1,12 @@
 """Every query that has a SQL statement beside it returns what DuckDB computes from that statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfcast.queries import all_queries
-from tests.support import SMALL_CONFIG, assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, SMALL_CONFIG, assert_same_rows, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -13,29 +14,41 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
+CASES = [(name, data) for name in STATEMENTS for data in ("sample", "awkward", "empty")]
+CASES.remove(("run_all_stages", "empty"))
 
 
-def check(spark, name, data_dir):
+def compute(spark, name, data_dir):
     settings = [SMALL_CONFIG] if name == "run_all_stages" else []
-    assert_same_rows(QUERIES[name](spark, data_dir, *settings), run_sql(STATEMENTS[name], data_dir))
+    return QUERIES[name](spark, data_dir, *settings).toArrow()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Starts the selected queries side by side, since on so little data each mostly waits for its plan."""
+    sessions = {"sample": spark, "awkward": spark.newSession(), "empty": spark.newSession()}
+    for setting, value in AS_IF_LARGE.items():
+        sessions["awkward"].conf.set(setting, value)
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    side_by_side, in_turn = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
 
+    def start(name, data):
+        # Every ingestion registers the same catalog name.
+        pool = in_turn if name in ("ingest_raw_csv", "run_all_stages") else side_by_side
+        return pool.submit(compute, sessions[data], name, request.getfixturevalue(f"{data}_dir"))
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_and_skewed_data(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    yield {(case["name"], case["data"]): start(**case) for case in selected}
+    for pool in (side_by_side, in_turn):
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if name != "run_all_stages"])
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_returns_what_its_sql_states(request, results, name, data):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(f"{data}_dir"))
+    assert_same_rows(results[name, data].result(), expected)
+    assert len(expected) or data != "awkward"
 
 
-def test_whole_run_on_empty_tables_says_that_there_is_nothing_to_learn_from(spark, empty_dir):
+def test_a_whole_run_on_empty_tables_says_that_there_is_nothing_to_learn_from(spark, empty_dir):
     with pytest.raises(ValueError, match="no rows"):
         QUERIES["run_all_stages"](spark, empty_dir)

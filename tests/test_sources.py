@@ -98,12 +98,19 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
         return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
 
     outside = stored_file()
-    with scratch_scope(spark):
+    with scratch_scope():
         inside = stored_file()
         assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert outside.exists() and not inside.exists()
 
 
+def test_a_job_leaves_no_scratch_table_behind(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("shelfcast/*"))
+    ingest_uploads(upload_lines(spark, numbered("a.csv", [HEADER])), f"{tmp_path}/raw", f"{tmp_path}/table", "tidy_")
+    assert set(shared.glob("shelfcast/*")) == before
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -47,15 +47,15 @@ def test_merging_out_of_order_and_twice_equals_a_rebuild(spark, tmp_path, kind,
 )
 def test_a_merge_rewrites_only_the_months_that_change(spark, tmp_path, kind, months):
     table = created(kind, spark, tmp_path)
-    before = set(tmp_path.glob("table/part=*/*.parquet"))
+    before = set(tmp_path.glob("table/month_of=*/*.parquet"))
     table.merge(reports(spark, [report(1, 1, 31, 100)]))
-    after = set(tmp_path.glob("table/part=*/*.parquet"))
-    assert {path.parent.name for path in before ^ after} == {f"part={month}-01" for month in months}
+    after = set(tmp_path.glob("table/month_of=*/*.parquet"))
+    assert {path.parent.name for path in before ^ after} == {f"month_of={month}-01" for month in months}
 
 
 def test_a_merge_that_stops_after_dropping_a_partition_is_finished_by_the_next(spark, tmp_path, monkeypatch):
     def drop_january_and_stop(*_):
-        for path in tmp_path.glob("table/part=2022-01-01/*.parquet"):
+        for path in tmp_path.glob("table/month_of=2022-01-01/*.parquet"):
             path.unlink()
         raise Stopped
 
@@ -65,3 +65,9 @@ def test_a_merge_that_stops_after_dropping_a_partition_is_finished_by_the_next(s
         table.merge(reports(spark, OLDER))
     table.merge(reports(spark, OLDER))
     assert_same_rows(table.read(), rebuilt(UPSERT_DAILY_FACTS_SQL, OLDER))
+
+
+def test_a_table_cannot_be_opened_with_another_grain(spark, tmp_path):
+    created(DailyTable, spark, tmp_path)
+    with pytest.raises(ValueError, match="partitioned by month_of, not week_of"):
+        DailyTable(spark, str(tmp_path), "week")
