@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import day_of_week
@@ -10,7 +10,9 @@ from shelfcast.functions.measures import band_start, correlation
 from shelfcast.functions.pricing import price_position, promo_from_text
 from shelfcast.operators.cleaning import drop_incomplete
 from shelfcast.operators.ordering import with_running_total
+from shelfcast.operators.skew import salted_join
 from shelfcast.schema import KEY, SERIES, TARGET
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
 
 PLOT_MEASURES = ("price", "discount", "units_sold")
@@ -113,18 +115,15 @@ def demand_by_driver(facts: DataFrame) -> DataFrame:
         "weather": F.col("weather_condition"),
         "price_position": price_position(),
     }
-    cells = (
-        drop_incomplete(facts, [*KEY, "units_sold"])
-        .withColumns({name: value.cast("string") for name, value in conditions.items()})
-        .unpivot([*SERIES, "units_sold"], list(conditions), "driver", "driver_value")
-        .groupBy(*SERIES, "driver", "driver_value")
-        .agg(F.count("*").alias("rows"), F.sum("units_sold").alias("units"))
-    )
-    # The few cells of one kind of condition cover all rows of a series, so they add up to its mean.
-    series = Window.partitionBy(*SERIES, "driver")
-    series_mean = F.sum("units").over(series) / F.sum("rows").over(series)
+    sales = drop_incomplete(facts, [*KEY, "units_sold"]).withColumns(conditions)
+    sales = sales.select(*SERIES, "units_sold", *conditions)
+    means = sales.groupBy(*SERIES).agg(F.avg("units_sold").alias("usual"))
     return (
-        cells.withColumn("usual", F.col("rows") * series_mean)
+        salted_join(sales, materialize(means), SERIES)
+        .groupBy(*conditions)
+        .agg(F.count("*").alias("rows"), F.sum("units_sold").alias("units"), F.sum("usual").alias("usual"))
+        .withColumns({name: F.col(name).cast("string") for name in conditions})
+        .unpivot(["rows", "units", "usual"], list(conditions), "driver", "driver_value")
         .groupBy("driver", "driver_value")
         .agg(
             F.sum("rows").alias("row_count"),

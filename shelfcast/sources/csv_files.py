@@ -125,8 +125,8 @@ def _store_skips(body: DataFrame, pieces: DataFrame, folder: str) -> None:
 
 def _file_and_piece(spark: SparkSession, folder: str) -> list[Column]:
     """A landed piece belongs to its upload; any other file is named by its path below the folder."""
-    system, location = filesystem.resolve(spark, folder)
-    root = system.makeQualified(location).toUri().getPath().rstrip("/")
+    _, location = filesystem.resolve(spark, folder)
+    root = location.toUri().getPath().rstrip("/")
     address = F.regexp_replace("path", r"\A[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     own_name = F.when(path == root, F.substring_index(path, "/", -1)).otherwise(F.substr(path, F.lit(len(root) + 2)))

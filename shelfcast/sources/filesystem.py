@@ -5,9 +5,10 @@ from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds the path, and the path as that file system names it."""
+    """The Hadoop file system that holds the path, and the absolute path as that file system names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.sources import filesystem
+
 logger = logging.getLogger(__name__)
 
 # RFC 4180 with a header. White space is data: "S001 " and "S001" are different stores.
@@ -92,7 +94,9 @@ def register_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; choose another name")
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    return spark.catalog.createTable(name, path=folder, source="parquet")
+    # The catalog would look for a relative path below its warehouse.
+    _, location = filesystem.resolve(spark, folder)
+    return spark.catalog.createTable(name, path=location.toString(), source="parquet")
 
 
 def register_view(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -100,13 +100,14 @@ def test_a_loaded_model_predicts_like_the_saved_one(spark, features, trained, fo
 
 def test_losing_cached_partitions_during_a_fit_does_not_change_the_model(spark, features):
     settings = replace(SMALL_BOOSTER, trees=8, row_share=0.9)
-    context, losses = spark.sparkContext._jsc, 0
+    context, losses = spark.sparkContext._jsc.sc(), 0
     with ThreadPoolExecutor(1) as pool:
         fitting = pool.submit(fit_model, features, TRAINING_FEATURES, settings)
         # Dropping every cached block is what the loss of all executors would do.
         while not wait([fitting], timeout=0.2).done:
-            for cached in list(context.getPersistentRDDs()):
-                losses += context.sc().env().blockManager().removeRdd(cached)
+            for cached in context.getRDDStorageInfo():
+                context.env().blockManager().master().removeRdd(cached.id(), True)
+                losses += cached.numCachedPartitions()
     assert losses
     undisturbed = fit_model(features, TRAINING_FEATURES, settings)
     assert_same_rows(fitting.result().predict(features), undisturbed.predict(features))

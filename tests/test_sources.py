@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -69,6 +70,12 @@ def test_lines_that_do_not_load_are_quarantined_with_the_first_reason(spark, tmp
     ]
 
 
+def test_a_relative_folder_is_registered_where_it_was_written(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "table")
+    tables.write_parquet(spark.range(3), folder)
+    assert tables.register_table(spark, "relative", folder).count() == 3
+
+
 def test_a_managed_table_is_never_dropped_to_make_room(spark, tmp_path):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):
