@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from shelfcast.plans.profile import store_profile
 from shelfcast.plans.updates import DailyTable, RollingFeatureTable
 from shelfcast.plans.workflow import Workflow
 from shelfcast.queries import all_queries
+from shelfcast.sources import filesystem
 from shelfcast.sources.csv_files import read_lines
 from shelfcast.sources.scratch import scratch_scope
 from shelfcast.sources.tables import read_source, write_csv, write_parquet
@@ -36,6 +38,10 @@ Job = Callable[[SparkSession, Namespace, Config], int | None]
 _CONVENTIONS = {"standard": STANDARD, "exploratory": EXPLORATORY, "strict": STRICT}
 _UPDATED_TABLES = {"records": DailyTable, "features": RollingFeatureTable}
 
+_INPUT_OPTIONS = ("uploads", "actuals", "model", "data")
+# The other commands write subfolders of their output folder.
+_REPLACE_THEIR_OUTPUT = ("ingest", "features", "score", "forecast", "query")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status, which is 1 if a data check failed."""
@@ -44,6 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"shelfcast {args.command}").getOrCreate()
+    _protect_inputs(spark, args)
     with scratch_scope():
         return args.job(spark, args, config) or 0
 
@@ -152,6 +159,17 @@ def _query(spark: SparkSession, args: Namespace, config: Config) -> None:
         result.show(truncate=False)
 
 
+def _protect_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Refuse to start a job that would replace a folder in which one of its inputs lies."""
+    options = vars(args)
+    sources = [options[name] for name in _INPUT_OPTIONS if options.get(name)]
+    paths = [source.removeprefix("csv:") for source in sources if not source.startswith("table:")]
+    replaced = [options.get("quarantine"), args.command in _REPLACE_THEIR_OUTPUT and args.output]
+    for folder, path in product(filter(None, replaced), paths):
+        if filesystem.contains(spark, folder, path):
+            raise SystemExit(f"{args.command} would replace {folder}, which holds its input {path}")
+
+
 def _records(spark: SparkSession, source: str) -> DataFrame:
     return daily_records(read_source(spark, source))
 

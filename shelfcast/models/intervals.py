@@ -1,6 +1,6 @@
 """Ranges around next-day predictions, by split conformal calibration.
 
-The model is fitted on the earlier training rows, and its errors on the later ones, relative to the
+The model is fitted on the earlier training days, and its errors on the later ones, relative to the
 prediction, give the range. Large series therefore get wide ranges and small series narrow ones.
 """
 
@@ -36,7 +36,7 @@ def fit_intervals(
     train: DataFrame, config: TrainingConfig = COMPACT_TRAINING, quantiles: tuple[float, float] = (0.1, 0.9)
 ) -> IntervalModel:
     """Fit a model whose range estimates the given quantiles of the target and contains the prediction."""
-    cut = train.agg(F.percentile_approx("date", 1 - _CALIBRATION_SHARE)).first()[0]
+    cut = train.select("date").distinct().agg(F.percentile_approx("date", 1 - _CALIBRATION_SHARE)).first()[0]
     calibration = train.where(F.col("date") > F.lit(cut))
     if calibration.isEmpty():
         raise ValueError("The training rows span too few dates to set some aside for calibration")

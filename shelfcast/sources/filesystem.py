@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether the path is the folder or lies below it."""
+    outer, inner = (resolve(spark, name)[1].toString().rstrip("/") + "/" for name in (folder, path))
+    return inner.startswith(outer)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in a folder; none if there is no such folder."""
     system, location = resolve(spark, folder)

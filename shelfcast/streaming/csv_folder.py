@@ -45,6 +45,7 @@ class CsvFolderLoader:
         return ledger.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
     def _load(self, text: DataFrame, batch_id: int) -> None:
+        # A micro-batch is split into tasks once, so every pass over it gives a line the same row id.
         lines = number_lines(with_row_ids(text), self.raw_folder)
         stored = write_parquet(loaded_rows(check_lines(lines)), f"{self.folder}/table/batch={batch_id}")
         arrived = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("lines"))

@@ -59,6 +59,11 @@ def test_from_an_export_to_a_checked_forecast_and_dashboards(spark, shelfcast, t
     assert bars[0] == ("actual", "S002", "201.0")
 
 
+def test_a_view_that_needs_a_model_says_so(shelfcast):
+    with pytest.raises(SystemExit, match="--model"):
+        shelfcast("follow-feed scores --feed @/feed --output @/scores")
+
+
 def test_recursive_forecast(spark, shelfcast, tmp_path):
     shelfcast("forecast --actuals @/sales.csv --output @/forecast --recursive 3")
     assert read_csv(spark, f"{tmp_path}/forecast").count() == 6
@@ -70,6 +75,20 @@ def test_a_failed_check_sets_the_exit_status(shelfcast, tmp_path, capsys):
     assert "FAILED missing_stores 1" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "ingest --uploads @/uploads --output @/uploads/",
+        "ingest --uploads @/uploads --output @/table --quarantine file://@",
+        "features --actuals csv:@/sales.csv --output @",
+    ],
+)
+def test_a_job_refuses_to_replace_its_own_input(shelfcast, tmp_path, line):
+    with pytest.raises(SystemExit, match="holds its input"):
+        shelfcast(line)
+    assert (tmp_path / "uploads" / "a.csv").exists()
+
+
 def test_ingest_and_profile_the_catalog_table(spark, shelfcast, tmp_path):
     shelfcast("ingest --uploads @/uploads --output @/table --quarantine @/quarantine")
     shelfcast("profile --actuals table:cli_raw_facts --output @/profile")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import TRAINING_FEATURES, SplitDates
 from shelfcast.models import experiments
 from shelfcast.models.boosting import DemandModel, fit_model
+from shelfcast.models.intervals import fit_intervals
 from shelfcast.operators.splits import split_by_date
 from shelfcast.plans import training
 from shelfcast.plans.features import store_features
@@ -249,3 +250,10 @@ def test_intervals_cover_four_fifths_and_follow_the_row(spark, seasonal_dir):
     assert ((lower <= predicted) & (predicted <= upper)).all()
     assert 0.72 < np.mean((lower <= actual) & (actual <= upper)) < 0.88
     assert np.mean(upper - lower) < 0.5 * np.ptp(np.percentile(actual, [10, 90]))
+
+
+def test_intervals_can_be_calibrated_when_the_last_day_holds_most_rows(features):
+    copies = F.when(F.col("date") == SplitDates.train_end, 500).otherwise(1)
+    train = split_by_date(features, SplitDates())[0].withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    model = fit_intervals(train, SMALL_CONFIG.training)
+    assert model.below < model.above
