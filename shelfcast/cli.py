@@ -5,7 +5,7 @@ A SOURCE is a Parquet path, a CSV path (csv:PATH, or one ending in .csv) or a ca
 """
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -174,6 +174,11 @@ def _records(spark: SparkSession, source: str) -> DataFrame:
     return daily_records(read_source(spark, source))
 
 
+def _query_list() -> str:
+    summaries = (f"  {name:30}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items())
+    return "\n".join(["queries:", *summaries])
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelfcast", description=__doc__)
     parser.add_argument("--config", metavar="FILE", help="TOML file that overrides the default settings")
@@ -221,6 +226,7 @@ def _parser() -> ArgumentParser:
         stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes" or so')
 
     query = command("query", _query, folders=["data"])
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.formatter_class, query.epilog = RawDescriptionHelpFormatter, _query_list()
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
     query.add_argument("--output", metavar="FOLDER", help="store all rows as Parquet instead of showing the first")
     return parser

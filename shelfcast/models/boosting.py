@@ -21,7 +21,7 @@ from shelfcast.sources.tables import small_table, write_parquet
 # Spark's trees take no nulls. A value below every real one lets a split set the missing rows apart.
 MISSING = -1e12
 
-_TREES_PER_CHECKPOINT = 5
+_TREES_PER_CHECKPOINT = 10
 
 _VECTOR, _LABEL = "_features", "_label"
 _WEATHER_COLUMNS = ("weather_condition", "weather_idx")

@@ -110,6 +110,12 @@ def test_updates_and_streams(spark, shelfcast, seasonal_dir, tmp_path):
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in expected} == expected
 
 
+def test_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "missing_day_runs The gaps in each series." in " ".join(capsys.readouterr().out.split())
+
+
 def test_a_ready_made_query(spark, shelfcast, sample_dir, tmp_path):
     shelfcast(f"query correlation_matrix --data {sample_dir} --output @/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 9

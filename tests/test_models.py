@@ -100,7 +100,7 @@ def test_a_loaded_model_predicts_like_the_saved_one(spark, features, trained, fo
 
 
 def test_losing_cached_partitions_during_a_fit_does_not_change_the_model(spark, features):
-    settings = replace(SMALL_BOOSTER, trees=8, row_share=0.9)
+    settings = replace(SMALL_BOOSTER, trees=12, row_share=0.9)
     context, losses = spark.sparkContext._jsc.sc(), 0
     with ThreadPoolExecutor(1) as pool:
         fitting = pool.submit(fit_model, features, TRAINING_FEATURES, settings)
