@@ -75,8 +75,8 @@ def _check(spark: SparkSession, args: Namespace, config: Config) -> int:
     facts = _records(spark, args.actuals)
     lists = [standardise_columns(read_source(spark, source)) for source in (args.stores, args.products)]
     if args.forecast:
-        limits = quality.ForecastLimits(config.forecast.first_day, config.forecast.last_day)
-        checks = quality.forecast_checks(_records(spark, args.forecast), facts, *lists, limits).collect()
+        forecast = _records(spark, args.forecast)
+        checks = quality.forecast_checks(forecast, facts, *lists, config.forecast, config.limits).collect()
     else:
         checks = quality.integrity_checks(facts, *lists).collect()
     for check in checks:

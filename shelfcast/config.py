@@ -62,7 +62,7 @@ class SplitDates:
 
 @dataclass(frozen=True)
 class TrainingConfig:
-    """What the training job fits and how it is judged."""
+    """What the training job fits and how it is evaluated."""
 
     features: tuple[str, ...] = TRAINING_FEATURES
     split: SplitDates = SplitDates()
@@ -88,6 +88,16 @@ class ForecastConfig:
             raise ValueError(f"The forecast ends on {self.last_day}, before its first day {self.first_day}")
 
 
+@dataclass(frozen=True)
+class ForecastLimits:
+    """What an acceptable forecast looks like, in units a day. All limits are exclusive."""
+
+    min_prediction: float = 50.0
+    max_prediction: float = 500.0
+    min_stddev: float = 1.0
+    max_mean_gap: float = 20.0
+
+
 @dataclass(frozen=True)
 class DashboardConfig:
     """What the charts show."""
@@ -117,6 +127,7 @@ class Config:
     table_prefix: str = "demand_"
     training: TrainingConfig = TrainingConfig()
     forecast: ForecastConfig = ForecastConfig()
+    limits: ForecastLimits = ForecastLimits()
     dashboard: DashboardConfig = DashboardConfig()
     partitions: Partitioning = Partitioning()
 

@@ -1 +1 @@
-"""Demand models, the forecasts made with them and the experiments that judge them."""
+"""Demand models, the forecasts made with them and the experiments that evaluate them."""

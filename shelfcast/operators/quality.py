@@ -1,29 +1,16 @@
 """Checks on the daily table and on forecast files. A failed check is a row in the result, not an error."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.config import ForecastConfig
+from shelfcast.config import ForecastConfig, ForecastLimits
 from shelfcast.operators.cleaning import drop_incomplete, on_date, require_columns
 from shelfcast.operators.series import by_date
 from shelfcast.schema import KEY, PREDICTION, SERIES
 
 
-@dataclass(frozen=True)
-class ForecastLimits:
-    """What an acceptable forecast looks like. The numeric limits are exclusive."""
-
-    first_day: date = ForecastConfig.first_day
-    last_day: date = ForecastConfig.last_day
-    min_prediction: float = 50
-    max_prediction: float = 500
-    min_stddev: float = 1
-    max_mean_gap: float = 20
-
-
 def duplicate_keys(facts: DataFrame) -> DataFrame:
     """The keys with more than one row. ``distinct_rows`` is 1 for exact repeats and more for conflicts."""
     return (
@@ -124,6 +111,7 @@ def forecast_checks(
     facts: DataFrame,
     stores: DataFrame,
     products: DataFrame,
+    period: ForecastConfig = ForecastConfig(),
     limits: ForecastLimits = ForecastLimits(),
 ) -> DataFrame:
     """The acceptance checks of a forecast file. A check whose value is undefined has failed."""
@@ -136,11 +124,11 @@ def forecast_checks(
         F.min(prediction).alias("lowest"),
         F.max(prediction).alias("highest"),
         F.stddev_samp(prediction).alias("stddev"),
-        F.avg(F.when(F.col("date") == limits.first_day, prediction)).alias("first_day_mean"),
+        F.avg(F.when(F.col("date") == period.first_day, prediction)).alias("first_day_mean"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    actual_mean = on_date(facts, limits.first_day).agg(F.avg("units_sold")).scalar()
+    actual_mean = on_date(facts, period.first_day).agg(F.avg("units_sold")).scalar()
     checks = {
         "not_empty": (F.col("rows"), observed > 0),
         "null_predictions": (F.col("nulls"), observed == 0),
@@ -151,8 +139,8 @@ def forecast_checks(
         "mean_gap": (F.abs(F.col("first_day_mean") - actual_mean), observed < limits.max_mean_gap),
         "store_mismatches": (_mismatches(forecast, stores, "store_id"), observed == 0),
         "product_mismatches": (_mismatches(forecast, products, "product_id"), observed == 0),
-        "first_date_offset": (F.datediff("first_date", F.lit(limits.first_day)), observed == 0),
-        "last_date_offset": (F.datediff("last_date", F.lit(limits.last_day)), observed == 0),
+        "first_date_offset": (F.datediff("first_date", F.lit(period.first_day)), observed == 0),
+        "last_date_offset": (F.datediff("last_date", F.lit(period.last_day)), observed == 0),
     }
     verdicts = [F.when(F.col("check_name") == name, passes) for name, (_, passes) in checks.items()]
     return (

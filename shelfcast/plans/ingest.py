@@ -27,11 +27,15 @@ class Ingested:
 
 
 def ingest_uploads(
-    lines: DataFrame, raw_folder: str, table_folder: str, table_prefix: str = Config.table_prefix
+    lines: DataFrame,
+    raw_folder: str,
+    table_folder: str,
+    table_prefix: str = Config.table_prefix,
+    quarantine_folder: str | None = None,
 ) -> Ingested:
     """Land uploaded lines as CSV files and load those. A rerun replaces both, so nothing doubles."""
     land_files(lines, raw_folder)
-    return load_raw_folder(lines.sparkSession, raw_folder, table_folder, table_prefix)
+    return load_raw_folder(lines.sparkSession, raw_folder, table_folder, table_prefix, quarantine_folder)
 
 
 @scratch_scope()

@@ -93,7 +93,8 @@ class Workflow:
         return daily_records(self.spark.read.parquet(self._table_folder))
 
     def _ingest(self, lines: DataFrame) -> RowCounts:
-        return {"raw": ingest_uploads(lines, f"{self.folder}/raw", self._table_folder, self.config.table_prefix).loaded}
+        raw, rejected = f"{self.folder}/raw", f"{self.folder}/rejected"
+        return {"raw": ingest_uploads(lines, raw, self._table_folder, self.config.table_prefix, rejected).loaded}
 
     def _build_features(self) -> RowCounts:
         return {"features": store_features(self._facts(), self._feature_folder).count()}

@@ -119,12 +119,12 @@ long AS (UNPIVOT plotted ON price, discount, units_sold INTO NAME measure VALUE
 quartiles AS (
     SELECT measure, count(*) AS n, quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3
     FROM long GROUP BY measure),
-judged AS (
+evaluated AS (
     SELECT *, x BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
     FROM long JOIN quartiles USING (measure))
 SELECT measure, n, q1, median, q3, min(x) FILTER (inside) AS whisker_low, max(x) FILTER (inside) AS whisker_high,
     count(*) FILTER (NOT inside) AS outlier_count
-FROM judged GROUP BY ALL"""
+FROM evaluated GROUP BY ALL"""
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

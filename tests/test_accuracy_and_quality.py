@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfcast.config import ForecastConfig
 from shelfcast.operators import accuracy, quality
 from shelfcast.schema import ACTUAL, KEY, PREDICTION
 from shelfcast.sources.tables import small_table
@@ -71,8 +72,7 @@ def test_one_failed_integrity_check_does_not_hide_the_others(spark, lists):
 )
 def test_forecast_checks(spark, full_panel, lists, last_row, expected):
     table = forecast(spark, [(day(1), "S001", "P0001", 110.0), last_row])
-    limits = quality.ForecastLimits(day(1), day(2))
-    assert failed(quality.forecast_checks(table, full_panel, *lists, limits)) == expected
+    assert failed(quality.forecast_checks(table, full_panel, *lists, ForecastConfig(day(1), day(2)))) == expected
 
 
 @pytest.mark.parametrize("column", [*KEY, PREDICTION])

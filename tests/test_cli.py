@@ -96,9 +96,10 @@ def test_ingest_and_profile_the_catalog_table(spark, shelfcast, tmp_path):
     assert read_csv(spark, f"{tmp_path}/profile/daily_totals").count() == len(DAYS)
 
 
-def test_run_everything(shelfcast, capsys):
+def test_run_everything(spark, shelfcast, tmp_path, capsys):
     shelfcast("run --uploads @/uploads --output @/run")
     assert "|predictions_vs_actuals|10|" in capsys.readouterr().out.replace(" ", "")
+    assert rows(spark.read.parquet(f"{tmp_path}/run/rejected"), "file_name", "line_no") == [("a.csv", 2)]
 
 
 def test_updates_and_streams(spark, shelfcast, seasonal_dir, tmp_path):

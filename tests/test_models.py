@@ -1,4 +1,4 @@
-"""Models are judged on held-out days against a constant baseline, and their rows against SQL."""
+"""Models are evaluated on held-out days against a constant baseline, and their rows against SQL."""
 
 import json
 from concurrent.futures import ThreadPoolExecutor, wait
