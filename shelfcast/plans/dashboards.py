@@ -5,12 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import run_together
 from shelfcast.config import DashboardConfig
 from shelfcast.operators import charts
 from shelfcast.operators.cleaning import on_date, require_columns
 from shelfcast.schema import KEY, PREDICTION
-from shelfcast.sources.tables import write_csv
+from shelfcast.sources.tables import write_csv_tables
 
 EXTRACTS = ("daily_store_actuals", "daily_product_predictions", "predictions_vs_actuals")
 
@@ -22,15 +21,18 @@ def export_dashboards(
     require_columns(forecast, [*KEY, PREDICTION], "The forecast")
     require_columns(facts, [*KEY, "units_sold"], "The table of actuals")
     day = config.day
-    summary = charts.scatter_summary(on_date(forecast, day), on_date(facts, day), day)
+
+    def summary_of_the_day() -> DataFrame:
+        summary = charts.scatter_summary(on_date(forecast, day), on_date(facts, day), day)
+        return summary.where(F.col("date_scope") == day.isoformat())
+
     tables = {
-        "predictions_vs_actuals": charts.forecast_with_actuals(forecast, facts),
-        "daily_store_actuals": charts.daily_store_actuals(facts),
-        "daily_product_predictions": charts.daily_product_predictions(forecast),
-        "chart_scatter": charts.scatter_points(forecast, facts, day),
-        "chart_scatter_summary": summary.where(F.col("date_scope") == day.isoformat()),
-        "chart_trend": charts.demand_trend(forecast, facts, config.test_start),
-        "chart_top_products": charts.product_bars(forecast, facts, config.store_id, day, config.top_products),
+        "predictions_vs_actuals": partial(charts.forecast_with_actuals, forecast, facts),
+        "daily_store_actuals": partial(charts.daily_store_actuals, facts),
+        "daily_product_predictions": partial(charts.daily_product_predictions, forecast),
+        "chart_scatter": partial(charts.scatter_points, forecast, facts, day),
+        "chart_scatter_summary": summary_of_the_day,
+        "chart_trend": partial(charts.demand_trend, forecast, facts, config.test_start),
+        "chart_top_products": partial(charts.product_bars, forecast, facts, config.store_id, day, config.top_products),
     }
-    writes = [partial(write_csv, table, f"{folder}/{name}") for name, table in tables.items()]
-    return dict(zip(tables, run_together(facts.sparkSession, writes), strict=True))
+    return write_csv_tables(facts.sparkSession, tables, folder)

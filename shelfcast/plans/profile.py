@@ -4,12 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.concurrency import run_together
 from shelfcast.operators import distributions, profiling, quality
 from shelfcast.operators.cleaning import require_columns, standardise_columns
 from shelfcast.schema import FACT_COLUMNS
 from shelfcast.sources.scratch import scratch_scope
-from shelfcast.sources.tables import write_csv
+from shelfcast.sources.tables import write_csv_tables
 
 _REPORTS = {
     "columns": profiling.column_profile,
@@ -35,10 +34,6 @@ def profile_table(spark: SparkSession, table_name: str, example_rows: int = 5) -
 @scratch_scope()
 def store_profile(facts: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace one CSV subfolder of ``folder`` per exploratory table, and return the stored tables by name."""
-
-    def store(name: str) -> DataFrame:
-        return write_csv(_REPORTS[name](facts), f"{folder}/{name}")
-
     require_columns(facts, FACT_COLUMNS, "The daily table")
-    stored = run_together(facts.sparkSession, [partial(store, name) for name in _REPORTS])
-    return dict(zip(_REPORTS, stored, strict=True))
+    tables = {name: partial(report, facts) for name, report in _REPORTS.items()}
+    return write_csv_tables(facts.sparkSession, tables, folder)

@@ -12,7 +12,8 @@ from shelfcast.concurrency import shuffle_partitions
 from shelfcast.sources import filesystem
 from shelfcast.sources.scratch import materialize, scratch_scope
 
-LINES_PER_PIECE = 250_000
+_PIECES_PER_TASK = 4
+_MIN_PIECE_LINES, _MAX_PIECE_LINES = 10_000, 1_000_000
 
 _LANDED_PATH = r"/piece=(\d+)/file=([^/]*)/[^/]*\z"
 # Where an upload skips line numbers, this table keeps the numbers that positions cannot tell.
@@ -20,12 +21,13 @@ _SKIPS = "_numbering/skips"
 
 
 @scratch_scope()
-def land_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def land_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Replace ``folder`` with the CSV files that the lines make up, their text unchanged.
 
     A piece is named after the number of data lines that precede it. An upload without a first line
     gets an empty header.
     """
+    lines_per_piece = lines_per_piece or _piece_size(lines)
     line_no = F.col("line_no")
     preceding = F.greatest(line_no - 2, F.lit(0))
     lines = lines.where(line_no >= 1).withColumn("piece", preceding - preceding % lines_per_piece)
@@ -106,6 +108,12 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _piece_size(lines: DataFrame) -> int:
+    """A fraction of what one task writes, so that a huge upload spreads evenly, but a sensible size for a file."""
+    even_share = lines.count() // (_PIECES_PER_TASK * shuffle_partitions(lines.sparkSession))
+    return min(max(even_share, _MIN_PIECE_LINES), _MAX_PIECE_LINES)
+
+
 def _single_line(text: str) -> Column:
     problem = F.concat(F.lit("A line of "), F.col("file_name"), F.lit(" holds a line break"))
     return F.when(F.col(text).contains("\n"), F.raise_error(problem)).otherwise(F.col(text)).alias(text)

@@ -1,7 +1,8 @@
 """Whole tables: Parquet and CSV folders, JSON reports and catalog entries."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.concurrency import run_together
 from shelfcast.sources import filesystem
 
 logger = logging.getLogger(__name__)
@@ -82,6 +84,17 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 
+def write_csv_tables(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Build and write several tables side by side, each to the subfolder of its name, and return them as stored."""
+
+    def store(name: str) -> DataFrame:
+        return write_csv(builders[name](), f"{folder}/{name}")
+
+    return dict(zip(builders, run_together(spark, [partial(store, name) for name in builders]), strict=True))
+
+
 def write_json(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a folder of JSON lines, with nulls written out, and return the stored table."""
     _write(rows, folder, format="json", ignoreNullFields=False)

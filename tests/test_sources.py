@@ -31,6 +31,13 @@ def test_each_landed_piece_is_a_csv_file_with_the_header(spark, tmp_path):
     assert pieces == [["h", "1", "2"], ["h", "3"]]
 
 
+def test_a_huge_upload_is_cut_into_several_pieces_per_task(spark, tmp_path):
+    lines = spark.range(1, 320_001).selectExpr("'huge.csv' AS file_name", "id AS line_no", "string(id) AS line_text")
+    land_files(lines, str(tmp_path / "raw"))
+    assert len(list(tmp_path.rglob("part-*"))) == 16
+    assert read_lines(spark, str(tmp_path / "raw")).where("line_text = string(line_no)").count() == 320_000
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     long, short = [f"line {number}" for number in range(600)], ["first", "", "last"]
