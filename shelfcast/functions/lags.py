@@ -6,6 +6,8 @@ from enum import Enum
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.schema import LAGS
+
 _SHORT_FRAME = 4
 
 
@@ -40,6 +42,15 @@ def rolling_mean(window: WindowSpec, size: int, frame: MeanFrame) -> Column:
     return F.when(days >= (size if frame is MeanFrame.PRIOR_FULL else 1), units / days)
 
 
+def mean_of_lags(frame: MeanFrame = MeanFrame.TRAILING) -> Column:
+    """``rolling_mean`` over three rows, for rows that already hold their lags and so need no sliding frame."""
+    if frame is MeanFrame.TRAILING:
+        return row_mean("units_sold", *LAGS[:2])
+    if frame is MeanFrame.PRIOR:
+        return row_mean(*LAGS)
+    return sum(F.col(name).cast("double") for name in LAGS) / len(LAGS)
+
+
 def row_mean(*columns: str) -> Column:
     """The mean of the non-null values among a row's columns; null if there is none."""
     total = sum(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in columns)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import Weekdays, calendar_features, day_of_week, is_weekend
-from shelfcast.functions.lags import MeanFrame, rolling_mean, row_mean, unit_lags
+from shelfcast.functions.lags import MeanFrame, mean_of_lags, unit_lags
 from shelfcast.functions.pricing import price_gap, promo_from_number, promo_from_text
 from shelfcast.operators.cleaning import drop_incomplete, require_columns
 from shelfcast.operators.encoding import ordinal_codes, with_codes
@@ -78,13 +78,9 @@ def record_order(facts: DataFrame) -> list[str]:
     return ["date", *(column for column in facts.columns if column not in KEY)]
 
 
-def history_columns(window: WindowSpec, mean_frame: MeanFrame = MeanFrame.TRAILING) -> dict[str, Column]:
-    """What comes from the three rows before a row and the one after it: lags, rolling mean and target."""
-    return {
-        **unit_lags(window),
-        ROLLING_MEAN: rolling_mean(window, 3, mean_frame),
-        TARGET: F.lead("units_sold").over(window),
-    }
+def history_columns(window: WindowSpec) -> dict[str, Column]:
+    """What comes from the three rows before a row and the one after it: lags and target."""
+    return {**unit_lags(window), TARGET: F.lead("units_sold").over(window)}
 
 
 def with_row_features(rows: DataFrame, weather: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
@@ -110,7 +106,7 @@ def latest_with_lags(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         .withColumns({name: F.lead("units_sold", back).over(newest_first) for back, name in enumerate(LAGS, 1)})
         .where(F.col("recency") == 1)
         .drop("recency")
-        .withColumn(ROLLING_MEAN, row_mean("units_sold", *LAGS[:2]))
+        .withColumn(ROLLING_MEAN, mean_of_lags())
     )
 
 
@@ -145,11 +141,11 @@ def _all_features(facts: DataFrame, conventions: Conventions) -> DataFrame:
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         return {
-            **history_columns(window, conventions.mean_frame),
+            **history_columns(window),
             "_next_date": F.lead("date").over(window),
             "_date_after_next": F.lead("date", 2).over(window),
         }
 
     order = record_order(facts)
     rows = over_series(facts, order, columns, before=len(LAGS), after=2, distinct=conventions.drop_repeats)
-    return with_row_features(rows, weather, conventions)
+    return with_row_features(rows.withColumn(ROLLING_MEAN, mean_of_lags(conventions.mean_frame)), weather, conventions)

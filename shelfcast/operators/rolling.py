@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from shelfcast.functions.lags import mean_of_lags
 from shelfcast.operators.cleaning import drop_incomplete
 from shelfcast.operators.features import history_columns
 from shelfcast.operators.reports import PROVENANCE, STAMP, apply_reports, as_history
@@ -27,7 +28,7 @@ def initial_rows(facts: DataFrame) -> DataFrame:
     """The rolling features of the distinct records that have a complete key."""
     records = drop_incomplete(facts, KEY)
     rows = over_series(records, ["date", "units_sold"], _columns, before=len(LAGS), after=1, distinct=True)
-    return as_history(rows).select(*STORED_SCHEMA.names)
+    return as_history(rows).withColumn(ROLLING_MEAN, mean_of_lags()).select(*STORED_SCHEMA.names)
 
 
 def recomputed_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def recomputed_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
         return {**_columns(window), "changed": F.max("_new").over(window.rowsBetween(-len(LAGS), 1))}
 
     order = ["date", F.desc_nulls_last("_back"), "units_sold"]
-    rows = over_series(rows, order, columns, before=len(LAGS), after=1, hot=hot)
+    rows = over_series(rows, order, columns, before=len(LAGS), after=1, hot=hot).withColumn(ROLLING_MEAN, mean_of_lags())
     return rows.where(F.col("_back").isNull()).select(*STORED_SCHEMA.names, "changed")
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.lags import MeanFrame, rolling_mean
 from shelfcast.operators.features import history_columns
 from shelfcast.operators.ordering import with_position, with_running_total
 from shelfcast.operators.skew import find_hot_series, match_all, over_series, salted_join
@@ -36,6 +37,10 @@ def predictions(spark):
     return forecast(spark, [(when, store, "P0001", float(n)) for n, (when, store) in enumerate(keys)])
 
 
+def offsets_and_frame(window):
+    return {**history_columns(window), "mean": rolling_mean(window, 3, MeanFrame.TRAILING)}
+
+
 def largest_task_share(table):
     """The largest share of store S001's rows that one task produces."""
     tasks = table.withColumn("task", F.spark_partition_id()).where("store_id = 'S001'").groupBy("task").count()
@@ -53,8 +58,8 @@ def test_only_series_far_larger_than_the_rest_are_hot(skewed):
 def test_windows_over_blocks_equal_a_plain_window(skewed, configure, distinct, block_rows):
     configure({"spark.shelfcast.hotSeriesRows": str(block_rows)})
     window = Window.partitionBy(*SERIES).orderBy(*ORDER)
-    expected = (skewed.distinct() if distinct else skewed).withColumns(history_columns(window))
-    assert_same_rows(over_series(skewed, ORDER, history_columns, before=3, after=1, distinct=distinct), expected)
+    expected = (skewed.distinct() if distinct else skewed).withColumns(offsets_and_frame(window))
+    assert_same_rows(over_series(skewed, ORDER, offsets_and_frame, before=3, after=1, distinct=distinct), expected)
 
 
 def test_the_window_of_a_hot_series_runs_in_several_tasks(skewed, configure):
