@@ -1,12 +1,12 @@
 """Demand analytics and forecasting jobs for daily store and product sales.
 
 A SOURCE is a Parquet path, a CSV path (csv:PATH, or one ending in .csv) or a catalog table
-(table:NAME). Spark's own settings come from spark-submit or spark-defaults.conf.
+(table:NAME). The cluster's settings come from spark-submit or spark-defaults.conf.
 """
 
 import logging
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from itertools import product
@@ -19,6 +19,8 @@ from shelfcast.operators.cleaning import standardise_columns
 from shelfcast.operators.features import EXPLORATORY, STANDARD, STRICT
 from shelfcast.plans import training
 from shelfcast.plans.dashboards import export_dashboards
+from shelfcast.plans.evaluation import store_evaluation
+from shelfcast.plans.experiments import EXPERIMENTS, run_experiment
 from shelfcast.plans.features import daily_records, store_features
 from shelfcast.plans.forecast import forecast_day_by_day, store_forecast
 from shelfcast.plans.ingest import load_raw_folder
@@ -26,10 +28,11 @@ from shelfcast.plans.profile import store_profile
 from shelfcast.plans.updates import DailyTable, RollingFeatureTable
 from shelfcast.plans.workflow import Workflow
 from shelfcast.queries import all_queries
+from shelfcast.session import job_session
 from shelfcast.sources import filesystem
 from shelfcast.sources.csv_files import read_lines
 from shelfcast.sources.scratch import scratch_scope
-from shelfcast.sources.tables import read_source, write_csv, write_parquet
+from shelfcast.sources.tables import read_ids, read_source, write_csv, write_parquet
 from shelfcast.streaming import feed
 from shelfcast.streaming.csv_folder import CsvFolderLoader
 
@@ -49,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     config = load_config(args.config) if args.config else Config()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"shelfcast {args.command}").getOrCreate()
+    spark = job_session(f"shelfcast {args.command}", dict(args.conf))
     _protect_inputs(spark, args)
     with scratch_scope():
         return args.job(spark, args, config) or 0
@@ -73,7 +76,8 @@ def _profile(spark: SparkSession, args: Namespace, config: Config) -> None:
 def _check(spark: SparkSession, args: Namespace, config: Config) -> int:
     """Check the integrity of the daily records or, with --forecast, whether a forecast is acceptable."""
     facts = _records(spark, args.actuals)
-    lists = [standardise_columns(read_source(spark, source)) for source in (args.stores, args.products)]
+    sources = {"store_id": args.stores, "product_id": args.products}
+    lists = [standardise_columns(read_ids(spark, source, column)) for column, source in sources.items()]
     if args.forecast:
         forecast = _records(spark, args.forecast)
         checks = quality.forecast_checks(forecast, facts, *lists, config.forecast, config.limits).collect()
@@ -102,10 +106,20 @@ def _score(spark: SparkSession, args: Namespace, config: Config) -> None:
     training.score_latest(_records(spark, args.actuals), args.model, args.output)
 
 
+def _evaluate(spark: SparkSession, args: Namespace, config: Config) -> None:
+    """Write the accuracy reports of next-day predictions against the sales that followed."""
+    store_evaluation(_records(spark, args.predictions), _records(spark, args.actuals), args.output, config.training)
+
+
+def _experiment(spark: SparkSession, args: Namespace, config: Config) -> None:
+    """Tune, backtest or try another kind of model, with the configured dates and model size."""
+    run_experiment(args.name, _records(spark, args.actuals), args.output, config).show(truncate=False)
+
+
 def _forecast(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Learn from all history and forecast the configured period for every series."""
     facts = _records(spark, args.actuals)
-    if args.recursive:
+    if args.recursive is not None:
         write_csv(forecast_day_by_day(facts, args.recursive, config.forecast), args.output)
     else:
         store_forecast(facts, args.output, config.forecast)
@@ -174,14 +188,26 @@ def _records(spark: SparkSession, source: str) -> DataFrame:
     return daily_records(read_source(spark, source))
 
 
-def _query_list() -> str:
-    summaries = (f"  {name:30}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items())
-    return "\n".join(["queries:", *summaries])
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _add_choice(options: ArgumentParser, heading: str, functions: Mapping[str, Callable]) -> None:
+    """Let the command pick one of the functions by name, and list them with their purposes in its help."""
+    summaries = (f"  {name:30}{function.__doc__.splitlines()[0]}" for name, function in functions.items())
+    options.formatter_class, options.epilog = RawDescriptionHelpFormatter, "\n".join([f"{heading}:", *summaries])
+    options.add_argument("name", choices=functions, metavar="NAME", help=f"one of the {heading} below")
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelfcast", description=__doc__)
     parser.add_argument("--config", metavar="FILE", help="TOML file that overrides the default settings")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a Spark setting; repeatable"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, job: Job, sources: Sequence[str] = (), folders: Sequence[str] = ()) -> ArgumentParser:
@@ -197,7 +223,10 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--quarantine", metavar="FOLDER", help="where to keep the lines that do not load")
 
     command("profile", _profile, ["actuals"], ["output"])
-    command("check", _check, ["actuals", "stores", "products"]).add_argument("--forecast", metavar="SOURCE")
+
+    check = command("check", _check, ["actuals", "stores", "products"])
+    check.add_argument("--forecast", metavar="SOURCE")
+    check.epilog = "The expected stores and products may also be ranges, such as S001..S005 and P0001..P0020."
 
     features = command("features", _features, ["actuals"], ["output"])
     features.add_argument("--conventions", choices=_CONVENTIONS, default="standard")
@@ -206,6 +235,8 @@ def _parser() -> ArgumentParser:
 
     command("train", _train, folders=["features", "output"])
     command("score", _score, ["actuals"], ["model", "output"])
+    command("evaluate", _evaluate, ["predictions", "actuals"], ["output"])
+    _add_choice(command("experiment", _experiment, ["actuals"], ["output"]), "experiments", EXPERIMENTS)
 
     forecast = command("forecast", _forecast, ["actuals"], ["output"])
     forecast.add_argument("--recursive", type=int, metavar="DAYS", help="feed predictions back as lags for DAYS days")
@@ -226,7 +257,6 @@ def _parser() -> ArgumentParser:
         stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes" or so')
 
     query = command("query", _query, folders=["data"])
-    query.formatter_class, query.epilog = RawDescriptionHelpFormatter, _query_list()
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
+    _add_choice(query, "queries", all_queries())
     query.add_argument("--output", metavar="FOLDER", help="store all rows as Parquet instead of showing the first")
     return parser

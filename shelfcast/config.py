@@ -2,8 +2,8 @@
 
 import tomllib
 from dataclasses import dataclass, fields, is_dataclass, replace
-from datetime import date
-from typing import Any
+from datetime import date, timedelta
+from typing import Any, Self
 
 # Inputs of the next-day model that the training job fits.
 TRAINING_FEATURES = (
@@ -59,6 +59,17 @@ class SplitDates:
         if not self.train_end < self.test_start <= self.test_end:
             raise ValueError(f"The test period must follow the training period: {self}")
 
+    def for_validation(self, days: int = 92) -> Self:
+        """A split that tests on the last ``days`` of the training period, and so leaves the test period unseen."""
+        cut = self.train_end - timedelta(days=days)
+        return replace(self, train_end=cut, test_start=cut + timedelta(days=1), test_end=self.train_end)
+
+    def whole_test_months(self) -> tuple[date, ...]:
+        """The first day of each calendar month that lies wholly in the test period."""
+        through_day_after = range((self.test_end - self.test_start).days + 2)
+        days = (self.test_start + timedelta(days=offset) for offset in through_day_after)
+        return tuple(day for day in days if day.day == 1)[:-1]
+
 
 @dataclass(frozen=True)
 class TrainingConfig:

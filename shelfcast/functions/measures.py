@@ -46,8 +46,13 @@ def correlation(first: str, second: str) -> Column:
     """
     has_both = F.col(first).isNotNull() & F.col(second).isNotNull()
     x, y = F.when(has_both, F.col(first)), F.when(has_both, F.col(second))
-    spread = F.sqrt(F.regr_sxx(first, second) * F.regr_syy(first, second))
-    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), F.try_divide(F.regr_sxy(first, second), spread))
+    scale = F.sqrt(F.regr_sxx(first, second) * F.regr_syy(first, second))
+    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), F.try_divide(F.regr_sxy(first, second), scale))
+
+
+def spread(values: Column) -> Column:
+    """Sample standard deviation that is exactly 0 for equal values, where rounding could leave a trace."""
+    return F.stddev_samp(values) * (F.min(values) < F.max(values)).cast("int")
 
 
 def band_start(value: str, width: int) -> Column:

@@ -22,6 +22,7 @@ from shelfcast.sources.tables import small_table, write_parquet
 MISSING = -1e12
 
 _TREES_PER_CHECKPOINT = 10
+_SAVED_TREE_ENTRIES = "{data,metadata,treesMetadata}"
 
 _VECTOR, _LABEL = "_features", "_label"
 _WEATHER_COLUMNS = ("weather_condition", "weather_idx")
@@ -62,9 +63,13 @@ class DemandModel:
 
     def save(self, folder: str) -> None:
         """Store the model, replacing an earlier one in the same folder."""
+        spark = self.weather.sparkSession
+        filesystem.require_replaceable(spark, f"{folder}/trees", _SAVED_TREE_ENTRIES)
+        # The feature list is written last, so a save that stops cannot leave new trees with old inputs.
+        filesystem.write_text(spark, f"{folder}/features.json", "")
         self.trees.write().overwrite().save(f"{folder}/trees")
         write_parquet(self.weather, f"{folder}/weather_codes")
-        filesystem.write_text(self.weather.sparkSession, f"{folder}/features.json", json.dumps(self.features))
+        filesystem.write_text(spark, f"{folder}/features.json", json.dumps(self.features))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

@@ -5,12 +5,23 @@ columns ``predicted_next_day_units_sold`` and ``actual_units_sold``.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import week_start
-from shelfcast.functions.measures import LOW_DEMAND, abs_error, band_start, mae, mape, mape_epsilon, rmse
+from shelfcast.functions.measures import (
+    LOW_DEMAND,
+    abs_error,
+    band_start,
+    correlation,
+    mae,
+    mape,
+    mape_epsilon,
+    rmse,
+    spread,
+)
 from shelfcast.operators.cleaning import drop_incomplete, within_dates_of
 from shelfcast.operators.ordering import top_per_group, with_position
 from shelfcast.operators.series import UNRATED, by_date, daily_units
@@ -97,6 +108,38 @@ def errors_by_demand_level(pairs: DataFrame, band_width: int = 50) -> DataFrame:
     )
 
 
+def errors_by_horizon(pairs: DataFrame, first_day: date) -> DataFrame:
+    """Errors per week since a forecast's first day, to see how fast it goes stale. A positive bias is too high."""
+    week = F.floor(F.datediff("date", F.lit(first_day)) / 7).cast("int") + 1
+    return (
+        pairs.where(F.col("date") >= first_day)
+        .groupBy(week.alias("horizon_week"))
+        .agg(
+            F.count("*").alias("n"),
+            rmse().alias("rmse"),
+            mae().alias("mae"),
+            F.avg(F.col(PREDICTION) - F.col(ACTUAL)).alias("bias"),
+        )
+    )
+
+
+def prediction_spread(pairs: DataFrame, group: str = "store_id") -> DataFrame:
+    """Per group, how widely predictions vary beside actuals, and whether they vary together.
+
+    A model can match the mean while predicting much the same for every row; ``spread_ratio`` is then near 0.
+    """
+    return (
+        pairs.groupBy(group)
+        .agg(
+            F.count("*").alias("n"),
+            spread(F.col(ACTUAL)).alias("actual_stddev"),
+            spread(F.col(PREDICTION)).alias("predicted_stddev"),
+            correlation(ACTUAL, PREDICTION).alias("correlation"),
+        )
+        .withColumn("spread_ratio", F.try_divide("predicted_stddev", "actual_stddev"))
+    )
+
+
 def errors_by_aggregation_level(pairs: DataFrame, threshold: int = LOW_DEMAND) -> DataFrame:
     """Errors after summing actuals and predictions to weeks, products, stores and the whole chain."""
     dimensions = (*SERIES, "target_date", "target_week")

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.config import SplitDates
 from shelfcast.functions.calendar import day_of_week
-from shelfcast.functions.measures import band_start, correlation
+from shelfcast.functions.measures import band_start, correlation, spread
 from shelfcast.functions.pricing import price_position, promo_from_text
 from shelfcast.operators.cleaning import drop_incomplete
 from shelfcast.operators.ordering import with_running_total
 from shelfcast.operators.skew import salted_join
+from shelfcast.operators.splits import with_date_splits
 from shelfcast.schema import KEY, SERIES, TARGET
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
@@ -102,6 +104,29 @@ def target_correlations(features: DataFrame, names: Sequence[str], target: str =
     )
 
 
+def feature_drift(features: DataFrame, names: Sequence[str], dates: SplitDates) -> DataFrame:
+    """How far each feature's mean moves from the training to the test period, in training standard deviations.
+
+    Trees cannot extrapolate, so ``leaves_range`` also says whether a test value lies outside all training values.
+    """
+    side = F.col("range_split")
+    used = with_date_splits(features, dates).where(side != "unused")
+    train, test = (F.when(side == name, F.col("value")) for name in ("train", "test"))
+    return (
+        used.select(side, *(F.col(name).cast("double") for name in names))
+        .unpivot("range_split", list(names), "feature", "value")
+        .groupBy("feature")
+        .agg(
+            F.count(train).alias("train_values"),
+            F.count(test).alias("test_values"),
+            F.avg(train).alias("train_mean"),
+            F.avg(test).alias("test_mean"),
+            F.try_divide(F.avg(test) - F.avg(train), spread(train)).alias("mean_shift"),
+            ((F.min(test) < F.min(train)) | (F.max(test) > F.max(train))).alias("leaves_range"),
+        )
+    )
+
+
 def demand_by_driver(facts: DataFrame) -> DataFrame:
     """Mean demand by weekday, month, promotion, weather and price position.
 

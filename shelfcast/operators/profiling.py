@@ -116,3 +116,22 @@ def low_sales_by_product(facts: DataFrame, low: int = LOW_DEMAND) -> DataFrame:
         )
         .withColumns({"zero_share": F.col("zero_count") / rows, "low_share": F.col("low_count") / rows})
     )
+
+
+def sold_out_by_product(facts: DataFrame) -> DataFrame:
+    """Per product, how often sales reach the stock, and how many days without sales had none to sell.
+
+    On such days sales understate demand, and so does a model that learns from them.
+    """
+    units, stock = F.col("units_sold"), F.col("inventory_level")
+    return (
+        drop_incomplete(facts, ["units_sold", "inventory_level"])
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(units >= stock).alias("sold_out_count"),
+            F.count_if((units == 0) & (stock <= 0)).alias("zero_without_stock"),
+            F.count_if((units == 0) & (stock > 0)).alias("zero_with_stock"),
+        )
+        .withColumn("sold_out_share", F.col("sold_out_count") / F.col("row_count"))
+    )

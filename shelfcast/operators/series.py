@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import week_start
-from shelfcast.functions.lags import MeanFrame, rolling_mean, unit_lags
+from shelfcast.functions.lags import MeanFrame, mean_of_lags, rolling_mean, unit_lags
 from shelfcast.operators.cleaning import drop_incomplete
-from shelfcast.operators.features import record_order
+from shelfcast.operators.features import history_columns, record_order
 from shelfcast.operators.ordering import top_per_group, with_position
 from shelfcast.schema import FACT_COLUMNS, KEY, LAGS, ROLLING_MEAN, SERIES, TARGET
 
@@ -50,14 +50,9 @@ def fill_calendar(daily: DataFrame) -> DataFrame:
 
 def calendar_day_features(daily: DataFrame) -> DataFrame:
     """Lags, trailing mean and target by calendar day. An absent day is unknown, not zero."""
-    return fill_calendar(daily).withColumns(
-        {
-            "is_filled": F.col("units_sold").isNull(),
-            **unit_lags(by_date()),
-            ROLLING_MEAN: rolling_mean(by_date(), 3, MeanFrame.TRAILING),
-            TARGET: F.lead("units_sold").over(by_date()),
-        }
-    )
+    columns = {"is_filled": F.col("units_sold").isNull(), **history_columns(by_date())}
+    days = fill_calendar(daily).withColumns(columns)
+    return days.select(*KEY, "units_sold", "is_filled", *LAGS, mean_of_lags().alias(ROLLING_MEAN), TARGET)
 
 
 def wide_lag_features(daily: DataFrame, short: int = 7, long: int = 28, horizon: int = 7) -> DataFrame:
@@ -73,6 +68,27 @@ def wide_lag_features(daily: DataFrame, short: int = 7, long: int = 28, horizon:
     )
 
 
+def autocorrelation(daily: DataFrame, max_lag: int = 28) -> DataFrame:
+    """How strongly sales follow those of 1 to ``max_lag`` calendar days earlier, to choose a model's lags.
+
+    Each series is standardised first, so that differences in size neither count as memory nor let
+    large series dominate. Constant series and absent days give no pairs.
+    """
+    whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    units = F.col("units_sold")
+    score = F.try_divide(units - F.avg(units).over(whole_series), F.stddev_pop(units).over(whole_series))
+    products = [F.col("score") * F.lag("score", days).over(by_date()) for days in range(1, max_lag + 1)]
+    return (
+        fill_calendar(daily)
+        .withColumn("score", score)
+        .select(F.array(*products).alias("products"))
+        .select(F.posexplode("products"))
+        .groupBy((F.col("pos") + 1).alias("lag_days"))
+        .agg(F.count("col").alias("pair_count"), F.avg("col").alias("autocorrelation"))
+        .where(F.col("pair_count") > 0)
+    )
+
+
 def weekly_totals(daily: DataFrame) -> DataFrame:
     """Units per series and Monday-to-Sunday week, partitioned by series for the windows that follow."""
     return (

@@ -2,12 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import Config
 from shelfcast.operators.uploads import check_lines, loaded_rows, rejected_lines
+from shelfcast.sources import filesystem
 from shelfcast.sources.csv_files import land_files, read_lines
 from shelfcast.sources.scratch import scratch_scope
 from shelfcast.sources.tables import register_table, write_parquet
@@ -47,6 +49,10 @@ def load_raw_folder(
     quarantine_folder: str | None = None,
 ) -> Ingested:
     """Store the lines of a CSV folder that fit the declared schema, and register them in the catalog."""
+    # One output would replace the other or the uploads, or be read as an upload by the next run.
+    for outer, inner in permutations(filter(None, (raw_folder, table_folder, quarantine_folder)), 2):
+        if filesystem.contains(spark, outer, inner):
+            raise ValueError(f"Uploads, table and quarantine need separate folders, but {inner} lies in {outer}")
     checked, counts = check_lines(read_lines(spark, raw_folder)), Observation()
     counted = checked.observe(counts, F.count("*").alias("lines"), F.count("reason").alias("rejected"))
     write_parquet(loaded_rows(counted), table_folder)

@@ -17,10 +17,13 @@ _REPORTS = {
     "promotion_spellings": profiling.promotion_spellings,
     "daily_totals": profiling.daily_totals,
     "low_sales": profiling.low_sales_by_product,
+    "sold_out": profiling.sold_out_by_product,
+    "top_products": partial(profiling.most_frequent, column="product_id", k=5),
     "box_plot": distributions.box_plot,
     "correlations": distributions.correlation_matrix,
     "histogram": distributions.histogram,
     "series_completeness": quality.series_completeness,
+    "duplicate_keys": quality.duplicate_keys,
 }
 
 

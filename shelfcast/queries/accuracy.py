@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.config import SplitDates
+from shelfcast.config import ForecastConfig, SplitDates
 from shelfcast.operators import accuracy
 from shelfcast.operators.series import daily_units, volatility_segments
 from shelfcast.operators.splits import split_by_date
@@ -161,5 +161,30 @@ FROM year_forecasts f
 LEFT JOIN daily d ON d.store_id = f.store_id AND d.product_id = f.product_id AND d.date = f.date + 1"""
 
 
+def errors_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year forecast's errors for each week since its first day, to see when it should be renewed."""
+    pairs = accuracy.next_day_pairs(*read_tables(spark, data_dir, "year_forecasts", "daily_facts"))
+    return accuracy.errors_by_horizon(pairs, ForecastConfig.first_day)
+
+
+ERRORS_BY_HORIZON_SQL = f"""
+SELECT ((date - DATE '2024-01-01') // 7 + 1)::INT AS horizon_week, count(*) AS n,
+    sqrt(avg(abs_error * abs_error)) AS rmse, avg(abs_error) AS mae,
+    avg(predicted_next_day_units_sold - actual_units_sold) AS bias
+FROM ({NEXT_DAY_COMPARISON_SQL}) WHERE date >= DATE '2024-01-01' AND abs_error IS NOT NULL GROUP BY horizon_week"""
+
+
+def prediction_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, whether predictions vary as widely as actual sales or cluster around the mean."""
+    return accuracy.prediction_spread(_pairs(spark, data_dir))
+
+
+PREDICTION_SPREAD_SQL = f"""
+WITH {_PAIRS}
+SELECT store_id, count(*) AS n, stddev_samp(actual) AS actual_stddev, stddev_samp(predicted) AS predicted_stddev,
+    nullif(corr(actual, predicted), 'NaN') AS correlation, predicted_stddev / nullif(actual_stddev, 0) AS spread_ratio
+FROM pairs GROUP BY store_id"""
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.next_day_pairs(*read_tables(spark, data_dir, "holdout_predictions", "daily_facts"))

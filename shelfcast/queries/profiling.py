@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import TRAINING_FEATURES, SplitDates
-from shelfcast.operators import distributions, profiling, sketches
+from shelfcast.operators import distributions, profiling, series, sketches
 from shelfcast.operators.features import build_features
 from shelfcast.operators.splits import split_by_date
 from shelfcast.plans.profile import profile_table
@@ -186,6 +186,58 @@ FROM features WHERE date <= DATE '2023-09-30'"""
 )
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input moves between the training and the test period."""
+    features = build_features(read_table(spark, data_dir, "daily_facts"))
+    return distributions.feature_drift(features, _CORRELATED_FEATURES, SplitDates())
+
+
+FEATURE_DRIFT_SQL = f"WITH features AS ({sql.standard_features('daily_facts')})" + " UNION ALL ".join(
+    f"""
+SELECT feature, count(train) AS train_values, count(test) AS test_values,
+    avg(train) AS train_mean, avg(test) AS test_mean,
+    (test_mean - train_mean) / nullif(stddev_samp(train), 0) AS mean_shift,
+    min(test) < min(train) OR max(test) > max(train) AS leaves_range
+FROM (
+    SELECT '{name}' AS feature, CASE WHEN date <= DATE '2023-09-30' THEN {name} END AS train,
+        CASE WHEN date >= DATE '2023-10-01' THEN {name} END AS test
+    FROM features WHERE date <= DATE '2024-01-01')
+GROUP BY feature"""
+    for name in _CORRELATED_FEATURES
+)
+
+
+def demand_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly a series' sales follow its own of 1 to 28 days earlier, to see which lags are worth having."""
+    return series.autocorrelation(series.daily_units(read_table(spark, data_dir, "daily_facts")))
+
+
+DEMAND_AUTOCORRELATION_SQL = f"""
+WITH {sql.DAILY},
+scores AS (
+    SELECT *, (units_sold - avg(units_sold) OVER series) / stddev_pop(units_sold) OVER series AS score
+    FROM daily WINDOW series AS (PARTITION BY store_id, product_id)
+    QUALIFY min(units_sold) OVER series < max(units_sold) OVER series)
+SELECT lag_days, count(*) AS pair_count, avg(later.score * earlier.score) AS autocorrelation
+FROM (SELECT *, unnest(range(1, 29))::INT AS lag_days FROM scores) later
+JOIN scores earlier ON earlier.store_id = later.store_id AND earlier.product_id = later.product_id
+    AND earlier.date = later.date - lag_days
+GROUP BY lag_days"""
+
+
+def sold_out_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, how often stock limits sales, and how many days without sales had nothing to sell."""
+    return profiling.sold_out_by_product(read_table(spark, data_dir, "daily_facts"))
+
+
+SOLD_OUT_PROFILE_SQL = """
+SELECT product_id, count(*) AS row_count, count(*) FILTER (units_sold >= inventory_level) AS sold_out_count,
+    count(*) FILTER (units_sold = 0 AND inventory_level <= 0) AS zero_without_stock,
+    count(*) FILTER (units_sold = 0 AND inventory_level > 0) AS zero_with_stock,
+    sold_out_count / row_count AS sold_out_share
+FROM daily_facts WHERE units_sold IS NOT NULL AND inventory_level IS NOT NULL GROUP BY product_id"""
+
+
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stores, products and series per month and overall."""
     return sketches.monthly_key_counts(read_table(spark, data_dir, "daily_facts"))

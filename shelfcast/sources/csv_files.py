@@ -27,6 +27,7 @@ def land_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None
     A piece is named after the number of data lines that precede it. An upload without a first line
     gets an empty header.
     """
+    filesystem.require_replaceable(lines.sparkSession, folder)
     lines_per_piece = lines_per_piece or _piece_size(lines)
     line_no = F.col("line_no")
     preceding = F.greatest(line_no - 2, F.lit(0))

@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What Spark leaves in the folder of a table: part files, partitions, markers, checksums and unfinished writes.
+_TABLE_ENTRIES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the path, and the absolute path as that file system names it."""
@@ -29,6 +32,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def require_replaceable(spark: SparkSession, folder: str, own_entries: str = _TABLE_ENTRIES) -> None:
+    """Raise unless the folder is absent, empty or an earlier output: all its entries match ``own_entries``.
+
+    Spark overwrites a folder by deleting it with whatever it holds, so a mistyped path would cost data.
+    """
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        return
+    is_own = spark._jvm.org.apache.hadoop.fs.GlobFilter(own_entries)
+    is_file = system.getFileStatus(location).isFile()
+    if is_file or len(system.listStatus(location, is_own)) < len(system.listStatus(location)):
+        raise FileExistsError(f"{folder} holds files that are no earlier output; choose another folder")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace one small text file."""
     system, location = resolve(spark, path)

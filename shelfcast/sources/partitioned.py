@@ -67,6 +67,7 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        filesystem.require_replaceable(self.spark, self.folder)
         self._save(self._arrange(rows), "static")
 
     def replace(self, rows: DataFrame) -> None:

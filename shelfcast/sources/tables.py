@@ -1,6 +1,7 @@
 """Whole tables: Parquet and CSV folders, JSON reports and catalog entries."""
 
 import logging
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
@@ -19,6 +20,8 @@ logger = logging.getLogger(__name__)
 # RFC 4180 with a header. White space is data: "S001 " and "S001" are different stores.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_ID_RANGE = re.compile(r"(?P<prefix>[A-Za-z_-]*)(?P<first>[0-9]+)\.\.(?P=prefix)(?P<last>[0-9]+)")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of a data folder."""
@@ -64,6 +67,18 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(source)
 
 
+def read_ids(spark: SparkSession, source: str, column: str) -> DataFrame:
+    """The ids of a range such as ``P0001..P0020``, padded like the first, or else the table at ``source``."""
+    ids = _ID_RANGE.fullmatch(source)
+    if not ids:
+        return read_source(spark, source)
+    first, last = int(ids["first"]), int(ids["last"])
+    if last < first:
+        raise ValueError(f"The range {source} ends before it starts")
+    padded = F.format_string(f"{ids['prefix']}%0{len(ids['first'])}d", "id")
+    return spark.range(first, last + 1).select(padded.alias(column))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few computed rows as a table whose size the planner knows."""
     if isinstance(schema, str):
@@ -120,6 +135,7 @@ def register_view(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _write(rows: DataFrame, folder: str, **options) -> None:
+    filesystem.require_replaceable(rows.sparkSession, folder)
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
     counted.write.save(folder, mode="overwrite", partitionOverwriteMode="static", **options)

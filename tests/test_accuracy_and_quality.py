@@ -79,3 +79,15 @@ def test_forecast_checks(spark, full_panel, lists, last_row, expected):
 def test_a_forecast_without_a_required_column_is_an_error(spark, full_panel, lists, column):
     with pytest.raises(ValueError, match=rf"lacks the columns \['{column}'\]"):
         quality.forecast_checks(forecast(spark, []).drop(column), full_panel, *lists)
+
+
+def test_predicting_the_same_for_every_row_has_no_spread(spark):
+    flat = pairs(spark, [(actual, 0.1) for actual in (0, 10, 20)]).selectExpr("*", "'S001' AS store_id")
+    assert rows(accuracy.prediction_spread(flat)) == [("S001", 3, 10.0, 0.0, None, 0.0)]
+
+
+def test_horizons_count_weeks_from_the_first_day_of_the_forecast(spark):
+    predicted = forecast(spark, [(day(when), "S001", "P0001", 10.0) for when in (2, 3, 9, 10)])
+    sold = facts(spark, [record(3, 500), record(4, 7), record(10, 13), record(11, 14)])
+    errors = accuracy.errors_by_horizon(accuracy.next_day_pairs(predicted, sold), day(3))
+    assert rows(errors) == [(1, 2, 3.0, 3.0, 0.0), (2, 1, 4.0, 4.0, -4.0)]

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from shelfcast.cli import main
+from shelfcast.plans.experiments import EXPERIMENTS
 from shelfcast.schema import FEATURE_SCHEMA
 from shelfcast.sources.tables import read_csv
 from tests.support import HEADER, csv_line, rows
@@ -59,6 +60,32 @@ def test_from_an_export_to_a_checked_forecast_and_dashboards(spark, shelfcast, t
     assert bars[0] == ("actual", "S002", "201.0")
 
 
+def test_predictions_are_evaluated_against_the_next_days_sales(spark, shelfcast, tmp_path):
+    header = "Date,Store ID,Product ID,predicted_next_day_units_sold"
+    (tmp_path / "predicted.csv").write_text(f"{header}\n2023-10-01,S001,P0001,103\n2023-10-01,S002,P0001,199")
+    shelfcast("evaluate --predictions @/predicted.csv --actuals @/sales.csv --output @/reports")
+    by_store = read_csv(spark, f"{tmp_path}/reports/errors_by_store_id", infer=True)
+    assert rows(by_store, "position", "store_id", "mae") == [(1, "S002", 1.0), (2, "S001", 3.0)]
+    assert read_csv(spark, f"{tmp_path}/reports/metrics", infer=True).first().mae == 2.0
+
+
+@pytest.mark.parametrize("name", EXPERIMENTS)
+def test_an_experiment_shows_and_stores_its_result(shelfcast, seasonal_dir, tmp_path, capsys, name):
+    assert shelfcast(f"experiment {name} --actuals {seasonal_dir}/daily_facts.parquet --output @/trial") == 0
+    assert sum(line.startswith("|") for line in capsys.readouterr().out.splitlines()) > 1
+    assert list(tmp_path.glob("trial/*/_SUCCESS"))
+
+
+def test_expected_ids_can_be_ranges(shelfcast):
+    assert shelfcast("check --actuals @/sales.csv --stores S001..S002 --products P0001..P0001") == 0
+
+
+def test_spark_settings_reach_the_session(spark, shelfcast, configure):
+    configure({"spark.shelfcast.hotSeriesRows": "10000"})
+    shelfcast("--conf spark.shelfcast.hotSeriesRows=500 features --actuals @/sales.csv --output @/features")
+    assert spark.conf.get("spark.shelfcast.hotSeriesRows") == "500"
+
+
 def test_a_view_that_needs_a_model_says_so(shelfcast):
     with pytest.raises(SystemExit, match="--model"):
         shelfcast("follow-feed scores --feed @/feed --output @/scores")

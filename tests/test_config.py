@@ -1,11 +1,12 @@
 """Settings files."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from shelfcast.config import Config, load_config
+from shelfcast.config import Config, SplitDates, load_config
 
 
 def load(tmp_path, text):
@@ -36,3 +37,16 @@ def test_settings_left_out_keep_their_defaults(tmp_path):
 def test_wrong_settings_are_refused(tmp_path, text, message):
     with pytest.raises(ValueError, match=message):
         load(tmp_path, text)
+
+
+def test_validation_uses_the_last_quarter_of_the_training_period():
+    assert SplitDates().for_validation() == SplitDates(date(2023, 6, 30), date(2023, 7, 1), date(2023, 9, 30))
+
+
+@pytest.mark.parametrize(
+    ("first", "last", "months"),
+    [("2023-10-01", "2023-12-31", [10, 11, 12]), ("2023-10-02", "2023-12-30", [11]), ("2023-10-05", "2023-11-20", [])],
+)
+def test_only_whole_months_of_the_test_period_are_backtested(first, last, months):
+    split = SplitDates(test_start=date.fromisoformat(first), test_end=date.fromisoformat(last))
+    assert split.whole_test_months() == tuple(date(2023, month, 1) for month in months)

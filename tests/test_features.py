@@ -106,3 +106,12 @@ def test_catalog_features_are_also_exported_as_csv(spark, two_stores, tmp_path):
     stored = features_from_catalog(spark, "two_stores", str(tmp_path / "parquet"), str(tmp_path / "csv"))
     assert tuple(read_csv(spark, str(tmp_path / "csv")).columns) == FEATURE_COLUMNS
     assert_same_rows(read_csv(spark, str(tmp_path / "csv"), FEATURE_SCHEMA), stored)
+
+
+def test_autocorrelation_counts_calendar_days_and_ignores_the_size_of_a_series(spark):
+    levels = {"S001": 10, "S002": 1000}
+    zigzag = [record(when, levels[store] * (1 + when % 2), store) for store in levels for when in (1, 2, 5, 6)]
+    constant = [record(when, 7, "S003") for when in range(1, 7)]
+    daily = series.daily_units(facts(spark, zigzag + constant))
+    expected = [(1, 4, pytest.approx(-1)), (3, 2, pytest.approx(-1)), (4, 4, pytest.approx(1))]
+    assert rows(series.autocorrelation(daily, max_lag=4)) == expected

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.config import TRAINING_FEATURES, SplitDates
-from shelfcast.models import experiments
+from shelfcast.models import boosting, experiments
 from shelfcast.models.boosting import DemandModel, fit_model
 from shelfcast.models.intervals import fit_intervals
 from shelfcast.operators.splits import split_by_date
@@ -27,7 +27,7 @@ from shelfcast.queries.feed import stream_next_day_scores
 from shelfcast.queries.shared_sql import DAILY
 from shelfcast.schema import KEY, LAGS, PREDICTION, ROLLING_MEAN, TARGET
 from shelfcast.sources.tables import read_csv, read_table
-from tests.support import SMALL_BOOSTER, SMALL_CONFIG, assert_same_rows, rows, run_sql
+from tests.support import SMALL_BOOSTER, SMALL_CONFIG, Stopped, assert_same_rows, rows, run_sql
 
 TEST_ROWS_SQL = f"""
 SELECT date, store_id, product_id, {TARGET} FROM ({BUILD_FEATURE_TABLE_SQL})
@@ -99,6 +99,18 @@ def test_a_loaded_model_predicts_like_the_saved_one(spark, features, trained, fo
         DemandModel.load(spark, f"{folder}/absent")
 
 
+def test_a_model_that_was_only_half_replaced_cannot_be_loaded(spark, trained, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    trained.model.save(str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(boosting, "write_parquet", stop)
+        trained.model.save(str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        DemandModel.load(spark, str(tmp_path))
+
+
 def test_losing_cached_partitions_during_a_fit_does_not_change_the_model(spark, features):
     settings = replace(SMALL_BOOSTER, trees=12, row_share=0.9)
     context, losses = spark.sparkContext._jsc.sc(), 0
@@ -198,7 +210,7 @@ def test_the_weekly_model_scores_complete_weeks(spark, seasonal_dir):
 
 
 def test_tuning_picks_and_saves_the_best_candidate(spark, features, tmp_path):
-    config = replace(SMALL_CONFIG.training, split=models.VALIDATION_SPLIT)
+    config = replace(SMALL_CONFIG.training, split=SplitDates().for_validation())
     grid = training.tune_and_save(features, str(tmp_path), config).collect()
     assert len({(point.max_depth, point.learning_rate) for point in grid}) == 6
     (best,) = [point for point in grid if point.is_best]
@@ -215,7 +227,7 @@ def test_tuning_picks_and_saves_the_best_candidate(spark, features, tmp_path):
 def test_each_backtest_month_is_scored_by_a_model_of_its_past(spark, seasonal_dir, features):
     targets = rows(features.dropna(subset="date"), "date", TARGET)
     folds = models.rolling_origin_backtest(spark, seasonal_dir).collect()
-    assert sorted(fold.fold_start for fold in folds) == list(models.TEST_MONTHS)
+    assert sorted(fold.fold_start for fold in folds) == [date(2023, month, 1) for month in (10, 11, 12)]
     for fold in folds:
         past = [units for when, units in targets if when < fold.fold_start]
         month = [units for when, units in targets if when.replace(day=1) == fold.fold_start]

@@ -45,6 +45,8 @@ def test_the_feature_table_takes_one_shuffle_and_one_sort(spark, sample_dir):
         "next_day_comparison",
         "moving_average_forecast",
         "scatter_summary",
+        "demand_autocorrelation",
+        "feature_drift",
     ],
 )
 def test_large_results_need_no_single_task_cross_join_or_python(spark, sample_dir, name):

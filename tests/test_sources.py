@@ -90,6 +90,31 @@ def test_a_managed_table_is_never_dropped_to_make_room(spark, tmp_path):
     assert spark.table("precious").count() == 3
 
 
+@pytest.mark.parametrize("write", [tables.write_parquet, tables.write_csv, tables.write_json, land_files])
+def test_an_output_replaces_an_earlier_one_but_never_other_files(spark, tmp_path, write):
+    lines, note = upload_lines(spark, numbered("a.csv", [HEADER])), tmp_path / "note.txt"
+    for _ in range(2):
+        write(lines, str(tmp_path))
+    note.write_text("keep")
+    for target in (tmp_path, note):
+        with pytest.raises(FileExistsError, match="no earlier output"):
+            write(lines, str(target))
+    assert note.read_text() == "keep"
+
+
+@pytest.mark.parametrize(("table", "quarantine"), [("out", "out"), ("out/_table", "out"), ("raw/table", "out")])
+def test_uploads_table_and_quarantine_cannot_share_a_folder(spark, tmp_path, table, quarantine):
+    with pytest.raises(ValueError, match="separate folders"):
+        load_raw_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/{table}", "shared_", f"{tmp_path}/{quarantine}")
+
+
+def test_a_range_of_ids_is_padded_like_its_first_and_never_cut(spark):
+    assert rows(tables.read_ids(spark, "P0009..P0010", "product_id"), "product_id") == [("P0009",), ("P0010",)]
+    assert rows(tables.read_ids(spark, "S99..S100", "store_id")) == [("S100",), ("S99",)]
+    with pytest.raises(ValueError, match="ends before"):
+        tables.read_ids(spark, "S2..S1", "store_id")
+
+
 def test_csv_round_trip_keeps_every_kind_of_text(spark, awkward_dir, tmp_path):
     table = tables.read_table(spark, awkward_dir, "daily_facts")
     assert_same_rows(tables.write_csv(table, str(tmp_path / "csv")), table)
