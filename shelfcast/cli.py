@@ -21,7 +21,7 @@ from shelfcast.plans import training
 from shelfcast.plans.dashboards import export_dashboards
 from shelfcast.plans.evaluation import store_evaluation
 from shelfcast.plans.experiments import EXPERIMENTS, run_experiment
-from shelfcast.plans.features import daily_records, store_features
+from shelfcast.plans.features import read_records, store_features
 from shelfcast.plans.forecast import forecast_day_by_day, store_forecast
 from shelfcast.plans.ingest import load_raw_folder
 from shelfcast.plans.profile import store_profile
@@ -32,7 +32,7 @@ from shelfcast.session import job_session
 from shelfcast.sources import filesystem
 from shelfcast.sources.csv_files import read_lines
 from shelfcast.sources.scratch import scratch_scope
-from shelfcast.sources.tables import read_ids, read_source, write_csv, write_parquet
+from shelfcast.sources.tables import read_ids, write_csv, write_parquet
 from shelfcast.streaming import feed
 from shelfcast.streaming.csv_folder import CsvFolderLoader
 
@@ -70,16 +70,16 @@ def _ingest(spark: SparkSession, args: Namespace, config: Config) -> None:
 
 def _profile(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Write the exploratory tables of the daily records."""
-    store_profile(_records(spark, args.actuals), args.output)
+    store_profile(read_records(spark, args.actuals), args.output)
 
 
 def _check(spark: SparkSession, args: Namespace, config: Config) -> int:
     """Check the integrity of the daily records or, with --forecast, whether a forecast is acceptable."""
-    facts = _records(spark, args.actuals)
+    facts = read_records(spark, args.actuals)
     sources = {"store_id": args.stores, "product_id": args.products}
     lists = [standardise_columns(read_ids(spark, source, column)) for column, source in sources.items()]
     if args.forecast:
-        forecast = _records(spark, args.forecast)
+        forecast = read_records(spark, args.forecast)
         checks = quality.forecast_checks(forecast, facts, *lists, config.forecast, config.limits).collect()
     else:
         checks = quality.integrity_checks(facts, *lists).collect()
@@ -90,7 +90,7 @@ def _check(spark: SparkSession, args: Namespace, config: Config) -> int:
 
 def _features(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Build and store the model-ready feature table."""
-    table, conventions = read_source(spark, args.actuals), _CONVENTIONS[args.conventions]
+    table, conventions = read_records(spark, args.actuals), _CONVENTIONS[args.conventions]
     store_features(
         table, args.output, conventions, keep_null_targets=args.keep_null_targets, partition_by=args.partition_by
     )
@@ -103,22 +103,23 @@ def _train(spark: SparkSession, args: Namespace, config: Config) -> None:
 
 def _score(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Predict the day after each series' latest record with a saved model."""
-    training.score_latest(_records(spark, args.actuals), args.model, args.output)
+    training.score_latest(read_records(spark, args.actuals), args.model, args.output)
 
 
 def _evaluate(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Write the accuracy reports of next-day predictions against the sales that followed."""
-    store_evaluation(_records(spark, args.predictions), _records(spark, args.actuals), args.output, config.training)
+    predictions, facts = read_records(spark, args.predictions), read_records(spark, args.actuals)
+    store_evaluation(predictions, facts, args.output, config.training)
 
 
 def _experiment(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Tune, backtest or try another kind of model, with the configured dates and model size."""
-    run_experiment(args.name, _records(spark, args.actuals), args.output, config).show(truncate=False)
+    run_experiment(args.name, read_records(spark, args.actuals), args.output, config).show(truncate=False)
 
 
 def _forecast(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Learn from all history and forecast the configured period for every series."""
-    facts = _records(spark, args.actuals)
+    facts = read_records(spark, args.actuals)
     if args.recursive is not None:
         write_csv(forecast_day_by_day(facts, args.recursive, config.forecast), args.output)
     else:
@@ -129,14 +130,14 @@ def _dashboards(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Write the dashboard extracts and the data of the charts."""
     shown = config.dashboard
     shown = replace(shown, store_id=args.store or shown.store_id, day=args.date or shown.day)
-    export_dashboards(_records(spark, args.forecast), _records(spark, args.actuals), args.output, shown)
+    export_dashboards(read_records(spark, args.forecast), read_records(spark, args.actuals), args.output, shown)
 
 
 def _update(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Merge new days and corrections into a stored table of records or of rolling features."""
     table = _UPDATED_TABLES[args.table](spark, args.output, config.partitions.history_grain)
     if args.start_from:
-        table.create(_records(spark, args.start_from))
+        table.create(read_records(spark, args.start_from))
     table.merge(spark.read.parquet(args.feed))
 
 
@@ -149,7 +150,7 @@ def _follow_feed(spark: SparkSession, args: Namespace, config: Config) -> None:
         case "totals":
             view = feed.daily_store_totals(spark, args.output, grain)
         case "errors" if args.forecast:
-            view = feed.forecast_errors(_records(spark, args.forecast), args.output, grain)
+            view = feed.forecast_errors(read_records(spark, args.forecast), args.output, grain)
         case "lags":
             view = feed.series_lags(spark, args.output, buckets)
         case "scores" if args.model:
@@ -184,10 +185,6 @@ def _protect_inputs(spark: SparkSession, args: Namespace) -> None:
             raise SystemExit(f"{args.command} would replace {folder}, which holds its input {path}")
 
 
-def _records(spark: SparkSession, source: str) -> DataFrame:
-    return daily_records(read_source(spark, source))
-
-
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not name or not equals:

@@ -7,7 +7,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from shelfcast.operators.ordering import with_position
 from shelfcast.sources.tables import small_table
 
+# Together these keep what is collected and broadcast within 10 MB.
 MAX_BROADCAST_VALUES = 10_000
+MAX_BROADCAST_VALUE_BYTES = 1_000
 
 
 def ordinal_codes(
@@ -16,15 +18,19 @@ def ordinal_codes(
     """Each distinct value of the column with its zero-based position in code point order.
 
     With ``rank_null``, a null takes position 0 and moves the others up; without, its code is -1.
-    Up to ``broadcast_limit`` values are marked for broadcast. More are ranked by a distributed sort.
+    Up to ``broadcast_limit`` short values are marked for broadcast. More or longer ones are ranked by
+    a distributed sort.
     """
     values = rows.select(column).distinct()
-    smallest = [row[0] for row in values.orderBy(column).limit(broadcast_limit + 1).collect()]
-    first_code = -1 if not rank_null and smallest[:1] == [None] else 0
-    if len(smallest) > broadcast_limit:
+    is_long = F.zeroifnull(F.octet_length(column)) > MAX_BROADCAST_VALUE_BYTES
+    first_values = values.orderBy(column).limit(broadcast_limit + 1)
+    smallest = first_values.select(F.when(~is_long, F.col(column)).alias("value"), is_long.alias("is_long")).collect()
+    has_null = any(row.value is None and not row.is_long for row in smallest)
+    first_code = -1 if has_null and not rank_null else 0
+    if len(smallest) > broadcast_limit or any(row.is_long for row in smallest):
         return with_position(values, [column], code).withColumn(code, (F.col(code) - 1 + first_code).cast("int"))
     schema = StructType([*values.schema, StructField(code, IntegerType())])
-    codes = [(value, position) for position, value in enumerate(smallest, first_code)]
+    codes = [(row.value, position) for position, row in enumerate(smallest, first_code)]
     return F.broadcast(small_table(rows.sparkSession, codes, schema))
 
 

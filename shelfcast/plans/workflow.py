@@ -22,6 +22,7 @@ from shelfcast.plans.ingest import RAW_TABLE, ingest_uploads
 from shelfcast.plans.training import train
 from shelfcast.schema import KEY, PREDICTION
 from shelfcast.sources import filesystem
+from shelfcast.sources.scratch import materialize, scratch_scope
 from shelfcast.sources.tables import register_table, small_table
 
 logger = logging.getLogger(__name__)
@@ -106,7 +107,9 @@ class Workflow:
     def _forecast(self) -> RowCounts:
         return {"forecast": store_forecast(self._facts(), self._forecast_folder, self.config.forecast).count()}
 
+    @scratch_scope()
     def _export(self) -> RowCounts:
-        forecast = read_forecast(self.spark, self._forecast_folder).select(*KEY, "units_sold", PREDICTION)
+        # Most dashboard tables read the forecast, so its CSV is parsed once for all of them.
+        forecast = materialize(read_forecast(self.spark, self._forecast_folder).select(*KEY, "units_sold", PREDICTION))
         tables = export_dashboards(forecast, self._facts(), f"{self.folder}/dashboards", self.config.dashboard)
         return {name: tables[name].count() for name in EXTRACTS}

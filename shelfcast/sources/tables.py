@@ -62,11 +62,16 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
     """``table:NAME`` from the catalog, ``csv:PATH`` or a path ending in ``.csv`` as text, and all else as Parquet."""
     if source.startswith("table:"):
         return spark.table(source.removeprefix("table:"))
-    if source.startswith("csv:") or source.endswith(".csv"):
+    if is_csv(source):
         return read_csv(spark, source.removeprefix("csv:"))
     return spark.read.parquet(source)
 
 
+def is_csv(source: str) -> bool:
+    """Whether ``read_source`` reads the source as CSV."""
+    return source.startswith("csv:") or (source.endswith(".csv") and not source.startswith("table:"))
+
+
 def read_ids(spark: SparkSession, source: str, column: str) -> DataFrame:
     """The ids of a range such as ``P0001..P0020``, padded like the first, or else the table at ``source``."""
     ids = _ID_RANGE.fullmatch(source)

@@ -115,3 +115,12 @@ def test_autocorrelation_counts_calendar_days_and_ignores_the_size_of_a_series(s
     daily = series.daily_units(facts(spark, zigzag + constant))
     expected = [(1, 4, pytest.approx(-1)), (3, 2, pytest.approx(-1)), (4, 4, pytest.approx(1))]
     assert rows(series.autocorrelation(daily, max_lag=4)) == expected
+
+
+@pytest.mark.parametrize("others", [["Sunny"], [None, "Sunny"]])
+def test_very_long_values_get_their_codes_without_being_collected(spark, others):
+    long = "Hail" * 1000
+    table = small_table(spark, [(value,) for value in (long + "b", long + "a", *others)], "weather string")
+    codes = ordinal_codes(table, "weather", "code", rank_null=False)
+    assert rows(codes.dropna()) == [(long + "a", 0), (long + "b", 1), ("Sunny", 2)]
+    assert codes.inputFiles()
