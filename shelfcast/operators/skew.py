@@ -128,9 +128,11 @@ def _is_among(hot: HotSeries) -> Column:
 
 
 def _over_whole_series(rows: DataFrame, order: Order, columns: WindowColumns, distinct: bool) -> DataFrame:
+    rows = rows.repartition(*SERIES)
     if distinct:
-        rows = rows.repartition(*SERIES).distinct()
-    return rows.withColumns(columns(Window.partitionBy(*SERIES).orderBy(*order)))
+        rows = rows.distinct()
+    # A sort compares whole rows wherever its first key ties. Stores are few, so the series' hash goes first.
+    return rows.withColumns(columns(Window.partitionBy(_series_hash(), *SERIES).orderBy(*order)))
 
 
 def _over_blocks(rows: DataFrame, order: Order, columns: WindowColumns, before: int, after: int) -> DataFrame:

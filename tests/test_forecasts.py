@@ -47,7 +47,9 @@ def test_the_recursive_forecast_equals_a_loop_over_days(spark, forecaster):
         when = NEW_YEAR + timedelta(days=step - 1)
         for state in states:
             state.update(date=when, day_of_week=when.weekday(), month=when.month, is_weekend=int(when.weekday() > 4))
-            state.update({"units_sold": state["lag1_units"], ROLLING_MEAN: sum(state[lag] for lag in LAGS) / 3})
+            # The built-in sum compensates for rounding, so it can differ from plain addition in the last bit.
+            lag1, lag2, lag3 = (state[lag] for lag in LAGS)
+            state.update({"units_sold": lag1, ROLLING_MEAN: (lag1 + lag2 + lag3) / 3})
         inputs = small_table(spark, [[state[name] for name in model.features] for state in states], schema)
         for state, scored in zip(states, model.predict(inputs).collect(), strict=True):
             lags = [state[lag] for lag in LAGS]
