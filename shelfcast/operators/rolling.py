@@ -48,7 +48,8 @@ def recomputed_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
         return {**_columns(window), "changed": F.max("_new").over(window.rowsBetween(-len(LAGS), 1))}
 
     order = ["date", F.desc_nulls_last("_back"), "units_sold"]
-    rows = over_series(rows, order, columns, before=len(LAGS), after=1, hot=hot).withColumn(ROLLING_MEAN, mean_of_lags())
+    rows = over_series(rows, order, columns, before=len(LAGS), after=1, hot=hot)
+    rows = rows.withColumn(ROLLING_MEAN, mean_of_lags())
     return rows.where(F.col("_back").isNull()).select(*STORED_SCHEMA.names, "changed")
 
 

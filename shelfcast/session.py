@@ -7,10 +7,6 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # Boosting checkpoints all training rows; Spark removes these copies once the fit has let go of them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python line behind every column expression costs several calls to the JVM each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A job has the application to itself, so its generated code needs no class loader of its own.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
