@@ -5,14 +5,17 @@ Nothing is held only on an executor, so losing one costs a few tasks and never t
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import filesystem
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -40,13 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and gives the planner the true size: in a join Spark broadcasts the table
     if it is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    if scope := _scope.get():
-        system, location = filesystem.resolve(spark, folder)
-        scope.callback(system.delete, location, True)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _scope.get())
 
 
 def pin_partitions(rows: DataFrame) -> DataFrame:
@@ -64,3 +61,39 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+def stores_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job materialize the rows that it returns, and remove the scratch tables that it wrote on the way."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        callers_scope = _scope.get()
+        with scratch_scope():
+            return _store(job(*arguments, **options), callers_scope)
+
+    return run
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees each query's shuffle files when it ends, not at some later garbage collection.
+
+    A job that stores every step then needs the disk of its largest shuffle instead of the sum of all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _store(rows: DataFrame, scope: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    if scope:
+        system, location = filesystem.resolve(spark, folder)
+        scope.callback(system.delete, location, True)
+    return spark.read.schema(rows.schema).parquet(folder)
