@@ -7,17 +7,29 @@ can state a result, a constant beside the query does so in DuckDB's dialect.
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.chat import format_conversations
+from shelfcast.llm.chat_template import INSTRUCTION_TEMPLATE, ChatTemplate
+from shelfcast.llm.chosen_path import SimilaritySettings
 from shelfcast.llm.decontamination import find_benchmark_overlap
 from shelfcast.llm.language import fit_language_model, identify_languages
 from shelfcast.llm.mixing import schedule_sources
+from shelfcast.llm.near_duplicates import find_near_duplicates
+from shelfcast.llm.neighbours import nearest_neighbours
+from shelfcast.llm.personal_data import find_personal_data, fit_span_model
+from shelfcast.llm.repeats import remove_repeats
+from shelfcast.llm.span_candidates import RULE_KINDS
+from shelfcast.llm.span_examples import generated_examples
 from shelfcast.llm.token_store import read_token_store, write_token_store
 from shelfcast.llm.tokenizing import Vocabulary
+from shelfcast.llm.urls import ALLOW, BLOCK, fit_url_model, judge_urls, label_by_host_words
 from shelfcast.sources.scratch import new_folder
 from shelfcast.sources.tables import read_table, read_tables
 
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A third of the documents is held out of training, to measure accuracy."""
@@ -57,3 +69,69 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         "longest_match",
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by ``URL_RULES``, or else by trees that learn from the hosts with abusive names."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, fit_url_model(label_by_host_words(pages)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a checksum of those that rules decide."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"), fit_span_model(generated_examples(spark)))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in RULE_KINDS),
+        F.sha2(listed(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class among those linked by sharing 80% of their four-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), SimilaritySettings(shingle_words=4))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 13-word passages of earlier ones, and a checksum of the words left."""
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]", " "))
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations for fine-tuning and digest the result."""
+    return chat_round_trip(read_table(spark, data_dir, "conversations"))
+
+
+def chat_round_trip(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
+    """Format conversations, then digest the turns parsed back from the output and the text under the loss mask."""
+    trained = F.transform(F.filter("segments", lambda one: one["loss"]), lambda one: template.unescape(one["text"]))
+    read_back = {"turns": template.parse(F.col("formatted")), "trained": F.array_join(trained, "")}
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    examples = format_conversations(turns, template).withColumns(read_back)
+    return examples.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "valid",
+        "complete",
+    )
