@@ -15,15 +15,16 @@ from shelfcast.llm.words import Words
 
 _MAX_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 128
-_DIVIDER = " ^ "
+_DIVIDER = b" ^ "
+_PUNCTUATION = b".,;:!?"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer of the ``tokenizers`` library, as JSON, and the id that ends every document.
 
-    Set ``by_word`` if the tokenizer drops white space and encodes each word regardless of its neighbours.
-    Tasks then encode every distinct word once, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer drops white space, sets punctuation apart and encodes each word regardless
+    of its neighbours. Tasks then encode every distinct word once, which gives the same ids several times faster.
     """
 
     definition: str = field(repr=False)
@@ -50,14 +51,14 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their offsets. Null is empty."""
         if self._vocabulary.by_word:
-            words = Words(texts)
+            words = Words(texts, punctuation=_PUNCTUATION)
             codes, distinct = words.encode()
             entries = self._remember(distinct)
             lengths = self._lengths[entries][codes]
             ids = self._ids[ranges(offsets_of(self._lengths)[entries][codes], lengths)]
             offsets = offsets_of(lengths)[words.offsets]
         else:
-            ids, lengths = self._encode_each(_decoded(texts))
+            ids, lengths = self._encode_each(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
             offsets = offsets_of(lengths)
         return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
 
@@ -71,31 +72,26 @@ class Encoder:
         entries[places[known]] = known
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
-        spelled = words.take(new)
+        self._words = pa.concat_arrays([self._words, unknown := words.take(new)])
+        spelled = unknown.to_numpy(zero_copy_only=False).tolist()
         encoded = [self._encode_words(spelled[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, spelled])
         self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *encoded, strict=True))
         return entries
 
     def _forget_words(self) -> None:
         self._words, self._ids, self._lengths = pa.array([], pa.binary()), np.empty(0, np.int32), np.empty(0, np.int64)
 
-    def _encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """One long text is encoded faster than many short ones. That works unless a word holds the divider."""
-        spelled = _decoded(words)
         if len(self._divider_ids) == 1:
-            ids, _ = self._encode_each([_DIVIDER.join([*spelled, ""])])
+            ids, _ = self._encode_each([_DIVIDER.join(words) + _DIVIDER])
             is_divider = ids == self._divider_ids[0]
-            if len(ends := np.flatnonzero(is_divider)) == len(spelled):
+            if len(ends := np.flatnonzero(is_divider)) == len(words):
                 return ids[~is_divider], np.diff(ends, prepend=-1) - 1
-        return self._encode_each(spelled)
+        return self._encode_each(words)
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many belong to each text."""
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        decoded = [text.decode(errors="replace") for text in texts]
+        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
-
-
-def _decoded(texts: pa.Array) -> list[str]:
-    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return [text.decode(errors="replace") if text else "" for text in raw]

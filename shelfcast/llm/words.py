@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,19 @@ class Words:
     """The words of some texts: the longest runs of characters that are not among the ASCII ``separators``.
 
     ``starts`` and ``ends`` locate every word in ``data``, the texts' bytes. ``offsets`` divides the words
-    among the texts, and ``text_offsets`` the bytes. A null text has no words.
+    among the texts, and ``text_offsets`` the bytes. A null text has no words. Any of the ``punctuation`` that
+    follows an ASCII letter starts a new word.
     """
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE):
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE, punctuation: bytes = b""):
         self.separators = separators
         self.data, self.text_offsets = flat_bytes(texts)
-        in_word = np.frombuffer(self.data.translate(bytes(byte not in separators for byte in range(256))), bool)
+        in_word = ~self._is_among(separators)
         is_break = np.ones(len(in_word) + 1, bool)
         is_break[1:-1] = in_word[1:] != in_word[:-1]
         is_break[self.text_offsets] = True
+        if punctuation:
+            is_break[1:-1] |= self._is_among(punctuation)[1:] & self._is_among(ascii_letters.encode())[:-1]
         self.starts = np.flatnonzero(in_word & is_break[:-1])
         self.ends = np.flatnonzero(in_word & is_break[1:]) + 1
         self.offsets = np.searchsorted(self.starts, self.text_offsets)
@@ -58,6 +62,9 @@ class Words:
         counts = np.maximum(self.counts - length + 1, 0)
         return np.repeat(np.arange(len(counts)), counts), ranges(self.offsets[:-1], counts)
 
+    def _is_among(self, characters: bytes) -> np.ndarray:
+        return np.frombuffer(self.data.translate(bytes(byte in characters for byte in range(256))), bool)
+
 
 def text_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold at most ``slice_bytes`` plus one text. A text is never divided."""
