@@ -127,6 +127,7 @@ def features_of(candidate: Column) -> Column:
         *(F.length(F.element_at(groups, place)) for place in (1, -1)),
         entropy(value),
         passes_luhn(value),
+        value.rlike(r"\bdot\b"),
         F.regexp_like(before, cues[candidate["kind"]]),
         before.rlike(_announced_by(_HARMLESS_CUES)),
         before.rlike(r"[=:] ?[\"']?\z"),

@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 from shelfcast.llm.expressions import let
 from shelfcast.llm.span_candidates import passes_luhn
 
-# What a character of a format stands for. Besides these, "!" is the Luhn check digit of the digits before it.
+# What a character of a format stands for. A drawn "*" is nothing, and "!" is the Luhn check digit of those before it.
 _PLACEHOLDERS = {
     "#": digits,
     "%": digits + "abcdef",
     "?": ascii_lowercase,
+    "*": ascii_lowercase + "*" * 26,
     "^": ascii_uppercase + digits,
     "~": ascii_letters + digits,
 }
+_DIGESTS = "|".join("%" * (length - 1) + "#" for length in (12, 18, 32, 40))
 
 # The kind (empty for a look-alike), the phrases that may lead up to a value, and the formats of the value.
 _FORMATS = (
-    ("mailbox", "|mail |write to |contact: ", "????? at ?????? dot com|???.???? [at] ????? [dot] org|?????(at)????.net"),
-    ("mailbox", "mail |write to |contact: |reach ", "?????? at ?????.com|???.???? at ??????.org"),
-    ("", "|see |it is ", "available at ??????.com|look at ?????.org|found at ????.????.net|hosted at ?????.io"),
+    ("mailbox", "|mail |write to |contact: ", "?***** at ?******* dot com|?*.?** [at] ?** [dot] org|?**(at)?**.net"),
+    ("mailbox", "mail |write to |contact: |reach ", "?******* at ?******.com|?***.?**** at ?******.org"),
+    ("", "|see |it is ", "available at ?******.com|look at ?******.org|found at ?***.??***.net|hosted at ?***.io"),
     ("telephone", "|call |phone: |tel. |fax ", "(###) ###-####|###-###-####|###.###.####|(0##) #### ####"),
     ("telephone", "call me on |phone: |tel. |mobile ", "0## #######|0# ## ## ## ##|##########|###-####|0###/######"),
     ("", "|on |since ", "20##-0#-1#|1#.0#.19##|0#/2#/20##|19##-20##|20##0#1#|20## 20## 20##"),
@@ -34,16 +36,16 @@ _FORMATS = (
     ("", "|version |at ", "##.###.##.###|#.##.#.####|###.###.###.###|##.##.##.##|#.###.###.#"),
     ("identity", "|ssn |SSN: |social security no. ", "###-##-####"),
     ("identity", "ssn |SSN: |social security no. |tax id ", "#########|### ## ####"),
-    ("account", "|IBAN |account: |pay to ", "DE## #### #### #### #### ##|GB## WEST #### #### #### ##|FR#########################"),
+    ("account", "|IBAN |account: |pay to ", f"DE## #### #### #### #### ##|GB## WEST #### #### #### ##|FR{'#' * 25}"),
     ("account", "|card |amex |pay with ", "37## ###### ####!|34############!|36## ###### ###!"),
     ("account", "card |visa |account no. ", "4###########!|##############"),
     ("", "|isbn |ISBN: |order ", "978##########|978-#-###-#####-#|1############|################|#### #### #### ####"),
     ("network", "|address |client |from ", "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%|fe80::%%%%:%%%%:%%%%|2001:db8::%%%%"),
     ("network", "|mac |address ", "#%:%%:%%:%%:%%:%%"),
     ("", "|at |ratio ", "1#:3#:0#|#:#:#|0#:1#:2#:1#|#:2#:4#"),
-    ("secret", 'password=|passwd: |token = "|api_key=|secret: |Bearer ', f"{'~' * 12}#|{'~' * 30}#|{'%' * 17}#|{'%' * 39}#"),
+    ("secret", 'password=|passwd: |token = "|api_key=|secret: |Bearer ', f"{'~' * 12}#|{'~' * 30}#|{_DIGESTS}"),
     ("secret", "|key |use ", f"AKIA{'^' * 15}#|ghp_{'~' * 35}#|sk-{'~' * 31}#"),
-    ("", "|commit |sha1: |md5 |checksum=|uuid ", f"{'%' * 11}#|{'%' * 31}#|{'%' * 39}#|%%%%%%%%-%%%%-4%%%-a%%%-{'%' * 12}"),
+    ("", "|commit |sha1: |md5 |checksum=|uuid ", f"{_DIGESTS}|%%%%%%%%-%%%%-4%%%-a%%%-{'%' * 12}"),
     ("", "|see |file |name=", "????-??????-20##|??????_?????_v#|???????????#|IMG_20##0#1#_####|?????#-???????"),
 )
 _FILLERS = "|????? ??? |?? ??????, ???? |???????. "
@@ -65,7 +67,8 @@ def generated_examples(spark: SparkSession, count: int = 8000, seed: int = 42) -
             alphabet = F.coalesce(alphabets[placeholder], placeholder)
             return F.substr(alphabet, F.pmod(draw(salt, at), F.length(alphabet)) + 1, F.lit(1))
 
-        return F.array_join(F.transform(F.array_remove(F.split(one_of(pattern, salt), ""), ""), character), "")
+        drawn = F.transform(F.array_remove(F.split(one_of(pattern, salt), ""), ""), character)
+        return F.array_join(F.array_remove(drawn, "*"), "")
 
     def with_check_digit(value: Column) -> Column:
         completed = F.transform(F.lit(list(digits)), lambda digit: F.replace(value, F.lit("!"), digit))
