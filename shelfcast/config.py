@@ -1,10 +1,15 @@
 """Settings of the jobs, with their defaults, and loading them from a TOML file."""
 
+import re
 import tomllib
 from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date, timedelta
 from typing import Any, Self
 
+from shelfcast.schema import FACT_COLUMNS
+
+ISO_DATE = "yyyy-MM-dd"
+
 # Inputs of the next-day model that the training job fits.
 TRAINING_FEATURES = (
     "price",
@@ -30,9 +35,35 @@ FORECAST_FEATURES = ("units_sold", *(name for name in TRAINING_FEATURES if name
 _ALSO_WRITTEN_AS = {tuple: list, float: int}
 
 
+@dataclass(frozen=True)
+class InputFormat:
+    """How CSV files are laid out.
+
+    An upload must name the 15 columns of a daily record in order or, with ``by_name``, the ``required_columns`` in
+    any order and among any others. Dates are read by the first of Spark's datetime patterns in ``date_formats``
+    that fits. ``multi_line`` lets a quoted field of a CSV source span lines, at the price of one task per file.
+    """
+
+    by_name: bool = False
+    required_columns: tuple[str, ...] = FACT_COLUMNS
+    date_formats: tuple[str, ...] = (ISO_DATE,)
+    multi_line: bool = False
+
+    def __post_init__(self) -> None:
+        if not self.date_formats:
+            raise ValueError("At least one date format is needed")
+
+
 @dataclass(frozen=True)
 class BoosterSettings:
-    """Size and randomness of a gradient-boosted tree model."""
+    """Size and randomness of a gradient-boosted tree model.
+
+    ``learning_rate`` is Spark's step size. Spark fits every tree but the first to twice the residual and does not
+    shrink the first, so 0.05 here moves predictions as 0.1 does in most single-machine boosters.
+
+    The rows are dealt to ``tasks`` tasks, or fewer if there are few rows and more if they would not fit. The
+    seeded samples follow that number, so it is a setting and does not depend on the cluster.
+    """
 
     trees: int = 300
     learning_rate: float = 0.05
@@ -41,6 +72,7 @@ class BoosterSettings:
     feature_share: float = 1.0
     max_bins: int = 64
     seed: int = 42
+    tasks: int = 8
 
 
 # For jobs that fit several models, or need a good model quickly rather than the best one.
@@ -85,6 +117,18 @@ class TrainingConfig:
 COMPACT_TRAINING = TrainingConfig(booster=COMPACT_BOOSTER)
 
 
+@dataclass(frozen=True)
+class Release:
+    """The name and version under which a trained model is kept."""
+
+    name: str = "next_day_demand"
+    version: str = "1.0.0"
+
+    def __post_init__(self) -> None:
+        if not all(re.fullmatch(r"[A-Za-z0-9][\w.-]*", part) for part in (self.name, self.version)):
+            raise ValueError(f"A name and a version must each be usable as the name of a folder: {self}")
+
+
 @dataclass(frozen=True)
 class ForecastConfig:
     """The days to forecast. The model learns from all history before the first of them."""
@@ -121,7 +165,7 @@ class DashboardConfig:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How the tables that take corrections are cut up. Finer parts make an update rewrite less.
+    """How the tables that take corrections are cut up. Finer parts make an update read less.
 
     A grain is ``day``, ``week`` or ``month``. A table must keep its setting for life.
     """
@@ -136,7 +180,9 @@ class Config:
     """Settings of a whole run, from uploaded files to dashboard extracts."""
 
     table_prefix: str = "demand_"
+    input: InputFormat = InputFormat()
     training: TrainingConfig = TrainingConfig()
+    release: Release = Release()
     forecast: ForecastConfig = ForecastConfig()
     limits: ForecastLimits = ForecastLimits()
     dashboard: DashboardConfig = DashboardConfig()

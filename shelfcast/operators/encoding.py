@@ -1,10 +1,12 @@
 """Ordinal codes for the values of a text column."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from shelfcast.operators.lookup import fits_broadcast
 from shelfcast.operators.ordering import with_position
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
 
 # Together these keep what is collected and broadcast within 10 MB.
@@ -18,7 +20,7 @@ def ordinal_codes(
     """Each distinct value of the column with its zero-based position in code point order.
 
     With ``rank_null``, a null takes position 0 and moves the others up; without, its code is -1.
-    Up to ``broadcast_limit`` short values are marked for broadcast. More or longer ones are ranked by
+    Up to ``broadcast_limit`` short values are ranked in the application. More or longer ones are ranked by
     a distributed sort.
     """
     values = rows.select(column).distinct()
@@ -31,10 +33,26 @@ def ordinal_codes(
         return with_position(values, [column], code).withColumn(code, (F.col(code) - 1 + first_code).cast("int"))
     schema = StructType([*values.schema, StructField(code, IntegerType())])
     codes = [(row.value, position) for position, row in enumerate(smallest, first_code)]
-    return F.broadcast(small_table(rows.sparkSession, codes, schema))
+    return small_table(rows.sparkSession, codes, schema)
 
 
-def with_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add the code of each row's value, from a table of ``ordinal_codes``. Unknown values get null."""
+def with_codes(rows: DataFrame, codes: DataFrame, broadcast_limit: int = MAX_BROADCAST_VALUES) -> DataFrame:
+    """Add the code of each row's value, from a table of ``ordinal_codes``. Unknown values get null.
+
+    If the table is too large to broadcast, the digests and codes of the ``broadcast_limit`` most frequent values
+    still are. Only the rows with other values are shuffled, and none of those values can be hot.
+    """
     column, code = codes.columns
-    return rows.join(codes.toDF("_value", code), F.col(column).eqNullSafe(F.col("_value")), "left").drop("_value")
+    value = F.col(column)
+    if codes.isLocal() or fits_broadcast(codes):
+        return _join_codes(rows, value, F.broadcast(codes))
+    digest = F.sha2(value, 256)
+    frequent = rows.groupBy(column).count().orderBy(F.desc("count"), column).limit(broadcast_limit)
+    frequent = _join_codes(frequent, value, codes).select(digest.alias("_digest"), F.struct(code).alias(code))
+    looked_up = _join_codes(rows, digest, F.broadcast(materialize(frequent)))
+    rare = _join_codes(looked_up.where(F.col(code).isNull()).drop(code), value, codes)
+    return looked_up.where(F.col(code).isNotNull()).withColumn(code, F.col(code)[code]).union(rare)
+
+
+def _join_codes(rows: DataFrame, value: Column, codes: DataFrame) -> DataFrame:
+    return rows.join(codes.toDF("_value", codes.columns[1]), value.eqNullSafe(F.col("_value")), "left").drop("_value")

@@ -33,24 +33,30 @@ def join_lookup(
     """
     if not isinstance(keys, Mapping):
         keys = {name: F.col(name) for name in keys}
-    entry = unused_name()
+    entry, salt_name = unused_name(), unused_name()
     entries = table.select(F.struct(*table.columns).alias(entry))
     matches = [value.eqNullSafe(F.col(entry)[name]) for name, value in keys.items()]
     if fits_broadcast(table):
         entries = F.broadcast(entries)
     elif spread is not None:
-        salt, salt_name = F.pmod(F.xxhash64(spread), shuffle_partitions(rows.sparkSession)), unused_name()
+        salt = F.pmod(F.xxhash64(spread), shuffle_partitions(rows.sparkSession))
         needed = rows.select(*(value.alias(name) for name, value in keys.items()), salt.alias(salt_name)).distinct()
         same_key = [F.col(name).eqNullSafe(F.col(entry)[name]) for name in keys]
         entries = entries.join(needed, same_key).select(entry, salt_name)
         matches.append(salt == F.col(salt_name))
     added = {name: F.col(entry)[name] for name in table.columns if name not in keys}
-    return rows.join(entries, matches, how).withColumns(added).drop(entry)
+    return rows.join(entries, matches, how).withColumns(added).drop(entry, salt_name)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's rows, uncompressed, take at most ``spark.shelfcast.maxBroadcastBytes``."""
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    """Whether the table's rows, uncompressed, take at most ``spark.shelfcast.maxBroadcastBytes``.
+
+    Nothing fits in a session that has turned Spark's own broadcast joins off.
+    """
+    settings = table.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    limit = int(settings.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     return (table.agg(F.sum(_bytes_of(F.struct(*table.columns), table.schema))).first()[0] or 0) <= limit
 
 
@@ -64,7 +70,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[member.name], member.dataType) for member in kind), field)
     if isinstance(kind, ArrayType):
-        return F.coalesce(F.aggregate(value, field, lambda total, item: total + _bytes_of(item, kind.elementType)), field)
+        items = F.aggregate(value, field, lambda total, item: total + _bytes_of(item, kind.elementType))
+        return F.coalesce(items, field)
     if isinstance(kind, StringType | BinaryType | MapType):
         return field + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
     return field

@@ -1,5 +1,8 @@
 """Small files on any file system that Spark can reach."""
 
+import json
+from contextlib import suppress
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -66,3 +69,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def publish_state(spark: SparkSession, path: str, state: dict) -> None:
+    """Replace a small JSON state in one step, on any file system. It takes one writer at a time.
+
+    The files ``<path>-0.json`` and ``<path>-1.json`` are written in turn, so a stop leaves the earlier state whole.
+    """
+    generation = _newest_state(spark, path)[0] + 1
+    write_text(spark, f"{path}-{generation % 2}.json", json.dumps([generation, state]))
+
+
+def published_state(spark: SparkSession, path: str) -> dict:
+    """What ``publish_state`` last finished writing; empty if it never did."""
+    return _newest_state(spark, path)[1]
+
+
+def _newest_state(spark: SparkSession, path: str) -> tuple[int, dict]:
+    states = [(0, {})]
+    for turn in (0, 1):
+        with suppress(json.JSONDecodeError):
+            states.append(tuple(json.loads(read_text(spark, f"{path}-{turn}.json"))))
+    return max(states)

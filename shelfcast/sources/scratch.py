@@ -3,6 +3,8 @@
 Nothing is held only on an executor, so losing one costs a few tasks and never the job.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,13 +22,14 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
+    """The session's checkpoint folder. A local session without one gets a temporary folder until Python exits."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,13 +40,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shelfcast/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> str:
+    """A ``new_folder`` that the enclosing ``scratch_scope``, if there is one, removes at its end."""
+    return _folder_of(_scope.get(), spark)
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch Parquet table, and return that table.
 
     This cuts the lineage and gives the planner the true size: in a join Spark broadcasts the table
     if it is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    return _store(rows, _scope.get())
+    return _store(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
 def pin_partitions(rows: DataFrame) -> DataFrame:
@@ -70,7 +78,8 @@ def stores_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame
     def run(*arguments, **options) -> DataFrame:
         callers_scope = _scope.get()
         with scratch_scope():
-            return _store(job(*arguments, **options), callers_scope)
+            rows = job(*arguments, **options)
+            return _store(rows, _folder_of(callers_scope, rows.sparkSession))
 
     return run
 
@@ -89,11 +98,14 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _store(rows: DataFrame, scope: ExitStack | None) -> DataFrame:
-    spark = rows.sparkSession
+def _folder_of(scope: ExitStack | None, spark: SparkSession) -> str:
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
     if scope:
         system, location = filesystem.resolve(spark, folder)
         scope.callback(system.delete, location, True)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

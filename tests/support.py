@@ -21,7 +21,9 @@ HEADER = (
 
 # Every level of every tree is a Spark job, so tests of what surrounds a model use a small one.
 SMALL_BOOSTER = BoosterSettings(trees=3, learning_rate=0.3, max_depth=3)
-SMALL_CONFIG = Config("small_", TrainingConfig(booster=SMALL_BOOSTER), ForecastConfig(booster=SMALL_BOOSTER))
+SMALL_CONFIG = Config(
+    "small_", training=TrainingConfig(booster=SMALL_BOOSTER), forecast=ForecastConfig(booster=SMALL_BOOSTER)
+)
 
 # Settings under which small tables take the paths of large ones: shuffled joins, several tasks and hot series.
 AS_IF_LARGE = {
@@ -123,6 +125,7 @@ def rows(table, *columns):
 def assert_same_rows(actual, expected):
     """Both tables have the same columns and rows, in any order and up to floating-point rounding."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
+    actual, expected = _dates_as_numbers(actual), _dates_as_numbers(expected)
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     exact_first = [field.name for field in sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))]
@@ -130,6 +133,11 @@ def assert_same_rows(actual, expected):
         assert got == wanted or all(map(_close, got, wanted)), f"{exact_first}: {got} instead of {wanted}"
 
 
+def _dates_as_numbers(table):
+    """Python's dates end with the year 9999, and those of Spark and DuckDB do not."""
+    return table.cast(pa.schema(f.with_type(pa.int32()) if pa.types.is_date32(f.type) else f for f in table.schema))
+
+
 def _null_first(row):
     return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
