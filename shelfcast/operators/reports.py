@@ -47,13 +47,17 @@ def apply_reports(stored: DataFrame, winners: DataFrame, hot: HotSeries | None =
     A reported key ends up with one row: ``updated`` if the initial load had the key, else
     ``inserted``. All other rows stay, repeats included.
     """
-    marked = salted_join(stored, winners.select(*KEY, F.lit(True).alias("_reported")), KEY, "left", hot)
-    untouched = marked.where(F.col("_reported").isNull()).select(*stored.columns)
-    contenders = marked.where("_reported").select(*stored.columns)
+    untouched = salted_join(stored, winners.select(*KEY), KEY, "left_anti", hot)
+    return untouched.unionByName(settle_reports(stored, winners, hot))
+
+
+def settle_reports(stored: DataFrame, winners: DataFrame, hot: HotSeries | None = None) -> DataFrame:
+    """The one row that ``apply_reports`` leaves for each reported key."""
+    contenders = salted_join(stored, winners.select(*KEY), KEY, "left_semi", hot)
     contenders = contenders.unionByName(winners.withColumn("origin", F.lit("inserted")).select(*stored.columns))
     origin = F.when(F.bool_and(F.col("origin") == "inserted"), "inserted").otherwise("updated")
     settled = contenders.groupBy(*KEY).agg(_newest(stored.drop("origin")), origin.alias("origin"))
-    return untouched.unionByName(settled.select(*KEY, "newest.*", "origin"))
+    return settled.select(*KEY, "newest.*", "origin")
 
 
 def lateness_by_store(feed: DataFrame, on_time_days: int = 1) -> DataFrame:

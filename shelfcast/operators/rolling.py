@@ -31,16 +31,19 @@ def initial_rows(facts: DataFrame) -> DataFrame:
     return as_history(rows).withColumn(ROLLING_MEAN, mean_of_lags()).select(*STORED_SCHEMA.names)
 
 
-def recomputed_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each reported series from the row before its earliest report on, with the reports applied.
+def stale_rows(stored: DataFrame, winners: DataFrame) -> tuple[DataFrame, HotSeries]:
+    """Each reported series from the row before its earliest report on, as a stored table, and the hot series."""
+    hot, next_date = find_hot_series(stored), F.col("next_date")
+    first_changes = winners.groupBy(*SERIES).agg(F.min("date").alias("_first_change"))
+    reported = salted_join(stored, first_changes, SERIES, hot=hot)
+    return materialize(reported.where(next_date.isNull() | (next_date >= F.col("_first_change")))), hot
+
+
+def recomputed_rows(stale: DataFrame, winners: DataFrame, hot: HotSeries) -> DataFrame:
+    """The ``stale_rows`` with the reports applied.
 
     ``changed`` marks the reported rows and the neighbours whose features they feed.
     """
-    earliest = winners.agg(F.min("date")).first()[0]
-    open_rows = stored.where(F.col("next_date").isNull() | (F.col("next_date") >= F.lit(earliest)))
-    hot = find_hot_series(open_rows)
-    stale = materialize(_with_first_change(open_rows, winners, hot).where(_is_stale()))
-
     old, new = stale.select(*_RECORD, F.lit(False).alias("_new")), winners.withColumn("_new", F.lit(True))
     rows = apply_reports(old, new, hot).unionByName(_earlier_units(stale), allowMissingColumns=True)
 
@@ -53,11 +56,6 @@ def recomputed_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return rows.where(F.col("_back").isNull()).select(*STORED_SCHEMA.names, "changed")
 
 
-def unaffected_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The stored rows that ``recomputed_rows`` does not cover."""
-    return _with_first_change(stored, winners).where(~_is_stale()).select(*STORED_SCHEMA.names)
-
-
 def _columns(window: WindowSpec) -> dict[str, Column]:
     return {**history_columns(window), "next_date": F.lead("date").over(window)}
 
@@ -67,13 +65,3 @@ def _earlier_units(stale: DataFrame) -> DataFrame:
     lags = F.map_from_arrays(F.lit(list(range(1, len(LAGS) + 1))), F.array(*LAGS))
     first_rows = stale.where(F.col("date") < F.col("_first_change"))
     return first_rows.select(*KEY, F.explode(lags).alias("_back", "units_sold"))
-
-
-def _with_first_change(stored: DataFrame, winners: DataFrame, hot: HotSeries | None = None) -> DataFrame:
-    first_changes = winners.groupBy(*SERIES).agg(F.min("date").alias("_first_change"))
-    return salted_join(stored, first_changes, SERIES, "left", hot)
-
-
-def _is_stale() -> Column:
-    next_date, first_change = F.col("next_date"), F.col("_first_change")
-    return first_change.isNotNull() & (next_date.isNull() | (next_date >= first_change))

@@ -1,18 +1,20 @@
 """Scheduled updates of stored tables from the feed of reports.
 
-A run rewrites only the partitions that it changes. It can be repeated, or stopped and started
-again, without loss or doubles.
+A run writes the rows that it changes, and little else (see ``sources.partitioned``). It can be repeated, or
+stopped and started again, without loss or doubles.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.config import Partitioning
 from shelfcast.operators import rolling
-from shelfcast.operators.reports import PROVENANCE, apply_reports, as_history, keyless_reports, newest_reports
-from shelfcast.schema import FACT_COLUMNS, FACT_SCHEMA, FEED_SCHEMA
+from shelfcast.operators.reports import PROVENANCE, as_history, keyless_reports, newest_reports, settle_reports
+from shelfcast.operators.skew import salted_join
+from shelfcast.schema import FACT_COLUMNS, FACT_SCHEMA, FEED_SCHEMA, KEY
 from shelfcast.sources import filesystem
 from shelfcast.sources.partitioned import PartitionedTable, by_period
 from shelfcast.sources.scratch import materialize, scratch_scope
@@ -22,17 +24,25 @@ class CorrectableTable(ABC):
     """A stored table that starts from the history and then takes reports, partitioned by day, week or month."""
 
     schema: StructType
+    keys: tuple[str, ...] = KEY
+    partitioned_by = "date"
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = Partitioning.history_grain) -> None:
-        self._table = PartitionedTable(spark, f"{folder}/table", self.schema, by_period(grain))
+        layout = by_period(grain, self.partitioned_by)
+        self._table = PartitionedTable(spark, f"{folder}/table", self.schema, layout, self.keys)
         self.set_aside_folder = f"{folder}/set_aside"
 
     @scratch_scope()
     def merge(self, feed: DataFrame) -> None:
         """Apply new days and corrections. Reports without a complete key are set aside."""
-        self._table.recover()
         set_aside(feed, self.set_aside_folder)
-        self._table.rewrite(self._changed_partitions(materialize(newest_reports(feed))))
+        winners = materialize(newest_reports(feed))
+        if not winners.isEmpty():
+            self._apply(winners)
+
+    def compact(self) -> None:
+        """Fold all pending corrections into their partitions, which makes the table fastest to read."""
+        self._table.compact()
 
     @abstractmethod
     def create(self, facts: DataFrame) -> None:
@@ -43,8 +53,8 @@ class CorrectableTable(ABC):
         """The table, as a full rebuild from the history and all merged reports would give it."""
 
     @abstractmethod
-    def _changed_partitions(self, winners: DataFrame) -> DataFrame:
-        """All new rows of the partitions that these reports change."""
+    def _apply(self, winners: DataFrame) -> None:
+        """Store the rows that these reports change."""
 
 
 class DailyTable(CorrectableTable):
@@ -58,14 +68,21 @@ class DailyTable(CorrectableTable):
     def read(self) -> DataFrame:
         return self._table.read().select(*FACT_COLUMNS, "origin", "report_id")
 
-    def _changed_partitions(self, winners: DataFrame) -> DataFrame:
-        return apply_reports(self._table.read(self._table.partitions_of(winners)), winners)
+    def _apply(self, winners: DataFrame) -> None:
+        stored = self._table.read(self._table.partitions_of(winners))
+        self._table.replace(materialize(settle_reports(stored, winners)))
 
 
 class RollingFeatureTable(CorrectableTable):
-    """Lags, rolling means and targets. A report also corrects the features of the rows around it."""
+    """Lags, rolling means and targets. A report also corrects the features of the rows around it.
+
+    Rows are filed under the date of the row after them, and each series' last row under ``undated``. All rows that
+    a report can affect thus lie in the partitions from its own date on, and earlier ones are never opened.
+    """
 
     schema = rolling.STORED_SCHEMA
+    keys = (*KEY, "next_date")
+    partitioned_by = "next_date"
 
     @scratch_scope()
     def create(self, facts: DataFrame) -> None:
@@ -74,12 +91,14 @@ class RollingFeatureTable(CorrectableTable):
     def read(self) -> DataFrame:
         return self._table.read().select(*rolling.ROLLING_COLUMNS)
 
-    def _changed_partitions(self, winners: DataFrame) -> DataFrame:
-        table = self._table
-        recomputed = materialize(rolling.recomputed_rows(table.read(), winners))
-        changed = table.partitions_of(recomputed.where("changed"))
-        replacements = recomputed.where(table.layout.value.isin(*changed)).drop("changed")
-        return rolling.unaffected_rows(table.read(changed), winners).unionByName(replacements)
+    def _apply(self, winners: DataFrame) -> None:
+        now = self._table.snapshot()
+        earliest = min(self._table.partitions_of(winners.select(F.col("date").alias("next_date"))))
+        stale, hot = rolling.stale_rows(now.read(name for name in now.partitions if name >= earliest), winners)
+        recomputed = materialize(rolling.recomputed_rows(stale, winners, hot))
+        changed = recomputed.where("changed").select(*KEY).distinct()
+        new, old = (materialize(salted_join(rows, changed, KEY, "left_semi", hot)) for rows in (recomputed, stale))
+        self._table.replace(new, removed=old)
 
 
 def set_aside(feed: DataFrame, folder: str) -> None:

@@ -1,20 +1,30 @@
-"""A partitioned Parquet folder that is updated a few partitions at a time."""
+"""A partitioned Parquet table whose updates cost about as much as what they change.
 
-import logging
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+A partition consists of its *base* and, on top, its recent *changes*, which hide the base's rows with the same key.
+An update writes only the changes of the partitions that it touches, and folds them into the base where they have
+grown beyond a share of it.
+
+Each of the two has two folders that are written in turn, and a manifest names the current ones. Rows are therefore
+written once, readers see an update whole or not at all, and a stop leaves nothing to repair. A reader must be
+done before the second update after the one that it started on.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from shelfcast.operators.lookup import join_lookup
 from shelfcast.schema import SERIES
 from shelfcast.sources import filesystem
 from shelfcast.sources.tables import small_table
 
-logger = logging.getLogger(__name__)
+_BASE, _CHANGES = "base", "changes"
+# Marks a change that only hides its key.
+_GONE = "_gone"
 
 
 class Layout(NamedTuple):
@@ -24,11 +34,11 @@ class Layout(NamedTuple):
     value: Column
 
 
-def by_period(grain: str) -> Layout:
-    """Partition rows by the first day of their ``day``, ``week`` or ``month``."""
+def by_period(grain: str, column: str = "date") -> Layout:
+    """Partition rows by the first day of the ``day``, ``week`` or ``month`` of a date column."""
     if grain not in ("day", "week", "month"):
         raise ValueError(f"The grain must be day, week or month, not {grain!r}")
-    start = F.col("date") if grain == "day" else F.trunc("date", grain)
+    start = F.col(column) if grain == "day" else F.trunc(column, grain)
     return Layout(f"{grain}_of", F.coalesce(start.cast("string"), F.lit("undated")))
 
 
@@ -37,82 +47,168 @@ def by_series(buckets: int) -> Layout:
     return Layout(f"bucket_of_{buckets}", F.pmod(F.xxhash64(*SERIES), F.lit(buckets)).cast("string"))
 
 
+class _Part(NamedTuple):
+    """The current folder of a partition's base or changes, and the number of rows in it."""
+
+    name: str
+    rows: int
+
+
+@dataclass(frozen=True, eq=False)
+class Snapshot:
+    """A table as its manifest describes it. ``parts`` is keyed by ``<partition>.base`` and ``<partition>.changes``."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    layout_name: str
+    keys: Sequence[str]
+    parts: dict[str, _Part]
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self | None:
+        """The current state of the table in a folder, if there is one."""
+        state = filesystem.published_state(spark, f"{folder}/_manifest")
+        if not state:
+            return None
+        parts = {layer: _Part(*part) for layer, part in state["parts"].items()}
+        return cls(spark, folder, StructType.fromJson(state["schema"]), state["layout"], state["keys"], parts)
+
+    def publish(self) -> None:
+        """Make this the current state."""
+        state = {"schema": self.schema.jsonValue(), "layout": self.layout_name, "keys": self.keys, "parts": self.parts}
+        filesystem.publish_state(self.spark, f"{self.folder}/_manifest", state)
+
+    def rows_in(self, partition: str, layer: str) -> int:
+        """The size of a partition's base or changes."""
+        return self.parts.get(f"{partition}.{layer}", _Part("", 0)).rows
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all partitions or the given ones. No other folder is listed or opened."""
+        wanted = self.partitions if partitions is None else set(partitions)
+        changed = {partition for partition in wanted if self.rows_in(partition, _CHANGES)}
+        rows = self.scan(wanted - changed, _BASE)
+        if changed:
+            rows = rows.union(self.overlay(self.scan(changed, _BASE), self.scan(changed, _CHANGES)))
+        return rows.where(~F.col(_GONE)).select(*self.schema.names)
+
+    @property
+    def partitions(self) -> set[str]:
+        """All partitions that were ever written."""
+        return {layer.rpartition(".")[0] for layer in self.parts}
+
+    def scan(self, partitions: Iterable[str], layer: str) -> DataFrame:
+        """One layer of some partitions as it is stored, with each row's place in its file as ``_row``."""
+        schema = StructType([*self.schema, StructField(_GONE, BooleanType())])
+        names = [self.parts[f"{partition}.{layer}"].name for partition in partitions if self.rows_in(partition, layer)]
+        if not names:
+            return small_table(self.spark, [], schema).withColumn("_row", F.lit(0))
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/_parts/part={name}" for name in sorted(names)))
+        return rows.withColumn("_row", F.col("_metadata.row_index"))
+
+    def overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        """The newer rows, and the older ones that have other keys."""
+        hidden = newer.select(*self.keys, F.lit(True).alias("_hidden")).distinct()
+        marked = join_lookup(older, hidden, self.keys, "left", spread="_row")
+        return marked.where(F.col("_hidden").isNull()).drop("_hidden").union(newer)
+
+
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
-    """An ordinary Parquet table with one writer, which rewrites only the partitions that change."""
+    """The one writer of such a table. Several rows may share their ``keys``, and are then replaced together."""
 
     spark: SparkSession
     folder: str
     schema: StructType
     layout: Layout
+    keys: Sequence[str]
+    max_change_share: float = 0.2
 
     def __post_init__(self) -> None:
         # Under another layout an update would miss the stored rows of its keys, and so double them.
-        stored = {name.partition("=")[0] for name in filesystem.names_in(self.spark, self.folder) if "=" in name}
-        if stored - {self.layout.name}:
-            raise ValueError(f"{self.folder} is partitioned by {', '.join(sorted(stored))}, not {self.layout.name}")
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows belong to; the calendar or the bucket count bounds their number."""
-        return [row[0] for row in rows.select(self.layout.value).distinct().collect()]
-
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or the given ones. A table not yet written is empty."""
-        if not filesystem.exists(self.spark, self.folder):
-            return small_table(self.spark, [], self.schema)
-        rows = self._scan(self.folder)
-        if partitions is not None:
-            rows = rows.where(F.col(self.layout.name).isin(*partitions))
-        return rows.drop(self.layout.name)
+        if (stored := self.snapshot().layout_name) != self.layout.name:
+            raise ValueError(f"{self.folder} is partitioned by {stored}, not {self.layout.name}")
+
+    def snapshot(self) -> Snapshot:
+        """The table as it is now. One that was never written is empty."""
+        return Snapshot.load(self.spark, self.folder) or self._empty()
+
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows belong to which partition; the calendar or the bucket count bounds their number."""
+        return dict(rows.groupBy(self.layout.value).count().collect())
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The stored rows, of all partitions or the given ones."""
+        return self.snapshot().read(partitions)
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        filesystem.require_replaceable(self.spark, self.folder)
-        self._save(self._arrange(rows), "static")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in the rows, which must be computed from other tables."""
-        self._save(self._arrange(rows), "dynamic")
+        filesystem.require_replaceable(self.spark, self.folder, "_*")
+        self._empty().publish()
+        part = F.concat(self.layout.value, F.lit(f".{_BASE}.0"))
+        self._write(self._as_stored(rows).withColumn("part", part), "static")
+        replace(self._empty(), parts=self._measure([f"{self.folder}/_parts"])).publish()
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in the rows, which may be computed from this table.
+    def replace(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Put the rows in place of the stored ones with the same keys, and take out the keys of the ``removed``.
 
-        Spark drops a partition before it moves the new one in, and a stop in between would lose the
-        only copy. So the rows are staged and noted as pending first, for ``recover`` to finish.
+        Both are read several times, so pass stored tables. Doing the same again changes nothing.
         """
-        if not filesystem.exists(self.spark, self.folder):
-            self.replace(rows)
+        now, update = self.snapshot(), self._as_stored(rows)
+        if removed is not None:
+            update = update.union(self._as_stored(removed, gone=True))
+        counts = self.partitions_of(update)
+        folded = {
+            partition
+            for partition, count in counts.items()
+            if count + now.rows_in(partition, _CHANGES) > self.max_change_share * now.rows_in(partition, _BASE)
+        }
+        self._commit(now, update, set(counts), folded)
+
+    def compact(self) -> None:
+        """Fold all changes into their bases, after which reading takes no join."""
+        now = self.snapshot()
+        changed = {partition for partition in now.partitions if now.rows_in(partition, _CHANGES)}
+        self._commit(now, now.scan([], _CHANGES), changed, changed)
+
+    def _commit(self, now: Snapshot, update: DataFrame, touched: set[str], folded: set[str]) -> None:
+        if not touched:
             return
-        staging = f"_staging/{uuid.uuid4().hex}"
-        self._arrange(rows).write.parquet(f"{self.folder}/{staging}")
-        filesystem.write_text(self.spark, self._pending_note, staging)
-        self._publish(staging)
-        system, location = filesystem.resolve(self.spark, f"{self.folder}/{staging}")
-        system.delete(location, True)
-
-    def recover(self) -> None:
-        """Finish a ``rewrite`` that was stopped. A writer calls this before it reads the table."""
-        staging = filesystem.read_text(self.spark, self._pending_note)
-        if staging:
-            self._publish(staging)
-            logger.warning("Finished a stopped update; %s/%s is no longer needed", self.folder, staging)
-
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.folder}/_pending"
-
-    def _publish(self, staging: str) -> None:
-        self._save(self._scan(f"{self.folder}/{staging}"), "dynamic")
-        filesystem.write_text(self.spark, self._pending_note, "")
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows in few files, while a large partition still gets many tasks."""
-        name, value = self.layout
-        return rows.select(*self.schema.names, value.alias(name)).hint("rebalance", name)
-
-    def _scan(self, folder: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField(self.layout.name, StringType())])
-        return self.spark.read.schema(schema).parquet(folder)
-
-    def _save(self, rows: DataFrame, scope: str) -> None:
-        rows.write.option("partitionOverwriteMode", scope).parquet(self.folder, "overwrite", self.layout.name)
+        if any(now.rows_in(partition, _CHANGES) for partition in touched):
+            update = now.overlay(now.scan(touched, _CHANGES), update)
+        if any(now.rows_in(partition, _BASE) for partition in folded):
+            update = now.overlay(now.scan(folded, _BASE), update)
+
+        parts, targets = dict(now.parts), {}
+        for partition in touched:
+            layer = f"{partition}.{_BASE if partition in folded else _CHANGES}"
+            turn = int(layer in parts and parts[layer].name.endswith("0"))
+            parts[layer] = _Part(f"{layer}.{turn}", 0)
+            targets[partition] = parts[layer].name
+            if partition in folded and (changes := parts.get(f"{partition}.{_CHANGES}")):
+                parts[f"{partition}.{_CHANGES}"] = changes._replace(rows=0)
+
+        places = small_table(self.spark, targets.items(), "_partition string, part string")
+        placed = update.join(F.broadcast(places), self.layout.value == F.col("_partition"))
+        placed = placed.where(~F.col(_GONE) | F.col("part").contains(_CHANGES))
+        # A base that has lost all its rows must still be written, or its folder would show those of two turns ago.
+        markers = places.where(F.col("part").contains(_BASE)).withColumn(_GONE, F.lit(True))
+        self._write(placed.unionByName(markers, allowMissingColumns=True), "dynamic")
+        written = self._measure([f"{self.folder}/_parts/part={name}" for name in targets.values()])
+        replace(now, parts=parts | written).publish()
+
+    def _empty(self) -> Snapshot:
+        return Snapshot(self.spark, self.folder, self.schema, self.layout.name, list(self.keys), {})
+
+    def _as_stored(self, rows: DataFrame, gone: bool = False) -> DataFrame:
+        return rows.select(*self.schema.names, F.lit(gone).alias(_GONE), F.lit(0).alias("_row"))
+
+    def _write(self, rows: DataFrame, scope: str) -> None:
+        """Rebalancing gathers each part in few files, while a large one still gets many tasks."""
+        arranged = rows.select(*self.schema.names, _GONE, "part").hint("rebalance", "part")
+        arranged.write.option("partitionOverwriteMode", scope).parquet(f"{self.folder}/_parts", "overwrite", "part")
+
+    def _measure(self, folders: list[str]) -> dict[str, _Part]:
+        reader = self.spark.read.schema(f"{_GONE} boolean, part string").option("basePath", f"{self.folder}/_parts")
+        counts = reader.parquet(*folders).groupBy("part").count().collect()
+        return {name.rpartition(".")[0]: _Part(name, rows) for name, rows in counts}

@@ -1,11 +1,11 @@
 """Tables that follow the stream of reports and corrections.
 
 No report may be dropped for being late, so no watermark could ever bound a state store. The winning
-reports are kept in a partitioned table instead. A micro-batch merges into the partitions that it
-touches, and whatever is derived from those partitions is computed again.
+reports are kept in a partitioned table instead. A micro-batch changes only the groups that it
+reports on, such as a store's day or a series, and only what is derived from those is computed again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,10 +23,13 @@ from shelfcast.operators.reports import newest_reports
 from shelfcast.plans.updates import set_aside
 from shelfcast.schema import FACT_COLUMNS, FEED_SCHEMA, KEY, LAGS, PREDICTION, ROLLING_MEAN, SERIES
 from shelfcast.sources.partitioned import Layout, PartitionedTable, by_period, by_series
+from shelfcast.sources.scratch import materialize, scratch_scope
 from shelfcast.streaming.runner import start_batches
 
 Transformation = Callable[[DataFrame], DataFrame]
 
+_STORE_DAY = ("date", "store_id")
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -42,13 +45,14 @@ def read_feed(spark: SparkSession, path: str, max_files_per_batch: int = 10_000)
 class FeedView:
     """A stored result that the feed keeps current, whatever the order and repetition of reports.
 
-    ``retain`` picks the winning reports worth keeping, ``derive`` computes a stored result from the
-    reports of whole partitions, and ``present`` shapes that result for readers.
+    ``retain`` picks the winning reports worth keeping, ``derive`` computes one stored row from the
+    reports of each of the ``groups``, and ``present`` shapes that result for readers.
     """
 
     spark: SparkSession
     folder: str
     layout: Layout
+    groups: Sequence[str]
     retain: Transformation = _unchanged
     derive: Transformation | None = None
     present: Transformation = _unchanged
@@ -57,17 +61,17 @@ class FeedView:
         """Follow a stream of reports, resuming where an earlier run on this folder stopped."""
         return start_batches(feed, lambda batch, _: self.update(batch), self.folder, interval)
 
+    @scratch_scope()
     def update(self, batch: DataFrame) -> None:
         """Apply one batch of reports. Applying it again changes nothing."""
-        reports = self._reports
-        reports.recover()
         set_aside(batch, f"{self.folder}/set_aside")
-        touched = reports.partitions_of(drop_incomplete(batch, KEY))
-        if not touched:
-            return
-        reports.rewrite(self.retain(newest_reports(reports.read(touched).unionByName(batch))))
+        batch = drop_incomplete(batch, KEY)
+        stored = self._reports.read(self._reports.partitions_of(batch))
+        earlier = stored.join(batch.select(*self.groups).distinct(), list(self.groups), "left_semi")
+        current = materialize(self.retain(newest_reports(batch.unionByName(earlier))))
+        self._reports.replace(current)
         if self.derive:
-            self._result.replace(self.derive(reports.read(touched)))
+            self._result.replace(materialize(self.derive(current)))
 
     def read(self) -> DataFrame:
         """The result as it is stored now."""
@@ -75,26 +79,26 @@ class FeedView:
 
     @cached_property
     def _reports(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/reports", FEED_SCHEMA, self.layout)
+        return PartitionedTable(self.spark, f"{self.folder}/reports", FEED_SCHEMA, self.layout, self.groups)
 
     @cached_property
     def _result(self) -> PartitionedTable:
         schema = self.derive(self._reports.read([])).schema
-        return PartitionedTable(self.spark, f"{self.folder}/result", schema, self.layout)
+        return PartitionedTable(self.spark, f"{self.folder}/result", schema, self.layout, self.groups)
 
 
 def current_records(spark: SparkSession, folder: str, grain: str = Partitioning.stream_grain) -> FeedView:
     """The newest record of every key, with the report that supplied it."""
-    return FeedView(spark, folder, by_period(grain), present=lambda reports: reports.select(*FACT_COLUMNS, "report_id"))
+    return FeedView(spark, folder, by_period(grain), KEY, present=lambda rows: rows.select(*FACT_COLUMNS, "report_id"))
 
 
 def daily_store_totals(spark: SparkSession, folder: str, grain: str = Partitioning.stream_grain) -> FeedView:
     """Units per day and store, in which a correction replaces the earlier figure."""
 
     def totals(reports: DataFrame) -> DataFrame:
-        return reports.groupBy("date", "store_id").agg(F.count("*").alias("product_count"), *unit_totals())
+        return reports.groupBy(*_STORE_DAY).agg(F.count("*").alias("product_count"), *unit_totals())
 
-    return FeedView(spark, folder, by_period(grain), derive=totals)
+    return FeedView(spark, folder, by_period(grain), _STORE_DAY, derive=totals)
 
 
 def forecast_errors(forecast: DataFrame, folder: str, grain: str = Partitioning.stream_grain) -> FeedView:
@@ -110,7 +114,7 @@ def forecast_errors(forecast: DataFrame, folder: str, grain: str = Partitioning.
         # Groups without a usable pair are stored too, so that they replace figures that were withdrawn.
         return (
             reports.join(expected, list(KEY), "left")
-            .groupBy("date", "store_id")
+            .groupBy(*_STORE_DAY)
             .agg(
                 F.count(abs_error("units_sold")).alias("n"),
                 rmse("units_sold").alias("rmse"),
@@ -118,9 +122,8 @@ def forecast_errors(forecast: DataFrame, folder: str, grain: str = Partitioning.
             )
         )
 
-    return FeedView(
-        forecast.sparkSession, folder, by_period(grain), derive=errors, present=lambda rows: rows.where(F.col("n") > 0)
-    )
+    spark, layout = forecast.sparkSession, by_period(grain)
+    return FeedView(spark, folder, layout, _STORE_DAY, derive=errors, present=lambda rows: rows.where(F.col("n") > 0))
 
 
 def series_lags(spark: SparkSession, folder: str, buckets: int = Partitioning.series_buckets) -> FeedView:
@@ -129,7 +132,7 @@ def series_lags(spark: SparkSession, folder: str, buckets: int = Partitioning.se
     def lags(reports: DataFrame) -> DataFrame:
         return latest_with_lags(reports, ["date"]).select(*SERIES, "date", "units_sold", *LAGS, ROLLING_MEAN)
 
-    return FeedView(spark, folder, by_series(buckets), retain=_latest_days, derive=lags)
+    return FeedView(spark, folder, by_series(buckets), SERIES, retain=_latest_days, derive=lags)
 
 
 def next_day_scores(
@@ -142,7 +145,7 @@ def next_day_scores(
         features = with_row_features(latest_with_lags(reports, ["date"]), model.weather)
         return model.predict(features).select(*SERIES, "date", "report_id", PREDICTION)
 
-    return FeedView(spark, folder, by_series(buckets), retain=_latest_days, derive=scores)
+    return FeedView(spark, folder, by_series(buckets), SERIES, retain=_latest_days, derive=scores)
 
 
 def _latest_days(reports: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams end in the batch result, whatever the arrival order, batch boundaries and restarts."""
 
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -87,6 +88,27 @@ def test_a_correction_to_null_withdraws_a_stored_error(spark, tmp_path):
     assert rows(view.read()) == []
 
 
+@pytest.mark.parametrize(
+    ("make_view", "expected"),
+    [
+        (feed.daily_store_totals, {(day(2), "S001", f"P{number}") for number in range(40)}),
+        (feed.series_lags, {(day(when), "S001", "P7") for when in (1, 2, 3)}),
+    ],
+    ids=["store days", "series"],
+)
+def test_a_batch_derives_only_the_groups_that_it_reports_on(spark, tmp_path, make_view, expected):
+    view, derived_from = make_view(spark, str(tmp_path)), set()
+    keys = [(when, 5, store, f"P{number}") for when in (1, 2, 3) for store in ("S001", "S002") for number in range(40)]
+    view.update(reports(spark, [report(report_id, 1, *key) for report_id, key in enumerate(keys)]))
+
+    def note_and_derive(current):
+        derived_from.update(rows(current, *KEY))
+        return view.derive(current)
+
+    replace(view, derive=note_and_derive).update(reports(spark, [report(999, 2, 2, 50, "S001", "P7")]))
+    assert derived_from == expected
+
+
 def test_a_batch_that_stops_between_reports_and_totals_is_done_again(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise Stopped

@@ -1,11 +1,14 @@
 """Stored tables take corrections in any order, any number of times, and survive a stop."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.plans.updates import DailyTable, RollingFeatureTable
 from shelfcast.queries.feed import REFRESH_FEATURE_TABLE_SQL, UPSERT_DAILY_FACTS_SQL
-from shelfcast.schema import FEED_SCHEMA, RAW_SCHEMA
-from shelfcast.sources.partitioned import PartitionedTable
+from shelfcast.schema import FEED_SCHEMA, KEY, RAW_SCHEMA
+from shelfcast.sources import filesystem
+from shelfcast.sources.filesystem import write_text
+from shelfcast.sources.partitioned import PartitionedTable, by_period
 from tests.support import Stopped, arrow_table, assert_same_rows, facts, record, report, reports, rows, run_sql
 
 # The days lie around the ends of months, so that a row's neighbours are in other partitions.
@@ -19,8 +22,8 @@ OLDER = [report(1, 1, 31, 100), report(2, 1, 240, 7), report(3, 1, 1, 1, None),
 NEWER = [report(5, 2, 31, None), report(6, 1, 240, 70), report(7, 2, -5, 3), report(8, 2, 5, 3, "new")]
 
 
-def rebuilt(statement, feed):
-    return run_sql(statement, daily_facts=arrow_table(HISTORY, RAW_SCHEMA), fact_feed=arrow_table(feed, FEED_SCHEMA))
+def rebuilt(statement, feed, history=HISTORY):
+    return run_sql(statement, daily_facts=arrow_table(history, RAW_SCHEMA), fact_feed=arrow_table(feed, FEED_SCHEMA))
 
 
 def created(kind, spark, folder):
@@ -43,29 +46,65 @@ def test_merging_out_of_order_and_twice_equals_a_rebuild(spark, tmp_path, kind,
 
 
 @pytest.mark.parametrize(
-    ("kind", "months"), [(DailyTable, {"2022-01"}), (RollingFeatureTable, {"2022-01", "2022-02", "2022-03"})]
+    ("kind", "statement", "rows_written"),
+    [(DailyTable, UPSERT_DAILY_FACTS_SQL, 1), (RollingFeatureTable, REFRESH_FEATURE_TABLE_SQL, 10)],
+    ids=["records", "features"],
 )
-def test_a_merge_rewrites_only_the_months_that_change(spark, tmp_path, kind, months):
-    table = created(kind, spark, tmp_path)
-    before = set(tmp_path.glob("table/month_of=*/*.parquet"))
-    table.merge(reports(spark, [report(1, 1, 31, 100)]))
-    after = set(tmp_path.glob("table/month_of=*/*.parquet"))
-    assert {path.parent.name for path in before ^ after} == {f"month_of={month}-01" for month in months}
-
-
-def test_a_merge_that_stops_after_dropping_a_partition_is_finished_by_the_next(spark, tmp_path, monkeypatch):
-    def drop_january_and_stop(*_):
-        for path in tmp_path.glob("table/month_of=2022-01-01/*.parquet"):
-            path.unlink()
+def test_one_report_writes_one_small_file_until_the_table_is_compacted(spark, tmp_path, kind, statement, rows_written):
+    history = [record(when, when, store) for when in range(1, 91) for store in ("S001", "S002", "S003", "S004")]
+    table, feed = kind(spark, str(tmp_path)), [report(1, 1, 45, 100), report(2, 1, 46, 7), report(3, 1, 91, 5)]
+    table.create(facts(spark, history))
+    before = set(tmp_path.glob("table/**/*.parquet"))
+    table.merge(reports(spark, feed[:1]))
+    (written,) = before ^ set(tmp_path.glob("table/**/*.parquet"))
+    assert written.parent.name == "part=2022-02-01.changes.0" and pq.read_metadata(written).num_rows == rows_written
+
+    table.merge(reports(spark, feed[1:]))
+    assert_same_rows(table.read(), rebuilt(statement, feed, history))
+    table.compact()
+    assert_same_rows(table.read(), rebuilt(statement, feed, history))
+    assert not any("changes" in path for path in table.read().inputFiles())
+
+
+def test_a_refresh_opens_no_partition_before_its_earliest_report(spark, tmp_path):
+    table = created(RollingFeatureTable, spark, tmp_path)
+    january = {path: path.read_bytes() for path in tmp_path.glob("table/*/part=2022-01-01*/*.parquet")}
+    for path in january:
+        # The damage is made up for the test.
+        path.write_bytes(b"unreadable")
+    table.merge(reports(spark, [OLDER[3]]))
+    for path, content in january.items():
+        path.write_bytes(content)
+    assert january
+    assert_same_rows(table.read(), rebuilt(REFRESH_FEATURE_TABLE_SQL, [OLDER[3]]))
+
+
+def test_a_partition_that_loses_its_last_row_stays_empty(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), RAW_SCHEMA, by_period("month"), KEY)
+    first, second = facts(spark, [record(1, 1)]), facts(spark, [record(1, 2)])
+    table.create(first)
+    table.replace(second)
+    table.replace(second.limit(0), removed=second)
+    assert table.read().isEmpty()
+
+
+def test_a_merge_that_stops_before_publishing_shows_nothing_and_leaves_no_copy(spark, tmp_path, monkeypatch):
+    def write_half_and_stop(spark, path, text):
+        write_text(spark, path, text[: len(text) // 2])
         raise Stopped
 
-    table = created(DailyTable, spark, tmp_path)
+    table = created(DailyTable, spark, tmp_path / "stopped")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(PartitionedTable, "_publish", drop_january_and_stop)
+        patch.setattr(filesystem, "write_text", write_half_and_stop)
         table.merge(reports(spark, OLDER))
+    assert_same_rows(table.read(), rebuilt(UPSERT_DAILY_FACTS_SQL, []))
     table.merge(reports(spark, OLDER))
     assert_same_rows(table.read(), rebuilt(UPSERT_DAILY_FACTS_SQL, OLDER))
 
+    created(DailyTable, spark, tmp_path / "unbroken").merge(reports(spark, OLDER))
+    stopped, unbroken = ({path.name for path in tmp_path.glob(f"{run}/table/*/*")} for run in ("stopped", "unbroken"))
+    assert stopped == unbroken
+
 
 def test_a_table_cannot_be_opened_with_another_grain(spark, tmp_path):
     created(DailyTable, spark, tmp_path)
