@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from shelfcast.config import ISO_DATE
+from shelfcast.functions.csv import parse_date
 from shelfcast.functions.names import clean_name
 from shelfcast.schema import ESSENTIAL_COLUMNS
 
@@ -40,10 +42,19 @@ def available_columns(rows: DataFrame, wanted: Sequence[str]) -> tuple[list[str]
     return [column for column in wanted if column in rows.columns], missing
 
 
-def parse_dates(rows: DataFrame, pattern: str | None = None) -> DataFrame:
-    """Make ``date`` a date column. Text that is no date becomes null."""
+def parse_dates(rows: DataFrame, formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
+    """Make ``date`` a date column. Blank text becomes null, and text in none of the formats fails the job.
+
+    An ISO date may be followed by a time of day.
+    """
     require_columns(rows, ["date"], "The table")
-    return rows.withColumn("date", F.try_to_date("date", pattern))
+    if dict(rows.dtypes)["date"] != "string":
+        return rows.withColumn("date", F.col("date").cast("date"))
+    text = F.trim("date")
+    iso = F.when(text.rlike(r"\A[0-9]{4}-[0-9]+-[0-9]"), text.try_cast("date"))
+    readings = [iso if pattern == ISO_DATE else parse_date(text, pattern) for pattern in formats]
+    problem = F.concat(F.lit("The date '"), text, F.lit(f"' is in none of the formats {list(formats)}"))
+    return rows.withColumn("date", F.coalesce(*readings, F.when(text != "", F.raise_error(problem))))
 
 
 def parse_text_columns(rows: DataFrame, declared: Iterable[StructField]) -> DataFrame:
@@ -80,5 +91,6 @@ def within_dates_of(rows: DataFrame, other: DataFrame, days_after: int = 0) -> D
 
     Before a join on dates, this keeps years of history that cannot match out of the scan and the shuffle.
     """
-    first, last = other.agg(F.min("date"), F.date_add(F.max("date"), days_after)).first()
-    return rows.where(F.col("date").between(F.lit(first), F.lit(last)))
+    # The bounds travel as day numbers, since a Python date cannot be later than 9999-12-31.
+    bounds = other.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date")) + days_after).first()
+    return rows.where(F.col("date").between(*(F.date_from_unix_date(F.lit(bound)) for bound in bounds)))

@@ -1,19 +1,21 @@
 """Checks on uploaded CSV files, given as numbered lines: ``file_name``, ``line_no``, ``line_text``.
 
-Line 1 of a file is its header. What the headers say is stored first, one short row per file, so
-Spark can check its size and broadcast it; the lines themselves are never grouped by file.
+Line 1 of a file is its header. What the headers say is stored first, one short row per file, and is
+broadcast if that is small. Otherwise lines meet it by file and block of lines, so no task gets a whole file.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from shelfcast.config import InputFormat
 from shelfcast.functions.csv import VALUE_PATTERNS, parse_value, split_header, split_record
 from shelfcast.functions.names import clean_name_column
+from shelfcast.operators.lookup import join_lookup
 from shelfcast.schema import RAW_SCHEMA
 from shelfcast.sources.scratch import materialize
 
 _TYPES = (*VALUE_PATTERNS, "string")
+_LINES_PER_BLOCK = 1000
 
 
 def header_names(lines: DataFrame) -> DataFrame:
@@ -38,8 +40,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """
     widths = materialize(_headers(lines).select("file_name", F.size("names").alias("width")))
     fields = (
-        _body(lines)
-        .join(widths, "file_name")
+        _body_with(lines, widths, "inner")
         .withColumn("fields", split_record(F.col("line_text")))
         .select("file_name", F.posexplode(F.when(F.size("fields") == F.col("width"), F.col("fields"))))
         .select("file_name", (F.col("pos") + 1).alias("position"), F.col("col").alias("text"))
@@ -60,34 +61,30 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_lines(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
+def check_lines(lines: DataFrame, layout: InputFormat = InputFormat()) -> DataFrame:
     """Every line after a header with its typed values and, if it cannot be loaded, the ``reason``.
 
-    The reasons are ``bad_header`` (the file does not name the schema's columns in order),
-    ``bad_shape`` (broken quotes or a wrong number of fields) and ``bad_value``, for which
+    The reasons are ``bad_header`` (the file does not name the columns that the layout asks for),
+    ``bad_shape`` (broken quotes, or not as many fields as the header) and ``bad_value``, for which
     ``bad_column`` names the first field that does not fit its type. Empty fields are null.
     """
-    accepted = _headers(lines).where(F.transform("names", clean_name_column) == F.lit(schema.names))
-    accepted = materialize(accepted.select("file_name", F.lit(True).alias("_accepted")))
-
-    texts = {name: F.get("_fields", index) for index, name in enumerate(schema.names)}
-    types = {field.name: field.dataType.simpleString() for field in schema}
+    texts = {name: F.get("_fields", F.get("_places", index)) for index, name in enumerate(RAW_SCHEMA.names)}
+    types = {field.name: field.dataType.simpleString() for field in RAW_SCHEMA}
     unfit = [F.when(F.col(name).isNull() & (texts[name] != ""), name) for name in texts if types[name] != "string"]
     reason = (
-        F.when(F.col("_accepted").isNull(), "bad_header")
-        .when(~F.array_size("_fields").eqNullSafe(len(schema)), "bad_shape")
+        F.when(F.col("_width").isNull(), "bad_header")
+        .when(~F.array_size("_fields").eqNullSafe(F.col("_width")), "bad_shape")
         .when(F.col("_unfit").isNotNull(), "bad_value")
     )
     verdict = F.struct("reason", F.when(F.col("reason") == "bad_value", F.col("_unfit")).alias("bad_column"))
     return (
-        _body(lines)
-        .join(accepted, "file_name", "left")
+        _body_with(lines, _layouts(lines, layout), "left")
         .withColumn("_fields", split_record(F.col("line_text")))
-        .withColumns({name: parse_value(text, types[name]) for name, text in texts.items()})
+        .withColumns({name: parse_value(text, types[name], layout.date_formats) for name, text in texts.items()})
         .withColumn("_unfit", F.coalesce(*unfit, F.lit(None).cast("string")))
         .withColumn("reason", reason)
         # Filters stop at a generator. Pushed further down, they would parse the line again for each field.
-        .select("file_name", "line_no", "line_text", *schema.names, F.inline(F.array(verdict)))
+        .select("file_name", "line_no", "line_text", *RAW_SCHEMA.names, F.inline(F.array(verdict)))
     )
 
 
@@ -110,8 +107,21 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(is_first).select("file_name", names.alias("names")).where(F.col("names").isNotNull())
 
 
-def _body(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") > 1)
+def _layouts(lines: DataFrame, layout: InputFormat) -> DataFrame:
+    """For each accepted file, its number of fields and the field of each column; -1 for a column that it lacks."""
+    if unknown := set(layout.required_columns) - set(RAW_SCHEMA.names):
+        raise ValueError(f"These required columns are not part of a daily record: {sorted(unknown)}")
+    names, known = F.col("names"), F.lit(RAW_SCHEMA.names)
+    has_required = F.size(F.array_except(F.lit(list(layout.required_columns)), names)) == 0
+    is_accepted = (has_required & (F.array_distinct(names) == names)) if layout.by_name else (names == known)
+    places = F.transform(known, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    headers = _headers(lines).withColumn("names", F.transform("names", clean_name_column)).where(is_accepted)
+    return materialize(headers.select("file_name", F.size(names).alias("_width"), places.alias("_places")))
+
+
+def _body_with(lines: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+    return join_lookup(lines.where(F.col("line_no") > 1), files, ["file_name"], how, spread=block)
 
 
 def _rank_of_narrowest_type(text: Column) -> Column:

@@ -7,11 +7,11 @@ from itertools import permutations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.config import Config
+from shelfcast.config import Config, InputFormat
 from shelfcast.operators.uploads import check_lines, loaded_rows, rejected_lines
 from shelfcast.sources import filesystem
 from shelfcast.sources.csv_files import land_files, read_lines
-from shelfcast.sources.scratch import scratch_scope
+from shelfcast.sources.scratch import materialize, scratch_scope
 from shelfcast.sources.tables import register_table, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -28,16 +28,25 @@ class Ingested:
     rejected: int
 
 
+class NothingLoadedError(ValueError):
+    """Every uploaded line was rejected, which points to a wrong layout rather than to damaged lines."""
+
+
 def ingest_uploads(
     lines: DataFrame,
     raw_folder: str,
     table_folder: str,
     table_prefix: str = Config.table_prefix,
     quarantine_folder: str | None = None,
+    layout: InputFormat = InputFormat(),
+    *,
+    must_load: bool = False,
 ) -> Ingested:
     """Land uploaded lines as CSV files and load those. A rerun replaces both, so nothing doubles."""
     land_files(lines, raw_folder)
-    return load_raw_folder(lines.sparkSession, raw_folder, table_folder, table_prefix, quarantine_folder)
+    return load_raw_folder(
+        lines.sparkSession, raw_folder, table_folder, table_prefix, quarantine_folder, layout, must_load=must_load
+    )
 
 
 @scratch_scope()
@@ -47,19 +56,30 @@ def load_raw_folder(
     table_folder: str,
     table_prefix: str = Config.table_prefix,
     quarantine_folder: str | None = None,
+    layout: InputFormat = InputFormat(),
+    *,
+    must_load: bool = False,
 ) -> Ingested:
-    """Store the lines of a CSV folder that fit the declared schema, and register them in the catalog."""
+    """Store the lines of a CSV folder that fit the layout, and register them in the catalog. Each is parsed once.
+
+    With ``must_load``, rejecting every line is an error. It leaves the quarantine, and an earlier table as it was.
+    """
     # One output would replace the other or the uploads, or be read as an upload by the next run.
     for outer, inner in permutations(filter(None, (raw_folder, table_folder, quarantine_folder)), 2):
         if filesystem.contains(spark, outer, inner):
             raise ValueError(f"Uploads, table and quarantine need separate folders, but {inner} lies in {outer}")
-    checked, counts = check_lines(read_lines(spark, raw_folder)), Observation()
+    checked, counts = check_lines(read_lines(spark, raw_folder), layout), Observation()
+    if quarantine_folder:
+        text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+        checked = materialize(checked.withColumn("line_text", text_if_rejected))
+        write_parquet(rejected_lines(checked), quarantine_folder)
+    if must_load and loaded_rows(checked).isEmpty() and (reasons := dict(checked.groupBy("reason").count().collect())):
+        raise NothingLoadedError(f"No line in {raw_folder} fits the configured layout; rejected: {reasons}")
+
     counted = checked.observe(counts, F.count("*").alias("lines"), F.count("reason").alias("rejected"))
     write_parquet(loaded_rows(counted), table_folder)
     rejected = counts.get["rejected"]
     loaded = counts.get["lines"] - rejected
-    if quarantine_folder:
-        write_parquet(rejected_lines(checked), quarantine_folder)
     name = table_prefix + RAW_TABLE
     register_table(spark, name, table_folder)
     logger.log(logging.WARNING if rejected else logging.INFO, "%s: %d lines loaded, %d did not", name, loaded, rejected)

@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.config import Config
+from shelfcast.config import ISO_DATE, Config, InputFormat
 from shelfcast.operators.uploads import header_names, infer_types
 from shelfcast.plans.features import features_from_csv
 from shelfcast.plans.ingest import ingest_uploads, quarantine
 from shelfcast.plans.workflow import Workflow
 from shelfcast.queries.shared_sql import STRICT_ROWS, standard_features
-from shelfcast.schema import RAW_SCHEMA
+from shelfcast.schema import FACT_COLUMNS, RAW_SCHEMA
 from shelfcast.sources.csv_files import land_files
 from shelfcast.sources.scratch import new_folder
 from shelfcast.sources.tables import read_table
 from shelfcast.streaming.csv_folder import CsvFolderLoader
 
+BY_NAME = Config("named_", input=InputFormat(by_name=True, date_formats=(ISO_DATE, "d/M/yyyy")))
+
 _FIELD = """("(?:[^"]|"")*"|[^",]*)"""
 _SPELLINGS = {
     "int": "-?[0-9]+",
@@ -70,6 +72,29 @@ def ingest_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_RAW_CSV_SQL = f"WITH {_CHECKED} SELECT * FROM loaded"
 
 
+def ingest_csv_by_name(spark: SparkSession, data_dir: str, config: Config = BY_NAME) -> DataFrame:
+    """Land the uploads and load them by column name, in any order and with day-first dates, into a catalog table."""
+    lines, folder = read_table(spark, data_dir, "upload_lines"), new_folder(spark, "ingest")
+    raw, table, rejected = (f"{folder}/{name}" for name in ("raw", "table", "rejected"))
+    ingested = ingest_uploads(lines, raw, table, config.table_prefix, rejected, config.input, must_load=True)
+    return spark.table(ingested.table_name)
+
+
+_CELLS = {name: f"fields[list_position(names, '{name}')]" for name in RAW_SCHEMA.names}
+_NAMED_VALUES = {field.name: _typed(_CELLS[field.name], field.dataType.simpleString()) for field in RAW_SCHEMA} | {
+    "date": f"""CASE WHEN regexp_full_match({_CELLS["date"]}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+        THEN try_strptime({_CELLS["date"]}, '%d/%m/%Y')::DATE ELSE {_typed(_CELLS["date"], "date")} END"""
+}
+
+INGEST_CSV_BY_NAME_SQL = f"""
+WITH {_RECORDS}
+SELECT file_name, line_no, {", ".join(f"{value} AS {name}" for name, value in _NAMED_VALUES.items())}
+FROM records JOIN headers USING (file_name)
+WHERE line_no > 1 AND len(fields) = len(names) AND list_unique(names) = len(names)
+    AND list_has_all(names, {list(FACT_COLUMNS)})
+    AND {" AND ".join(f"({name} IS NOT NULL OR coalesce({cell}, '') = '')" for name, cell in _CELLS.items())}"""
+
+
 def csv_to_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads and turn the folder of CSV files into the stored feature table."""
     folder = new_folder(spark, "csv-features")

@@ -1,7 +1,8 @@
 """Folders of CSV files, seen as numbered lines: ``file_name``, ``line_no`` and ``line_text``.
 
-A landed upload lies in ``piece=<n>/file=<name>/``. It is cut into pieces so that no task writes a
-huge file alone, and each piece starts with the upload's header, so each is a CSV file of its own.
+A landed upload lies in ``piece=<n>/file=<label>/``. It is cut into pieces so that no task writes a
+huge file alone, and each piece starts with the upload's header, so each is a CSV file of its own. The
+label is short and plain whatever the upload is called; a table beside the files keeps the real names.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.concurrency import shuffle_partitions
+from shelfcast.operators.lookup import join_lookup
 from shelfcast.sources import filesystem
 from shelfcast.sources.scratch import materialize, scratch_scope
 
@@ -18,6 +20,10 @@ _MIN_PIECE_LINES, _MAX_PIECE_LINES = 10_000, 1_000_000
 _LANDED_PATH = r"/piece=(\d+)/file=([^/]*)/[^/]*\z"
 # Where an upload skips line numbers, this table keeps the numbers that positions cannot tell.
 _SKIPS = "_numbering/skips"
+_NAMES = "_numbering/names"
+_LABEL_CHARACTERS = 40
+
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @scratch_scope()
@@ -44,13 +50,14 @@ def land_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None
     body = lines.where(line_no > 1).select(*headers.columns)
     (
         headers.unionByName(body)
-        .withColumn("file", F.url_encode("file_name"))
+        .withColumn("file", _label())
         .repartition(shuffle_partitions(lines.sparkSession), "piece", "file")
         .sortWithinPartitions("piece", "file", "line_no")
         .select("piece", "file", _single_line("line_text"))
         .write.partitionBy("piece", "file")
         .save(folder, format="text", mode="overwrite", partitionOverwriteMode="static", lineSep="\r\n")
     )
+    pieces.select(_label().alias("file"), "file_name").distinct().write.parquet(f"{folder}/{_NAMES}")
     _store_skips(body, pieces.where("skips_lines"), folder)
 
 
@@ -61,8 +68,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There are no CSV files to read: {folder} does not exist")
-    # Numbering takes two passes. Two scans could split the files differently; a stored scan cannot.
-    return number_lines(materialize(with_row_ids(scan_text(spark.read, folder))), folder)
+    # Numbering takes two scans, which must split the files alike. Unless this is set, Spark follows the
+    # number of cores that it has at the moment, and so would split anew after losing an executor.
+    spark.conf.set(_MIN_SPLITS, spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism)
+    text = scan_text(spark.read, folder)
+    return number_lines(text, index_blocks(text, folder), folder)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -76,28 +86,27 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     )
 
 
-def with_row_ids(text: DataFrame) -> DataFrame:
-    """Give scanned lines ids that are consecutive within each block."""
-    return text.withColumn("row_id", F.monotonically_increasing_id())
-
+def index_blocks(text: DataFrame, folder: str) -> DataFrame:
+    """A stored table of the blocks of a scan, with their ``file_name`` and their number of ``data_lines``.
 
-def number_lines(text: DataFrame, folder: str) -> DataFrame:
-    """Turn row ids into line numbers, by adding up the sizes of each file's earlier blocks."""
-    spark = text.sparkSession
-    earlier = Window.partitionBy("path").orderBy("block")
+    Row ids are consecutive within a block, and its ``shift`` turns them into positions in the file.
+    """
+    size, earlier = F.col("size"), Window.partitionBy("path").orderBy("block")
     blocks = (
-        text.groupBy("path", "block")
+        text.select("path", "block", F.monotonically_increasing_id().alias("row_id"))
+        .groupBy("path", "block")
         .agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
-        .select(
-            "path",
-            "block",
-            (F.sum("size").over(earlier) - F.col("last_id")).alias("shift"),
-            *_file_and_piece(spark, folder),
-        )
+        .withColumn("shift", F.sum(size).over(earlier) - F.col("last_id"))
+        .withColumn("data_lines", size - (F.sum(size).over(earlier) == size).cast("int"))
     )
-    position = F.col("row_id") + F.col("shift")
+    return materialize(_with_file_and_piece(blocks.drop("size", "last_id"), folder))
+
+
+def number_lines(text: DataFrame, blocks: DataFrame, folder: str) -> DataFrame:
+    """Give the scanned lines their file and number, from the ``index_blocks`` of the same scan."""
+    spark, position = text.sparkSession, F.col("row_id") + F.col("shift")
     lines = (
-        text.join(materialize(blocks), ["path", "block"])
+        join_lookup(text.withColumn("row_id", F.monotonically_increasing_id()), blocks, ["path", "block"])
         .where((position > 1) | (F.col("piece") == 0))
         .select("file_name", (F.col("piece") + position).alias("line_no"), "line_text")
     )
@@ -132,19 +141,23 @@ def _store_skips(body: DataFrame, pieces: DataFrame, folder: str) -> None:
     skips.where(F.col("line_no") != F.col("uploaded_as")).write.parquet(f"{folder}/{_SKIPS}")
 
 
-def _file_and_piece(spark: SparkSession, folder: str) -> list[Column]:
+def _label() -> Column:
+    """The start of the name in plain characters, to recognise the upload by, and a digest to tell it from others."""
+    plain = F.regexp_replace(F.left("file_name", F.lit(_LABEL_CHARACTERS)), "[^A-Za-z0-9_.-]", "_")
+    return F.concat_ws("-", plain, F.left(F.sha2("file_name", 256), F.lit(32)))
+
+
+def _with_file_and_piece(blocks: DataFrame, folder: str) -> DataFrame:
     """A landed piece belongs to its upload; any other file is named by its path below the folder."""
-    _, location = filesystem.resolve(spark, folder)
-    root = location.toUri().getPath().rstrip("/")
+    spark = blocks.sparkSession
+    root = filesystem.resolve(spark, folder)[1].toUri().getPath().rstrip("/")
     address = F.regexp_replace("path", r"\A[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     own_name = F.when(path == root, F.substring_index(path, "/", -1)).otherwise(F.substr(path, F.lit(len(root) + 2)))
+    if not filesystem.exists(spark, f"{folder}/{_NAMES}"):
+        return blocks.withColumns({"file_name": own_name, "piece": F.lit(0)})
 
-    landed = path.rlike(_LANDED_PATH)
-    # Spark escapes a partition value once more when it names the folder.
-    partition_value = F.url_decode(F.replace(F.regexp_extract(path, _LANDED_PATH, 2), F.lit("+"), F.lit("%2B")))
-    upload_name = F.url_decode(F.replace(partition_value, F.lit("__HIVE_DEFAULT_PARTITION__")))
-    return [
-        F.when(landed, upload_name).otherwise(own_name).alias("file_name"),
-        F.when(landed, F.regexp_extract(path, _LANDED_PATH, 1).cast("long")).otherwise(0).alias("piece"),
-    ]
+    labelled = blocks.withColumn("file", F.regexp_extract(path, _LANDED_PATH, 2))
+    named = labelled.join(spark.read.parquet(f"{folder}/{_NAMES}"), "file", "left").drop("file")
+    piece = F.when(F.col("file_name").isNull(), 0).otherwise(F.regexp_extract(path, _LANDED_PATH, 1).cast("long"))
+    return named.withColumns({"file_name": F.coalesce("file_name", own_name), "piece": piece})

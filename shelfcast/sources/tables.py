@@ -2,6 +2,7 @@
 
 import logging
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
@@ -20,6 +21,9 @@ logger = logging.getLogger(__name__)
 # RFC 4180 with a header. White space is data: "S001 " and "S001" are different stores.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Spark reads any field that equals the null marker as null, so the marker must be text that no table holds.
+_NEVER_WRITTEN = uuid.uuid4().hex
+
 _ID_RANGE = re.compile(r"(?P<prefix>[A-Za-z_-]*)(?P<first>[0-9]+)\.\.(?P=prefix)(?P<last>[0-9]+)")
 
 
@@ -46,24 +50,28 @@ def read_parquet_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *, infer: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, *, infer: bool = False, multi_line: bool = False
+) -> DataFrame:
     """CSV files from a trusted writer. Without a schema all columns are text, or inferred in an extra pass.
 
+    With ``multi_line`` a quoted field may span lines, but a file cannot be split among tasks. What ``write_csv``
+    wrote is always read that way, and comes back exactly: an empty field is null and a quoted one is empty text.
+
     Uploads that may be damaged go through ``csv_files.read_lines`` instead.
     """
-    reader = spark.read.options(**_CSV_OPTIONS, mode="FAILFAST")
-    if schema is None:
-        return reader.csv(path, inferSchema=infer, enforceSchema=False)
-    # With a null marker that never occurs, an empty field is null and a quoted empty field is empty text.
-    return reader.csv(path, schema=schema, nullValue="\0", multiLine=True)
+    reader = spark.read.options(**_CSV_OPTIONS, mode="FAILFAST", multiLine=multi_line)
+    if schema or filesystem.exists(spark, f"{path}/_SUCCESS"):
+        reader = reader.options(multiLine=True, lineSep="\n", nullValue=_NEVER_WRITTEN)
+    return reader.csv(path, schema=schema) if schema else reader.csv(path, inferSchema=infer, enforceSchema=False)
 
 
-def read_source(spark: SparkSession, source: str) -> DataFrame:
+def read_source(spark: SparkSession, source: str, *, multi_line: bool = False) -> DataFrame:
     """``table:NAME`` from the catalog, ``csv:PATH`` or a path ending in ``.csv`` as text, and all else as Parquet."""
     if source.startswith("table:"):
         return spark.table(source.removeprefix("table:"))
     if is_csv(source):
-        return read_csv(spark, source.removeprefix("csv:"))
+        return read_csv(spark, source.removeprefix("csv:"), multi_line=multi_line)
     return spark.read.parquet(source)
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.config import InputFormat
 from shelfcast.operators.uploads import check_lines, loaded_rows
 from shelfcast.sources import filesystem
-from shelfcast.sources.csv_files import number_lines, scan_text, with_row_ids
+from shelfcast.sources.csv_files import index_blocks, number_lines, scan_text
 from shelfcast.sources.tables import small_table, write_parquet
 from shelfcast.streaming.runner import start_batches
 
@@ -26,6 +27,7 @@ class CsvFolderLoader:
     spark: SparkSession
     raw_folder: str
     folder: str
+    layout: InputFormat = InputFormat()
 
     def start(self, interval: str | None = None, max_files_per_batch: int = 10_000) -> StreamingQuery:
         """Load the files not seen before. Files must appear whole, by a move or an atomic upload."""
@@ -46,9 +48,10 @@ class CsvFolderLoader:
 
     def _load(self, text: DataFrame, batch_id: int) -> None:
         # A micro-batch is split into tasks once, so every pass over it gives a line the same row id.
-        lines = number_lines(with_row_ids(text), self.raw_folder)
-        stored = write_parquet(loaded_rows(check_lines(lines)), f"{self.folder}/table/batch={batch_id}")
-        arrived = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("lines"))
+        blocks = index_blocks(text, self.raw_folder)
+        checked = check_lines(number_lines(text, blocks, self.raw_folder), self.layout)
+        stored = write_parquet(loaded_rows(checked), f"{self.folder}/table/batch={batch_id}")
+        arrived = blocks.groupBy("file_name").agg(F.sum("data_lines").alias("lines"))
         loaded = stored.groupBy("file_name").agg(
             F.count("*").alias("loaded_rows"), F.sum("units_sold").alias("total_units")
         )

@@ -137,6 +137,12 @@ def _uploads(random):
         "2024/q1 é+%20=*.csv.gz": ["\N{ZERO WIDTH NO-BREAK SPACE}" + quoted_header, *winter],
         "_copy": [HEADER, *autumn[:5]],
         "": [HEADER, csv_line()],
+        "продажи_магазина_за_первый_квартал.csv": [HEADER, csv_line("31/7/2023"), csv_line("31/6/2023"), csv_line()],
+        "long" * 75 + "1": [HEADER, csv_line("01/07/2023"), csv_line("001/7/2023"), csv_line("1/7/23"), csv_line()],
+        "long" * 75 + "2": [HEADER, csv_line(units="6")],
+        "ten columns.csv": [",".join(line.split(",")[9::-1]) for line in (HEADER, csv_line(), csv_line(price="x"))],
+        "extra column.csv": [f"Till,{HEADER}", f"n/a,{csv_line()}", csv_line()],
+        "repeated column.csv": [f"{HEADER},DATE", f"{csv_line()},"],
         "only a header.csv": [HEADER],
         "swapped.csv": [HEADER.replace("Price,Discount", "Discount,Price"), csv_line()],
         "colliding.csv": ["Units Sold,units_sold,,é", "1,2147483648,x,2023-07-01", "2,1.5,,7"],

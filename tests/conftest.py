@@ -1,11 +1,13 @@
 import os
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables, seasonal_tables
-from tests.support import AS_IF_LARGE, write_table
+from tests.support import AS_IF_LARGE, record, write_table
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +68,18 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def far_dated_dir(tmp_path_factory):
+    """The awkward tables, plus predictions with the placeholder dates 0001-01-01 and 9999-12-31."""
+    folder = tmp_path_factory.mktemp("far-dated")
+    placeholders = [record(when, 1, predicted_next_day_units_sold=5.0) for when in (date.min, date.max)]
+    for name, table in awkward_tables.build().items():
+        if name in ("year_forecasts", "holdout_predictions"):
+            table = pa.concat_tables([table, pa.Table.from_pylist(placeholders, table.schema)])
+        write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def seasonal_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("seasonal")

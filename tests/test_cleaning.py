@@ -3,9 +3,9 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import NumberFormatException
+from pyspark.errors import NumberFormatException, SparkRuntimeException
 
-from shelfcast.config import SplitDates
+from shelfcast.config import InputFormat, SplitDates
 from shelfcast.operators import cleaning, splits
 from shelfcast.plans.features import daily_records
 from shelfcast.sources.tables import small_table
@@ -13,7 +13,7 @@ from tests.support import day, facts, record, rows
 
 
 def test_text_under_raw_names_becomes_typed_records(spark):
-    table = small_table(spark, [("7", "2022-01-02", "x"), ("0", "soon", "y")], "a string, b string, c string")
+    table = small_table(spark, [("7", "2022-01-02", "x"), ("0", " ", "y")], "a string, b string, c string")
     records = daily_records(table.toDF(" Units Sold", "Date", "Shelf No."))
     assert records.dtypes == [("units_sold", "int"), ("date", "date"), ("shelf_no", "string")]
     assert rows(records) == [(0, None, "y"), (7, day(2), "x")]
@@ -25,6 +25,18 @@ def test_a_number_that_does_not_fit_is_not_lost_silently(spark):
         daily_records(table).collect()
 
 
+@pytest.mark.parametrize("text", ["1/2/2022", "soon", "2022", "2022-02-30"])
+def test_a_date_that_cannot_be_read_is_not_lost_silently(spark, text):
+    with pytest.raises(SparkRuntimeException, match=f"'{text}' is in none of the formats"):
+        daily_records(small_table(spark, [(text,)], "date string")).collect()
+
+
+def test_dates_are_read_by_the_first_configured_format_that_fits(spark):
+    table = small_table(spark, zip(["1/2/2022", "13/1/2022", "2022-01-05 08:00:00", "7 Jan 2022"]), "date string")
+    layout = InputFormat(date_formats=("M/d/yyyy", "d/M/yyyy", "yyyy-MM-dd", "d MMM yyyy"))
+    assert rows(daily_records(table, layout)) == [(day(2),), (day(5),), (day(7),), (day(13),)]
+
+
 def test_colliding_names_are_refused(spark):
     table = small_table(spark, [], "a int, b int").toDF("Units Sold", "units-sold")
     with pytest.raises(ValueError, match="Units Sold.*units-sold"):

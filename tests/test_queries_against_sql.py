@@ -16,6 +16,7 @@ STATEMENTS = {
 }
 CASES = [(name, data) for name in STATEMENTS for data in ("sample", "awkward", "empty")]
 CASES.remove(("run_all_stages", "empty"))
+CASES += [(name, "far_dated") for name in STATEMENTS if QUERIES[name].__module__.endswith("accuracy")]
 
 
 def compute(spark, name, data_dir):
@@ -26,7 +27,7 @@ def compute(spark, name, data_dir):
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Starts the selected queries side by side, since on so little data each mostly waits for its plan."""
-    sessions = {"sample": spark, "awkward": spark.newSession(), "empty": spark.newSession()}
+    sessions = {"sample": spark, "awkward": spark.newSession(), "empty": spark.newSession(), "far_dated": spark}
     for setting, value in AS_IF_LARGE.items():
         sessions["awkward"].conf.set(setting, value)
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
@@ -34,7 +35,7 @@ def results(request, spark):
 
     def start(name, data):
         # Every ingestion registers the same catalog name.
-        pool = in_turn if name in ("ingest_raw_csv", "run_all_stages") else side_by_side
+        pool = in_turn if name in ("ingest_raw_csv", "ingest_csv_by_name", "run_all_stages") else side_by_side
         return pool.submit(compute, sessions[data], name, request.getfixturevalue(f"{data}_dir"))
 
     yield {(case["name"], case["data"]): start(**case) for case in selected}

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.functions.csv import BYTE_ORDER_MARK
-from shelfcast.plans.ingest import ingest_uploads, load_raw_folder
+from shelfcast.operators.uploads import check_lines
+from shelfcast.plans.ingest import NothingLoadedError, ingest_uploads, load_raw_folder
 from shelfcast.sources import tables
 from shelfcast.sources.csv_files import land_files, read_lines
-from shelfcast.sources.scratch import materialize, scratch_scope, shared_folder
+from shelfcast.sources.scratch import materialize, scratch_scope, shared_folder, stores_only_result
 from tests.support import HEADER, assert_same_rows, csv_line, numbered, rows, upload_lines
 
 
@@ -27,14 +28,14 @@ def test_landed_lines_read_back_unchanged_from_many_pieces(spark, awkward_dir, t
 
 def test_each_landed_piece_is_a_csv_file_with_the_header(spark, tmp_path):
     land_files(upload_lines(spark, numbered("a.csv", ["h", "1", "2", "3"])), str(tmp_path / "raw"), lines_per_piece=2)
-    pieces = sorted(path.read_text().split() for path in tmp_path.rglob("part-*"))
+    pieces = sorted(path.read_text().split() for path in tmp_path.glob("raw/piece=*/*/part-*"))
     assert pieces == [["h", "1", "2"], ["h", "3"]]
 
 
 def test_a_huge_upload_is_cut_into_several_pieces_per_task(spark, tmp_path):
     lines = spark.range(1, 320_001).selectExpr("'huge.csv' AS file_name", "id AS line_no", "string(id) AS line_text")
     land_files(lines, str(tmp_path / "raw"))
-    assert len(list(tmp_path.rglob("part-*"))) == 16
+    assert len(list(tmp_path.glob("raw/piece=*/*/part-*"))) == 16
     assert read_lines(spark, str(tmp_path / "raw")).where("line_text = string(line_no)").count() == 320_000
 
 
@@ -47,6 +48,24 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, configure
     assert rows(read_lines(spark, str(tmp_path))) == numbered("q 1/long+.csv", long) + numbered("short.csv.gz", short)
 
 
+def test_one_huge_file_is_parsed_by_several_tasks_even_without_a_broadcast(spark, as_if_large):
+    text = F.when(F.col("id") == 1, HEADER).otherwise(csv_line())
+    lines = spark.range(1, 40_000).select(F.lit("huge.csv"), "id", text).toDF("file_name", "line_no", "line_text")
+    per_task = [count for _, count in check_lines(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 39_998 and max(per_task) < 0.7 * sum(per_task)
+
+
+def test_a_load_that_rejects_every_line_fails_and_keeps_the_earlier_table(spark, tmp_path):
+    def ingest(*text):
+        folders = [f"{tmp_path}/raw", f"{tmp_path}/table", "strict_", f"{tmp_path}/rejected"]
+        return ingest_uploads(upload_lines(spark, numbered("a.csv", text)), *folders, must_load=True)
+
+    ingest(HEADER, csv_line())
+    with pytest.raises(NothingLoadedError, match="'bad_header': 2"):
+        ingest("Day", "1", "2")
+    assert (spark.table("strict_raw_facts").count(), spark.read.parquet(f"{tmp_path}/rejected").count()) == (1, 2)
+
+
 def test_missing_input_is_reported_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         read_lines(spark, str(tmp_path / "absent"))
@@ -120,6 +139,18 @@ def test_csv_round_trip_keeps_every_kind_of_text(spark, awkward_dir, tmp_path):
     assert_same_rows(tables.write_csv(table, str(tmp_path / "csv")), table)
 
 
+def test_whatever_is_written_as_csv_reads_back_as_a_source(spark, tmp_path):
+    texts = ["Hail\nthen sun", "a\r\nb", "\r", "\0", "", None, ' "quoted", \\', "#"]
+    table = tables.small_table(spark, [(text, text) for text in texts], "a string, b string")
+    assert_same_rows(tables.write_csv(table, str(tmp_path / "csv")), table)
+    assert_same_rows(tables.read_source(spark, f"csv:{tmp_path}/csv"), table)
+
+
+def test_a_foreign_file_may_be_declared_to_have_fields_that_span_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n"x\ny",1\n')
+    assert rows(tables.read_source(spark, str(tmp_path / "a.csv"), multi_line=True)) == [("x\ny", "1")]
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Date,Units Sold,Price\n2022-01-01,3,9.5\n")
     inferred = tables.read_csv(spark, str(tmp_path / "a.csv"), infer=True)
@@ -143,6 +174,15 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_job_can_keep_its_result_and_nothing_else(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("shelfcast/*"))
+    with scratch_scope():
+        assert stores_only_result(lambda: materialize(spark.range(3)).where("id > 0"))().count() == 2
+        assert len(set(shared.glob("shelfcast/*")) - before) == 1
+    assert set(shared.glob("shelfcast/*")) == before
+
+
 def test_a_job_leaves_no_scratch_table_behind(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("shelfcast/*"))
