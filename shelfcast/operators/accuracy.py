@@ -79,10 +79,9 @@ def error_ranking(pairs: DataFrame, group: str) -> DataFrame:
 
 def error_report(pairs: DataFrame, threshold: int = LOW_DEMAND) -> DataFrame:
     """Errors and low-demand counts overall, per store and per product, in one pass."""
-    groups = F.create_map(F.lit("all"), F.lit("all"), F.lit("store"), "store_id", F.lit("product"), "product_id")
     actual = F.col(ACTUAL)
     return (
-        pairs.select(ACTUAL, PREDICTION, F.explode(groups).alias("level", "group_id"))
+        pairs.select(ACTUAL, PREDICTION, _each_group())
         .groupBy("level", "group_id")
         .agg(
             F.count("*").alias("n"),
@@ -95,6 +94,26 @@ def error_report(pairs: DataFrame, threshold: int = LOW_DEMAND) -> DataFrame:
     )
 
 
+def compare_models(old: DataFrame, new: DataFrame, facts: DataFrame) -> DataFrame:
+    """The errors of two tables of predictions overall, per store and per product, and whether the new is better.
+
+    Both are judged on the same keys: those with an actual and a prediction from each. Repeats are averaged first.
+    """
+    stacked = old.select(*KEY, F.col(PREDICTION).alias("old"))
+    stacked = stacked.unionByName(new.select(*KEY, F.col(PREDICTION).alias("new")), allowMissingColumns=True)
+    means = drop_incomplete(stacked, KEY).groupBy(*KEY).agg(F.avg("old").alias("old"), F.avg("new").alias("new"))
+    actuals = _actuals_near(new, facts).withColumn("date", F.date_sub("date", 1))
+    errors = [error(ACTUAL, side).alias(f"{side}_{error.__name__}") for side in ("old", "new") for error in (rmse, mae)]
+    return (
+        drop_incomplete(means, ["old", "new"])
+        .join(actuals, list(KEY))
+        .select("old", "new", ACTUAL, _each_group())
+        .groupBy("level", "group_id")
+        .agg(F.count("*").alias("n"), *errors)
+        .withColumn("is_better", F.col("new_rmse") < F.col("old_rmse"))
+    )
+
+
 def errors_by_demand_level(pairs: DataFrame, band_width: int = 50) -> DataFrame:
     """Per band of actual sales, how far and in which direction the predictions miss."""
     actual, predicted = F.col(ACTUAL), F.col(PREDICTION)
@@ -215,6 +234,12 @@ def errors_against_typical_demand(pairs: DataFrame) -> DataFrame:
     return series.withColumns({name: F.when(units > 0, F.col("mae") / units) for name, units in typical.items()})
 
 
+def _each_group() -> Column:
+    """Repeats a row for the whole chain, its store and its product."""
+    groups = F.create_map(F.lit("all"), F.lit("all"), F.lit("store"), "store_id", F.lit("product"), "product_id")
+    return F.explode(groups).alias("level", "group_id")
+
+
 def _actuals_near(predictions: DataFrame, facts: DataFrame) -> DataFrame:
     return daily_units(within_dates_of(facts, predictions, days_after=1)).withColumnRenamed("units_sold", ACTUAL)
 

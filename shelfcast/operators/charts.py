@@ -87,7 +87,8 @@ def demand_trend(forecast: DataFrame, facts: DataFrame, test_start: date) -> Dat
 
 def mean_gaps(forecast: DataFrame, facts: DataFrame, groups: list[str], tolerance: float = 20) -> DataFrame:
     """Mean actual and mean prediction of each group that has both, and whether they are close."""
-    means = _stacked(forecast, facts).groupBy(*groups)
+    actuals = within_dates_of(facts, forecast) if "date" in groups else facts
+    means = _stacked(forecast, actuals).groupBy(*groups)
     means = means.agg(F.avg(ACTUAL).alias("mean_actual"), F.avg(PREDICTION).alias("mean_predicted"))
     is_close = F.round(abs_error("mean_actual", "mean_predicted"), 6) < tolerance
     return drop_incomplete(means, means.columns).withColumn("is_close", is_close)

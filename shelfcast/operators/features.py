@@ -7,17 +7,19 @@ Lags and the target count rows, not days: after a gap, the previous row is older
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import run_together
 from shelfcast.functions.calendar import Weekdays, calendar_features, day_of_week, is_weekend
 from shelfcast.functions.lags import MeanFrame, mean_of_lags, unit_lags
 from shelfcast.functions.pricing import price_gap, promo_from_number, promo_from_text
 from shelfcast.operators.cleaning import drop_incomplete, require_columns
 from shelfcast.operators.encoding import ordinal_codes, with_codes
 from shelfcast.operators.ordering import top_per_group
-from shelfcast.operators.skew import over_series, without_hot_copies
+from shelfcast.operators.skew import find_hot_series, over_series, without_hot_copies
 from shelfcast.schema import ESSENTIAL_COLUMNS, FACT_COLUMNS, FEATURE_COLUMNS, KEY, LAGS, ROLLING_MEAN, SERIES, TARGET
 
 
@@ -83,14 +85,9 @@ def history_columns(window: WindowSpec) -> dict[str, Column]:
     return {**unit_lags(window), TARGET: F.lead("units_sold").over(window)}
 
 
-def with_row_features(rows: DataFrame, weather: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
+def with_row_features(rows: DataFrame, weather: DataFrame) -> DataFrame:
     """Add what comes from the row itself: price gap, calendar, promotion flag and weather code."""
-    columns = {
-        "price_gap": price_gap(),
-        **calendar_features("date", conventions.weekdays),
-        "promo_flag": conventions.promo_rule(F.col("holiday_promotion")),
-    }
-    return with_codes(rows.withColumns(columns), weather)
+    return with_codes(rows.withColumns(_row_columns(STANDARD)), weather)
 
 
 def recent_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -134,10 +131,22 @@ def calendar_table(facts: DataFrame) -> DataFrame:
     return drop_incomplete(facts.select("date"), ["date"]).distinct().withColumns(columns)
 
 
+def _row_columns(conventions: Conventions) -> dict[str, Column]:
+    return {
+        "price_gap": price_gap(),
+        **calendar_features("date", conventions.weekdays),
+        "promo_flag": conventions.promo_rule(F.col("holiday_promotion")),
+    }
+
+
 def _all_features(facts: DataFrame, conventions: Conventions) -> DataFrame:
     require_columns(facts, FACT_COLUMNS, "The daily table")
     facts = drop_incomplete(facts, conventions.required_inputs)
-    weather = ordinal_codes(facts, "weather_condition", "weather_idx", rank_null=conventions.rank_null_weather)
+    if not conventions.drop_repeats:
+        # Further columns could only order rows whose features are the same either way.
+        facts = facts.select(*FACT_COLUMNS)
+    codes = partial(ordinal_codes, facts, "weather_condition", "weather_idx", rank_null=conventions.rank_null_weather)
+    weather, hot = run_together(facts.sparkSession, [codes, partial(find_hot_series, facts)])
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -146,6 +155,6 @@ def _all_features(facts: DataFrame, conventions: Conventions) -> DataFrame:
             "_date_after_next": F.lead("date", 2).over(window),
         }
 
-    order = record_order(facts)
-    rows = over_series(facts, order, columns, before=len(LAGS), after=2, distinct=conventions.drop_repeats)
-    return with_row_features(rows.withColumn(ROLLING_MEAN, mean_of_lags(conventions.mean_frame)), weather, conventions)
+    coded, order = with_codes(facts, weather), record_order(facts)
+    rows = over_series(coded, order, columns, before=len(LAGS), after=2, distinct=conventions.drop_repeats, hot=hot)
+    return rows.withColumns({ROLLING_MEAN: mean_of_lags(conventions.mean_frame), **_row_columns(conventions)})

@@ -4,6 +4,8 @@
 calendar day, however skewed the input, so a plain window over a series is bounded.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -30,13 +32,24 @@ def daily_units(facts: DataFrame) -> DataFrame:
 
 def last_records(facts: DataFrame) -> DataFrame:
     """Each series' most recent record. All values come from that one row."""
-    newest_first = [F.desc(column) for column in record_order(facts)]
-    return top_per_group(drop_incomplete(facts, KEY), SERIES, newest_first, 1).select(*FACT_COLUMNS)
+    return last_of(facts, SERIES)
+
+
+def last_of(facts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each group's last record with a complete key, by date and then by the other columns."""
+    records = drop_incomplete(facts.select(*FACT_COLUMNS), KEY)
+    return top_per_group(records, groups, [F.desc(column) for column in record_order(records)], 1).drop("position")
 
 
-def fill_calendar(daily: DataFrame) -> DataFrame:
-    """Add a row with null units for each day missing between a series' first and last date."""
+def fill_calendar(daily: DataFrame, reach: int | None = None) -> DataFrame:
+    """Add a row with null units for each day missing between a series' first and last date.
+
+    To a window that looks ``reach`` rows away, all longer gaps are alike. With that argument they are filled only
+    so far, and a stray date costs ``reach`` rows instead of centuries.
+    """
     last_day_before_next = F.coalesce(F.date_sub(F.lead("date").over(by_date()), 1), "date")
+    if reach is not None:
+        last_day_before_next = F.least(last_day_before_next, F.date_add("date", reach))
     return (
         daily.withColumn("_until", last_day_before_next)
         .withColumn("_day", F.explode(F.sequence("date", "_until")))
@@ -79,7 +92,7 @@ def autocorrelation(daily: DataFrame, max_lag: int = 28) -> DataFrame:
     score = F.try_divide(units - F.avg(units).over(whole_series), F.stddev_pop(units).over(whole_series))
     products = [F.col("score") * F.lag("score", days).over(by_date()) for days in range(1, max_lag + 1)]
     return (
-        fill_calendar(daily)
+        fill_calendar(daily, max_lag)
         .withColumn("score", score)
         .select(F.array(*products).alias("products"))
         .select(F.posexplode("products"))
