@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfcast.config import Config, load_config
 from shelfcast.operators import quality
@@ -22,9 +22,10 @@ from shelfcast.plans.dashboards import export_dashboards
 from shelfcast.plans.evaluation import store_evaluation
 from shelfcast.plans.experiments import EXPERIMENTS, run_experiment
 from shelfcast.plans.features import read_records, store_features
-from shelfcast.plans.forecast import forecast_day_by_day, store_forecast
-from shelfcast.plans.ingest import load_raw_folder
+from shelfcast.plans.forecast import Forecaster, fit_forecaster, publish
+from shelfcast.plans.ingest import NothingLoadedError, load_raw_folder
 from shelfcast.plans.profile import store_profile
+from shelfcast.plans.release import model_in_use, release_version
 from shelfcast.plans.updates import DailyTable, RollingFeatureTable
 from shelfcast.plans.workflow import Workflow
 from shelfcast.queries import all_queries
@@ -54,8 +55,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     spark = job_session(f"shelfcast {args.command}", dict(args.conf))
     _protect_inputs(spark, args)
-    with scratch_scope():
-        return args.job(spark, args, config) or 0
+    try:
+        with scratch_scope():
+            return args.job(spark, args, config) or 0
+    except NothingLoadedError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _run(spark: SparkSession, args: Namespace, config: Config) -> None:
@@ -65,21 +69,22 @@ def _run(spark: SparkSession, args: Namespace, config: Config) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Load CSV uploads into a typed table and register it in the catalog."""
-    load_raw_folder(spark, args.uploads, args.output, config.table_prefix, args.quarantine)
+    prefix, layout = config.table_prefix, config.input
+    load_raw_folder(spark, args.uploads, args.output, prefix, args.quarantine, layout, must_load=True)
 
 
 def _profile(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Write the exploratory tables of the daily records."""
-    store_profile(read_records(spark, args.actuals), args.output)
+    store_profile(read_records(spark, args.actuals, config.input), args.output)
 
 
 def _check(spark: SparkSession, args: Namespace, config: Config) -> int:
     """Check the integrity of the daily records or, with --forecast, whether a forecast is acceptable."""
-    facts = read_records(spark, args.actuals)
+    facts = read_records(spark, args.actuals, config.input)
     sources = {"store_id": args.stores, "product_id": args.products}
     lists = [standardise_columns(read_ids(spark, source, column)) for column, source in sources.items()]
     if args.forecast:
-        forecast = read_records(spark, args.forecast)
+        forecast = read_records(spark, args.forecast, config.input)
         checks = quality.forecast_checks(forecast, facts, *lists, config.forecast, config.limits).collect()
     else:
         checks = quality.integrity_checks(facts, *lists).collect()
@@ -90,7 +95,7 @@ def _check(spark: SparkSession, args: Namespace, config: Config) -> int:
 
 def _features(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Build and store the model-ready feature table."""
-    table, conventions = read_records(spark, args.actuals), _CONVENTIONS[args.conventions]
+    table, conventions = read_records(spark, args.actuals, config.input), _CONVENTIONS[args.conventions]
     store_features(
         table, args.output, conventions, keep_null_targets=args.keep_null_targets, partition_by=args.partition_by
     )
@@ -102,43 +107,60 @@ def _train(spark: SparkSession, args: Namespace, config: Config) -> None:
 
 
 def _score(spark: SparkSession, args: Namespace, config: Config) -> None:
-    """Predict the day after each series' latest record with a saved model."""
-    training.score_latest(read_records(spark, args.actuals), args.model, args.output)
+    """Predict the day after each series' latest record with a saved model, or a registry's live one."""
+    model = model_in_use(spark, args.model, config.release.name)
+    training.score_latest(read_records(spark, args.actuals, config.input), model, args.output)
+
+
+def _release(spark: SparkSession, args: Namespace, config: Config) -> None:
+    """Train the configured version into a registry, and make it live if it beats the given test predictions."""
+    predictions, facts = (read_records(spark, source, config.input) for source in (args.predictions, args.actuals))
+    release_version(facts, predictions, args.registry, config).show(truncate=False)
 
 
 def _evaluate(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Write the accuracy reports of next-day predictions against the sales that followed."""
-    predictions, facts = read_records(spark, args.predictions), read_records(spark, args.actuals)
+    predictions, facts = (read_records(spark, source, config.input) for source in (args.predictions, args.actuals))
     store_evaluation(predictions, facts, args.output, config.training)
 
 
 def _experiment(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Tune, backtest or try another kind of model, with the configured dates and model size."""
-    run_experiment(args.name, read_records(spark, args.actuals), args.output, config).show(truncate=False)
+    run_experiment(args.name, read_records(spark, args.actuals, config.input), args.output, config).show(truncate=False)
 
 
 def _forecast(spark: SparkSession, args: Namespace, config: Config) -> None:
-    """Learn from all history and forecast the configured period for every series."""
-    facts = read_records(spark, args.actuals)
-    if args.recursive is not None:
-        write_csv(forecast_day_by_day(facts, args.recursive, config.forecast), args.output)
+    """Forecast the configured period for every series, with a model that is learned now or was saved before."""
+    period = config.forecast
+    if args.model:
+        forecaster = Forecaster.load(spark, args.model)
     else:
-        store_forecast(facts, args.output, config.forecast)
+        forecaster = fit_forecaster(read_records(spark, args.actuals, config.input), period, args.save_model)
+    forecast = forecaster.frozen(period) if args.recursive is None else forecaster.recursive(period, args.recursive)
+    write_csv(forecast, args.output)
+
+
+def _publish(spark: SparkSession, args: Namespace, config: Config) -> None:
+    """Fit and save one model, and write the forecast of the period and the recursive one beside the actuals."""
+    publish(read_records(spark, args.actuals, config.input), args.output, config.forecast)
 
 
 def _dashboards(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Write the dashboard extracts and the data of the charts."""
     shown = config.dashboard
     shown = replace(shown, store_id=args.store or shown.store_id, day=args.date or shown.day)
-    export_dashboards(read_records(spark, args.forecast), read_records(spark, args.actuals), args.output, shown)
+    forecast, facts = (read_records(spark, source, config.input) for source in (args.forecast, args.actuals))
+    export_dashboards(forecast, facts, args.output, shown)
 
 
 def _update(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Merge new days and corrections into a stored table of records or of rolling features."""
     table = _UPDATED_TABLES[args.table](spark, args.output, config.partitions.history_grain)
     if args.start_from:
-        table.create(read_records(spark, args.start_from))
+        table.create(read_records(spark, args.start_from, config.input))
     table.merge(spark.read.parquet(args.feed))
+    if args.compact:
+        table.compact()
 
 
 def _follow_feed(spark: SparkSession, args: Namespace, config: Config) -> None:
@@ -150,11 +172,12 @@ def _follow_feed(spark: SparkSession, args: Namespace, config: Config) -> None:
         case "totals":
             view = feed.daily_store_totals(spark, args.output, grain)
         case "errors" if args.forecast:
-            view = feed.forecast_errors(read_records(spark, args.forecast), args.output, grain)
+            view = feed.forecast_errors(read_records(spark, args.forecast, config.input), args.output, grain)
         case "lags":
             view = feed.series_lags(spark, args.output, buckets)
         case "scores" if args.model:
-            view = feed.next_day_scores(spark, args.model, args.output, buckets)
+            model = model_in_use(spark, args.model, config.release.name)
+            view = feed.next_day_scores(spark, model, args.output, buckets)
         case _:
             raise SystemExit("follow-feed needs --forecast for errors and --model for scores")
     view.start(feed.read_feed(spark, args.feed), args.every).awaitTermination()
@@ -232,10 +255,17 @@ def _parser() -> ArgumentParser:
 
     command("train", _train, folders=["features", "output"])
     command("score", _score, ["actuals"], ["model", "output"])
+    command("release", _release, ["predictions", "actuals"], ["registry"])
     command("evaluate", _evaluate, ["predictions", "actuals"], ["output"])
     _add_choice(command("experiment", _experiment, ["actuals"], ["output"]), "experiments", EXPERIMENTS)
 
-    forecast = command("forecast", _forecast, ["actuals"], ["output"])
+    command("publish", _publish, ["actuals"], ["output"])
+
+    forecast = command("forecast", _forecast, folders=["output"])
+    origin = forecast.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--actuals", metavar="SOURCE", help="the history to learn from")
+    origin.add_argument("--model", metavar="FOLDER", help="a forecast model that was saved before")
+    forecast.add_argument("--save-model", metavar="FOLDER", help="where to keep what was learned from --actuals")
     forecast.add_argument("--recursive", type=int, metavar="DAYS", help="feed predictions back as lags for DAYS days")
 
     dashboards = command("dashboards", _dashboards, ["forecast", "actuals"], ["output"])
@@ -245,6 +275,7 @@ def _parser() -> ArgumentParser:
     update = command("update", _update, folders=["feed", "output"])
     update.add_argument("table", choices=_UPDATED_TABLES)
     update.add_argument("--start-from", metavar="SOURCE", help="first replace the table with this history")
+    update.add_argument("--compact", action="store_true", help="then fold all corrections in, for the fastest reading")
 
     follow_feed = command("follow-feed", _follow_feed, folders=["feed", "output"])
     follow_feed.add_argument("view", choices=["records", "totals", "errors", "lags", "scores"])

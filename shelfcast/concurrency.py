@@ -33,7 +33,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def training_tasks(spark: SparkSession, rows: int) -> int:
-    """One task per core, but fewer if they would have too little to do and more if their rows would not fit."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(rows / _MIN_TRAINING_ROWS_PER_TASK))
-    return max(worthwhile, ceil(rows / _MAX_TRAINING_ROWS_PER_TASK))
+def training_tasks(wanted: int, rows: int) -> int:
+    """The wanted number, but fewer if tasks would have too little to do and more if their rows would not fit."""
+    return max(min(wanted, ceil(rows / _MIN_TRAINING_ROWS_PER_TASK)), ceil(rows / _MAX_TRAINING_ROWS_PER_TASK))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import training_tasks
 from shelfcast.config import BoosterSettings
 from shelfcast.operators.cleaning import drop_incomplete, require_columns
-from shelfcast.schema import ACTUAL, PREDICTION, TARGET
+from shelfcast.schema import ACTUAL, KEY, PREDICTION, TARGET
 from shelfcast.sources import filesystem
 from shelfcast.sources.scratch import pin_partitions
 from shelfcast.sources.tables import small_table, write_parquet
@@ -61,14 +61,15 @@ class DemandModel:
         rows = [(feature, share, position) for position, (feature, share) in enumerate(ranked, 1)]
         return small_table(spark, rows, "feature string, importance double, position int")
 
-    def save(self, folder: str) -> None:
-        """Store the model, replacing an earlier one in the same folder."""
+    def save(self, folder: str, **tables: DataFrame) -> None:
+        """Store the model and any tables that belong to it, replacing an earlier one in the same folder."""
         spark = self.weather.sparkSession
         filesystem.require_replaceable(spark, f"{folder}/trees", _SAVED_TREE_ENTRIES)
         # The feature list is written last, so a save that stops cannot leave new trees with old inputs.
         filesystem.write_text(spark, f"{folder}/features.json", "")
         self.trees.write().overwrite().save(f"{folder}/trees")
-        write_parquet(self.weather, f"{folder}/weather_codes")
+        for name, table in {"weather_codes": self.weather, **tables}.items():
+            write_parquet(table, f"{folder}/{name}")
         filesystem.write_text(spark, f"{folder}/features.json", json.dumps(self.features))
 
     @classmethod
@@ -84,11 +85,11 @@ class DemandModel:
 def fit_model(rows: DataFrame, features: Sequence[str], settings: BoosterSettings, target: str = TARGET) -> DemandModel:
     """Fit regression trees with squared error to all rows that have a target.
 
+    The same rows and settings give the same model, however the rows are stored and however many cores there are.
     The rows are read twice, so pass a stored table rather than a long chain of transformations.
     """
     require_columns(rows, [*features, target], "The training table")
-    examples = _examples(rows, features, target)
-    count = examples.count()
+    count = drop_incomplete(rows, [target]).count()
     if not features or not count:
         raise ValueError(f"Cannot fit a model to {count} rows with {len(features)} features")
     booster = GBTRegressor(
@@ -105,15 +106,22 @@ def fit_model(rows: DataFrame, features: Sequence[str], settings: BoosterSetting
         seed=settings.seed,
         checkpointInterval=_TREES_PER_CHECKPOINT,
     )
-    # Boosting pairs rows with their residuals by position, so a partition that is recomputed after
-    # the loss of an executor must come back in the same order.
-    examples = pin_partitions(examples.repartition(training_tasks(rows.sparkSession, count)))
+    # Samples are drawn by position, so a row's place must follow from its values and not from the input's layout.
+    place = F.xxhash64(*(name for name in KEY if name in rows.columns), *features, target)
+    dealt = drop_incomplete(rows, [target]).repartition(training_tasks(settings.tasks, count), place)
+    # Boosting also pairs rows with their residuals by position, which must survive the loss of an executor.
+    examples = pin_partitions(_examples(dealt.sortWithinPartitions(place), features, target))
     return DemandModel(booster.fit(examples), tuple(features), _weather_codes(rows))
 
 
-def _vector(features: Sequence[str]) -> Column:
+def model_inputs(features: Sequence[str]) -> Column:
+    """The features as the trees see them: an array of doubles with ``MISSING`` for null."""
     values = (F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(MISSING)), F.lit(MISSING)) for name in features)
-    return array_to_vector(F.array(*values))
+    return F.array(*values)
+
+
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(model_inputs(features))
 
 
 def _examples(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:

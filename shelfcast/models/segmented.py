@@ -1,43 +1,56 @@
 """One next-day model for each volatility segment."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_together
 from shelfcast.config import COMPACT_TRAINING, TrainingConfig
 from shelfcast.models.boosting import DemandModel, fit_model
 from shelfcast.operators.series import SEGMENTS, UNRATED
-from shelfcast.operators.skew import salted_join
+from shelfcast.operators.skew import HotSeries, salted_join
 from shelfcast.schema import SERIES
 
+logger = logging.getLogger(__name__)
+
+FALLBACK = "all_series"
+
 
 @dataclass(frozen=True)
 class SegmentedModel:
-    """The models by segment. Unrated series use the medium one."""
+    """The models by segment. Unrated series use the medium one, and a segment without a model uses ``all_series``."""
 
     models: dict[str, DemandModel]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score each row with the model of its ``segment``."""
-        served_by = F.when(F.col("segment") == UNRATED, "medium").otherwise(F.col("segment"))
-        parts = [model.predict(rows.where(served_by == segment)) for segment, model in self.models.items()]
+        served_by = F.when(_wanted_model().isin(*self.models), _wanted_model()).otherwise(FALLBACK)
+        parts = [model.predict(rows.where(served_by == name)) for name, model in self.models.items()]
         return reduce(DataFrame.unionByName, parts)
 
 
-def with_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
+def with_segments(rows: DataFrame, segments: DataFrame, hot: HotSeries | None = None) -> DataFrame:
     """Add each row's ``segment``; series that ``segments`` does not know are unrated."""
-    return salted_join(rows, segments.select(*SERIES, "segment"), SERIES, "left").fillna({"segment": UNRATED})
+    return salted_join(rows, segments.select(*SERIES, "segment"), SERIES, "left", hot).fillna({"segment": UNRATED})
+
 
+def fit_segmented(train: DataFrame, to_score: DataFrame, config: TrainingConfig = COMPACT_TRAINING) -> SegmentedModel:
+    """Fit a model to each segment that has training rows, and to nothing but those.
 
-def fit_segmented(train: DataFrame, config: TrainingConfig = COMPACT_TRAINING) -> SegmentedModel:
-    """Fit each segment's model to its own rows, or to all rows if it has none."""
+    Only if rows to score would lack a model is one fitted to all rows, under its own name and with a warning.
+    """
+    trainable = {row.segment for row in train.select("segment").distinct().collect()}
+    tables = {segment: train.where(F.col("segment") == segment) for segment in SEGMENTS if segment in trainable}
+    unserved = {row[0] for row in to_score.select(_wanted_model()).distinct().collect()} - tables.keys()
+    if unserved or not tables:
+        logger.warning("There are no training rows in %s; the model %s stands in", sorted(unserved), FALLBACK)
+        tables[FALLBACK] = train
+    fits = [partial(fit_model, rows, config.features, config.booster) for rows in tables.values()]
+    return SegmentedModel(dict(zip(tables, run_together(train.sparkSession, fits), strict=True)))
 
-    def fit(segment: str) -> DemandModel:
-        own = train.where(F.col("segment") == segment)
-        return fit_model(train if own.isEmpty() else own, config.features, config.booster)
 
-    models = run_together(train.sparkSession, [partial(fit, segment) for segment in SEGMENTS])
-    return SegmentedModel(dict(zip(SEGMENTS, models, strict=True)))
+def _wanted_model() -> Column:
+    return F.when(F.col("segment") == UNRATED, "medium").otherwise(F.col("segment"))

@@ -1,29 +1,43 @@
 """The profiling jobs: a first look at a catalog table, and the full exploratory report."""
 
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.config import ForecastConfig
 from shelfcast.operators import distributions, profiling, quality
 from shelfcast.operators.cleaning import require_columns, standardise_columns
-from shelfcast.schema import FACT_COLUMNS
-from shelfcast.sources.scratch import scratch_scope
+from shelfcast.operators.ordering import with_position
+from shelfcast.schema import FACT_COLUMNS, KEY, SERIES
+from shelfcast.sources.scratch import scratch_scope, stores_only_result
 from shelfcast.sources.tables import write_csv_tables
 
+# Each report, and the order in which it is stored. A minus sorts downward.
 _REPORTS = {
-    "columns": profiling.column_profile,
-    "product_coverage": profiling.product_coverage,
-    "weather": profiling.weather_summary,
-    "promotion_spellings": profiling.promotion_spellings,
-    "daily_totals": profiling.daily_totals,
-    "low_sales": profiling.low_sales_by_product,
-    "sold_out": profiling.sold_out_by_product,
-    "top_products": partial(profiling.most_frequent, column="product_id", k=5),
-    "box_plot": distributions.box_plot,
-    "correlations": distributions.correlation_matrix,
-    "histogram": distributions.histogram,
-    "series_completeness": quality.series_completeness,
-    "duplicate_keys": quality.duplicate_keys,
+    "columns": (profiling.column_profile, ["position"]),
+    "extent": (partial(profiling.extent, year=ForecastConfig.first_day.year), ["row_count"]),
+    "product_coverage": (profiling.product_coverage, ["product_id"]),
+    "weather_counts": (profiling.weather_summary, ["-row_count", "weather_condition"]),
+    "promotion_spellings": (profiling.promotion_spellings, ["-row_count", "holiday_promotion"]),
+    "daily_totals": (profiling.daily_totals, ["date"]),
+    "low_sales": (profiling.low_sales_by_product, ["product_id"]),
+    "sold_out": (profiling.sold_out_by_product, ["product_id"]),
+    "top_products": (partial(profiling.most_frequent, column="product_id", k=5), ["position"]),
+    "box_plot": (distributions.box_plot, ["measure"]),
+    "correlations": (distributions.correlation_matrix, ["measure_a", "measure_b"]),
+    "histogram": (distributions.histogram, ["bin_start"]),
+    "series_completeness": (quality.series_completeness, SERIES),
+    "duplicate_keys": (quality.duplicate_keys, KEY),
+}
+
+# The reports that list one amount per item, with the columns that hold the two.
+_LISTINGS = {
+    "product_coverage": ("product_id", "row_count"),
+    "top_products": ("product_id", "row_count"),
+    "weather_counts": ("weather_condition", "row_count"),
+    "daily_totals": ("date", "total_units"),
 }
 
 
@@ -36,7 +50,27 @@ def profile_table(spark: SparkSession, table_name: str, example_rows: int = 5) -
 
 @scratch_scope()
 def store_profile(facts: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Replace one CSV subfolder of ``folder`` per exploratory table, and return the stored tables by name."""
+    """Replace one CSV subfolder of ``folder`` per exploratory table, and return the stored tables by name.
+
+    Each is sorted for reading: take its files in the order of their names, and their lines from the top.
+    """
     require_columns(facts, FACT_COLUMNS, "The daily table")
-    tables = {name: partial(report, facts) for name, report in _REPORTS.items()}
+
+    def build(report: Callable[[DataFrame], DataFrame], order: Sequence[str]) -> DataFrame:
+        return report(facts).orderBy(*(F.desc(name[1:]) if name.startswith("-") else name for name in order))
+
+    tables = {name: partial(build, *report) for name, report in _REPORTS.items()}
     return write_csv_tables(facts.sparkSession, tables, folder)
+
+
+@stores_only_result
+def read_listings(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The lines of the four main listings that ``store_profile`` returned, numbered as a reader meets them."""
+
+    def numbered(name: str, item: str, amount: str) -> DataFrame:
+        place = {"_file": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id()}
+        lines = with_position(stored[name].withColumns(place), list(place))
+        shown = F.col(item).cast("string").alias("item"), F.col(amount).alias("amount")
+        return lines.select(F.lit(name).alias("report_name"), "position", *shown)
+
+    return reduce(DataFrame.union, (numbered(name, *columns) for name, columns in _LISTINGS.items()))

@@ -1,7 +1,8 @@
 """The whole run, from uploaded files to dashboard extracts, resumable after a stop.
 
 Every stage reads what earlier stages stored and ends by leaving a receipt that names its inputs. A
-stage whose receipt matches is skipped; new uploads or settings redo just the stages they affect.
+stage is skipped if its receipt matches and its outputs are still there; new uploads or settings redo just
+the stages they affect.
 """
 
 import hashlib
@@ -29,6 +30,15 @@ logger = logging.getLogger(__name__)
 
 RowCounts = dict[str, int]
 
+# The tables below the run's folder that each stage must have left.
+_OUTPUTS = {
+    "ingest": [f"tables/{RAW_TABLE}", "rejected"],
+    "features": ["processed/features"],
+    "training": ["training/model/trees/data", "training/metrics", "training/test_predictions"],
+    "forecast": ["predictions/model/trees/data", "predictions/forecast"],
+    "dashboards": [f"dashboards/{name}" for name in EXTRACTS],
+}
+
 
 @dataclass(frozen=True)
 class Workflow:
@@ -41,7 +51,8 @@ class Workflow:
     def run(self, lines: DataFrame) -> DataFrame:
         """Run the unfinished stages on the uploaded lines, and return the row count of every output."""
         config = self.config
-        uploads = tuple(lines.agg(F.count("*"), F.bit_xor(F.xxhash64("file_name", "line_no", "line_text"))).first())
+        content = lines.agg(F.count("*"), F.bit_xor(F.xxhash64("file_name", "line_no", "line_text"))).first()
+        uploads = (*content, config.input)
         counts = self._stage("ingest", lambda: self._ingest(lines), uploads)
         # The catalog of a resumed session may not know the table yet.
         register_table(self.spark, config.table_prefix + RAW_TABLE, self._table_folder)
@@ -62,7 +73,8 @@ class Workflow:
         receipt = f"{self.folder}/receipts/{name}.json"
         fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()
         earlier = self._read_receipt(receipt)
-        if earlier.get("inputs") == fingerprint:
+        is_intact = all(filesystem.exists(self.spark, f"{self.folder}/{table}/_SUCCESS") for table in _OUTPUTS[name])
+        if earlier.get("inputs") == fingerprint and is_intact:
             logger.info("Stage %s is already finished", name)
             return earlier["row_counts"]
         # From here on the outputs are no longer those that an earlier receipt vouches for.
@@ -95,7 +107,8 @@ class Workflow:
 
     def _ingest(self, lines: DataFrame) -> RowCounts:
         raw, rejected = f"{self.folder}/raw", f"{self.folder}/rejected"
-        return {"raw": ingest_uploads(lines, raw, self._table_folder, self.config.table_prefix, rejected).loaded}
+        prefix, layout = self.config.table_prefix, self.config.input
+        return {"raw": ingest_uploads(lines, raw, self._table_folder, prefix, rejected, layout, must_load=True).loaded}
 
     def _build_features(self) -> RowCounts:
         return {"features": store_features(self._facts(), self._feature_folder).count()}
@@ -105,7 +118,8 @@ class Workflow:
         return {"train_rows": trained.train_rows, "test_predictions": trained.test_rows}
 
     def _forecast(self) -> RowCounts:
-        return {"forecast": store_forecast(self._facts(), self._forecast_folder, self.config.forecast).count()}
+        model = f"{self.folder}/predictions/model"
+        return {"forecast": store_forecast(self._facts(), self._forecast_folder, self.config.forecast, model).count()}
 
     @scratch_scope()
     def _export(self) -> RowCounts:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import SplitDates
-from shelfcast.operators import cleaning, features, series, splits
+from shelfcast.operators import cleaning, features, promotions, series, splits
 from shelfcast.plans.features import features_from_catalog, store_features
 from shelfcast.queries import shared_sql as sql
 from shelfcast.schema import KEY
@@ -129,6 +129,29 @@ SELECT *, lag(units_sold, 7) OVER series AS lag7_units, lag(units_sold, 28) OVER
 FROM daily WINDOW series AS (PARTITION BY store_id, product_id ORDER BY date)"""
 
 
+def promo_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion timing, store-wide holidays, and the moves of own and competitor prices."""
+    return promotions.promotion_and_price_features(read_table(spark, data_dir, "daily_facts"))
+
+
+PROMO_PRICE_FEATURES_SQL = f"""
+WITH days AS (
+    SELECT *, {sql.PROMO_FROM_TEXT} AS promo_flag FROM daily_facts WHERE {sql.HAS_KEY}
+    {sql.SERIES_WINDOW} QUALIFY lead(date) OVER series IS DISTINCT FROM date),
+runs AS (
+    SELECT *, date - (row_number() OVER (PARTITION BY store_id, product_id, promo_flag ORDER BY date))::INT AS run
+    FROM days)
+SELECT date, store_id, product_id, promo_flag,
+    sum(promo_flag) OVER (PARTITION BY store_id, product_id, promo_flag, run ORDER BY date)::INT AS promo_run_days,
+    date - max(date) FILTER (promo_flag = 1) OVER earlier AS days_since_promo,
+    avg(promo_flag) OVER (PARTITION BY date, store_id) AS store_promo_share,
+    price - arg_max(price, date) OVER earlier AS price_change,
+    competitor_pricing - arg_max(competitor_pricing, date) OVER earlier AS competitor_change,
+    avg(price) OVER (PARTITION BY date, product_id) AS chain_mean_price
+FROM runs WINDOW earlier AS (
+    PARTITION BY store_id, product_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
 def weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals with weekly lags and next week's total."""
     return series.weekly_features(_daily(spark, data_dir))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import COMPACT_TRAINING
+from shelfcast.operators.as_of import lags_as_known
 from shelfcast.operators.reports import earlier_and_later, lateness_by_store
-from shelfcast.plans.training import fit_next_day_model
+from shelfcast.plans.training import save_current_model
 from shelfcast.plans.updates import DailyTable, RollingFeatureTable
 from shelfcast.queries.shared_sql import FACT_LIST, HAS_KEY, ROW_LAGS, WINNERS
 from shelfcast.sources.scratch import new_folder
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, read_tables
 from shelfcast.streaming import feed
 
 
@@ -65,6 +66,27 @@ SELECT store_id, count(*) AS report_count, count(*) FILTER (delay > 1) AS late_c
 FROM reports GROUP BY store_id"""
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' lags as they were known on each day of the feed, for backtests that must not see ahead."""
+    return lags_as_known(*read_tables(spark, data_dir, "daily_facts", "fact_feed"))
+
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH versions AS (
+    SELECT date, store_id, product_id, units_sold, reported_at, report_id FROM fact_feed WHERE {HAS_KEY}
+    UNION ALL SELECT date, store_id, product_id, units_sold, NULL, NULL FROM daily_facts WHERE {HAS_KEY}),
+known AS (
+    SELECT as_of_date, store_id, product_id, date, units_sold
+    FROM (SELECT DISTINCT reported_at::DATE AS as_of_date FROM versions)
+    JOIN versions ON greatest(date, reported_at::DATE) <= as_of_date
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of_date, store_id, product_id, date
+        ORDER BY reported_at DESC NULLS LAST, report_id DESC, units_sold DESC NULLS LAST) = 1)
+SELECT *, {ROW_LAGS}, avg(units_sold) OVER (series ROWS 2 PRECEDING) AS rolling_3d_avg
+FROM known WINDOW series AS (PARTITION BY as_of_date, store_id, product_id ORDER BY date)
+QUALIFY lead(date) OVER series IS NULL"""
+
+
 def stream_feed_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current daily records from the stream of reports."""
     return _follow(feed.current_records(spark, new_folder(spark, "records")), data_dir)
@@ -116,9 +138,9 @@ WHERE units_sold IS NOT NULL AND predicted IS NOT NULL GROUP BY date, store_id""
 
 
 def stream_next_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a model, then predict each series' next day as reports stream in."""
+    """Fit and save a model of all history, then predict each series' next day as reports stream in."""
     folder = new_folder(spark, "live-scores")
-    fit_next_day_model(read_table(spark, data_dir, "daily_facts"), COMPACT_TRAINING).save(f"{folder}/model")
+    save_current_model(read_table(spark, data_dir, "daily_facts"), f"{folder}/model", COMPACT_TRAINING)
     return _follow(feed.next_day_scores(spark, f"{folder}/model", f"{folder}/scores"), data_dir)
 
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import TRAINING_FEATURES, SplitDates
 from shelfcast.operators import distributions, profiling, series, sketches
+from shelfcast.operators.cleaning import standardise_columns
 from shelfcast.operators.features import build_features
 from shelfcast.operators.splits import split_by_date
-from shelfcast.plans.profile import profile_table
+from shelfcast.plans.profile import profile_table, read_listings, store_profile
 from shelfcast.queries import shared_sql as sql
 from shelfcast.schema import MEASURES, RAW_SCHEMA
+from shelfcast.sources.scratch import new_folder
 from shelfcast.sources.tables import read_table, register_view
 
 _CORRELATED_FEATURES = ("units_sold", *TRAINING_FEATURES)
@@ -33,6 +35,23 @@ FROM (SELECT *, {field.name if field.name in MEASURES else "NULL"}::DOUBLE AS x
 )
 
 
+def export_profile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every exploratory report on the catalog table, and read the four main listings back in their order."""
+    table = standardise_columns(spark.table(register_view(spark, data_dir, "daily_facts")))
+    return read_listings(store_profile(table, new_folder(spark, "profile")))
+
+
+EXPORT_PROFILE_REPORTS_SQL = """
+WITH products AS (SELECT product_id AS item, count(*) AS amount FROM daily_facts GROUP BY ALL),
+weather AS (SELECT weather_condition AS item, count(*) AS amount FROM daily_facts GROUP BY ALL),
+days AS (SELECT date::TEXT AS item, sum(units_sold)::BIGINT AS amount FROM daily_facts GROUP BY ALL)
+SELECT 'product_coverage' AS report_name, row_number() OVER (ORDER BY item NULLS FIRST) AS position, * FROM products
+UNION ALL SELECT 'daily_totals', row_number() OVER (ORDER BY item NULLS FIRST), * FROM days
+UNION ALL SELECT 'weather_counts', row_number() OVER (ORDER BY amount DESC, item NULLS FIRST), * FROM weather
+UNION ALL SELECT 'top_products', row_number() OVER (ORDER BY amount DESC, item NULLS FIRST) AS place, * FROM products
+    QUALIFY place <= 5"""
+
+
 def key_and_date_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts of stores, products and series, and the dates that the table spans."""
     return profiling.extent(read_table(spark, data_dir, "daily_facts"), 2024)

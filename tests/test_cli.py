@@ -6,6 +6,7 @@ import pytest
 
 from shelfcast.cli import main
 from shelfcast.plans.experiments import EXPERIMENTS
+from shelfcast.plans.features import read_records
 from shelfcast.schema import FEATURE_SCHEMA
 from shelfcast.sources.tables import read_csv
 from tests.support import HEADER, csv_line, rows
@@ -91,9 +92,26 @@ def test_a_view_that_needs_a_model_says_so(shelfcast):
         shelfcast("follow-feed scores --feed @/feed --output @/scores")
 
 
-def test_recursive_forecast(spark, shelfcast, tmp_path):
-    shelfcast("forecast --actuals @/sales.csv --output @/forecast --recursive 3")
-    assert read_csv(spark, f"{tmp_path}/forecast").count() == 6
+def test_a_saved_forecast_model_repeats_its_forecast(spark, shelfcast, tmp_path):
+    shelfcast("forecast --actuals @/sales.csv --output @/forecast --recursive 3 --save-model @/model")
+    shelfcast("forecast --model @/model --output @/again --recursive 3")
+    assert len(forecast := rows(read_csv(spark, f"{tmp_path}/forecast"))) == 6
+    assert rows(read_csv(spark, f"{tmp_path}/again")) == forecast
+
+
+def test_a_released_model_scores_tomorrow(spark, shelfcast, tmp_path):
+    (tmp_path / "old.csv").write_text("date,store_id,product_id,predicted_next_day_units_sold\n2023-10-01,S001,P0001,9")
+    shelfcast("release --actuals @/sales.csv --predictions @/old.csv --registry @/registry")
+    shelfcast("score --actuals @/sales.csv --model @/registry --output @/scores")
+    assert spark.read.parquet(f"{tmp_path}/scores").count() == 2
+
+
+def test_another_layout_is_refused_until_it_is_configured(spark, shelfcast, tmp_path):
+    with pytest.raises(SystemExit, match="No line"):
+        shelfcast("ingest --uploads @/sales.csv --output @/table")
+    (tmp_path / "config.toml").write_text(SETTINGS + "input.by_name = true")
+    assert shelfcast("ingest --uploads @/sales.csv --output @/table") == 0
+    assert spark.table("cli_raw_facts").where("inventory_level = 200 AND season IS NULL").count() == 2 * len(DAYS)
 
 
 def test_a_failed_check_sets_the_exit_status(shelfcast, tmp_path, capsys):
@@ -135,7 +153,7 @@ def test_updates_and_streams(spark, shelfcast, seasonal_dir, tmp_path):
     shelfcast(f"follow-feed totals {feed} --output @/totals")
     shelfcast("follow-uploads --uploads @/uploads --output @/loaded")
     expected = {"records/table": 2 * len(DAYS) + 6, "totals/result": 6, "loaded/table": len(DAYS)}
-    assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in expected} == expected
+    assert {name: read_records(spark, f"{tmp_path}/{name}").count() for name in expected} == expected
 
 
 def test_help_says_what_each_query_does(capsys):

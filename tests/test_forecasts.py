@@ -4,16 +4,18 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.models.forecasting import frozen_forecast, future_features, moving_average_forecast, recursive_forecast
 from shelfcast.models.lstm import Lstm
-from shelfcast.models.sequence import SequenceModel, SequenceSettings, sequence_windows
-from shelfcast.operators.series import daily_units
-from shelfcast.plans.forecast import fit_forecaster, store_sequence_forecast
+from shelfcast.models.sequence import SequenceModel, SequenceSettings, current_windows, sequence_windows
+from shelfcast.operators.series import daily_units, fill_calendar
+from shelfcast.plans.forecast import Forecaster, fit_forecaster, publish, read_forecast, store_sequence_forecast
 from shelfcast.queries import forecasts
 from shelfcast.queries.shared_sql import DAILY
 from shelfcast.schema import ACTUAL, KEY, LAGS, PREDICTION, ROLLING_MEAN
 from shelfcast.sources.tables import read_table, small_table
+from tests import seasonal_tables
 from tests.support import SMALL_CONFIG, assert_same_rows, day, facts, record, rows, run_sql
 
 NEW_YEAR = date(2024, 1, 1)
@@ -25,7 +27,7 @@ def forecaster(spark, seasonal_dir):
 
 
 def test_scoring_alike_days_once_equals_scoring_every_day(forecaster):
-    model, anchors = forecaster
+    model, anchors = forecaster.model, forecaster.anchors
     period = date(2024, 1, 27), date(2024, 3, 10)
     assert_same_rows(frozen_forecast(model, anchors, *period), model.predict(future_features(anchors, *period)))
 
@@ -40,7 +42,7 @@ def test_the_year_forecast_covers_every_series_and_follows_the_sales(spark, seas
 
 
 def test_the_recursive_forecast_equals_a_loop_over_days(spark, forecaster):
-    model, anchors = forecaster
+    model, anchors = forecaster.model, forecaster.anchors
     states, expected = [anchor.asDict() for anchor in anchors.collect()], []
     schema = ", ".join(f"{name} double" for name in model.features)
     for step in range(1, 8):
@@ -65,6 +67,25 @@ def test_the_recursive_forecast_starts_from_the_stored_lags(spark, awkward_dir):
     assert forecast.dropna().count() == 5 * len(first_day)
 
 
+def test_one_saved_model_makes_both_published_forecasts(spark, seasonal_dir, tmp_path):
+    history, config = read_table(spark, seasonal_dir, "daily_facts"), SMALL_CONFIG.forecast
+    published = publish(history, str(tmp_path), config)
+    expected = f"""
+        WITH {DAILY}, frame AS ({forecasts.FUTURE_FEATURE_FRAME_SQL})
+        SELECT method, date, store_id, product_id, actual AS {ACTUAL}
+        FROM (
+            SELECT 'frozen' AS method, * FROM frame
+            UNION ALL SELECT 'recursive', * FROM frame WHERE date <= '2024-01-05')
+        LEFT JOIN (SELECT date - 1 AS date, store_id, product_id, units_sold AS actual FROM daily)
+            USING (date, store_id, product_id)"""
+    assert_same_rows(published.select("method", *KEY, ACTUAL), run_sql(expected, seasonal_dir))
+    path = sorted(published.where("method = 'recursive' AND store_id = 'S002' AND product_id = 'P0001'").collect())
+    assert [(row.input_units, row.lag1_units) for row in path[1:]] == [(row[PREDICTION],) * 2 for row in path[:-1]]
+    loaded = Forecaster.load(spark, f"{tmp_path}/model")
+    assert_same_rows(loaded.frozen(config), read_forecast(spark, f"{tmp_path}/frozen"))
+    assert_same_rows(forecasts.publish_forecasts(spark, seasonal_dir, config), published)
+
+
 def test_a_long_moving_average_forecast_equals_a_loop(spark):
     values = [3, 90, 12]
     daily = daily_units(facts(spark, [record(when, units) for when, units in enumerate([500, *values])]))
@@ -83,6 +104,20 @@ def test_windows_mark_absent_days_as_unknown(spark):
     assert [row.is_latest for row in windows] == [False, False, True]
 
 
+def test_a_stray_date_adds_no_more_days_than_a_window_can_see(spark):
+    daily = daily_units(facts(spark, [record(when, 5) for when in (date.min, 1, 2, date.max)]))
+    assert fill_calendar(daily, reach=28).count() == 4 + 2 * 28
+
+
+def test_a_series_that_ends_early_is_forecast_from_the_same_day_and_weekday_as_the_others(spark):
+    records = [record(20, 1, "a"), record(20, 2, "b"), record(30, 5, "late")]
+    records += [record(3, 3, "early"), record(4, 4, "early")]
+    settings, nan = SequenceSettings(history_days=4), float("nan")
+    windows = current_windows(sequence_windows(daily_units(facts(spark, records)), settings), settings)
+    assert rows(windows, "store_id", "date") == [("a", day(20)), ("b", day(20)), ("early", day(20)), ("late", day(30))]
+    np.testing.assert_array_equal(windows.where("store_id = 'early'").first().history, [3, 4, nan, nan])
+
+
 def test_the_lstm_gradient_matches_finite_differences():
     random, network = np.random.default_rng(0), Lstm(channels=2, hidden=3, outputs=2)
     weights = network.initial_weights(seed=0).astype(np.float64)
@@ -97,10 +132,13 @@ def test_the_lstm_gradient_matches_finite_differences():
     np.testing.assert_allclose(network.gradient(weights, inputs, targets), slopes, atol=1e-7)
 
 
-def test_the_sequence_model_beats_the_series_mean_on_unseen_days(spark, seasonal_dir):
-    forecast = forecasts.sequence_model_forecast(spark, seasonal_dir).toArrow()
-    assert len(forecast) == 13 * SequenceSettings.horizon_days
-    assert np.isfinite(forecast["forecast_units"]).all()
+def test_the_sequence_model_beats_the_series_mean_on_unseen_days(spark, seasonal_dir, tmp_path):
+    rearranged = read_table(spark, seasonal_dir, "daily_facts").repartition(5)
+    ahead = store_sequence_forecast(rearranged, str(tmp_path)).toArrow()
+    assert len(ahead) == 13 * SequenceSettings.horizon_days
+    assert np.isfinite(ahead["forecast_units"]).all() and min(rows(ahead, "date")) > (seasonal_tables.DAYS[-1],)
+    assert_same_rows(forecasts.sequence_model_forecast(spark, seasonal_dir), ahead)
+    forecast = spark.read.parquet(f"{tmp_path}/held_out").toArrow()
     errors = f"""
         SELECT count({ACTUAL}), avg(abs({ACTUAL} - forecast_units)), avg(abs({ACTUAL} - usual))
         FROM forecast JOIN (SELECT store_id, product_id, avg(units_sold) AS usual FROM daily_facts GROUP BY ALL)
@@ -113,5 +151,14 @@ def test_the_sequence_model_beats_the_series_mean_on_unseen_days(spark, seasonal
 def test_a_loaded_sequence_model_repeats_the_stored_forecast(spark, awkward_dir, tmp_path):
     history, settings = read_table(spark, awkward_dir, "daily_facts"), SequenceSettings(history_days=5, epochs=1)
     stored = store_sequence_forecast(history, str(tmp_path), date(2030, 1, 1), settings)
-    latest = sequence_windows(daily_units(history), settings).where("is_latest")
-    assert_same_rows(SequenceModel.load(spark, f"{tmp_path}/model.json").forecast(latest), stored.drop(ACTUAL))
+    latest = current_windows(sequence_windows(daily_units(history), settings), settings)
+    assert_same_rows(SequenceModel.load(spark, f"{tmp_path}/model.json").forecast(latest), stored)
+
+
+def test_the_newest_sales_reach_the_sequence_model_but_not_its_evaluation(spark, seasonal_dir, tmp_path):
+    history, units = read_table(spark, seasonal_dir, "daily_facts"), F.col("units_sold")
+    boom = history.withColumn("units_sold", F.when(F.col("date") > date(2024, 1, 15), units * 3).otherwise(units))
+    for name, table in (("usual", history), ("boom", boom)):
+        store_sequence_forecast(table, f"{tmp_path}/{name}", settings=SequenceSettings(history_days=5, epochs=1))
+    assert (tmp_path / "usual" / "model.json").read_text() != (tmp_path / "boom" / "model.json").read_text()
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}/held_out") for name in ("usual", "boom")))

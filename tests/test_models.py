@@ -4,12 +4,14 @@ import json
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.config import TRAINING_FEATURES, SplitDates
+from shelfcast import concurrency
+from shelfcast.config import COMPACT_BOOSTER, TRAINING_FEATURES, SplitDates
 from shelfcast.models import boosting, experiments
 from shelfcast.models.boosting import DemandModel, fit_model
 from shelfcast.models.intervals import fit_intervals
@@ -29,6 +31,8 @@ from shelfcast.schema import KEY, LAGS, PREDICTION, ROLLING_MEAN, TARGET
 from shelfcast.sources.tables import read_csv, read_table
 from tests.support import SMALL_BOOSTER, SMALL_CONFIG, Stopped, assert_same_rows, rows, run_sql
 
+SAMPLED = replace(SMALL_CONFIG.training, booster=replace(SMALL_BOOSTER, row_share=0.9, feature_share=0.8))
+
 TEST_ROWS_SQL = f"""
 SELECT date, store_id, product_id, {TARGET} FROM ({BUILD_FEATURE_TABLE_SQL})
 WHERE date BETWEEN DATE '2023-10-01' AND DATE '2024-01-01'"""
@@ -65,8 +69,7 @@ def features(history, folder):
 
 @pytest.fixture(scope="module")
 def trained(spark, features, folder):
-    booster = replace(SMALL_BOOSTER, row_share=0.9, feature_share=0.8)
-    config = replace(SMALL_CONFIG.training, features=(*TRAINING_FEATURES, "shelf_height"), booster=booster)
+    config = replace(SAMPLED, features=(*TRAINING_FEATURES, "shelf_height"))
     return training.train(spark, f"{folder}/features", str(folder), config)
 
 
@@ -131,10 +134,23 @@ def test_a_model_needs_rows(features):
         fit_model(features.where("false"), TRAINING_FEATURES, SMALL_BOOSTER)
 
 
+def test_a_sampled_fit_does_not_depend_on_the_layout_of_its_rows(spark, features, monkeypatch):
+    monkeypatch.setattr(concurrency, "_MIN_TRAINING_ROWS_PER_TASK", 100)
+    first = fit_model(features, TRAINING_FEATURES, SAMPLED.booster)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    second = fit_model(features.repartition(7).sortWithinPartitions(TARGET), TRAINING_FEATURES, SAMPLED.booster)
+    assert_same_rows(first.predict(features), second.predict(features))
+
+
+def test_training_writes_the_error_after_each_tree(spark, trained, folder):
+    curve = read_csv(spark, f"{folder}/errors_by_tree", infer=True).collect()
+    assert [point.tree_count for point in curve] == [1, 2, 3] and curve[-1].rmse == trained.metrics["rmse"]
+
+
 def test_the_error_curve_ends_at_the_trained_models_error(spark, seasonal_dir):
-    scored = models.train_demand_model(spark, seasonal_dir, SMALL_CONFIG.training).toArrow()
+    scored = models.train_demand_model(spark, seasonal_dir, SAMPLED).toArrow()
     assert_scores_the_test_rows(scored, seasonal_dir)
-    curve = rows(models.boosting_round_errors(spark, seasonal_dir, SMALL_CONFIG.training))
+    curve = rows(models.boosting_round_errors(spark, seasonal_dir, SAMPLED))
     assert [point[:2] for point in curve] == [(trees, len(scored)) for trees in (1, 2, 3)]
     assert curve[0][2] > curve[-1][2] == pytest.approx(rmse(scored[TARGET], scored[PREDICTION]))
 
@@ -146,6 +162,25 @@ def test_sales_of_the_test_period_do_not_reach_the_model(history, features):
     assert_same_rows(first.predict(features), second.predict(features))
 
 
+def test_the_newest_sales_reach_the_live_model(spark, history, features, tmp_path):
+    units = F.col("units_sold")
+    boom = history.withColumn("units_sold", F.when(F.col("date") >= date(2024, 1, 1), units + 5000).otherwise(units))
+    training.save_current_model(boom, str(tmp_path), SMALL_CONFIG.training)
+    scored = training.score_latest(boom, str(tmp_path), f"{tmp_path}/scores").where("store_id = 'S002'")
+    assert min(rows(scored, PREDICTION)) > (4000,)
+
+
+def test_effects_add_up_to_the_prediction_and_spare_unused_features(spark, seasonal_dir, features):
+    explained = models.explain_predictions(spark, seasonal_dir).toArrow()
+    assert_scores_the_test_rows(explained, seasonal_dir)
+    effects = {feature: np.asarray(explained[f"{feature}_effect"]) for feature in TRAINING_FEATURES}
+    np.testing.assert_allclose(np.asarray(explained["base_units"]) + sum(effects.values()), explained[PREDICTION])
+    assert not effects["year"].any() and np.abs(effects[ROLLING_MEAN]).mean() > 10
+    train = split_by_date(features, SplitDates())[0]
+    fitted = fit_model(train, TRAINING_FEATURES, COMPACT_BOOSTER).predict(train)
+    np.testing.assert_allclose(explained["base_units"], fitted.agg(F.avg(PREDICTION)).first()[0])
+
+
 def test_errors_after_a_cut_date(spark, seasonal_dir):
     report = models.evaluate_cutoff_model(spark, seasonal_dir, SMALL_CONFIG.forecast).toArrow()
     groups = f"""
@@ -198,6 +233,15 @@ def test_unrated_series_are_scored_by_the_saved_medium_model(spark, history, fea
     assert_same_rows(*(table.where("store_id = 'S004'").select(*KEY, PREDICTION) for table in (scored, by_medium)))
 
 
+@pytest.mark.parametrize(("stores", "saved"), [(["S001"], {"low"}), (["S001", "S004"], {"low", "all_series"})])
+def test_an_empty_segment_gets_no_model_and_a_stand_in_is_reported(history, tmp_path, caplog, stores, saved):
+    few = history.where(F.col("store_id").isin(stores) & (F.col("product_id") == "P0001"))
+    scored = training.train_by_segment(few, str(tmp_path), SMALL_CONFIG.training)
+    assert {path.name for path in (tmp_path / "models").iterdir()} == saved
+    assert ("all_series stands in" in caplog.text) == ("all_series" in saved)
+    assert set(rows(scored, "store_id")) == set(zip(stores))
+
+
 def test_the_weekly_model_scores_complete_weeks(spark, seasonal_dir):
     scored = models.weekly_demand_model(spark, seasonal_dir).toArrow()
     examples = f"""
@@ -224,6 +268,15 @@ def test_tuning_picks_and_saves_the_best_candidate(spark, features, tmp_path):
     assert best.validation_rmse == pytest.approx(rmse(scored[TARGET], scored[PREDICTION]))
 
 
+def test_the_tuning_query_validates_before_the_test_period_and_leaves_only_its_model(spark, seasonal_dir, features):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("shelfcast/*"))
+    grid = models.tune_demand_model(spark, seasonal_dir, trees=2)
+    summer = features.where("date BETWEEN '2023-07-01' AND '2023-09-30'").count()
+    assert rows(grid, "is_best", "validation_rows") == [(False, summer)] * 5 + [(True, summer)]
+    assert [path.name.split("-")[0] for path in set(shared.glob("shelfcast/*")) - before] == ["tuning"]
+
+
 def test_each_backtest_month_is_scored_by_a_model_of_its_past(spark, seasonal_dir, features):
     targets = rows(features.dropna(subset="date"), "date", TARGET)
     folds = models.rolling_origin_backtest(spark, seasonal_dir).collect()

@@ -6,7 +6,8 @@ from io import StringIO
 
 import pytest
 
-from shelfcast.operators.features import build_features
+from shelfcast.operators.features import EXPLORATORY, build_features
+from shelfcast.operators.series import last_records
 from shelfcast.queries import all_queries
 from shelfcast.sources.tables import read_table
 
@@ -47,6 +48,8 @@ def test_the_feature_table_takes_one_shuffle_and_one_sort(spark, sample_dir):
         "scatter_summary",
         "demand_autocorrelation",
         "feature_drift",
+        "point_in_time_features",
+        "stock_runout_dates",
     ],
 )
 def test_large_results_need_no_single_task_cross_join_or_python(spark, sample_dir, name):
@@ -67,6 +70,8 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, name):
         ("same_day_comparison", "EqualTo(date,2024-01-01)", 2),
         ("top_products_per_store", "EqualTo(date,2024-01-01)", 2),
         ("next_day_comparison", "GreaterThanOrEqual(date,2024-01-01)", 1),
+        ("store_mean_gap", "GreaterThanOrEqual(date,2024-01-01)", 1),
+        ("chain_mean_gap", "GreaterThanOrEqual(date,2024-01-01)", 1),
         ("forecast_training_rows", "IsNotNull(competitor_pricing)", 1),
     ],
 )
@@ -77,3 +82,9 @@ def test_filters_reach_the_scans(spark, sample_dir, name, pushed, scans):
 @pytest.mark.parametrize("name", ["daily_total_units", "daily_demand_trend"])
 def test_scans_read_only_the_columns_in_use(spark, sample_dir, name):
     assert "ReadSchema: struct<date:date,units_sold:int>" in plan(QUERIES[name](spark, sample_dir))
+
+
+def test_jobs_that_keep_repeats_read_only_the_ten_columns_in_use(spark, sample_dir):
+    history = read_table(spark, sample_dir, "daily_facts")
+    for table in (last_records(history), build_features(history, EXPLORATORY)):
+        assert [columns.count(":") for columns in re.findall("ReadSchema: struct<(.*)>", plan(table))] == [10]

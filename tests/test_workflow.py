@@ -20,7 +20,7 @@ def test_a_run_redoes_only_what_is_unfinished_or_out_of_date(spark, awkward_dir,
         assert_same_rows(workflow.Workflow(spark, str(tmp_path), config).run(lines), expected)
         return {path.relative_to(tmp_path).parts[0] for path in set(tmp_path.rglob("part-*")) - before}
 
-    def write_a_little_and_stop(facts, folder, config):
+    def write_a_little_and_stop(facts, folder, *_):
         facts.select("date").write.csv(folder)
         raise Stopped
 
@@ -30,4 +30,6 @@ def test_a_run_redoes_only_what_is_unfinished_or_out_of_date(spark, awkward_dir,
 
     assert folders_written(SMALL_CONFIG) == {"predictions", "dashboards"}
     assert folders_written(SMALL_CONFIG) == set()
+    (tmp_path / "processed" / "features" / "_SUCCESS").unlink()
+    assert folders_written(SMALL_CONFIG) == {"processed"}
     assert folders_written(replace(SMALL_CONFIG, dashboard=DashboardConfig(day=date(2024, 1, 2)))) == {"dashboards"}
