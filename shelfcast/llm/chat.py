@@ -15,10 +15,10 @@ from shelfcast.sources.scratch import materialize
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, chunk_turns: int = 256) -> DataFrame:
-    """For each row of ``conv_id``, ``turn``, ``role`` and ``text``: its place, its ``segments`` and the machine's verdict.
+    """Check and format each row of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    The result has ``conv_id``, ``place`` (from 0 in the conversation), ``turn``, ``role``, the ``state`` after the turn,
-    ``in_order`` (false from the first turn that the machine refuses) and ``segments`` of ``text`` and ``loss``.
+    The result has ``conv_id``, ``place`` (from 0 in the conversation), ``turn``, ``role``, the ``state`` after the
+    turn, ``in_order`` (false from the first turn that the machine refuses) and ``segments`` of ``text`` and ``loss``.
 
     Turns out of order are formatted like any other, and repeated rows are turns of their own. A null role or text is
     empty. Rows without a turn number come last, and ties are ordered by role and text. Rows without a conversation

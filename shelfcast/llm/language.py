@@ -199,12 +199,13 @@ def _cut_excerpts(settings: LanguageSettings, batches: Iterator[pa.RecordBatch])
             places = (np.outer(sizes, np.arange(_EXCERPTS)) // _EXCERPTS)[:, :, None] + np.arange(_EXCERPT_SUBWORDS)
             places = offsets_of(sizes)[:-1, None, None] + places % sizes[:, None, None]
             excerpts = in_order[is_subword][places.ravel()].astype(np.int32)
+            per_text = np.arange(len(sizes) + 1) * _EXCERPTS * _EXCERPT_SUBWORDS
             yield (
                 batch[rows]
                 .select(["lang", "draw"])
                 .filter(counts > 0)
                 .append_column("subwords", pa.array(sizes))
-                .append_column("excerpts", list_array(excerpts, np.arange(len(sizes) + 1) * _EXCERPTS * _EXCERPT_SUBWORDS))
+                .append_column("excerpts", list_array(excerpts, per_text))
             )
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.arrays import owners, run_offsets
 from shelfcast.llm.hamming import BinaryCoder, MultiIndex, fit_coder, hamming_distances
@@ -72,7 +73,7 @@ def nearest_neighbours(
     queries = queries.withColumn("shard", _each_of(shards)).withColumn("block", F.pmod(draw, blocks))
     tiles = vectors.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block"))
     search = partial(_search_tile, coder, settings.neighbours)
-    found = tiles.applyInArrow(lambda shard, block: search(shard, block), "query_id bigint, vec_id bigint, score double")
+    found = tiles.applyInArrow(lambda shard, block: search(shard, block), from_arrow_schema(_FOUND))
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], settings.neighbours, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

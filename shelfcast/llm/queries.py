@@ -6,6 +6,7 @@ can state a result, a constant beside the query does so in DuckDB's dialect.
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ from shelfcast.sources.tables import read_table, read_tables
 
 URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
+_TO_LOWER = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+_LOWER_TEXT = f"translate(coalesce(text, ''), {_TO_LOWER})"
+_PLAIN_WORD = r"'[0-9a-z\x{80}-\x{10FFFF}]+'"
+_WORD = r"'[^\x20\x09-\x0D]+'"
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A third of the documents is held out of training, to measure accuracy."""
@@ -71,6 +77,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, {_PLAIN_WORD}) AS words FROM documents),
+items AS (SELECT item_id, regexp_extract_all({_LOWER_TEXT}, {_PLAIN_WORD}) AS words FROM benchmark),
+windows AS (
+    SELECT item_id, words[place : place + 9] AS quoted
+    FROM items, unnest(generate_series(1, greatest(len(words) - 9, 1))) AS places(place) WHERE len(words) > 0),
+pieces AS (
+    SELECT doc_id, place, width, words[place : place + width - 1] AS quoted
+    FROM texts, (SELECT DISTINCT len(quoted) AS width FROM windows),
+        unnest(generate_series(1, len(words) - width + 1)) AS places(place)),
+hits AS (
+    SELECT doc_id, item_id::TEXT AS id, unnest(range(place, place + width)) AS word
+    FROM pieces JOIN windows USING (quoted))
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT id, ',' ORDER BY id), '')) AS items_sha256, count(word) > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by ``URL_RULES``, or else by trees that learn from the hosts with abusive names."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
@@ -78,6 +102,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
+URL_RULES_SQL = f"""
+WITH parts AS (
+    SELECT page_id, translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_TO_LOWER}) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages),
+rules AS (SELECT rule, split_part(rule, '/', 1) AS site FROM unnest({list(URL_RULES)}) AS listed(rule))
+SELECT page_id, host, path, arg_max(rule, length(rule)) AS rule
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(site || path, rule) GROUP BY ALL"""
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a checksum of those that rules decide."""
 
@@ -85,7 +119,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(parts, ",")
 
     found = find_personal_data(read_table(spark, data_dir, "documents"), fit_span_model(generated_examples(spark)))
     return found.select(
@@ -101,6 +136,22 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents"), SimilaritySettings(shingle_words=4))
 
 
+NEAR_DUPLICATE_CLASSES_SQL = f"""
+WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, {_WORD}) AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[place : place + 3], ' ') AS shingle
+    FROM texts, unnest(generate_series(1, greatest(len(words) - 3, 1))) AS places(place) WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS origin, b.doc_id AS target FROM sized AS a JOIN sized AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM texts UNION SELECT doc_id, target FROM reached JOIN links USING (origin))
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+    min(origin) AS component_id, doc_id = min(origin) AS kept
+FROM reached GROUP BY doc_id"""
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings for each one whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -114,6 +165,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FROM documents),
+windows AS (
+    SELECT doc_id, place, min(doc_id) OVER (PARTITION BY array_to_string(words[place : place + 12], ' ')) AS earliest
+    FROM texts, unnest(generate_series(1, len(words) - 12)) AS places(place)),
+covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 13)) AS word FROM windows WHERE earliest < doc_id),
+cuts AS (SELECT doc_id, list(word) AS removed FROM covered GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(len(removed), 0) AS n_removed,
+    sha256(coalesce(array_to_string(
+        list_filter(words, lambda word, place: NOT coalesce(list_contains(removed, place), false)), ' '
+    ), '')) AS kept_sha256
+FROM texts LEFT JOIN cuts USING (doc_id)"""
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format all conversations for fine-tuning and digest the result."""
     return chat_round_trip(read_table(spark, data_dir, "conversations"))
@@ -135,3 +200,14 @@ def chat_round_trip(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
         "valid",
         "complete",
     )
+
+
+CHAT_DIGESTS_SQL = """
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS lines,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS trained
+    FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(lines) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256
+FROM joined"""
