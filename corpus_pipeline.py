@@ -4,16 +4,24 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder wit
 ``benchmark.parquet``. Each result is written as Parquet to the shared folder and read back by the next stage.
 """
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.language import drop_unidentified, fit_language_model
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.near_duplicates import drop_near_duplicates
 from shelfcast.llm.queries import store_and_verify_tokens
-from shelfcast.sources.scratch import materialize, new_folder, stores_only_result
+from shelfcast.session import job_session
+from shelfcast.sources.scratch import materialize, new_folder, scratch_scope, stores_only_result
 from shelfcast.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages from its labels, and drop the documents that are clearly in none of them."""
@@ -35,9 +43,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(docs)
 
 
-def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write a token store below the shared folder, and return each document's place and checksum in it."""
-    return store_and_verify_tokens(docs, new_folder(spark, "tokens"))
+def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write a token store, by default below the shared folder, and return each document's place and checksum in it."""
+    folder = folder or new_folder(spark, "tokens")
+    return store_and_verify_tokens(docs, folder).withColumn("store", F.lit(folder))
 
 
 STAGES = [
@@ -50,9 +59,28 @@ STAGES = [
 
 
 @stores_only_result
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, store_folder: str | None = None) -> DataFrame:
     """Apply all stages to the documents of the data folder. The tables between the stages are removed at the end."""
+    *selecting, (_, storing) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for name, stage in selecting:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        logger.info("%d documents are left after %s", docs.count(), name)
+    return storing(spark, docs, sf_dir, store_folder)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("store", help="a new folder for the token store")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
+    with scratch_scope():
+        stored = run(job_session("corpus pipeline"), args.data, args.store)
+        logger.info("Stored %d documents with %s ids", *stored.agg(F.count("*"), F.sum("n_tokens")).first())
+
+
+if __name__ == "__main__":
+    main()
