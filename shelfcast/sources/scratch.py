@@ -14,9 +14,11 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import shuffle_partitions
 from shelfcast.sources import filesystem
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SUMMARISED_BYTES_PER_TASK = 2 << 20
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -54,6 +56,17 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
+def materialize_summary(rows: DataFrame) -> DataFrame:
+    """``materialize`` for an aggregate of stored tables, finished by one task for every few megabytes of those.
+
+    A small aggregate then makes few files, even if there are thousands of shuffle partitions that Spark may not merge.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    tasks = min(size // _SUMMARISED_BYTES_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
+    return materialize(rows.coalesce(tasks))
+
+
 def pin_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows, so that each partition reads back with the same rows in the same order."""
     shared_folder(rows.sparkSession)
