@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import extend_hash, flat_bytes, mix, ranges, whole_groups
 from shelfcast.llm.shingles import first_reachable
 from shelfcast.operators.lookup import join_lookup
-from shelfcast.sources.scratch import materialize, stores_only_result
+from shelfcast.sources.scratch import materialize, materialize_summary, stores_only_result
 
 _SKETCH_MISS = 1e-6
 _SETS_PER_STEP = 1024
@@ -88,18 +88,19 @@ def candidate_groups(sets: DataFrame, settings: SimilaritySettings) -> DataFrame
         if placed.where(is_open).isEmpty():
             break
         nodes = placed.where(is_open).groupBy("vertex").agg(F.collect_list(F.struct("node", "size")).alias("nodes"))
-        growing = sets.select("vertex", "signature").join(nodes, "vertex")
+        growing = join_lookup(sets.select("vertex", "signature"), materialize_summary(nodes), ["vertex"])
 
     placed, is_small = reduce(DataFrame.union, leaves), F.col("size") <= settings.leaf_sets
     alike = _compare_leaves(placed.where(is_small), sets, settings)
-    return _merge_groups(materialize(alike.union(placed.where(~is_small).select("pivot", "vertex")).distinct()))
+    return _merge_groups(materialize_summary(alike.union(placed.where(~is_small).select("pivot", "vertex")).distinct()))
 
 
 def _occupied_nodes(growing: DataFrame, settings: SimilaritySettings) -> DataFrame:
     """One round further down: each ``vertex`` in each ``node`` that it shares, with the node's least as ``pivot``."""
     paths = growing.mapInArrow(partial(_branch, settings), "node bigint, vertex bigint, parent_size bigint")
     nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("vertex").alias("pivot"))
-    return materialize(join_lookup(paths, materialize(nodes.where(F.col("size") > 1)), ["node"], spread="vertex"))
+    shared = materialize_summary(nodes.where(F.col("size") > 1))
+    return materialize(join_lookup(paths, shared, ["node"], spread="vertex"))
 
 
 def _branch(settings: SimilaritySettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +124,8 @@ def _branch(settings: SimilaritySettings, batches: Iterator[pa.RecordBatch]) ->
 def _compare_leaves(placed: DataFrame, sets: DataFrame, settings: SimilaritySettings) -> DataFrame:
     """Split small nodes into the parts that similar signatures connect. Nodes with the same sets count once."""
     distinct = placed.groupBy("node").agg(F.sort_array(F.collect_list("vertex")).alias("all")).select("all").distinct()
-    members = distinct.select(F.col("all")[0].alias("least"), F.xxhash64("all").alias("leaf"), F.explode("all"))
-    signed = members.withColumnRenamed("col", "vertex").join(sets.select("vertex", "signature"), "vertex")
+    members = distinct.select(F.col("all")[0], F.xxhash64("all"), F.explode("all")).toDF("least", "leaf", "vertex")
+    signed = join_lookup(sets.select("vertex", "signature"), materialize_summary(members), ["vertex"])
     by_leaf = signed.repartition("leaf").sortWithinPartitions("least", "leaf", "vertex")
     return by_leaf.mapInArrow(partial(_split_leaves, settings.min_agreement), "pivot bigint, vertex bigint")
 
@@ -141,8 +142,9 @@ def _split_leaves(min_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 def _merge_groups(members: DataFrame) -> DataFrame:
     """Trees see a cluster under different pivots. Joining each group to its pivot's least saves reading it again."""
-    homes = materialize(members.groupBy("vertex").agg(F.min("pivot")).toDF("pivot", "group"))
-    return join_lookup(members, homes, ["pivot"], spread="vertex").select("group", "vertex").distinct()
+    homes = materialize_summary(members.groupBy("vertex").agg(F.min("pivot")).toDF("pivot", "group"))
+    merged = join_lookup(members, homes, ["pivot"], spread="vertex")
+    return materialize_summary(merged.select("group", "vertex").distinct())
 
 
 def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

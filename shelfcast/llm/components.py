@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import join_lookup
-from shelfcast.sources.scratch import materialize, stores_only_result
+from shelfcast.sources.scratch import materialize_summary, stores_only_result
 
 
 @stores_only_result
@@ -15,27 +15,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, so a hub is no burden. In practice their number grows with the logarithm of the longest path.
     """
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(ends.where(F.col("high") != F.col("low")).distinct())
+    edges = materialize_summary(ends.where(F.col("high") != F.col("low")).distinct())
     while not _is_forest_of_stars(edges):
         edges = _large_star(_small_star(edges))
-    return edges.union(edges.select("low", "low").distinct()).toDF("vertex", "root")
+    roots = materialize_summary(edges.select("low").distinct())
+    return edges.union(roots.select("low", "low")).toDF("vertex", "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each vertex and its smaller neighbours to the least of them."""
     joined = join_lookup(edges, _least_neighbours(edges), {"vertex": F.col("high")}, spread="low")
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return materialize(joined.select(high.alias("high"), F.col("least").alias("low")).distinct())
+    return materialize_summary(joined.select(high.alias("high"), F.col("least").alias("low")).distinct())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each vertex's larger neighbours to its least neighbour."""
     joined = join_lookup(edges, _least_neighbours(edges), {"vertex": F.col("low")}, "left", spread="high")
-    return materialize(joined.select("high", F.coalesce("least", "low").alias("low")).distinct())
+    return materialize_summary(joined.select("high", F.coalesce("least", "low").alias("low")).distinct())
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy(F.col("high").alias("vertex")).agg(F.min("low").alias("least")))
+    return materialize_summary(edges.groupBy(F.col("high").alias("vertex")).agg(F.min("low").alias("least")))
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

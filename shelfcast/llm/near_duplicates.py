@@ -22,7 +22,7 @@ from shelfcast.llm.expressions import document_key
 from shelfcast.llm.shingles import SKETCH_TYPE, first_reachable, shingle_sets, similar_pairs, sketch
 from shelfcast.llm.words import text_slices
 from shelfcast.operators.lookup import join_lookup, unused_name
-from shelfcast.sources.scratch import materialize, prompt_shuffle_cleanup, stores_only_result
+from shelfcast.sources.scratch import materialize, materialize_summary, prompt_shuffle_cleanup, stores_only_result
 
 # Comparing a block takes memory in the square of its documents, so even the shortest counts as this much text.
 _LEAST_WEIGHT = 3000
@@ -48,7 +48,8 @@ def drop_near_duplicates(documents: DataFrame, settings: SimilaritySettings = Si
     tied = classified.where("kept").groupBy("root").count().where(F.col("count") > 1)
     contested = classified.where(~F.col("kept")).unionByName(classified.where("kept").join(tied, "root", "semi"))
     verdict = unused_name()
-    verdicts = materialize(contested.select(*document_key(), F.struct("kept", "root").alias(verdict)).distinct())
+    verdicts = contested.select(*document_key(), F.struct("kept", "root").alias(verdict))
+    verdicts = materialize_summary(verdicts.distinct())
     judged = join_lookup(documents, verdicts, document_key(), "left")
     survivors = judged.where(F.col(verdict).isNull()).drop(verdict)
     if verdicts.where(F.col(verdict)["kept"]).isEmpty():
@@ -65,13 +66,13 @@ def _classify(documents: DataFrame, settings: SimilaritySettings) -> DataFrame:
         sketches = materialize(_sketch_documents(documents, settings))
         copies = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
         copies = copies.agg(F.min("vertex"), F.min("doc_id"), F.count("*"))
-        copies = materialize(copies.toDF("digest", "vertex", "least_id", "rows"))
-        sets = materialize(sketches.drop("digest").join(copies, "vertex", "semi"))
+        copies = materialize_summary(copies.toDF("digest", "vertex", "least_id", "rows"))
+        sets = materialize(join_lookup(sketches.drop("digest"), copies.select("vertex"), ["vertex"]))
         roots = _link_groups(candidate_groups(sets, settings), sets, documents, settings)
 
         classed = copies.join(roots, "vertex", "left").where(F.col("root").isNotNull() | (F.col("rows") > 1))
         classed = materialize(classed.select("digest", "least_id", F.coalesce("root", "vertex").alias("root")))
-        least = materialize(classed.groupBy("root").agg(F.min("least_id").alias("component_id")))
+        least = materialize_summary(classed.groupBy("root").agg(F.min("least_id").alias("component_id")))
         classes = materialize(join_lookup(classed.drop("least_id"), least, ["root"], spread="digest"))
     return (
         join_lookup(sketches, classes, ["digest"], "left", spread="vertex")
@@ -98,33 +99,35 @@ def _link_groups(groups: DataFrame, sets: DataFrame, documents: DataFrame, setti
     A group too large for one block is cut into blocks twice, at random, which connects a crowd of near copies in
     linear time. Whoever is then outside the group's largest component is compared with the whole group.
     """
-    members = materialize(groups.join(sets.select("vertex", "weight", *document_key()), "vertex"))
-    wanted = materialize(members.select("vertex", *document_key()).distinct())
+    members = materialize(join_lookup(sets.drop("signature"), groups, ["vertex"]))
+    wanted = materialize_summary(members.select("vertex", *document_key()).distinct())
     texts = join_lookup(documents.select("doc_id", "text"), wanted, document_key())
-    texts = materialize(texts.select("vertex", "text").distinct())
+    texts = materialize_summary(texts.select("vertex", "text").distinct())
 
-    sizes = materialize(members.groupBy("group").agg(F.ceil(F.sum("weight") / settings.block_bytes).alias("blocks")))
-    members = join_lookup(members.select("group", "vertex", "weight"), sizes, ["group"], spread="vertex")
+    blocks = F.ceil(F.sum("weight") / settings.block_bytes).alias("blocks")
+    sizes = materialize_summary(members.groupBy("group").agg(blocks))
+    members = join_lookup(members.drop(*document_key()), sizes, ["group"], spread="vertex")
     cuts = members.withColumn("cut", F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int"))))
     cell = F.col("cut") * F.col("blocks") + F.pmod(F.xxhash64("vertex", "cut"), "blocks")
     roots = connected_components(_confirm(cuts.withColumn("cell", cell), texts, settings))
 
     if sizes.where(F.col("blocks") > 1).isEmpty():
         return roots
-    tiles = _tiles_for_outsiders(members.where(F.col("blocks") > 1), roots, settings)
+    rooted = members.where(F.col("blocks") > 1).join(roots, "vertex", "left")
+    tiles = _tiles_for_outsiders(materialize(rooted.withColumn("root", F.coalesce("root", "vertex"))), texts, settings)
     return connected_components(roots.union(_confirm(tiles, texts, settings)))
 
 
-def _tiles_for_outsiders(members: DataFrame, roots: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    """Cells of two blocks each, in which every member outside its group's largest component meets all others."""
-    rooted = materialize(members.join(roots, "vertex", "left").withColumn("root", F.coalesce("root", "vertex")))
-    components = rooted.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
-    layouts = components.groupBy("group").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("main_root"),
-        F.ceil(F.max("weight") / settings.block_bytes).alias("inner"),
-        F.ceil((F.sum("weight") - F.max("weight")) / settings.block_bytes).alias("outer"),
-    )
-    laid_out = join_lookup(rooted, materialize(layouts.where(F.col("outer") > 0)), ["group"], spread="vertex")
+def _tiles_for_outsiders(rooted: DataFrame, texts: DataFrame, settings: SimilaritySettings) -> DataFrame:
+    """Cells of two blocks each, in which every member outside its group's largest component meets all others.
+
+    With more than one block of outsiders that is quadratic, so those that cannot have a link are set aside first.
+    """
+    layouts = _layouts(rooted, settings)
+    if not layouts.where(F.col("outer") > 1).isEmpty():
+        rooted = _linkable(rooted, texts, settings)
+        layouts = _layouts(rooted, settings)
+    laid_out = join_lookup(rooted, layouts, ["group"], spread="vertex")
     is_outside, inner, outer = F.col("root") != F.col("main_root"), F.col("inner"), F.col("outer")
     draw = F.xxhash64("vertex")
     own = F.when(is_outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
@@ -133,8 +136,42 @@ def _tiles_for_outsiders(members: DataFrame, roots: DataFrame, settings: Similar
     return meetings.withColumn("cell", F.least("own", "other") * (outer + inner) + F.greatest("own", "other"))
 
 
+def _layouts(rooted: DataFrame, settings: SimilaritySettings) -> DataFrame:
+    """For each group that is not yet connected: its largest component, and the blocks inside and outside it."""
+    components = rooted.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
+    layouts = components.groupBy("group").agg(
+        F.max(F.struct("weight", "root"))["root"].alias("main_root"),
+        F.ceil(F.max("weight") / settings.block_bytes).alias("inner"),
+        F.ceil((F.sum("weight") - F.max("weight")) / settings.block_bytes).alias("outer"),
+    )
+    return materialize_summary(layouts.where(F.col("outer") > 0))
+
+
+@stores_only_result
+def _linkable(members: DataFrame, texts: DataFrame, settings: SimilaritySettings) -> DataFrame:
+    """The members that could reach the threshold at all. Pages that merely share a long template cannot.
+
+    A shingle that only one member has is in the union of each of its pairs, and in no intersection.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles_of(some: pa.Array) -> pa.Array:
+        sets = shingle_sets(some, settings.shingle_words)
+        return pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
+
+    involved = join_lookup(texts, materialize_summary(members.select("vertex").distinct()), ["vertex"])
+    holders = involved.select("vertex", F.explode(shingles_of("text")).alias("shingle")).groupBy("shingle")
+    alone = holders.agg(F.min("vertex").alias("vertex"), F.count("*").alias("holders")).where(F.col("holders") == 1)
+    unique = alone.groupBy("vertex").agg(F.count("*").alias("unique"))
+    counted = materialize_summary(members.join(unique, "vertex", "left").fillna({"unique": 0}))
+    least = materialize_summary(counted.groupBy("group").agg(F.min("unique").alias("least_unique")))
+    most_shared, least_union = F.col("n_shingles") - F.col("unique"), F.col("n_shingles") + F.col("least_unique")
+    bounded = join_lookup(counted, least, ["group"], spread="vertex")
+    return bounded.where(100 * most_shared >= settings.min_percent * least_union)
+
+
 def _confirm(cells: DataFrame, texts: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    filled = cells.select("group", "cell", "vertex").join(texts, "vertex")
+    filled = join_lookup(texts, materialize(cells.select("group", "cell", "vertex")), ["vertex"])
     by_cell = filled.repartition("group", "cell").sortWithinPartitions("group", "cell", "vertex")
     return by_cell.mapInArrow(partial(_spanning_links, settings), "vertex bigint, root bigint")
 
