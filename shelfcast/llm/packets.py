@@ -1,34 +1,81 @@
 """Shuffling very many tiny records as a few compressed rows.
 
-A task packs all its records for one target into one row, column by column. Grouping by ``target`` then
+A task packs all its records for one target into one row, column by column. Grouping those rows then
 moves a few bytes per record, where a row for each would take dozens.
 """
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
-from shelfcast.llm.arrays import run_offsets, sort_with_order
+from shelfcast.llm.arrays import offsets_of, run_offsets, sort_with_order
 
-PACKETS = "target bigint, columns array<binary>"
+PACKETS = "target bigint, size bigint, columns array<binary>"
 
+_REPACKED_BYTES = 32 << 20
 
-def pack(targets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One packet for each distinct target, with its records in their order."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    targets, order = sort_with_order(targets)
-    runs = run_offsets(targets)
+
+@dataclass(frozen=True)
+class Route:
+    """Sends records to one of ``targets`` groups each.
+
+    Among millions of targets a task would have one record for each. So it fills at most ``fan_out`` packets, each
+    for a range of targets, and further shuffles divide the ranges.
+    """
+
+    targets: int
+    fan_out: int
+
+    def pack(self, hashes: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """Packets of the records, whose targets follow from the high half of their 64-bit hashes."""
+        return _pack(self._range_widths()[0], np.uint32((hashes >> 32) * self.targets >> 32), *columns)
+
+    def deliver(self, packets: DataFrame, handle: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that ``handle`` makes of each target's records, which it gets as one buffer per column."""
+
+        def open_and_handle(group: pa.Table) -> pa.Table:
+            return pa.table(handle(*_unpack(group)[1:]))
+
+        for width in self._range_widths()[1:]:
+            by_range = packets.hint("rebalance", "target").sortWithinPartitions("target")
+            packets = by_range.mapInArrow(partial(_repack, width), PACKETS)
+        return packets.groupBy("target").applyInArrow(open_and_handle, schema)
+
+    def _range_widths(self) -> list[int]:
+        widths = [1]
+        while widths[0] * self.fan_out < self.targets:
+            widths.insert(0, widths[0] * self.fan_out)
+        return widths
+
+
+def _pack(width: int, targets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    compress, columns = zstandard.ZstdCompressor(level=1).compress, (targets, *columns)
+    ranges, order = sort_with_order(targets // width)
+    runs = run_offsets(ranges)
     packed = [[compress(column[order[start:stop]].tobytes()) for column in columns] for start, stop in pairwise(runs)]
-    return pa.record_batch({"target": targets[runs[:-1]], "columns": pa.array(packed, pa.list_(pa.binary()))})
+    sizes = np.diff(runs) * sum(column[:1].nbytes for column in columns)
+    fields = {"target": ranges[runs[:-1]], "size": sizes, "columns": pa.array(packed, pa.list_(pa.binary()))}
+    return pa.record_batch(fields)
 
 
-def unpack(packets: pa.Table, *types: type) -> list[np.ndarray]:
-    """The records of all packets, as one flat array per column."""
+def _unpack(packets: pa.Table | pa.RecordBatch) -> list[bytearray]:
     decompress = zstandard.ZstdDecompressor().decompress
-    columns = [bytearray() for _ in types]
+    columns = [bytearray() for _ in packets["columns"][0]]
     for packet in packets["columns"]:
         for column, packed in zip(columns, packet.as_py(), strict=True):
             column += decompress(packed)
-    return [np.frombuffer(column, kind) for column, kind in zip(columns, types, strict=True)]
+    return columns
+
+
+def _repack(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, stop in pairwise(run_offsets(offsets_of(batch["size"].to_numpy())[:-1] // _REPACKED_BYTES)):
+            targets, *columns = _unpack(batch[start:stop])
+            targets = np.frombuffer(targets, np.uint32)
+            yield _pack(width, targets, *(np.frombuffer(raw, np.uint8).reshape(len(targets), -1) for raw in columns))

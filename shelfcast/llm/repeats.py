@@ -11,7 +11,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -20,19 +20,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import extend_hash, list_array, list_sums, merge_spans, mix, offsets_of, owners
-from shelfcast.llm.arrays import run_offsets, sort_with_order
+from shelfcast.llm.arrays import extend_hash, mix, owners, sort_with_order
 from shelfcast.llm.expressions import document_key
-from shelfcast.llm.packets import PACKETS, pack, unpack
+from shelfcast.llm.packets import PACKETS, Route
 from shelfcast.llm.suffix_trees import PrefixPlan, deep_nodes, extend_prefixes
+from shelfcast.llm.word_spans import Places, copy_spans, covered_spans, cut_spans
 from shelfcast.llm.words import Words, text_slices
 from shelfcast.operators.lookup import join_lookup, unused_name
 from shelfcast.sources.scratch import materialize, prompt_shuffle_cleanup, stores_only_result
 
-# Where a suffix starts: doc_id, text_key and the number of the word.
-_PLACE = (np.int64, np.int32, np.int32)
-_SPANS = "doc_id bigint, text_key int, spans array<struct<start: int, end: int>>"
-
 _BYTES_PER_WORD = 6
 _SIEVE_SLICE_BYTES = 4 << 20
 _PATH_SLICE_BYTES = 2 << 20
@@ -45,13 +41,15 @@ class RepeatSettings:
     """A repeat has at least ``min_words`` words. The other settings bound memory and never change the result.
 
     A task sieves about ``sieve_suffixes`` at a time and builds trees over about ``group_suffixes``. The plan
-    that all tasks hold lengthens at most ``max_prefixes`` prefixes, the most frequent ones.
+    that all tasks hold lengthens at most ``max_prefixes`` prefixes, the most frequent ones. One shuffle sends
+    a task's suffixes to at most ``fan_out`` places.
     """
 
     min_words: int = 13
     sieve_suffixes: int = 2_000_000
     group_suffixes: int = 400_000
     max_prefixes: int = 2_000_000
+    fan_out: int = 1024
 
 
 def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -67,13 +65,12 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     cut = unused_name()
     with prompt_shuffle_cleanup(documents.sparkSession):
         spans = _repeated_spans(documents, settings).withColumnRenamed("spans", "removed")
-    cut_spans = F.arrow_udf(_cut_spans, "n_words bigint, n_removed bigint, kept_text binary")
     return (
         join_lookup(documents, spans, document_key(), "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
         .withColumn(cut, cut_spans("text", "removed"))
         .withColumns({name: F.col(cut)[name] for name in ("n_words", "n_removed")})
-        .withColumn("kept_text", F.col(cut)["kept_text"].cast("string"))
+        .withColumn("kept_text", F.col(cut)["kept"].cast("string"))
         .drop(cut)
     )
 
@@ -88,28 +85,28 @@ def _repeated_spans(documents: DataFrame, settings: RepeatSettings) -> DataFrame
 
     # Equal stretches side by side make packets that compress to a fraction.
     side_by_side = stretches.repartitionByRange(F.left("text", F.lit(64)), "doc_id").sortWithinPartitions("text")
-    deal = partial(_deal_suffixes, depth, plan, earliest, ceil(suffixes / settings.group_suffixes))
-    build = partial(_later_occurrences, depth, ceil(suffixes / settings.sieve_suffixes))
-    groups = side_by_side.mapInArrow(deal, PACKETS).groupBy("target")
-    return _spans_of(groups.applyInArrow(lambda packets: build(packets), PACKETS), depth)
+    to_groups = Route(ceil(suffixes / settings.group_suffixes), settings.fan_out)
+    to_documents = Route(ceil(suffixes / settings.sieve_suffixes), settings.fan_out)
+    dealt = side_by_side.mapInArrow(partial(_deal_suffixes, depth, plan, earliest, to_groups), PACKETS)
+    later = to_groups.deliver(dealt, partial(_later_occurrences, to_documents), PACKETS)
+    return covered_spans(later, to_documents, depth)
 
 
 @stores_only_result
 def _sieve(documents: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The ``text`` of the stretches, from word ``start`` to ``end``, in which a suffix may share its path."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    buckets = ceil(size / _BYTES_PER_WORD / settings.sieve_suffixes)
+    route = Route(ceil(size / _BYTES_PER_WORD / settings.sieve_suffixes), settings.fan_out)
     keyed = documents.withColumns(document_key())
-    tags = keyed.mapInArrow(partial(_deal_tags, settings.min_words, buckets), PACKETS).groupBy("target")
-    passed = tags.applyInArrow(lambda packets: _shared_tags(buckets, packets), PACKETS)
-    spanned = join_lookup(keyed, materialize(_spans_of(passed, settings.min_words)), list(document_key()))
-    stretches = spanned.mapInArrow(_copy_spans, "doc_id bigint, text_key int, start int, end int, text binary")
-    return stretches.withColumn("text", F.col("text").cast("string"))
+    tags = keyed.mapInArrow(partial(_deal_tags, settings.min_words, route), PACKETS)
+    passed = route.deliver(tags, partial(_shared_tags, route), PACKETS)
+    spans = materialize(covered_spans(passed, route, settings.min_words))
+    return copy_spans(join_lookup(keyed, spans, list(document_key())))
 
 
 def _suffixes(
     batches: Iterator[pa.RecordBatch], depth: int, slice_bytes: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray, Places]]:
     """For a few texts at a time: the path at every word, the words at which a whole one starts, and their places."""
     for batch in batches:
         for rows in (batch[some] for some in text_slices(batch["text"], slice_bytes)):
@@ -118,30 +115,30 @@ def _suffixes(
             if len(starts):
                 origins = words.offsets[:-1] - (rows["start"].to_numpy() if "start" in rows.schema.names else 0)
                 keys = [rows[name].to_numpy()[row] for name in ("doc_id", "text_key")]
-                yield sliding_window_view(words.hashes(), depth), starts, [*keys, np.int32(starts - origins[row])]
+                yield sliding_window_view(words.hashes(), depth), starts, Places(*keys, np.int32(starts - origins[row]))
+
+
+def _fingerprints(paths: np.ndarray) -> np.ndarray:
+    return mix(reduce(extend_hash, paths.T))
 
 
-def _deal_tags(depth: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for paths, starts, place in _suffixes(batches, depth, _SIEVE_SLICE_BYTES):
-        hashes = np.zeros(len(paths), np.uint64)
-        for words in paths.T:
-            hashes = extend_hash(hashes, words)
-        hashes = mix(hashes[starts])
+def _deal_tags(depth: int, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for paths, starts, places in _suffixes(batches, depth, _SIEVE_SLICE_BYTES):
+        hashes = _fingerprints(paths)[starts]
         # Two copies prove that a path is shared. Further ones go to any bucket with the tag 0, which always passes.
         _, order = sort_with_order(hashes >> 32)
         in_order = hashes[order]
         surplus = order[2:][in_order[2:] == in_order[:-2]]
-        hashes[surplus] = mix(place[0][surplus].view(np.uint64)) << 32
-        yield pack((hashes >> 32) * buckets >> 32, hashes.astype(np.uint32), *place)
+        hashes[surplus] = places.select(surplus).hashes() << 32
+        yield route.pack(hashes, hashes.astype(np.uint32), *places)
 
 
-def _shared_tags(targets: int, packets: pa.Table) -> pa.Table:
-    tags, *place = unpack(packets, np.uint32, *_PLACE)
-    in_order, order = sort_with_order(tags)
+def _shared_tags(route: Route, tags: bytearray, *places: bytearray) -> pa.RecordBatch:
+    in_order, order = sort_with_order(np.frombuffer(tags, np.uint32))
     twins = np.flatnonzero(in_order[1:] == in_order[:-1])
-    passes = tags == 0
+    passes = np.frombuffer(tags, np.uint32) == 0
     passes[order[twins]] = passes[order[twins + 1]] = True
-    return _pack_by_document(targets, *(column[passes] for column in place))
+    return Places.from_buffers(*places).select(passes).pack_by_document(route)
 
 
 def _plan_prefixes(stretches: DataFrame, settings: RepeatSettings) -> tuple[PrefixPlan, bool]:
@@ -156,8 +153,8 @@ def _plan_prefixes(stretches: DataFrame, settings: RepeatSettings) -> tuple[Pref
 
 
 def _draw_prefixes(depth: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for paths, starts, (doc_id, _, position) in _suffixes(batches, depth, _PATH_SLICE_BYTES):
-        drawn = paths[starts[_scatter(doc_id, position) % stride == 0]]
+    for paths, starts, places in _suffixes(batches, depth, _PATH_SLICE_BYTES):
+        drawn = paths[starts[places.hashes() % stride == 0]]
         hashes = np.zeros(len(drawn), np.uint64)
         for length, words in enumerate(drawn.T, 1):
             hashes = extend_prefixes(hashes, words)
@@ -168,9 +165,10 @@ def _earliest_of_crowds(stretches: DataFrame, plan: PrefixPlan, depth: int) -> n
     """For each frequent prefix that is a whole path, the smallest id among all documents that have it."""
 
     def crowded_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for paths, starts, (doc_id, *_) in _suffixes(batches, depth, _PATH_SLICE_BYTES):
+        for paths, starts, places in _suffixes(batches, depth, _PATH_SLICE_BYTES):
             prefixes, crowded = plan.prefixes(paths[starts])
-            yield pa.record_batch({"entry": plan.frequent.searchsorted(prefixes[crowded]), "doc_id": doc_id[crowded]})
+            entries = plan.frequent.searchsorted(prefixes[crowded])
+            yield pa.record_batch({"entry": entries, "doc_id": places.doc_id[crowded]})
 
     found = stretches.mapInArrow(crowded_suffixes, "entry bigint, doc_id bigint").groupBy("entry").min("doc_id")
     entries, doc_ids = (column.to_numpy() for column in found.toArrow().columns)
@@ -180,92 +178,24 @@ def _earliest_of_crowds(stretches: DataFrame, plan: PrefixPlan, depth: int) -> n
 
 
 def _deal_suffixes(
-    depth: int, plan: PrefixPlan, earliest: np.ndarray, groups: int, batches: Iterator[pa.RecordBatch]
+    depth: int, plan: PrefixPlan, earliest: np.ndarray, route: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A crowd would not fit one group, so it is scattered, and each of its suffixes knows its earliest document."""
-    for paths, starts, (doc_id, text_key, position) in _suffixes(batches, depth, _PATH_SLICE_BYTES):
-        paths, known_since = paths[starts], doc_id.copy()
+    for paths, starts, places in _suffixes(batches, depth, _PATH_SLICE_BYTES):
+        # Half of each word's hash travels. A last symbol from the whole path tells apart what the halves confuse.
+        symbols = np.empty((len(starts), depth + 1), np.uint32)
+        symbols[:, -1], paths = _fingerprints(paths)[starts], paths[starts]
+        symbols[:, :-1] = paths
+
         prefixes, crowded = plan.prefixes(paths)
+        known_since = places.doc_id.copy()
         known_since[crowded] = earliest[plan.frequent.searchsorted(prefixes[crowded])]
-        prefixes[crowded] = _scatter(doc_id[crowded], position[crowded])
-        yield pack((prefixes >> 32) * groups >> 32, paths, known_since, doc_id, text_key, position)
-
-
-def _later_occurrences(depth: int, targets: int, packets: pa.Table) -> pa.Table:
-    paths, known_since, *place = unpack(packets, np.uint64, np.int64, *_PLACE)
-    leaves, nodes = deep_nodes(paths.reshape(-1, depth))
-    known_since[leaves] = np.minimum.reduceat(known_since[leaves], nodes[:-1])[owners(nodes)]
-    is_later = known_since < place[0]
-    return _pack_by_document(targets, *(column[is_later] for column in place))
-
-
-def _scatter(doc_id: np.ndarray, number: np.ndarray) -> np.ndarray:
-    return mix(extend_hash(doc_id.view(np.uint64), number.astype(np.uint64)))
-
-
-def _pack_by_document(targets: int, *place: np.ndarray) -> pa.Table:
-    doc_id, text_key, position = _distinct_places(*place)
-    return pa.table(pack(_scatter(doc_id, text_key) % targets, doc_id, text_key, position))
+        prefixes[crowded] = places.select(crowded).hashes()
+        yield route.pack(prefixes, symbols, known_since, *places)
 
 
-def _distinct_places(doc_id: np.ndarray, text_key: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Places in order, each once. They arrive in runs from one document, so only the runs need a wide sort."""
-    runs = run_offsets(doc_id, text_key)
-    heads = runs[:-1][order := np.lexsort((text_key[runs[:-1]], doc_id[runs[:-1]]))]
-    documents = run_offsets(doc_id[heads], text_key[heads])
-    numbers = np.empty_like(heads)
-    numbers[order] = owners(documents)
-    packed = np.sort(np.repeat(numbers << 32, np.diff(runs)) | position)
-    packed = packed[run_offsets(packed)[:-1]]
-    source = heads[documents[:-1]][packed >> 32]
-    return doc_id[source], text_key[source], packed.astype(np.int32)
-
-
-def _spans_of(places: DataFrame, depth: int) -> DataFrame:
-    """For each document with any of the packed places, the maximal spans that their paths cover."""
-
-    def merge(packets: pa.Table) -> pa.Table:
-        doc_id, text_key, position = _distinct_places(*unpack(packets, *_PLACE))
-        documents = run_offsets(doc_id, text_key)
-        starts = owners(documents) << 32 | position
-        groups, ends = merge_spans(starts, starts + depth)
-        spans = pa.StructArray.from_arrays([position[groups[:-1]], ends.astype(np.int32)], ["start", "end"])
-        keys = {"doc_id": doc_id[documents[:-1]], "text_key": text_key[documents[:-1]]}
-        return pa.table({**keys, "spans": list_array(spans, groups.searchsorted(documents))})
-
-    return places.groupBy("target").applyInArrow(merge, _SPANS)
-
-
-def _byte_spans(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, ...]:
-    """The offsets of the texts' spans, and where each starts and ends in bytes, with the white space after it."""
-    offsets = offsets_of(spans.value_lengths().to_numpy())
-    row = owners(offsets)
-    first, after = (words.offsets[row] + field.to_numpy() for field in spans.flatten().flatten())
-    starts = np.append(words.starts, len(words.data))
-    return offsets, starts[first], np.minimum(starts[after], words.text_offsets[row + 1])
-
-
-def _copy_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in (batch[some] for some in text_slices(batch["text"])):
-            words = Words(rows["text"])
-            offsets, begins, stops = _byte_spans(words, rows["spans"])
-            keys = [rows[name].take(owners(offsets)) for name in ("doc_id", "text_key")]
-            texts = pa.array([words.data[begin:stop] for begin, stop in zip(begins, stops, strict=True)], pa.binary())
-            columns = [*keys, *rows["spans"].flatten().flatten(), texts]
-            yield pa.record_batch(columns, ["doc_id", "text_key", "start", "end", "text"])
-
-
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    results = []
-    for rows in text_slices(texts):
-        words = Words(texts[rows])
-        offsets, begins, stops = _byte_spans(words, spans[rows])
-        resumes = np.insert(stops, offsets[:-1], words.text_offsets[:-1])
-        pauses = np.insert(begins, offsets[1:], words.text_offsets[1:])
-        pieces = [words.data[resume:pause] for resume, pause in zip(resumes, pauses, strict=True)]
-        kept = [b"".join(pieces[offsets[row] + row : offsets[row + 1] + row + 1]) for row in range(len(offsets) - 1)]
-        first, after = (field.to_numpy().astype(np.int64) for field in spans[rows].flatten().flatten())
-        fields = [words.counts, list_sums(after - first, offsets), pa.array(kept, pa.binary())]
-        results.append(pa.StructArray.from_arrays(fields, ["n_words", "n_removed", "kept_text"]))
-    return pa.concat_arrays(results)
+def _later_occurrences(route: Route, symbols: bytearray, known_since: bytearray, *where: bytearray) -> pa.RecordBatch:
+    places, earliest = Places.from_buffers(*where), np.frombuffer(known_since, np.int64)
+    leaves, nodes = deep_nodes(np.frombuffer(symbols, np.uint32).reshape(len(earliest), -1))
+    earliest[leaves] = np.minimum.reduceat(earliest[leaves], nodes[:-1])[owners(nodes)]
+    return places.select(earliest < places.doc_id).pack_by_document(route)

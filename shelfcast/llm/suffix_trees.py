@@ -1,6 +1,6 @@
 """The parts of a prefix-partitioned suffix tree (Mansour et al. 2011) that run inside a task.
 
-The tree is over words, each a 64-bit hash, and is cut off at the depth of the shortest repeat of interest: what
+The tree is over the hashes of words and is cut off at the depth of the shortest repeat of interest: what
 lies below a node that deep cannot change which suffixes it covers. A suffix's *path* is its words to that depth.
 """
 

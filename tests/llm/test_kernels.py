@@ -9,15 +9,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm.arrays import offsets_of, sort_with_order, whole_groups
+from shelfcast.llm.arrays import mix, offsets_of, sort_with_order, whole_groups
 from shelfcast.llm.grammar import compress
 from shelfcast.llm.hamming import MultiIndex, hamming_distances
-from shelfcast.llm.packets import pack, unpack
+from shelfcast.llm.packets import Route
 from shelfcast.llm.shingles import shingle_sets, similar_pairs, sketch
 from shelfcast.llm.suffix_array import NO_SYMBOL, SuffixArray
 from shelfcast.llm.suffix_trees import PrefixPlan, deep_nodes, extend_prefixes
 from shelfcast.llm.words import Words, text_slices
 from tests.llm.corpus import ascii_lower, words_of
+from tests.support import rows
 
 patiently = settings(deadline=None, database=None)
 texts = st.lists(st.none() | st.text("aAb é\n\t\x00😀", max_size=30), max_size=8)
@@ -36,7 +37,7 @@ def test_words_are_those_of_a_regular_expression(values):
 @patiently
 @given(texts, st.integers(1, 40))
 def test_slices_hold_every_text_once(values, size):
-    assert [value for rows in text_slices(pa.array(values, pa.string()), size) for value in values[rows]] == values
+    assert [value for some in text_slices(pa.array(values, pa.string()), size) for value in values[some]] == values
 
 
 @patiently
@@ -51,17 +52,22 @@ def test_sorting_is_stable_for_narrow_and_wide_keys(keys):
 def test_groups_are_never_divided(keys, batch_rows):
     batches = pa.table({"key": pa.array(sorted(keys), pa.int64())}).to_batches(batch_rows)
     recut = whole_groups(batches, ["key"])
-    found = [rows["key"][start:stop].to_pylist() for rows, groups in recut for start, stop in pairwise(groups)]
+    found = [some["key"][start:stop].to_pylist() for some, groups in recut for start, stop in pairwise(groups)]
     assert found == [list(group) for _, group in groupby(sorted(keys))]
 
 
-@patiently
-@given(symbols)
-def test_packets_deliver_each_record_to_its_target(targets):
-    packets = pa.table(pack(np.array(targets, np.int64), np.arange(len(targets))))
-    for row, target in enumerate(packets["target"].to_pylist()):
-        assert unpack(packets.slice(row, 1), np.int64)[0].tolist() == [i for i, t in enumerate(targets) if t == target]
-    assert packets["target"].to_pylist() == sorted(set(targets))
+@pytest.mark.parametrize("fan_out", [3, 100], ids=["three shuffles", "one shuffle"])
+def test_a_route_delivers_each_record_to_its_target_in_few_packets(spark, fan_out):
+    route, numbers = Route(20, fan_out), np.arange(1000)
+    hashes = mix((numbers % 200).view(np.uint64))
+    packets = route.pack(hashes, numbers)
+    assert len(packets) <= fan_out
+
+    def list_records(buffer):
+        return pa.record_batch({"records": [np.sort(np.frombuffer(buffer, np.int64))]})
+
+    groups = route.deliver(spark.createDataFrame(pa.table(packets)), list_records, "records array<bigint>")
+    assert rows(groups) == sorted((numbers[(hashes >> 32) * 20 >> 32 == target].tolist(),) for target in range(20))
 
 
 @patiently

@@ -51,7 +51,7 @@ def test_removed_words_equal_brute_force(spark):
 
 @pytest.mark.parametrize("max_prefixes", [100_000, 5], ids=["crowds scattered", "plan cut short"])
 def test_small_groups_and_long_prefixes_change_nothing(spark, as_if_large, max_prefixes):
-    tight = RepeatSettings(sieve_suffixes=5000, group_suffixes=800, max_prefixes=max_prefixes)
+    tight = RepeatSettings(sieve_suffixes=5000, group_suffixes=800, max_prefixes=max_prefixes, fan_out=4)
     assert summary(remove_repeats(documents(spark, VALUES), tight)) == brute_force(VALUES)
 
 
