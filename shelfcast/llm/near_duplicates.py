@@ -19,10 +19,11 @@ from shelfcast.llm.arrays import whole_groups
 from shelfcast.llm.chosen_path import SimilaritySettings, candidate_groups
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.expressions import document_key
+from shelfcast.llm.resources import frugal_settings
 from shelfcast.llm.shingles import SKETCH_TYPE, first_reachable, shingle_sets, similar_pairs, sketch
 from shelfcast.llm.words import text_slices
 from shelfcast.operators.lookup import join_lookup, unused_name
-from shelfcast.sources.scratch import materialize, materialize_summary, prompt_shuffle_cleanup, stores_only_result
+from shelfcast.sources.scratch import materialize, materialize_summary, stores_only_result
 
 # Comparing a block takes memory in the square of its documents, so even the shortest counts as this much text.
 _LEAST_WEIGHT = 3000
@@ -62,7 +63,7 @@ def drop_near_duplicates(documents: DataFrame, settings: SimilaritySettings = Si
 @stores_only_result
 def _classify(documents: DataFrame, settings: SimilaritySettings) -> DataFrame:
     """The documents' keys and verdicts. ``root`` names a class of several rows and is null for the others."""
-    with prompt_shuffle_cleanup(documents.sparkSession):
+    with frugal_settings(documents.sparkSession):
         sketches = materialize(_sketch_documents(documents, settings))
         copies = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
         copies = copies.agg(F.min("vertex"), F.min("doc_id"), F.count("*"))

@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import extend_hash, mix, owners, sort_with_order
 from shelfcast.llm.expressions import document_key
 from shelfcast.llm.packets import PACKETS, Route
+from shelfcast.llm.resources import frugal_settings
 from shelfcast.llm.suffix_trees import PrefixPlan, deep_nodes, extend_prefixes
 from shelfcast.llm.word_spans import Places, copy_spans, covered_spans, cut_spans
 from shelfcast.llm.words import Words, text_slices
 from shelfcast.operators.lookup import join_lookup, unused_name
-from shelfcast.sources.scratch import materialize, prompt_shuffle_cleanup, stores_only_result
+from shelfcast.sources.scratch import materialize, stores_only_result
 
 _BYTES_PER_WORD = 6
-_SIEVE_SLICE_BYTES = 4 << 20
-_PATH_SLICE_BYTES = 2 << 20
+_SIEVE_SLICE_BYTES = 3 << 20
+_PATH_SLICE_BYTES = 1 << 20
 _SUBTREES_PER_GROUP = 8
 _DRAWS_PER_SUBTREE = 64
 
@@ -63,7 +64,7 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     without an id is neither earlier nor later than any other. Repeats within one document stay.
     """
     cut = unused_name()
-    with prompt_shuffle_cleanup(documents.sparkSession):
+    with frugal_settings(documents.sparkSession):
         spans = _repeated_spans(documents, settings).withColumnRenamed("spans", "removed")
     return (
         join_lookup(documents, spans, document_key(), "left")
