@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.concurrency import shuffle_partitions
 from shelfcast.sources import filesystem
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUMMARISED_BYTES_PER_TASK = 2 << 20
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -97,20 +96,6 @@ def stores_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
-@contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, Spark frees each query's shuffle files when it ends, not at some later garbage collection.
-
-    A job that stores every step then needs the disk of its largest shuffle instead of the sum of all.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _folder_of(scope: ExitStack | None, spark: SparkSession) -> str:
     folder = new_folder(spark, "scratch")
     if scope:
