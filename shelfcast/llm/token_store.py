@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.arrays import binary_array, offsets_of
 from shelfcast.llm.grammar import Grammar, compress
+from shelfcast.llm.resources import frugal_settings
 from shelfcast.llm.tokenizing import Encoder, Vocabulary
 from shelfcast.llm.words import text_slices
 from shelfcast.sources import filesystem
@@ -79,7 +80,8 @@ def write_token_store(
     # Range bounds are sampled and sent to all tasks, so they hold only the beginning of a text.
     in_order = rows.repartitionByRange(parts, "doc_id", F.left("text", F.lit(64))).sortWithinPartitions(*rows.columns)
     shards = in_order.mapInArrow(partial(_encode_shards, vocabulary, settings), from_arrow_schema(_SHARD_SCHEMA))
-    shards.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
+    with frugal_settings(spark):
+        shards.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
 
     totals = dict(_shards(spark, folder).groupBy("part").agg(F.sum("n_tokens")).collect())
     part_starts = list(accumulate((totals.get(part, 0) for part in range(max(totals, default=0) + 1)), initial=0))
