@@ -183,10 +183,9 @@ def _deal_suffixes(
 ) -> Iterator[pa.RecordBatch]:
     """A crowd would not fit one group, so it is scattered, and each of its suffixes knows its earliest document."""
     for paths, starts, places in _suffixes(batches, depth, _PATH_SLICE_BYTES):
-        # Half of each word's hash travels. A last symbol from the whole path tells apart what the halves confuse.
-        symbols = np.empty((len(starts), depth + 1), np.uint32)
-        symbols[:, -1], paths = _fingerprints(paths)[starts], paths[starts]
-        symbols[:, :-1] = paths
+        # Only 16 bits of each word travel. The whole path's fingerprint follows, to part what those confuse.
+        fingerprints, paths = _fingerprints(paths)[starts], paths[starts]
+        symbols = np.hstack([paths.astype(np.uint16), fingerprints[:, None].view(np.uint16)])
 
         prefixes, crowded = plan.prefixes(paths)
         known_since = places.doc_id.copy()
@@ -197,6 +196,6 @@ def _deal_suffixes(
 
 def _later_occurrences(route: Route, symbols: bytearray, known_since: bytearray, *where: bytearray) -> pa.RecordBatch:
     places, earliest = Places.from_buffers(*where), np.frombuffer(known_since, np.int64)
-    leaves, nodes = deep_nodes(np.frombuffer(symbols, np.uint32).reshape(len(earliest), -1))
+    leaves, nodes = deep_nodes(np.frombuffer(symbols, np.uint16).reshape(len(earliest), -1))
     earliest[leaves] = np.minimum.reduceat(earliest[leaves], nodes[:-1])[owners(nodes)]
     return places.select(earliest < places.doc_id).pack_by_document(route)
