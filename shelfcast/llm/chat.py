@@ -13,6 +13,8 @@ from shelfcast.operators.lookup import join_lookup
 from shelfcast.operators.ordering import with_position
 from shelfcast.sources.scratch import materialize
 
+_TIE_CHARACTERS = 200
+
 
 def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, chunk_turns: int = 256) -> DataFrame:
     """Check and format each row of ``conv_id``, ``turn``, ``role`` and ``text``.
@@ -21,11 +23,12 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     turn, ``in_order`` (false from the first turn that the machine refuses) and ``segments`` of ``text`` and ``loss``.
 
     Turns out of order are formatted like any other, and repeated rows are turns of their own. A null role or text is
-    empty. Rows without a turn number come last, and ties are ordered by role and text. Rows without a conversation
-    id form one conversation. Other columns are ignored. No task holds more than ``chunk_turns`` texts as one group.
+    empty. Rows without a turn number come last; ties are ordered by role and by how the text begins. Rows without a
+    conversation id form one conversation. Other columns are ignored. No group holds more than ``chunk_turns`` texts.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
+    # Sort keys are sampled and sent to all tasks, so a long text is represented by its beginning and its hash.
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", F.left("text", F.lit(_TIE_CHARACTERS)), F.xxhash64("text")]
     numbered = with_position(turns.select("conv_id", "turn", role, text), order)
     chunks = numbered.groupBy("conv_id", F.expr(f"position div {chunk_turns}").alias("chunk"))
 

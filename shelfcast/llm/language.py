@@ -43,7 +43,7 @@ class LanguageSettings:
     steps: int = 1500
     batch_size: int = 32
     learning_rate: float = 1.0
-    min_probability: float = 0.5
+    min_probability: float = 0.65
     seed: int = 42
 
 

@@ -91,12 +91,12 @@ def schedule_sources(
         if share >= 1
     ]
 
-    spark = documents.sparkSession
+    spark, source_type = documents.sparkSession, dict(documents.dtypes)["source"]
     firsts = accumulate(sizes.values(), initial=1)
     sources = [(source, next(firsts), share or None) for source, share in zip(sizes, shares, strict=True)]
     turns = [(source, *turn) for source, own in zip(sizes, slots, strict=True) for turn in enumerate(own)]
-    sources = small_table(spark, sources, "source string, first bigint, share bigint")
-    turns = small_table(spark, turns, "source string, turn bigint, slot_in_period bigint")
+    sources = small_table(spark, sources, f"source {source_type}, first bigint, share bigint")
+    turns = small_table(spark, turns, f"source {source_type}, turn bigint, slot_in_period bigint")
     in_blocks = (
         join_lookup(numbered, sources, ["source"], spread="position")
         .withColumn("block", F.expr(f"(position - first) div {settings.block_documents}"))
