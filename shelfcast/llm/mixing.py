@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import join_lookup, unused_name
-from shelfcast.operators.ordering import with_position
+from shelfcast.operators.ordering import with_running_total
 from shelfcast.sources.scratch import stores_only_result
 from shelfcast.sources.tables import small_table
 
@@ -28,13 +28,17 @@ Source = str | None
 
 @dataclass(frozen=True)
 class MixSettings:
-    """A block holds ``block_documents`` documents; a source's last one may hold fewer.
+    """A block holds ``block_size`` documents; a source's last one may hold fewer.
+
+    With a ``size_column``, such as a count of tokens, blocks and weights measure that instead. A document then belongs
+    to the block in which it starts, and takes up the later ones that it fills. A size below 1, or null, counts as 1.
 
     Weights are met exactly if they are fractions of at most ``max_period`` slots, and else rounded down to such.
     There can be no more sources than that.
     """
 
-    block_documents: int = 1
+    block_size: int = 1
+    size_column: str | None = None
     max_period: int = 100_000
     seed: int = 42
 
@@ -75,12 +79,11 @@ def schedule_sources(
     has no slots and is not selected. Null is a source and an id like any other. Rows that agree in both are one
     document. Nothing depends on the order of the rows.
     """
-    shuffled = ["source", F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id"]
-    numbered = with_position(documents.select("doc_id", "source").distinct(), shuffled)
-    sizes = dict(numbered.groupBy("source").count().orderBy("source").limit(settings.max_period + 1).collect())
+    numbered = _shuffled_by_source(documents, settings)
+    sizes = dict(numbered.groupBy("source").sum("size").orderBy("source").limit(settings.max_period + 1).collect())
     if len(sizes) > settings.max_period:
         raise ValueError(f"There are more sources than the {settings.max_period} slots of a period")
-    blocks = {source: ceil(size / settings.block_documents) for source, size in sizes.items()}
+    blocks = {source: ceil(size / settings.block_size) for source, size in sizes.items()}
     weights = tempered_weights(blocks) if weights is None else weights
     owed = _slots_owed([weights.get(source, 0) for source in sizes], settings.max_period)
     shares = [max(int(share), 1) if share else 0 for share in owed]
@@ -92,14 +95,14 @@ def schedule_sources(
     ]
 
     spark, source_type = documents.sparkSession, dict(documents.dtypes)["source"]
-    firsts = accumulate(sizes.values(), initial=1)
+    firsts = accumulate(sizes.values(), initial=0)
     sources = [(source, next(firsts), share or None) for source, share in zip(sizes, shares, strict=True)]
     turns = [(source, *turn) for source, own in zip(sizes, slots, strict=True) for turn in enumerate(own)]
     sources = small_table(spark, sources, f"source {source_type}, first bigint, share bigint")
     turns = small_table(spark, turns, f"source {source_type}, turn bigint, slot_in_period bigint")
     in_blocks = (
         join_lookup(numbered, sources, ["source"], spread="position")
-        .withColumn("block", F.expr(f"(position - first) div {settings.block_documents}"))
+        .withColumn("block", F.expr(f"(position - size - first) div {settings.block_size}"))
         .withColumn("turn", F.col("block") % F.col("share"))
     )
     slot = F.expr("block div share") * period + F.col("slot_in_period")
@@ -125,6 +128,14 @@ def mix_sources(
     return join_lookup(documents, slots, ["doc_id", "source"]).orderBy(slot, "doc_id").drop(slot)
 
 
+def _shuffled_by_source(documents: DataFrame, settings: MixSettings) -> DataFrame:
+    """The documents source by source, each with its ``size`` and the ``position`` at which it ends."""
+    size = F.greatest(F.col(settings.size_column).cast("bigint"), F.lit(1)) if settings.size_column else F.lit(1)
+    sized = documents.groupBy("doc_id", "source").agg(F.max(size).alias("size"))
+    order = ["source", F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id"]
+    return with_running_total(sized, order, "size", "position")
+
+
 def _slots_owed(weights: list[float], max_period: int) -> list[Fraction]:
     """The weights scaled to the smallest whole numbers, or to a sum of ``max_period`` if that is less."""
     if not all(isfinite(weight) and weight >= 0 for weight in weights):

@@ -81,17 +81,22 @@ BENCHMARK_OVERLAP_SQL = f"""
 WITH texts AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, {_PLAIN_WORD}) AS words FROM documents),
 items AS (SELECT item_id, regexp_extract_all({_LOWER_TEXT}, {_PLAIN_WORD}) AS words FROM benchmark),
 windows AS (
-    SELECT item_id, words[place : place + 9] AS quoted
+    SELECT DISTINCT item_id, hash(words) AS item, place AS origin, words[place : place + 9] AS quoted
     FROM items, unnest(generate_series(1, greatest(len(words) - 9, 1))) AS places(place) WHERE len(words) > 0),
 pieces AS (
     SELECT doc_id, place, width, words[place : place + width - 1] AS quoted
     FROM texts, (SELECT DISTINCT len(quoted) AS width FROM windows),
         unnest(generate_series(1, len(words) - width + 1)) AS places(place)),
+runs AS (
+    SELECT *, place - dense_rank() OVER (PARTITION BY doc_id, item, place - origin ORDER BY place) AS run
+    FROM pieces JOIN windows USING (quoted)),
 hits AS (
-    SELECT doc_id, item_id::TEXT AS id, unnest(range(place, place + width)) AS word
-    FROM pieces JOIN windows USING (quoted))
+    SELECT doc_id, item_id::TEXT AS id, unnest(range(place, place + width)) AS word,
+        max(place) OVER (PARTITION BY doc_id, item, place - origin, run) + width - place AS matched
+    FROM runs)
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT id) AS n_items,
-    sha256(coalesce(string_agg(DISTINCT id, ',' ORDER BY id), '')) AS items_sha256, count(word) > 0 AS contaminated
+    sha256(coalesce(string_agg(DISTINCT id, ',' ORDER BY id), '')) AS items_sha256, count(word) > 0 AS contaminated,
+    coalesce(max(matched), 0) AS longest_match
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
 
 

@@ -47,6 +47,12 @@ def test_blocks_are_placed_between_release_and_deadline_until_a_source_runs_out(
         assert (row.slot, row.selected) == (None, False) if row.weight == 0 else row.release <= row.slot < row.deadline
 
 
+def test_weights_can_be_shares_of_tokens_instead_of_documents(spark):
+    table = corpus(spark, {"long": 50, "short": 2000}).selectExpr("*", "if(source = 'long', 20, NULL) AS tokens")
+    mixed = mix_sources(table, {"long": 1, "short": 1}, MixSettings(block_size=100, size_column="tokens"))
+    assert Counter(row.source for row in mixed.collect()) == {"long": 50, "short": 1000}
+
+
 def test_by_default_only_the_large_source_gives_way(spark):
     mixed = mix_sources(corpus(spark, {"hot": 900, "a": 100, "b": 99, "tiny": 1}))
     counts = Counter(row.source for row in mixed.collect())
