@@ -1,7 +1,8 @@
 """Operators that prepare text corpora for training language models.
 
-Documents are rows with an integer ``doc_id`` and a ``text``. An operator that adds columns keeps all
-others, and replaces those that have the name of one of its own.
+Documents are rows with an integer ``doc_id`` and a ``text``. All operators take texts of any length whole
+and give no rows for an empty table. One that adds columns keeps all others, whatever they are called, and
+replaces only those that have the name of one of its results.
 """
 
 import sys

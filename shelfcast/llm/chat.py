@@ -24,7 +24,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
 
     Turns out of order are formatted like any other, and repeated rows are turns of their own. A null role or text is
     empty. Rows without a turn number come last; ties are ordered by role and by how the text begins. Rows without a
-    conversation id form one conversation. Other columns are ignored. No group holds more than ``chunk_turns`` texts.
+    conversation id form one conversation. Other columns are ignored, and an empty table gives no rows. No group holds
+    more than ``chunk_turns`` texts.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     # Sort keys are sampled and sent to all tasks, so a long text is represented by its beginning and its hash.

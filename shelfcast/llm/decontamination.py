@@ -49,7 +49,8 @@ def find_benchmark_overlap(
     - ``item_ids``: the distinct ids of the quoted items, sorted
 
     Null texts have no words. Every row is judged by its own text, whatever its id. An item without an id hits
-    words like any other, but is not listed.
+    words like any other, but is not listed, and repeated items count once. An empty benchmark hits nothing, and an
+    empty corpus gives no rows. Other columns stay.
     """
     found = unused_name()
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()

@@ -126,7 +126,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``, all from the whole ``text`` alone.
 
     A rejected text keeps its most probable language. One that is null or has no letter is ``und``, scores 0
-    and is rejected. Of equally probable languages the first in alphabetical order wins.
+    and is rejected. Of equally probable languages the first in alphabetical order wins. Every row is returned, repeats
+    included, with its other columns; an empty table gives none.
     """
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")

@@ -77,7 +77,7 @@ def schedule_sources(
 
     Weights are relative, among the sources present; the default is ``tempered_weights``. A source without weight
     has no slots and is not selected. Null is a source and an id like any other. Rows that agree in both are one
-    document. Nothing depends on the order of the rows.
+    document. Nothing depends on the order of the rows or on other columns, and an empty table gives no rows.
     """
     numbered = _shuffled_by_source(documents, settings)
     sizes = dict(numbered.groupBy("source").sum("size").orderBy("source").limit(settings.max_period + 1).collect())

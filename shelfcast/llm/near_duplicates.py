@@ -35,7 +35,8 @@ def find_near_duplicates(documents: DataFrame, settings: SimilaritySettings = Si
 
     ``component_id`` is the smallest id that a chain of links reaches, and a document is kept if that is its own.
     A text without words, or null, is linked with nothing. Rows that share an id are judged by their own texts. A row
-    without an id links others as any row does, and is kept only if no row of its class has an id.
+    without an id links others as any row does, and is kept only if no row of its class has an id. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return _classify(documents, settings).select("doc_id", "n_shingles", "component_id", "kept")
 

@@ -54,7 +54,8 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, and ties go to the smaller id.
     Rows that share an id are one item, as near as the nearest of them. A row takes no part if it has no id, or if
-    its vector is null, zero, not of the most common length, or has a null or non-finite component.
+    its vector is null, zero, not of the most common length, or has a null or non-finite component. With fewer
+    candidates than wanted all are returned, and with none, no rows. Other columns are ignored.
     """
     vectors = materialize(_usable(vectors))
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length")

@@ -63,7 +63,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     A span has a ``kind``, ``start`` and ``end`` (code points from 0, end exclusive) and a ``probability``, which is 1
     where a rule decides. Spans are ordered by kind as in ``KINDS``, then by start. Those of rules always stay, even
     if they overlap; a learned one is left out if it lies inside another. Redaction replaces each stretch of
-    overlapping spans by the kind of the first, as in ``<EMAIL>``. A null text is empty.
+    overlapping spans by the kind of the first, as in ``<EMAIL>``. A null text is empty. Every row is returned,
+    repeats included, with its other columns; an empty table gives none.
     """
     found = documents.withColumn("spans", _select(candidates(F.col("text")), model))
     return found.withColumn("redacted", redact(F.coalesce("text", F.lit("")), F.col("spans")))

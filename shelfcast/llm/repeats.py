@@ -61,7 +61,8 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     a span is missing together with the white space after it and all else is as it was.
 
     A null text has no words and an empty ``kept_text``. Rows that share an id take nothing from each other. A row
-    without an id is neither earlier nor later than any other. Repeats within one document stay.
+    without an id is neither earlier nor later than any other. Repeats within one document stay. Every row is returned
+    with its other columns, however long its text; an empty table gives none.
     """
     cut = unused_name()
     with frugal_settings(documents.sparkSession):
@@ -99,7 +100,9 @@ def _sieve(documents: DataFrame, settings: RepeatSettings) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     route = Route(ceil(size / _BYTES_PER_WORD / settings.sieve_suffixes), settings.fan_out)
     keyed = documents.withColumns(document_key())
-    tags = keyed.mapInArrow(partial(_deal_tags, settings.min_words, route), PACKETS)
+    # Where a tag goes depends on the texts beside it, so a task that is repeated must see them in the same order.
+    in_order = keyed.sortWithinPartitions(*document_key())
+    tags = in_order.mapInArrow(partial(_deal_tags, settings.min_words, route), PACKETS)
     passed = route.deliver(tags, partial(_shared_tags, route), PACKETS)
     spans = materialize(covered_spans(passed, route, settings.min_words))
     return copy_spans(join_lookup(keyed, spans, list(document_key())))

@@ -71,6 +71,7 @@ def write_token_store(
     """Encode every whole ``text``, append the end id, and store the ids in ascending ``doc_id`` in a new folder.
 
     A null text is empty. Rows without an id come first. Rows that share an id are all stored, ordered by text.
+    Other columns are ignored. A long text is never divided among shards, and an empty table gives an empty store.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")

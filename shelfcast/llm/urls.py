@@ -77,7 +77,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Mapping[str, str]) -> D
 
     ``rules`` maps a host and the start of a path, such as ``example.org/en/``, to ``allow`` or ``block``. A rule fits
     its host and all subdomains. The longest that fits decides; of equally long ones, that with the longer host.
-    Without one, ``rule`` is null and the model decides. A null URL is judged as an empty one.
+    Without one, ``rule`` is null and the model decides. A null URL is judged as an empty one. Every row is returned,
+    repeats included, with its other columns; an empty table gives none.
     """
     if not all("/" in rule and verdict in (ALLOW, BLOCK) for rule, verdict in rules.items()):
         raise ValueError(f"A rule is a host with a path, such as 'org/', and says '{ALLOW}' or '{BLOCK}'")

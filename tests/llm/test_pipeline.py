@@ -17,6 +17,7 @@ CLEAN = [
     (doc_id, prose(doc_id, 150, ALPHABETS[lang]), lang, "hot" if doc_id < 120 else ("small", None)[doc_id % 2])
     for doc_id, lang in enumerate([*ALPHABETS] * 80)
 ]
+CLEAN += [(160, prose("long", 50_000, ALPHABETS["bb"]), None, "small")]
 PLANTED = {
     "language_id": [(200, None, None, None), (201, "", "aa", "hot"), (202, "12 34", "aa", "hot")],
     "near_duplicates": [(210, CLEAN[0][1], None, "hot"), (211, edited(CLEAN[1][1], 1, 2), "bb", "small"), CLEAN[2]],
