@@ -2,6 +2,7 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``documents.parquet`` and
 ``benchmark.parquet``. Each result is written as Parquet to the shared folder and read back by the next stage.
+The first four return some of their rows unchanged, with all columns, and pass an empty table on.
 """
 
 import logging
@@ -24,27 +25,42 @@ logger = logging.getLogger(__name__)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages from its labels, and drop the documents that are clearly in none of them."""
+    """Learn the corpus's languages from its labels, and drop the documents that are not clearly in one of them.
+
+    Texts that are null or have no letter go. A null ``lang`` only keeps a document out of training.
+    """
     return drop_unidentified(docs, fit_language_model(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Of repeated rows one stays. Texts without words are nobody's duplicate.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_quotations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts quote nothing and stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources with weights that damp the large ones, whose surplus is left out."""
+    """Interleave the sources with weights that damp the large ones, whose surplus is left out.
+
+    Null is a source like any other. Rows with the same id and source stay or go together.
+    """
     return mix_sources(docs)
 
 
 def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write a token store, by default below the shared folder, and return each document's place and checksum in it."""
+    """Write a token store, by default below the shared folder, and return each document's place and checksum in it.
+
+    A null text is stored as an empty one, and a row without an id comes first.
+    """
     folder = folder or new_folder(spark, "tokens")
     return store_and_verify_tokens(docs, folder).withColumn("store", F.lit(folder))
 
