@@ -177,7 +177,7 @@ class PartitionedTable:
         if any(now.rows_in(partition, _CHANGES) for partition in touched):
             update = now.overlay(now.scan(touched, _CHANGES), update)
         if any(now.rows_in(partition, _BASE) for partition in folded):
-            update = now.overlay(now.scan(folded, _BASE), update)
+            update = now.overlay(now.scan(folded, _BASE).where(~F.col(_GONE)), update)
 
         parts, targets = dict(now.parts), {}
         for partition in touched:
