@@ -14,7 +14,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import extend_hash, flat_bytes, mix, ranges, whole_groups
@@ -25,6 +25,11 @@ from shelfcast.sources.scratch import materialize, materialize_summary, stores_o
 _SKETCH_MISS = 1e-6
 _SETS_PER_STEP = 1024
 
+# A node of about 500 sets is hot. Tables of hot nodes are broadcast, and so are kept within 12 MB.
+_SETS_PER_DRAW = 64
+_DRAWS_OF_HOT_NODE = 8
+_MAX_HOT_NODES = 500_000
+
 
 @dataclass(frozen=True)
 class SimilaritySettings:
@@ -96,11 +101,31 @@ def candidate_groups(sets: DataFrame, settings: SimilaritySettings) -> DataFrame
 
 
 def _occupied_nodes(growing: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    """One round further down: each ``vertex`` in each ``node`` that it shares, with the node's least as ``pivot``."""
-    paths = growing.mapInArrow(partial(_branch, settings), "node bigint, vertex bigint, parent_size bigint")
-    nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("vertex").alias("pivot"))
-    shared = materialize_summary(nodes.where(F.col("size") > 1))
-    return materialize(join_lookup(paths, shared, ["node"], spread="vertex"))
+    """One round further down: each ``vertex`` in each ``node`` that it shares, with the node's least as ``pivot``.
+
+    One shuffle brings each node's sets together. Those of hot nodes are scattered instead, and counted afterwards.
+    """
+    measures = {"size": F.count("*"), "pivot": F.min("vertex")}
+    paths = _paths(growing, settings).join(F.broadcast(_hot_nodes(growing, settings)), "node", "left")
+    paths = paths.withColumn("salt", F.when(F.col("is_hot"), F.col("vertex"))).drop("is_hot")
+    together, is_hot = Window.partitionBy("node", "salt"), F.col("salt").isNotNull()
+    measured = paths.withColumns({name: measure.over(together) for name, measure in measures.items()})
+    placed = materialize(measured.where(is_hot | (F.col("size") > 1)))
+
+    scattered = placed.where(is_hot).drop(*measures)
+    totals = scattered.groupBy("node").agg(*(measure.alias(name) for name, measure in measures.items()))
+    return placed.where(~is_hot).unionByName(scattered.join(F.broadcast(materialize_summary(totals)), "node"))
+
+
+def _hot_nodes(growing: DataFrame, settings: SimilaritySettings) -> DataFrame:
+    """At most ``_MAX_HOT_NODES``, the fullest in a sample of the sets. They balance tasks and change no result."""
+    drawn = _paths(growing.where(F.pmod(F.xxhash64("vertex"), _SETS_PER_DRAW) == 0), settings)
+    full = drawn.groupBy("node").count().where(F.col("count") >= _DRAWS_OF_HOT_NODE)
+    return materialize(full.orderBy(F.desc("count")).limit(_MAX_HOT_NODES).select("node", F.lit(True).alias("is_hot")))
+
+
+def _paths(growing: DataFrame, settings: SimilaritySettings) -> DataFrame:
+    return growing.mapInArrow(partial(_branch, settings), "node bigint, vertex bigint, parent_size bigint")
 
 
 def _branch(settings: SimilaritySettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,12 +4,15 @@ from collections import Counter
 from dataclasses import replace
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
-from shelfcast.llm.chosen_path import SimilaritySettings
+from shelfcast.llm import chosen_path
+from shelfcast.llm.chosen_path import SimilaritySettings, candidate_groups
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from shelfcast.llm.queries import near_duplicate_classes
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import read_table, small_table
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, prose, with_clashing_columns, words_of
 from tests.support import rows
@@ -55,6 +58,22 @@ def test_classes_are_the_same_when_crowds_must_be_branched_and_cut_into_blocks(s
     assert Counter(rows(find_near_duplicates(documents(spark, values), tight))) == brute_force(values)
 
 
+def test_scattering_hot_nodes_changes_no_candidate(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    signatures = draw.integers(1 << 16, size=(900, SETTINGS.tokens), dtype=np.uint16)
+    signatures[:300] *= draw.random((300, SETTINGS.tokens)) < 0.1
+    signatures[300:320] = signatures[320:340]
+    sets = materialize(small_table(spark, enumerate(map(bytes, signatures)), "vertex bigint, signature binary"))
+    one_round = replace(SETTINGS, rounds=1, leaf_sets=50)
+    monkeypatch.setattr(chosen_path, "_SETS_PER_DRAW", 1)
+    found = []
+    for most in (0, 5, 10_000):
+        monkeypatch.setattr(chosen_path, "_MAX_HOT_NODES", most)
+        found.append(rows(candidate_groups(sets, one_round)))
+    assert found[0] == found[1] == found[2]
+    assert {vertex for _, vertex in found[0]} == set(range(340))
+
+
 def test_null_and_repeated_ids_are_judged_by_their_texts_and_one_row_of_each_class_stays(spark):
     one, two, three, four = (prose(seed, 200) for seed in range(4))
     values = [(5, one), (5, one), (5, edited(one, 1, 1)), (None, one), (5, two), (3, two), (None, three), (None, three)]
