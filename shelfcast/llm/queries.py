@@ -5,6 +5,7 @@ can state a result, a constant beside the query does so in DuckDB's dialect.
 """
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
@@ -55,10 +56,12 @@ def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_and_verify_tokens(read_table(spark, data_dir, "documents"), new_folder(spark, "tokens"))
 
 
-def store_and_verify_tokens(documents: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def store_and_verify_tokens(
+    documents: DataFrame, folder: str, tokenizer_dir: str | None = None, order: Sequence[Column] = ()
+) -> DataFrame:
     """Write a token store with the word-level BPE of ``tokenizer_dir`` (default ``$TOKENIZER_DIR``) and digest it."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"
-    write_token_store(documents, folder, Vocabulary.from_file(path, end_id=2, by_word=True))
+    write_token_store(documents, folder, Vocabulary.from_file(path, end_id=2, by_word=True), order=order)
     stored = read_token_store(documents.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

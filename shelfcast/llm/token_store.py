@@ -2,7 +2,7 @@
 
 A store is a folder with
 
-- ``shards/``: Parquet files with one row per shard, a run of documents in ascending ``doc_id``. ``rules``,
+- ``shards/``: Parquet files with one row per shard, a run of consecutive documents. ``rules``,
   ``lengths`` (of the rules' expansions) and ``symbols`` are packed integers, ``symbol_offsets`` divides the symbols
   among ``doc_ids``, and ``start`` counts the ids before the shard in its ``part``, the output of one task.
 - ``manifest.json``: the number of ids before each part. It is written last and so marks the store as complete.
@@ -13,7 +13,7 @@ one Zstandard frame.
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -23,7 +23,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -66,21 +67,29 @@ class StoreSettings:
 
 
 def write_token_store(
-    documents: DataFrame, folder: str, vocabulary: Vocabulary, settings: StoreSettings = StoreSettings()
+    documents: DataFrame,
+    folder: str,
+    vocabulary: Vocabulary,
+    settings: StoreSettings = StoreSettings(),
+    order: Sequence[Column] = (),
 ) -> None:
-    """Encode every whole ``text``, append the end id, and store the ids in ascending ``doc_id`` in a new folder.
+    """Encode every whole ``text``, append the end id, and store the ids in a new folder.
+
+    Documents are stored by ascending values of ``order``, such as their slots in a mixture, and then of ``doc_id``.
 
     A null text is empty. Rows without an id come first. Rows that share an id are all stored, ordered by text.
     Other columns are ignored. A long text is never divided among shards, and an empty table gives an empty store.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
+    keys = [*(f"key_{number}" for number in range(len(order))), "doc_id"]
+    rows = documents.select(*order, F.col("doc_id").cast("bigint"), "text").toDF(*keys, "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     to_fill_cores = min(spark.sparkContext.defaultParallelism, ceil(size / settings.shard_bytes))
     parts = max(to_fill_cores, ceil(size / settings.part_bytes))
     # Range bounds are sampled and sent to all tasks, so they hold only the beginning of a text.
-    in_order = rows.repartitionByRange(parts, "doc_id", F.left("text", F.lit(64))).sortWithinPartitions(*rows.columns)
-    shards = in_order.mapInArrow(partial(_encode_shards, vocabulary, settings), from_arrow_schema(_SHARD_SCHEMA))
+    in_order = rows.repartitionByRange(parts, *keys, F.left("text", F.lit(64))).sortWithinPartitions(*rows.columns)
+    encode = partial(_encode_shards, vocabulary, settings)
+    shards = in_order.select("doc_id", "text").mapInArrow(encode, from_arrow_schema(_SHARD_SCHEMA))
     with frugal_settings(spark):
         shards.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
 
@@ -90,6 +99,21 @@ def write_token_store(
     filesystem.write_text(spark, f"{folder}/manifest.json", json.dumps(manifest))
 
 
+def written_order(documents: DataFrame) -> list[Column]:
+    """The ``order`` in which Spark wrote a Parquet table, which reading it does not keep.
+
+    It is empty for rows that do not come from Parquet files.
+    """
+    try:
+        file = documents.metadataColumn("_metadata")
+        # Names hold the number of the task, which outgrows its five digits in a large table.
+        order = [F.length(file["file_name"]), file["file_name"], file["row_index"]]
+        documents.select(*order)
+    except AnalysisException:
+        return []
+    return order
+
+
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's ``doc_id``, ``start`` (the number of ids before it), ``n_tokens`` and ``ids``.
 
