@@ -17,6 +17,7 @@ from shelfcast.llm.language import drop_unidentified, fit_language_model
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.near_duplicates import drop_near_duplicates
 from shelfcast.llm.queries import store_and_verify_tokens
+from shelfcast.llm.token_store import written_order
 from shelfcast.session import job_session
 from shelfcast.sources.scratch import materialize, new_folder, scratch_scope, stores_only_result
 from shelfcast.sources.tables import read_table
@@ -59,10 +60,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write a token store, by default below the shared folder, and return each document's place and checksum in it.
 
-    A null text is stored as an empty one, and a row without an id comes first.
+    Documents keep the order in which the previous stage wrote them, so that reading the store from its start gives
+    the sources interleaved. Rows that were never written are stored by id. A null text is stored as an empty one.
     """
     folder = folder or new_folder(spark, "tokens")
-    return store_and_verify_tokens(docs, folder).withColumn("store", F.lit(folder))
+    return store_and_verify_tokens(docs, folder, order=written_order(docs)).withColumn("store", F.lit(folder))
 
 
 STAGES = [
