@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from shelfcast.llm.mixing import schedule_sources
 from shelfcast.llm.token_store import read_token_store
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import read_table, small_table
@@ -45,12 +46,14 @@ def test_stages_remove_only_their_own_cases_and_the_rest_is_stored(spark, corpus
             assert set(dropped) == set(PLANTED[name])
         else:
             assert {row[3] for row in dropped} == {"hot"}
+            slots = dict(rows(schedule_sources(docs), "doc_id", "slot"))
         docs = kept
 
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("shelfcast/*"))
     stored = rows(corpus_pipeline.run(spark, corpus_dir), "doc_id", "start", "n_tokens")
     assert [row[:1] for row in stored] == rows(docs, "doc_id")
+    stored.sort(key=lambda row: slots[row[0]])
     assert [start for _, start, _ in stored] == [0] + [start + length for _, start, length in stored[:-1]]
     assert sorted(path.name.split("-")[0] for path in set(shared.glob("shelfcast/*")) - before) == ["scratch", "tokens"]
 
