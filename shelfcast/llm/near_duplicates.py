@@ -2,25 +2,19 @@
 
 1. Every document is sketched, and those with equal shingle sets become one *vertex*.
 2. Chosen-path trees over the vertices' MinHash signatures propose groups (see ``chosen_path``).
-3. Tasks compare each group's full sets and emit only a spanning forest of the confirmed links.
+3. Tasks compare each group's full sets and emit only a spanning forest of the confirmed links (see ``group_links``).
 4. Connected components of the forests are the classes of near duplicates.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import whole_groups
 from shelfcast.llm.chosen_path import SimilaritySettings, candidate_groups
-from shelfcast.llm.components import connected_components
 from shelfcast.llm.expressions import document_key
+from shelfcast.llm.group_links import link_groups
 from shelfcast.llm.resources import frugal_settings
-from shelfcast.llm.shingles import SKETCH_TYPE, first_reachable, shingle_sets, similar_pairs, sketch
+from shelfcast.llm.shingles import SKETCH_TYPE, shingle_sets, sketch
 from shelfcast.llm.words import text_slices
 from shelfcast.operators.lookup import join_lookup, unused_name
 from shelfcast.sources.scratch import materialize, materialize_summary, stores_only_result
@@ -70,7 +64,7 @@ def _classify(documents: DataFrame, settings: SimilaritySettings) -> DataFrame:
         copies = copies.agg(F.min("vertex"), F.min("doc_id"), F.count("*"))
         copies = materialize_summary(copies.toDF("digest", "vertex", "least_id", "rows"))
         sets = materialize(join_lookup(sketches.drop("digest"), copies.select("vertex"), ["vertex"]))
-        roots = _link_groups(candidate_groups(sets, settings), sets, documents, settings)
+        roots = _linked_sets(sets, documents, settings)
 
         classed = copies.join(roots, "vertex", "left").where(F.col("root").isNotNull() | (F.col("rows") > 1))
         classed = materialize(classed.select("digest", "least_id", F.coalesce("root", "vertex").alias("root")))
@@ -95,93 +89,10 @@ def _sketch_documents(documents: DataFrame, settings: SimilaritySettings) -> Dat
     return sketched.select(vertex.alias("vertex"), *document_key(), weight.alias("weight"), "sketch.*")
 
 
-def _link_groups(groups: DataFrame, sets: DataFrame, documents: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    """The components that all links inside the groups form, as ``vertex`` and ``root``.
-
-    A group too large for one block is cut into blocks twice, at random, which connects a crowd of near copies in
-    linear time. Whoever is then outside the group's largest component is compared with the whole group.
-    """
-    members = materialize(join_lookup(sets.drop("signature"), groups, ["vertex"]))
+def _linked_sets(sets: DataFrame, documents: DataFrame, settings: SimilaritySettings) -> DataFrame:
+    """The ``root`` of each ``vertex`` that has a link. Only the texts of candidates are stored for comparison."""
+    members = materialize(join_lookup(sets.drop("signature"), candidate_groups(sets, settings), ["vertex"]))
     wanted = materialize_summary(members.select("vertex", *document_key()).distinct())
     texts = join_lookup(documents.select("doc_id", "text"), wanted, document_key())
     texts = materialize_summary(texts.select("vertex", "text").distinct())
-
-    blocks = F.ceil(F.sum("weight") / settings.block_bytes).alias("blocks")
-    sizes = materialize_summary(members.groupBy("group").agg(blocks))
-    members = join_lookup(members.drop(*document_key()), sizes, ["group"], spread="vertex")
-    cuts = members.withColumn("cut", F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int"))))
-    cell = F.col("cut") * F.col("blocks") + F.pmod(F.xxhash64("vertex", "cut"), "blocks")
-    roots = connected_components(_confirm(cuts.withColumn("cell", cell), texts, settings))
-
-    if sizes.where(F.col("blocks") > 1).isEmpty():
-        return roots
-    rooted = members.where(F.col("blocks") > 1).join(roots, "vertex", "left")
-    tiles = _tiles_for_outsiders(materialize(rooted.withColumn("root", F.coalesce("root", "vertex"))), texts, settings)
-    return connected_components(roots.union(_confirm(tiles, texts, settings)))
-
-
-def _tiles_for_outsiders(rooted: DataFrame, texts: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    """Cells of two blocks each, in which every member outside its group's largest component meets all others.
-
-    With more than one block of outsiders that is quadratic, so those that cannot have a link are set aside first.
-    """
-    layouts = _layouts(rooted, settings)
-    if not layouts.where(F.col("outer") > 1).isEmpty():
-        rooted = _linkable(rooted, texts, settings)
-        layouts = _layouts(rooted, settings)
-    laid_out = join_lookup(rooted, layouts, ["group"], spread="vertex")
-    is_outside, inner, outer = F.col("root") != F.col("main_root"), F.col("inner"), F.col("outer")
-    draw = F.xxhash64("vertex")
-    own = F.when(is_outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
-    others = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
-    meetings = laid_out.withColumn("own", own).withColumn("other", F.explode(others)).where("own != other")
-    return meetings.withColumn("cell", F.least("own", "other") * (outer + inner) + F.greatest("own", "other"))
-
-
-def _layouts(rooted: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    """For each group that is not yet connected: its largest component, and the blocks inside and outside it."""
-    components = rooted.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
-    layouts = components.groupBy("group").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("main_root"),
-        F.ceil(F.max("weight") / settings.block_bytes).alias("inner"),
-        F.ceil((F.sum("weight") - F.max("weight")) / settings.block_bytes).alias("outer"),
-    )
-    return materialize_summary(layouts.where(F.col("outer") > 0))
-
-
-@stores_only_result
-def _linkable(members: DataFrame, texts: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    """The members that could reach the threshold at all. Pages that merely share a long template cannot.
-
-    A shingle that only one member has is in the union of each of its pairs, and in no intersection.
-    """
-
-    @F.arrow_udf("array<bigint>")
-    def shingles_of(some: pa.Array) -> pa.Array:
-        sets = shingle_sets(some, settings.shingle_words)
-        return pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
-
-    involved = join_lookup(texts, materialize_summary(members.select("vertex").distinct()), ["vertex"])
-    holders = involved.select("vertex", F.explode(shingles_of("text")).alias("shingle")).groupBy("shingle")
-    alone = holders.agg(F.min("vertex").alias("vertex"), F.count("*").alias("holders")).where(F.col("holders") == 1)
-    unique = alone.groupBy("vertex").agg(F.count("*").alias("unique"))
-    counted = materialize_summary(members.join(unique, "vertex", "left").fillna({"unique": 0}))
-    least = materialize_summary(counted.groupBy("group").agg(F.min("unique").alias("least_unique")))
-    most_shared, least_union = F.col("n_shingles") - F.col("unique"), F.col("n_shingles") + F.col("least_unique")
-    bounded = join_lookup(counted, least, ["group"], spread="vertex")
-    return bounded.where(100 * most_shared >= settings.min_percent * least_union)
-
-
-def _confirm(cells: DataFrame, texts: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    filled = join_lookup(texts, materialize(cells.select("group", "cell", "vertex")), ["vertex"])
-    by_cell = filled.repartition("group", "cell").sortWithinPartitions("group", "cell", "vertex")
-    return by_cell.mapInArrow(partial(_spanning_links, settings), "vertex bigint, root bigint")
-
-
-def _spanning_links(settings: SimilaritySettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, cells in whole_groups(batches, ["group", "cell"]):
-        sets, first = shingle_sets(rows["text"], settings.shingle_words), np.empty(len(rows), np.int64)
-        for start, stop in pairwise(cells):
-            first[start:stop] = start + first_reachable(similar_pairs(sets[start:stop], settings.min_percent))
-        vertices = rows["vertex"].to_numpy()
-        yield pa.record_batch({"vertex": vertices, "root": vertices[first]})
+    return link_groups(members.drop(*document_key()), texts, settings)
