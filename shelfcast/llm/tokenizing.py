@@ -1,8 +1,10 @@
 """Turning texts into token ids inside a task."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, compress, islice
 from pathlib import Path
+from string import punctuation
 from typing import Self
 
 import numpy as np
@@ -15,8 +17,10 @@ from shelfcast.llm.words import Words
 
 _MAX_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 128
-_DIVIDER = b" ^ "
-_PUNCTUATION = b".,;:!?"
+_DIVIDER = " ^ "
+
+# The Latin and Cyrillic letters. No Unicode normal form or case mapping changes one because of a neighbouring one.
+_LETTERS = "".join(filter(str.isalpha, map(chr, chain(range(0x250), range(0x400, 0x460)))))
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,36 @@ class Vocabulary:
         return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
 
 
+class LetterRuns:
+    """Encodes words that hold only ``letters`` by the tokenizer's model alone.
+
+    Normalising and splitting take two thirds of a tokenizer's time, but usually just respell such a word letter by
+    letter. The spellings are read off the tokenizer itself. If it does more than that, ``letters`` is empty.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        alone = {letter: "".join(self._pieces(letter)) for letter in _LETTERS}
+        spellings = {letter: spelled for letter, spelled in alone.items() if self._pieces(letter * 2) == [spelled * 2]}
+        self._spellings, probe = str.maketrans(spellings), "".join([*spellings, *reversed(spellings)])
+        has_added_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+        only_respells = not has_added_words and self._pieces(probe) == [probe.translate(self._spellings)]
+        self.letters = frozenset(spellings if only_respells else ())
+
+    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and how many belong to each word."""
+        tokenize = self._tokenizer.model.tokenize
+        encoded = [tokenize(word.translate(self._spellings)) for word in words]
+        ids = [token.id for tokens in encoded for token in tokens]
+        return np.array(ids, np.int32), np.fromiter(map(len, encoded), np.int64)
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter is not None else [text]
+
+
 class Encoder:
     """Encodes the texts of one task, remembering the ids of a bounded number of words."""
 
@@ -45,20 +79,23 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._letter_runs = LetterRuns(self._tokenizer)
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._punctuation = punctuation.encode().translate(None, added.encode())
         self._divider_ids, _ = self._encode_each([_DIVIDER])
         self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their offsets. Null is empty."""
         if self._vocabulary.by_word:
-            words = Words(texts, punctuation=_PUNCTUATION)
+            words = Words(texts, punctuation=self._punctuation)
             codes, distinct = words.encode()
             entries = self._remember(distinct)
             lengths = self._lengths[entries][codes]
             ids = self._ids[ranges(offsets_of(self._lengths)[entries][codes], lengths)]
             offsets = offsets_of(lengths)[words.offsets]
         else:
-            ids, lengths = self._encode_each(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
+            ids, lengths = self._encode_each(_decoded(texts))
             offsets = offsets_of(lengths)
         return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
 
@@ -71,17 +108,22 @@ class Encoder:
         entries = np.full(len(words), -1)
         entries[places[known]] = known
         new = np.flatnonzero(entries < 0)
+        unknown = _decoded(words.take(new))
+        is_run = np.fromiter(map(self._letter_runs.letters.issuperset, unknown), bool)
+        encoded = [
+            *map(self._letter_runs.encode, _portions(compress(unknown, is_run))),
+            *map(self._encode_words, _portions(compress(unknown, ~is_run))),
+        ]
+        new = np.concatenate([new[is_run], new[~is_run]])
         entries[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, unknown := words.take(new)])
-        spelled = unknown.to_numpy(zero_copy_only=False).tolist()
-        encoded = [self._encode_words(spelled[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *encoded, strict=True))
         return entries
 
     def _forget_words(self) -> None:
         self._words, self._ids, self._lengths = pa.array([], pa.binary()), np.empty(0, np.int32), np.empty(0, np.int64)
 
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """One long text is encoded faster than many short ones. That works unless a word holds the divider."""
         if len(self._divider_ids) == 1:
             ids, _ = self._encode_each([_DIVIDER.join(words) + _DIVIDER])
@@ -90,8 +132,17 @@ class Encoder:
                 return ids[~is_divider], np.diff(ends, prepend=-1) - 1
         return self._encode_each(words)
 
-    def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many belong to each text."""
-        decoded = [text.decode(errors="replace") for text in texts]
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
+
+
+def _portions(words: Iterator[str]) -> Iterator[list[str]]:
+    while portion := list(islice(words, _WORDS_PER_CALL)):
+        yield portion
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in encoded]
