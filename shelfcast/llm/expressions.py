@@ -3,13 +3,26 @@
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ID_BUCKETS = 1024
+
 
 def document_key() -> dict[str, Column]:
     """What finds a document again after a shuffle: its id, and a hash of its text in case the id is repeated."""
-    return {"doc_id": F.col("doc_id"), "text_key": F.hash("text")}
+    return {"doc_id": F.col("doc_id"), "text_key": F.xxhash64("text")}
+
+
+def compact_document_key(documents: DataFrame) -> dict[str, Column]:
+    """A ``document_key`` whose hash is 0, and so compresses to nothing, where the id alone is sure to do.
+
+    Ids fall into a fixed number of buckets, and only those with a repeated id keep the hash.
+    """
+    key, bucket = document_key(), F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), _ID_BUCKETS)
+    repeated = documents.groupBy("doc_id").count().where(F.col("count") > 1).select(bucket).distinct()
+    needs_hash = bucket.isin([number for (number,) in repeated.collect()])
+    return key | {"text_key": F.when(needs_hash, key["text_key"]).otherwise(0)}
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

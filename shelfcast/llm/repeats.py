@@ -17,11 +17,11 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import extend_hash, mix, owners, sort_with_order
-from shelfcast.llm.expressions import document_key
+from shelfcast.llm.expressions import compact_document_key
 from shelfcast.llm.packets import PACKETS, Route
 from shelfcast.llm.resources import frugal_settings
 from shelfcast.llm.suffix_trees import PrefixPlan, deep_nodes, extend_prefixes
@@ -66,9 +66,10 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     """
     cut = unused_name()
     with frugal_settings(documents.sparkSession):
-        spans = _repeated_spans(documents, settings).withColumnRenamed("spans", "removed")
+        key = compact_document_key(documents)
+        spans = _repeated_spans(documents, key, settings).withColumnRenamed("spans", "removed")
     return (
-        join_lookup(documents, spans, document_key(), "left")
+        join_lookup(documents, spans, key, "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
         .withColumn(cut, cut_spans("text", "removed"))
         .withColumns({name: F.col(cut)[name] for name in ("n_words", "n_removed")})
@@ -78,9 +79,9 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
 
 
 @stores_only_result
-def _repeated_spans(documents: DataFrame, settings: RepeatSettings) -> DataFrame:
+def _repeated_spans(documents: DataFrame, key: dict[str, Column], settings: RepeatSettings) -> DataFrame:
     depth = settings.min_words
-    stretches = _sieve(documents.select(F.col("doc_id").cast("bigint"), "text").dropna(), settings)
+    stretches = _sieve(documents.select(F.col("doc_id").cast("bigint"), "text").dropna(), key, settings)
     suffixes = stretches.agg(F.sum(F.col("end") - F.col("start") - depth + 1)).first()[0] or 1
     plan, is_any_crowded = _plan_prefixes(stretches, settings)
     earliest = _earliest_of_crowds(stretches if is_any_crowded else stretches.limit(0), plan, depth)
@@ -95,17 +96,17 @@ def _repeated_spans(documents: DataFrame, settings: RepeatSettings) -> DataFrame
 
 
 @stores_only_result
-def _sieve(documents: DataFrame, settings: RepeatSettings) -> DataFrame:
+def _sieve(documents: DataFrame, key: dict[str, Column], settings: RepeatSettings) -> DataFrame:
     """The ``text`` of the stretches, from word ``start`` to ``end``, in which a suffix may share its path."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     route = Route(ceil(size / _BYTES_PER_WORD / settings.sieve_suffixes), settings.fan_out)
-    keyed = documents.withColumns(document_key())
+    keyed = documents.withColumns(key)
     # Where a tag goes depends on the texts beside it, so a task that is repeated must see them in the same order.
-    in_order = keyed.sortWithinPartitions(*document_key())
+    in_order = keyed.sortWithinPartitions(*key)
     tags = in_order.mapInArrow(partial(_deal_tags, settings.min_words, route), PACKETS)
     passed = route.deliver(tags, partial(_shared_tags, route), PACKETS)
     spans = materialize(covered_spans(passed, route, settings.min_words))
-    return copy_spans(join_lookup(keyed, spans, list(document_key())))
+    return copy_spans(join_lookup(keyed, spans, list(key)))
 
 
 def _suffixes(

@@ -24,7 +24,7 @@ class Places(NamedTuple):
     @classmethod
     def from_buffers(cls, *buffers: bytearray) -> Self:
         """The places that arrived in packets."""
-        return cls(*map(np.frombuffer, buffers, (np.int64, np.int32, np.int32)))
+        return cls(*map(np.frombuffer, buffers, (np.int64, np.int64, np.int32)))
 
     def select(self, rows: np.ndarray) -> Self:
         """Some of the places."""
@@ -54,13 +54,13 @@ class Places(NamedTuple):
 
 def covered_spans(packets: DataFrame, route: Route, length: int) -> DataFrame:
     """Per ``doc_id`` and ``text_key``, the maximal ``spans`` that ``length`` words from each packed place cover."""
-    schema = "doc_id bigint, text_key int, spans array<struct<start: int, end: int>>"
+    schema = "doc_id bigint, text_key bigint, spans array<struct<start: int, end: int>>"
     return route.deliver(packets, partial(_join_places, length), schema)
 
 
 def copy_spans(documents: DataFrame) -> DataFrame:
     """One row for each of the documents' ``spans``, with their key, its ``start`` and ``end``, and its own ``text``."""
-    copies = documents.mapInArrow(_copy_spans, "doc_id bigint, text_key int, start int, end int, text binary")
+    copies = documents.mapInArrow(_copy_spans, "doc_id bigint, text_key bigint, start int, end int, text binary")
     return copies.withColumn("text", F.col("text").cast("string"))
 
 

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import write_table
 
@@ -12,3 +13,11 @@ def empty_corpus_dir(tmp_path_factory, sample_dir):
     for name in ("documents", "benchmark", "pages", "embeddings", "conversations"):
         write_table(pq.read_table(Path(sample_dir) / f"{name}.parquet").slice(0, 0), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def hash_twins(spark):
+    """Two texts of 15 words with no word in common, but the same 32-bit hash. Any large corpus has many."""
+    text = F.concat_ws(" ", *(F.concat(F.lit(letter), "id") for letter in "abcdefghijklmno"))
+    by_hash = spark.range(300_000).groupBy(F.hash(text)).agg(F.min(text).alias("one"), F.max(text).alias("other"))
+    return tuple(by_hash.where("one < other").select("one", "other").orderBy("one").first())

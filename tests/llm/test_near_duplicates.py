@@ -85,6 +85,12 @@ def test_null_and_repeated_ids_are_judged_by_their_texts_and_one_row_of_each_cla
     assert rows(kept, "doc_id") == [(None,), (3,), (5,), (7,), (7,), (9,)]
 
 
+def test_a_text_does_not_inherit_the_verdict_of_another_with_the_same_id_and_short_hash(spark, hash_twins):
+    copied, unique = hash_twins
+    kept = drop_near_duplicates(documents(spark, [(1, copied), (None, copied), (None, unique)]))
+    assert set(rows(kept, "doc_id", "text")) == {(1, copied), (None, unique)}
+
+
 def test_the_query_equals_brute_force(spark, sample_dir):
     values = rows(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     assert Counter(rows(near_duplicate_classes(spark, sample_dir))) == brute_force(values)

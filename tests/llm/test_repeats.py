@@ -64,3 +64,10 @@ def test_what_stays_keeps_its_white_space_and_its_other_columns(spark):
         (" é\ty\n", [(1, 5), (6, 9)]),
         ("", []),
     ]
+
+
+def test_a_text_does_not_inherit_the_cuts_of_another_with_the_same_id_and_short_hash(spark, hash_twins):
+    copied, unique = hash_twins
+    table = documents(spark, [(1, copied), (2, copied), (2, unique), (3, copied)])
+    cut = rows(remove_repeats(table.withColumn("doc_id", table["doc_id"].cast("int"))), "doc_id", "text", "kept_text")
+    assert set(cut) == {(1, copied, copied), (2, copied, ""), (2, unique, unique), (3, copied, "")}
