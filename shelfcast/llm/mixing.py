@@ -6,25 +6,34 @@ slot goes to the released block with the earliest deadline. After any ``t`` slot
 ``w * t`` blocks to within less than one.
 
 With whole-number weights the schedule repeats after their sum, so one period of it places any number of blocks.
+The period can be as long as the corpus, so tasks schedule it in ranges of slots. A first pass runs each range on its
+own. What that leaves over tells which blocks wait at each range's start, and the second pass starts from those.
 """
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
+from functools import cached_property, partial
+from itertools import accumulate, islice, pairwise
 from math import ceil, gcd, isfinite, lcm
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import join_lookup, unused_name
 from shelfcast.operators.ordering import with_running_total
-from shelfcast.sources.scratch import stores_only_result
+from shelfcast.sources.scratch import materialize, stores_only_result
 from shelfcast.sources.tables import small_table
 
 Source = str | None
 
+_LAST_SLOT = (1 << 63) - 1
+_MIN_RANGE_BLOCKS_PER_SOURCE = 16
+_BATCH_ROWS = 10_000
+_TURN_COLUMNS = ("number", "turn", "release", "deadline", "slot")
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -33,13 +42,12 @@ class MixSettings:
     With a ``size_column``, such as a count of tokens, blocks and weights measure that instead. A document then belongs
     to the block in which it starts, and takes up the later ones that it fills. A size below 1, or null, counts as 1.
 
-    Weights are met exactly if they are fractions of at most ``max_period`` slots, and else rounded down to such.
-    There can be no more sources than that.
+    A task schedules about ``range_blocks`` blocks, more if there are very many sources. This never changes the result.
     """
 
     block_size: int = 1
     size_column: str | None = None
-    max_period: int = 100_000
+    range_blocks: int = 50_000
     seed: int = 42
 
 
@@ -49,20 +57,85 @@ def tempered_weights(blocks: Mapping[Source, int], exponent: float = 0.5) -> dic
     return {source: min(size, ceil(mean * (size / mean) ** exponent)) for source, size in blocks.items()}
 
 
+@dataclass(frozen=True)
+class _Period:
+    """Sources by number, with the slots that each is owed in one period and how many of those ``turns`` it takes."""
+
+    shares: Sequence[int]
+    turns: Sequence[int]
+
+    @cached_property
+    def length(self) -> int:
+        return sum(self.shares)
+
+    def release(self, source: int, turn: int) -> int:
+        return turn * self.length // self.shares[source]
+
+    def deadline(self, source: int, turn: int) -> int:
+        return -(-(turn + 1) * self.length // self.shares[source])
+
+    def released_before(self, slot: int) -> list[int]:
+        """How many blocks of each source are released before the slot."""
+        owed = zip(self.shares, self.turns, strict=True)
+        return [share and min(-(-slot * share // self.length), turns) for share, turns in owed]
+
+    def bounds(self, blocks: int) -> list[int]:
+        """The slots that divide the period into ranges, each releasing at most ``blocks`` plus one per source."""
+        end = max((self.deadline(source, turns - 1) for source, turns in enumerate(self.turns) if turns), default=0)
+        bounds = [0]
+        while (start := bounds[-1]) < end:
+            progress = zip(self.shares, self.released_before(start), self.turns, strict=True)
+            active = sum(share for share, released, turns in progress if released < turns)
+            bounds.append(min(start + blocks * self.length // active, end) if active else end)
+        return bounds
+
+    def schedule(self, start: int, stop: int, waiting: Iterable[int] = ()) -> Iterator[tuple[int, ...]]:
+        """Source, turn, release, deadline and slot of the blocks placed in a range. Ties go to the earlier source.
+
+        ``waiting`` are the sources whose last block released before the range has no slot yet.
+        """
+        firsts = self.released_before(start)
+        heads = [*enumerate(firsts), *((source, firsts[source] - 1) for source in waiting)]
+        coming = [(self.release(at, turn), at, turn) for at, turn in dict(heads).items() if turn < self.turns[at]]
+        heapq.heapify(coming)
+        ready, slot = [], start
+        while ready or coming:
+            slot = slot if ready else max(slot, coming[0][0])
+            if slot >= stop:
+                return
+            while coming and coming[0][0] <= slot:
+                release, source, turn = heapq.heappop(coming)
+                heapq.heappush(ready, (self.deadline(source, turn), source, turn, release))
+            deadline, source, turn, release = heapq.heappop(ready)
+            yield source, turn, release, deadline, slot
+            if turn + 1 < self.turns[source]:
+                heapq.heappush(coming, (self.release(source, turn + 1), source, turn + 1))
+            slot += 1
+
+    def left_over(self, start: int, stop: int) -> list[int]:
+        """The sources whose last block of a range gets no slot in it, even if nothing waits at its start."""
+        placed = self.released_before(start)
+        for source, *_ in self.schedule(start, stop):
+            placed[source] += 1
+        return [source for source, released in enumerate(self.released_before(stop)) if placed[source] < released]
+
+    def waiting_after(self, start: int, stop: int, waiting: list[int], left_over: list[int]) -> list[int]:
+        """The sources that wait at the end of a range, given those that wait at its start.
+
+        A block from before the range fits any of its slots, so it can only displace those that are due last.
+        """
+        before, after = self.released_before(start), self.released_before(stop)
+        displaced = len(waiting) + sum(after) - sum(before) - len(left_over) - (stop - start)
+        rivals = {*waiting, *(source for source, count in enumerate(after) if count > before[source])} - {*left_over}
+        by_deadline = ((self.deadline(source, after[source] - 1), source) for source in rivals)
+        return left_over + [source for _, source in heapq.nlargest(max(displaced, 0), by_deadline)]
+
+
 def earliest_deadline_first(shares: list[int]) -> list[list[int]]:
     """The slots that each source gets in one period, given how many it is owed. Ties go to the earlier source."""
-    period = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
-    waiting = [(0, source) for source, share in enumerate(shares) if share]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
+    for source, *_, slot in _Period(shares, shares).schedule(0, sum(shares)):
         slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
     return slots
 
 
@@ -73,48 +146,47 @@ def schedule_sources(
     """One row per ``doc_id`` and ``source``: its ``weight``, ``block``, ``release``, ``deadline`` and ``slot``.
 
     The mixture ends at the first slot whose source has no block left, and ``selected`` marks the documents before
-    it. Only a source whose weight is less than one slot per period may run out earlier, leaving its slots empty.
+    it. Weights are never rounded; one so small that its slots would not fit 64 bits is refused.
 
     Weights are relative, among the sources present; the default is ``tempered_weights``. A source without weight
     has no slots and is not selected. Null is a source and an id like any other. Rows that agree in both are one
     document. Nothing depends on the order of the rows or on other columns, and an empty table gives no rows.
     """
     numbered = _shuffled_by_source(documents, settings)
-    sizes = dict(numbered.groupBy("source").sum("size").orderBy("source").limit(settings.max_period + 1).collect())
-    if len(sizes) > settings.max_period:
-        raise ValueError(f"There are more sources than the {settings.max_period} slots of a period")
+    sizes = dict(numbered.groupBy("source").sum("size").orderBy("source").collect())
     blocks = {source: ceil(size / settings.block_size) for source, size in sizes.items()}
     weights = tempered_weights(blocks) if weights is None else weights
-    owed = _slots_owed([weights.get(source, 0) for source in sizes], settings.max_period)
-    shares = [max(int(share), 1) if share else 0 for share in owed]
-    period, slots = sum(shares), earliest_deadline_first(shares)
-    first_gaps = [
-        count // len(own) * period + own[count % len(own)]
-        for count, own, share in zip(blocks.values(), slots, owed, strict=True)
-        if share >= 1
-    ]
+    shares, counts = _whole_shares([weights.get(source, 0) for source in sizes]), list(blocks.values())
+    # The first block that a source lacks is scheduled too, as it may end the mixture.
+    period = _Period(shares, [min(share, count + 1) for share, count in zip(shares, counts, strict=True)])
+    if any(shares[number] and period.deadline(number, count) > _LAST_SLOT for number, count in enumerate(counts)):
+        raise ValueError("A weight is so small that its slots do not fit 64 bits")
 
     spark, source_type = documents.sparkSession, dict(documents.dtypes)["source"]
     firsts = accumulate(sizes.values(), initial=0)
-    sources = [(source, next(firsts), share or None) for source, share in zip(sizes, shares, strict=True)]
-    turns = [(source, *turn) for source, own in zip(sizes, slots, strict=True) for turn in enumerate(own)]
-    sources = small_table(spark, sources, f"source {source_type}, first bigint, share bigint")
-    turns = small_table(spark, turns, f"source {source_type}, turn bigint, slot_in_period bigint")
+    sources = [
+        (source, number, next(firsts), shares[number] / max(period.length, 1), count, period.turns[number] or None)
+        for number, (source, count) in enumerate(blocks.items())
+    ]
+    schema = f"source {source_type}, number bigint, first bigint, weight double, blocks bigint, turns bigint"
+    sources = small_table(spark, sources, schema)
+    turns = materialize(_schedule_period(spark, period, settings))
+
+    period_start = F.expr("block div turns") * F.lit(min(period.length, _LAST_SLOT))
+    lacking = sources.select("number", "turns", F.col("blocks").alias("block"), F.expr("blocks % turns AS turn"))
+    end = join_lookup(turns, lacking, ["number", "turn"]).agg(F.min(period_start + F.col("slot"))).first()[0] or 0
     in_blocks = (
         join_lookup(numbered, sources, ["source"], spread="position")
         .withColumn("block", F.expr(f"(position - size - first) div {settings.block_size}"))
-        .withColumn("turn", F.col("block") % F.col("share"))
+        .withColumn("turn", F.col("block") % F.col("turns"))
     )
-    slot = F.expr("block div share") * period + F.col("slot_in_period")
-    return join_lookup(in_blocks, turns, ["source", "turn"], "left", spread="position").select(
+    return join_lookup(in_blocks, turns, ["number", "turn"], "left", spread="position").select(
         "doc_id",
         "source",
-        F.coalesce(F.try_divide("share", F.lit(period)), F.lit(0.0)).alias("weight"),
+        "weight",
         "block",
-        F.expr(f"block * {period} div share").alias("release"),
-        F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
-        slot.alias("slot"),
-        F.coalesce(slot < min(first_gaps, default=0), F.lit(False)).alias("selected"),
+        *((period_start + F.col(name)).alias(name) for name in ("release", "deadline", "slot")),
+        F.coalesce(period_start + F.col("slot") < end, F.lit(False)).alias("selected"),
     )
 
 
@@ -136,13 +208,37 @@ def _shuffled_by_source(documents: DataFrame, settings: MixSettings) -> DataFram
     return with_running_total(sized, order, "size", "position")
 
 
-def _slots_owed(weights: list[float], max_period: int) -> list[Fraction]:
-    """The weights scaled to the smallest whole numbers, or to a sum of ``max_period`` if that is less."""
+def _whole_shares(weights: list[float]) -> list[int]:
+    """The smallest whole numbers that are in the same proportion as the weights."""
     if not all(isfinite(weight) and weight >= 0 for weight in weights):
         raise ValueError("Weights must be finite and not negative")
     exact = [Fraction(str(weight)) for weight in weights]
-    if not any(exact):
-        return exact
     unit = Fraction(gcd(*(weight.numerator for weight in exact)), lcm(*(weight.denominator for weight in exact)))
-    unit = max(unit, sum(exact) / max_period)
-    return [weight / unit for weight in exact]
+    return [weight // (unit or 1) for weight in exact]
+
+
+def _schedule_period(spark: SparkSession, period: _Period, settings: MixSettings) -> DataFrame:
+    """One row per source ``number`` and ``turn``. At most one number per range and source leaves the executors."""
+    range_blocks = max(settings.range_blocks, _MIN_RANGE_BLOCKS_PER_SOURCE * len(period.shares))
+    ranges = list(pairwise(period.bounds(range_blocks)))
+    waiting: dict[int, list[int]] = {0: []}
+    if earlier := ranges[:-1]:
+        alone = small_table(spark, earlier, "start bigint, stop bigint").repartition(len(earlier))
+        found = alone.mapInArrow(partial(_find_left_over, period), "start bigint, stop bigint, left_over array<int>")
+        for (start, stop), left_over in zip(earlier, found.toArrow().sort_by("start")["left_over"], strict=True):
+            waiting[stop] = period.waiting_after(start, stop, waiting[start], left_over.as_py())
+    tasks = [(start, stop, waiting[start]) for start, stop in ranges]
+    tasks = small_table(spark, tasks, "start bigint, stop bigint, waiting array<int>").repartition(len(ranges) or 1)
+    return tasks.mapInArrow(partial(_place_turns, period), ", ".join(f"{name} bigint" for name in _TURN_COLUMNS))
+
+
+def _find_left_over(period: _Period, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left_over = [period.left_over(**slots) for slots in batch.to_pylist()]
+        yield batch.append_column("left_over", pa.array(left_over, pa.list_(pa.int32())))
+
+
+def _place_turns(period: _Period, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    placed = (turn for batch in batches for slots in batch.to_pylist() for turn in period.schedule(**slots))
+    while turns := list(islice(placed, _BATCH_ROWS)):
+        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*turns, strict=True)], _TURN_COLUMNS)

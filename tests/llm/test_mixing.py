@@ -2,12 +2,13 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm.mixing import MixSettings, earliest_deadline_first, mix_sources, schedule_sources
+from shelfcast.llm.mixing import MixSettings, _Period, earliest_deadline_first, mix_sources, schedule_sources
 from shelfcast.llm.queries import source_schedule
 from shelfcast.sources.tables import small_table
 from tests.llm.corpus import with_clashing_columns
@@ -59,9 +60,42 @@ def test_by_default_only_the_large_source_gives_way(spark):
     assert (counts["a"], counts["b"], counts["tiny"]) == (100, 99, 1) and 490 < counts["hot"] < 510
 
 
-def test_a_source_too_light_for_the_period_does_not_end_the_mixture(spark):
-    mixed = mix_sources(corpus(spark, {"a": 300, "tiny": 1}), {"a": 1, "tiny": 1e-6}, MixSettings(max_period=20))
-    assert mixed.count() == 301
+def test_a_tail_source_stays_whole_in_a_large_corpus(spark):
+    source = "CASE WHEN id < 5 THEN 'tail' WHEN id < 150000 THEN 'hot' ELSE concat('mid', id % 3) END AS source"
+    schedule = schedule_sources(spark.range(330_001).selectExpr("id AS doc_id", source))
+    assert rows(schedule.where("NOT selected").select("source").distinct()) == [("hot",)]
+    count, slots, last = schedule.where("selected").selectExpr("count(*)", "count(DISTINCT slot)", "max(slot)").head()
+    assert count == slots == last + 1
+
+
+@pytest.mark.parametrize("light", [1e-6, 1e-15])
+def test_a_very_light_source_keeps_its_weight_and_does_not_end_the_mixture(spark, light):
+    schedule = schedule_sources(corpus(spark, {"a": 300, "tiny": 1}), {"a": 1, "tiny": light}).collect()
+    assert sorted((row.slot, row.source) for row in schedule if row.selected) == [(slot, "a") for slot in range(300)]
+    (tiny,) = (row for row in schedule if row.source == "tiny")
+    assert tiny.weight / light == pytest.approx(1 / (1 + light)) and 300 <= tiny.slot < tiny.deadline
+
+
+def test_short_ranges_give_the_slots_of_one_pass(spark):
+    sizes = dict(zip("abcdefg", (701, 333, 97, 29, 3, 2, 1), strict=True))
+    schedule = schedule_sources(corpus(spark, sizes), sizes, MixSettings(range_blocks=1)).collect()
+    slots = [sorted(row.slot for row in schedule if row.source == source) for source in sizes]
+    assert slots == earliest_deadline_first(list(sizes.values()))
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 90)), min_size=1, max_size=9), st.integers(1, 30))
+def test_ranges_of_any_length_join_into_the_schedule_of_one_pass(sources, blocks):
+    period = _Period([share for share, _ in sources], [min(source) for source in sources])
+    joined, waiting = [], []
+    for start, stop in pairwise(period.bounds(blocks)):
+        joined += period.schedule(start, stop, waiting)
+        waiting = period.waiting_after(start, stop, waiting, period.left_over(start, stop))
+    assert joined == list(period.schedule(0, period.length)) and len(joined) == sum(period.turns)
+
+
+def test_very_many_sources_are_all_mixed(spark):
+    assert mix_sources(spark.range(100_001).selectExpr("id AS doc_id", "string(id) AS source")).count() == 100_001
 
 
 def test_the_mixture_is_the_selected_rows_in_slot_order_whatever_their_layout(spark):
@@ -79,8 +113,8 @@ def test_impossible_settings_are_refused(spark):
     table = corpus(spark, {"a": 1, "b": 1})
     with pytest.raises(ValueError, match="not negative"):
         schedule_sources(table, {"a": -1})
-    with pytest.raises(ValueError, match="more sources"):
-        schedule_sources(table, settings=MixSettings(max_period=1))
+    with pytest.raises(ValueError, match="64 bits"):
+        schedule_sources(table, {"a": 1, "b": 1e-30})
 
 
 def test_the_query_gives_every_document_a_slot_of_its_own(spark, sample_dir):
