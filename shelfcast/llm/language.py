@@ -1,11 +1,12 @@
 """Language identification with averaged subword embeddings and a linear softmax (Joulin et al. 2017).
 
 A text's subwords are the character n-grams of its lower-cased runs of letters, hashed into buckets.
-The model is fitted by stochastic gradient descent on a bounded sample. Predicting needs no shuffle.
+The model is fitted by stochastic gradient descent on excerpts of a bounded sample, and calibrated on whole
+held-out texts. Predicting needs no shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 
@@ -18,22 +19,26 @@ from shelfcast.llm.arrays import extend_hash, list_array, list_sums, mix, offset
 from shelfcast.llm.words import Words, text_slices
 from shelfcast.operators.lookup import join_lookup, unused_name
 from shelfcast.sources.scratch import materialize, scratch_scope
+from shelfcast.sources.tables import small_table
 
 UNDETERMINED = "und"
 
 _NO_SUBWORD = 0
-_EXCERPTS = 8
-_EXCERPT_SUBWORDS = 64
 _SAMPLE_SLICE_BYTES = 1 << 19
 _CALIBRATION_EVERY = 5
+# About one word and three. Such beginnings calibrate short texts even where the corpus has none.
+_SHORT_TEXT_SUBWORDS = (16, 64)
+_SAMPLE_ORDER = [("lang", "ascending"), ("draw", "ascending")]
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
     """The size of the model and of its training.
 
-    At most ``max_documents`` documents are learned from, shared equally among the languages. A prediction
-    is rejected if its calibrated probability is below ``min_probability``.
+    At most ``max_documents`` documents are learned from, shared equally among the languages. The descent
+    sees ``excerpts`` evenly spread runs of ``excerpt_subwords`` subwords of each; 64 are about three words.
+    Calibration and prediction read whole texts. A prediction is rejected if its calibrated probability is below
+    ``min_probability``.
     """
 
     buckets: int = 1 << 18
@@ -45,6 +50,8 @@ class LanguageSettings:
     learning_rate: float = 1.0
     min_probability: float = 0.65
     seed: int = 42
+    excerpts: int = 8
+    excerpt_subwords: int = 64
 
 
 @dataclass(frozen=True)
@@ -56,7 +63,7 @@ class Calibration:
     in none of the learned languages.
     """
 
-    sharpness: float = _EXCERPT_SUBWORDS**-0.5
+    sharpness: float = LanguageSettings.excerpt_subwords**-0.5
     noise: float = 0.0
     min_familiarity: float = 0.0
 
@@ -80,8 +87,8 @@ class LanguageModel:
     familiar: np.ndarray
     calibration: Calibration
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """``lang_pred``, ``score`` and ``rejected`` of each text."""
+    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each whole text: its number of subwords, the familiar share of them, and a row of their mean logits."""
         words = Words(texts)
         codes, vocabulary = words.encode()
         buckets, word_offsets = _subword_buckets(vocabulary, self.settings)
@@ -92,34 +99,44 @@ class LanguageModel:
 
         subwords = text_sums(buckets != _NO_SUBWORD)
         means = np.stack([text_sums(row[buckets]) for row in (self.familiar, *self.logits)]) / np.maximum(subwords, 1)
-        probabilities = self.calibration.probabilities(means[1:].T, subwords)
+        return subwords, means[0], means[1:].T
+
+    def predict(self, texts: pa.Array) -> pa.StructArray:
+        """``lang_pred``, ``score`` and ``rejected`` of each text."""
+        subwords, familiarity, logits = self.evidence(texts)
+        probabilities = self.calibration.probabilities(logits, subwords)
         best = np.where(subwords > 0, np.array(self.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
         score = probabilities.max(axis=1)
         rejected = (subwords == 0) | (score < self.settings.min_probability)
-        rejected |= means[0] < self.calibration.min_familiarity
+        rejected |= familiarity < self.calibration.min_familiarity
         score[best == UNDETERMINED] = 0.0
         return pa.StructArray.from_arrays([best, score, rejected], ["lang_pred", "score", "rejected"])
 
 
+@scratch_scope()
 def fit_language_model(documents: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a sample of documents, one in five of which serves for calibration.
 
     Rows without a language or without a letter teach nothing. If there are no others, the model calls every
     text ``und`` and rejects only those without a letter. The model does not depend on the order of the rows.
     """
-    sample = _sample_excerpts(documents, settings)
+    texts = _sample_texts(documents, settings)
+    sample = _sample_excerpts(texts, settings)
     if not len(sample):
         blank = np.zeros((1, settings.buckets), np.float32)
         return LanguageModel(settings, (UNDETERMINED,), blank, blank[0] > 0, Calibration())
     languages, firsts, labels = np.unique(sample["lang"].to_pylist(), return_index=True, return_inverse=True)
-    excerpts = sample["excerpts"].combine_chunks().flatten().to_numpy().reshape(len(sample), _EXCERPTS, -1)
+    excerpts = sample["excerpts"].combine_chunks().flatten().to_numpy().reshape(len(sample), settings.excerpts, -1)
     held_out = (np.arange(len(sample)) - firsts[labels] + 1) % _CALIBRATION_EVERY == 0
 
     logits = _descend(excerpts[~held_out], labels[~held_out], len(languages), settings)
     familiar = np.bincount(excerpts[~held_out].ravel(), minlength=settings.buckets) > 0
-    lengths = sample["subwords"].to_numpy()
-    calibration = _calibrate(logits, familiar, excerpts[held_out], lengths[held_out], labels[held_out])
-    return LanguageModel(settings, tuple(languages.tolist()), logits, familiar, calibration)
+    uncalibrated = Calibration(settings.excerpt_subwords**-0.5)
+    model = LanguageModel(settings, tuple(languages.tolist()), logits, familiar, uncalibrated)
+    if not held_out.any():
+        return model
+    whole = _whole_text_evidence(texts, sample.filter(held_out), model)
+    return replace(model, calibration=_calibrate(logits, excerpts[held_out], whole, labels[held_out]))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -167,9 +184,8 @@ def _subword_buckets(vocabulary: pa.BinaryArray, settings: LanguageSettings) ->
     return buckets, np.flatnonzero(characters.view("<u4") == ord(" "))
 
 
-@scratch_scope()
-def _sample_excerpts(documents: DataFrame, settings: LanguageSettings) -> pa.Table:
-    """At most ``max_documents`` rows of fixed size, sorted by language. Copies of a text count once."""
+def _sample_texts(documents: DataFrame, settings: LanguageSettings) -> DataFrame:
+    """A stored table of about ``max_documents`` texts, each with a random ``draw``. Copies of a text count once."""
     labelled = documents.select("lang", "text").dropna()
     sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("documents")))
     quota = settings.max_documents / max(sizes.count(), 1)
@@ -178,14 +194,33 @@ def _sample_excerpts(documents: DataFrame, settings: LanguageSettings) -> pa.Tab
         .withColumn("draw", F.xxhash64(F.lit(settings.seed), "text") / 2.0**64 + 0.5)
         .where(F.col("draw") * F.col("documents") <= quota)
     )
-    schema = "lang string, draw double, subwords bigint, excerpts array<int>"
-    excerpts = chosen.mapInArrow(partial(_cut_excerpts, settings), schema).distinct()
-    in_order = [("lang", "ascending"), ("draw", "ascending")]
-    return excerpts.orderBy("draw", "lang").limit(settings.max_documents).toArrow().sort_by(in_order)
+    return materialize(chosen.select("lang", "draw", "text").distinct())
+
+
+def _sample_excerpts(texts: DataFrame, settings: LanguageSettings) -> pa.Table:
+    """At most ``max_documents`` rows of fixed size, sorted by language."""
+    excerpts = texts.mapInArrow(partial(_cut_excerpts, settings), "lang string, draw double, excerpts array<int>")
+    return excerpts.orderBy("draw", "lang").limit(settings.max_documents).toArrow().sort_by(_SAMPLE_ORDER)
+
+
+def _whole_text_evidence(texts: DataFrame, held_out: pa.Table, model: LanguageModel) -> pa.Table:
+    """``LanguageModel.evidence`` for each row of ``held_out``, in that order. The texts stay on the executors."""
+
+    @F.arrow_udf("subwords double, familiarity double, logits array<double>")
+    def weigh(texts: pa.Array) -> pa.Array:
+        parts = (model.evidence(texts[rows]) for rows in text_slices(texts))
+        subwords, familiarity, logits = map(np.concatenate, zip(*parts, strict=True))
+        logits = list_array(logits.ravel(), np.arange(len(logits) + 1) * logits.shape[1])
+        return pa.StructArray.from_arrays([subwords, familiarity, logits], ["subwords", "familiarity", "logits"])
+
+    keys = set(zip(held_out["lang"].to_pylist(), held_out["draw"].to_pylist(), strict=True))
+    chosen = join_lookup(texts, small_table(texts.sparkSession, keys, "lang string, draw double"), ["lang", "draw"])
+    weighed = chosen.withColumn("evidence", weigh("text")).select("lang", "draw", "evidence.*")
+    return weighed.toArrow().sort_by(_SAMPLE_ORDER)
 
 
 def _cut_excerpts(settings: LanguageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Excerpts of about three words, spread evenly over each text; they make short texts as familiar as long ones."""
+    """Excerpts spread evenly over each text; they make short texts as familiar as long ones."""
     for batch in batches:
         for rows in text_slices(batch["text"], _SAMPLE_SLICE_BYTES):
             words = Words(batch["text"][rows])
@@ -197,15 +232,15 @@ def _cut_excerpts(settings: LanguageSettings, batches: Iterator[pa.RecordBatch])
             counts = list_sums(is_subword.sum(axis=1), offsets_of(widths)[words.offsets])
 
             sizes = counts[counts > 0]
-            places = (np.outer(sizes, np.arange(_EXCERPTS)) // _EXCERPTS)[:, :, None] + np.arange(_EXCERPT_SUBWORDS)
+            starts = np.outer(sizes, np.arange(settings.excerpts)) // settings.excerpts
+            places = starts[:, :, None] + np.arange(settings.excerpt_subwords)
             places = offsets_of(sizes)[:-1, None, None] + places % sizes[:, None, None]
             excerpts = in_order[is_subword][places.ravel()].astype(np.int32)
-            per_text = np.arange(len(sizes) + 1) * _EXCERPTS * _EXCERPT_SUBWORDS
+            per_text = np.arange(len(sizes) + 1) * settings.excerpts * settings.excerpt_subwords
             yield (
                 batch[rows]
                 .select(["lang", "draw"])
                 .filter(counts > 0)
-                .append_column("subwords", pa.array(sizes))
                 .append_column("excerpts", list_array(excerpts, per_text))
             )
 
@@ -218,27 +253,25 @@ def _descend(excerpts: np.ndarray, labels: np.ndarray, languages: int, settings:
     for step in range(settings.steps):
         rate = settings.learning_rate * (1 - step / settings.steps)
         batch = random.integers(len(labels), size=settings.batch_size)
-        subwords = excerpts[batch, random.integers(_EXCERPTS, size=settings.batch_size)]
+        subwords = excerpts[batch, random.integers(settings.excerpts, size=settings.batch_size)]
         hidden = embeddings[subwords].mean(axis=1)
         error = _softmax(hidden @ output)
         error[np.arange(len(batch)), labels[batch]] -= 1
-        np.subtract.at(embeddings, subwords, (rate / _EXCERPT_SUBWORDS * error @ output.T)[:, None])
+        np.subtract.at(embeddings, subwords, (rate / settings.excerpt_subwords * error @ output.T)[:, None])
         output -= rate / len(batch) * hidden.T @ error
     return np.ascontiguousarray((embeddings @ output).T)
 
 
-def _calibrate(
-    logits: np.ndarray, familiar: np.ndarray, excerpts: np.ndarray, lengths: np.ndarray, labels: np.ndarray
-) -> Calibration:
-    """The most likely calibration on a grid, given held-out text from one word upward."""
-    if not len(labels):
-        return Calibration()
-    subwords = excerpts.reshape(len(labels), -1)
-    sizes = [_EXCERPT_SUBWORDS // 4, _EXCERPT_SUBWORDS, subwords.shape[1]]
-    means = np.concatenate([np.stack([row[subwords[:, :size]].mean(axis=1) for row in logits], 1) for size in sizes])
-    counts = np.concatenate([np.minimum(lengths, size) for size in sizes])
-    truth = np.arange(len(means)), np.tile(labels, len(sizes))
-    min_familiarity = float(np.median(familiar[subwords].mean(axis=1))) / 2
+def _calibrate(logits: np.ndarray, excerpts: np.ndarray, whole: pa.Table, labels: np.ndarray) -> Calibration:
+    """The most likely calibration on a grid, given the ``whole`` held-out texts and their first few words."""
+    subwords, lengths = excerpts[:, 0], whole["subwords"].to_numpy()
+    sizes = [min(size, subwords.shape[1]) for size in _SHORT_TEXT_SUBWORDS]
+    short_means = [np.stack([row[subwords[:, :size]].mean(axis=1) for row in logits], 1) for size in sizes]
+    whole_means = whole["logits"].combine_chunks().flatten().to_numpy().reshape(len(labels), len(logits))
+    means = np.concatenate([*short_means, whole_means])
+    counts = np.concatenate([*(np.minimum(lengths, size) for size in sizes), lengths])
+    truth = np.arange(len(means)), np.tile(labels, len(sizes) + 1)
+    min_familiarity = float(np.median(whole["familiarity"])) / 2
     grid = product(np.geomspace(0.01, 1, 25).tolist(), np.geomspace(1e-4, 0.3, 8).tolist())
     return max(
         (Calibration(sharpness, noise, min_familiarity) for sharpness, noise in grid),

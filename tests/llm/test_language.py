@@ -47,6 +47,24 @@ def test_scores_of_single_words_are_about_as_high_as_their_accuracy(spark, model
     assert score == pytest.approx(accuracy, abs=0.08)
 
 
+def test_the_rejection_is_calibrated_on_all_of_a_long_text(spark):
+    def text(lang, seed):
+        # Made up for the test: known words lie just where the excerpts are, and random characters fill the rest.
+        characters = np.random.default_rng([seed, ord(lang[0])]).integers(0x4E00, 0x9FA5, (60, 5))
+        filler = " ".join("".join(map(chr, word)) for word in characters)
+        return f"{prose(lang, 8, ALPHABETS[lang])} {filler} " * 8
+
+    values = [(lang, text(lang, seed)) for lang in ALPHABETS for seed in range(20)]
+    corpus = small_table(spark, values, "lang string, text string")
+    judged = identify_languages(corpus, fit_language_model(corpus, SETTINGS))
+    assert judged.where("lang <> lang_pred OR rejected").count() == 0
+
+
+def test_the_size_of_the_training_excerpts_is_a_setting(training, model):
+    brief = fit_language_model(training, replace(SETTINGS, excerpts=2, excerpt_subwords=8))
+    assert 0 < brief.familiar.sum() < model.familiar.sum()
+
+
 def test_an_unknown_script_is_rejected_but_still_gets_a_learned_language(spark, model):
     (row,) = identify_languages(documents(spark, [(1, prose(1, 200, "абвгдежз"))]), model).collect()
     assert row.rejected and row.lang_pred in ALPHABETS
