@@ -66,10 +66,14 @@ class BoostedTrees:
         return 1 / (1 + F.exp(-2 * F.aggregate(leaves, F.lit(0.0), lambda margin, leaf: margin + value[leaf])))
 
 
-def fit_trees(examples: DataFrame, settings: TreeSettings) -> BoostedTrees:
-    """Fit ``features``, an array of doubles, to the boolean ``label``. The order of the rows does not matter."""
-    sample = examples.select("features", F.col("label").cast("double"))
-    sample = sample.orderBy(F.xxhash64(F.lit(settings.seed), "features"), "label").limit(settings.max_examples)
+def fit_trees(examples: DataFrame, settings: TreeSettings, drawn_by: str = "features") -> BoostedTrees:
+    """Fit ``features``, an array of doubles, to the boolean ``label``. The order of the rows does not matter.
+
+    Rows that agree in the column ``drawn_by`` enter or miss the sample together. Where many rows have equal
+    features, name a column that tells them apart.
+    """
+    sample = examples.orderBy(F.xxhash64(F.lit(settings.seed), drawn_by), "label").limit(settings.max_examples)
+    sample = sample.select("features", F.col("label").cast("double"))
     sample = pin_partitions(sample.withColumn("features", array_to_vector("features")))
     if sample.isEmpty():
         return BoostedTrees()

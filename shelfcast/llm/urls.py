@@ -65,8 +65,9 @@ def fit_url_model(labelled: DataFrame, settings: TreeSettings = TreeSettings(),
         history = materialize(_suffix_rates(labelled.where(fold.isin(*_HISTORY_FOLDS))).where(~is_hidden))
         examples = _with_features(labelled.where(~fold.isin(*_HISTORY_FOLDS)), history)
         held_out = fold.isin(*_CALIBRATION_FOLDS).alias("held_out")
-        examples = materialize(examples.select("features", F.col("blocked").alias("label"), held_out))
-        trees = fit_trees(examples.where(~F.col("held_out")), settings)
+        url_hash = F.xxhash64("url").alias("url_hash")
+        examples = materialize(examples.select("features", F.col("blocked").alias("label"), held_out, url_hash))
+        trees = fit_trees(examples.where(~F.col("held_out")), settings, drawn_by="url_hash")
         scores = {"kind": F.lit("url"), "probability": let(F.col("features"), trees.probability)}
         thresholds = calibrate_thresholds(examples.where("held_out").withColumns(scores), miss_cost)
     return UrlModel(trees, thresholds.get("url", 0.5), suffix_rates)

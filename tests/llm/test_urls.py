@@ -1,6 +1,7 @@
 """URL rules, and boosted trees judged on sites that they have not seen."""
 
 import random
+from itertools import permutations
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -71,6 +72,16 @@ def test_the_longest_fitting_rule_decides(spark, model):
         assert row.verdict == URL_RULES[row.rule] if row.rule else row.verdict in ("allow", "block")
 
 
+def test_urls_with_equal_features_do_not_crowd_others_out_of_the_sample(spark):
+    # Made-up URLs. The paths are anagrams, so each host has far more URLs with equal features than the sample holds.
+    hosts = {"news.example.org": False, "wiki.example.com": False, "win-big-24.example.net": True}
+    paths = ["".join(digits) for digits in permutations("123456")]
+    values = [(f"https://{host}/en/{path}", blocked) for host, blocked in hosts.items() for path in paths]
+    labelled = small_table(spark, values, "url string, blocked boolean")
+    judged = judge_urls(labelled, fit_url_model(labelled, TreeSettings(trees=4, depth=3, max_examples=100)), {})
+    assert set(rows(judged, "blocked", "verdict")) == {(False, "allow"), (True, "block")}
+
+
 def test_a_malformed_rule_is_refused(spark, model):
     with pytest.raises(ValueError, match="host with a path"):
         judge_urls(crawl(spark, []), model, {"org": "allow"})
