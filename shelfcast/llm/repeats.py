@@ -133,7 +133,8 @@ def _deal_tags(depth: int, route: Route, batches: Iterator[pa.RecordBatch]) -> I
         # Two copies prove that a path is shared. Further ones go to any bucket with the tag 0, which always passes.
         _, order = sort_with_order(hashes >> 32)
         in_order = hashes[order]
-        surplus = order[2:][in_order[2:] == in_order[:-2]]
+        # Only the high bits are sorted, so another path can lie between two copies.
+        surplus = order[2:][(in_order[2:] == in_order[1:-1]) & (in_order[2:] == in_order[:-2])]
         hashes[surplus] = places.select(surplus).hashes() << 32
         yield route.pack(hashes, hashes.astype(np.uint32), *places)
 

@@ -2,9 +2,13 @@
 
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfcast.llm.repeats import RepeatSettings, remove_repeats
+from shelfcast.llm.repeats import RepeatSettings, _fingerprints, remove_repeats
+from shelfcast.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 from tests.support import rows
 
@@ -71,3 +75,12 @@ def test_a_text_does_not_inherit_the_cuts_of_another_with_the_same_id_and_short_
     table = documents(spark, [(1, copied), (2, copied), (2, unique), (3, copied)])
     cut = rows(remove_repeats(table.withColumn("doc_id", table["doc_id"].cast("int"))), "doc_id", "text", "kept_text")
     assert set(cut) == {(1, copied, copied), (2, copied, ""), (2, unique, unique), (3, copied, "")}
+
+
+def test_two_copies_are_found_around_a_passage_that_shares_half_their_fingerprint(spark):
+    words = [f"w{number}" for number in range(400_000)]
+    high_bits = _fingerprints(sliding_window_view(Words(pa.array([" ".join(words)])).hashes(), 13)) >> 32
+    values, counts = np.unique(high_bits, return_counts=True)
+    copied, other = (" ".join(words[at : at + 13]) for at in np.flatnonzero(high_bits == values[counts == 2][0]))
+    cleaned = remove_repeats(documents(spark, [(1, copied), (2, other), (3, copied)]).coalesce(1))
+    assert rows(cleaned, "doc_id", "kept_text") == [(1, copied), (2, other), (3, "")]
