@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,9 +12,6 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
 
-_MIN_TRAINING_ROWS_PER_TASK = 20_000
-_MAX_TRAINING_ROWS_PER_TASK = 2_000_000
-
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit the jobs from several threads and return their results in order.
@@ -31,8 +27,3 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks after a shuffle. Naming it in ``repartition`` keeps Spark from merging small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def training_tasks(wanted: int, rows: int) -> int:
-    """The wanted number, but fewer if tasks would have too little to do and more if their rows would not fit."""
-    return max(min(wanted, ceil(rows / _MIN_TRAINING_ROWS_PER_TASK)), ceil(rows / _MAX_TRAINING_ROWS_PER_TASK))

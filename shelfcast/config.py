@@ -61,7 +61,7 @@ class BoosterSettings:
     ``learning_rate`` is Spark's step size. Spark fits every tree but the first to twice the residual and does not
     shrink the first, so 0.05 here moves predictions as 0.1 does in most single-machine boosters.
 
-    The rows are dealt to ``tasks`` tasks, or fewer if there are few rows and more if they would not fit. The
+    The rows are dealt to ``tasks`` tasks, however many rows there are; raise it for a large table. The
     seeded samples follow that number, so it is a setting and does not depend on the cluster.
     """
 

@@ -10,7 +10,6 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import training_tasks
 from shelfcast.config import BoosterSettings
 from shelfcast.operators.cleaning import drop_incomplete, require_columns
 from shelfcast.schema import ACTUAL, KEY, PREDICTION, TARGET
@@ -108,7 +107,7 @@ def fit_model(rows: DataFrame, features: Sequence[str], settings: BoosterSetting
     )
     # Samples are drawn by position, so a row's place must follow from its values and not from the input's layout.
     place = F.xxhash64(*(name for name in KEY if name in rows.columns), *features, target)
-    dealt = drop_incomplete(rows, [target]).repartition(training_tasks(settings.tasks, count), place)
+    dealt = drop_incomplete(rows, [target]).repartition(settings.tasks, place)
     # Boosting also pairs rows with their residuals by position, which must survive the loss of an executor.
     examples = pin_partitions(_examples(dealt.sortWithinPartitions(place), features, target))
     return DemandModel(booster.fit(examples), tuple(features), _weather_codes(rows))

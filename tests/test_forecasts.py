@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models import sequence
 from shelfcast.models.forecasting import frozen_forecast, future_features, moving_average_forecast, recursive_forecast
 from shelfcast.models.lstm import Lstm
 from shelfcast.models.sequence import SequenceModel, SequenceSettings, current_windows, sequence_windows
@@ -148,6 +149,15 @@ def test_the_sequence_model_beats_the_series_mean_on_unseen_days(spark, seasonal
     assert model_error < 0.8 * baseline_error
 
 
+def test_few_windows_train_the_configured_number_of_replicas(spark, monkeypatch):
+    dealt, pin = [], sequence.pin_partitions
+    monkeypatch.setattr(sequence, "pin_partitions", lambda examples: dealt.append(examples) or pin(examples))
+    settings = SequenceSettings(history_days=5, epochs=1, replicas=3)
+    history = facts(spark, [record(when, when) for when in range(1, 40)])
+    sequence.fit_sequence_model(sequence_windows(daily_units(history), settings), settings)
+    assert [examples.rdd.getNumPartitions() for examples in dealt] == [3]
+
+
 def test_a_loaded_sequence_model_repeats_the_stored_forecast(spark, awkward_dir, tmp_path):
     history, settings = read_table(spark, awkward_dir, "daily_facts"), SequenceSettings(history_days=5, epochs=1)
     stored = store_sequence_forecast(history, str(tmp_path), date(2030, 1, 1), settings)

@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast import concurrency
 from shelfcast.config import COMPACT_BOOSTER, TRAINING_FEATURES, SplitDates
 from shelfcast.models import boosting, experiments
 from shelfcast.models.boosting import DemandModel, fit_model
@@ -135,13 +134,19 @@ def test_a_model_needs_rows(features):
 
 
 def test_a_sampled_fit_does_not_depend_on_the_layout_of_its_rows(spark, features, monkeypatch):
-    monkeypatch.setattr(concurrency, "_MIN_TRAINING_ROWS_PER_TASK", 100)
     first = fit_model(features, TRAINING_FEATURES, SAMPLED.booster)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
     second = fit_model(features.repartition(7).sortWithinPartitions(TARGET), TRAINING_FEATURES, SAMPLED.booster)
     assert_same_rows(first.predict(features), second.predict(features))
 
 
+def test_few_rows_are_dealt_to_the_configured_number_of_tasks(features, monkeypatch):
+    dealt, pin = [], boosting.pin_partitions
+    monkeypatch.setattr(boosting, "pin_partitions", lambda examples: dealt.append(examples) or pin(examples))
+    fit_model(features, TRAINING_FEATURES, replace(SMALL_BOOSTER, tasks=3))
+    assert [examples.rdd.getNumPartitions() for examples in dealt] == [3]
+
+
 def test_training_writes_the_error_after_each_tree(spark, trained, folder):
     curve = read_csv(spark, f"{folder}/errors_by_tree", infer=True).collect()
     assert [point.tree_count for point in curve] == [1, 2, 3] and curve[-1].rmse == trained.metrics["rmse"]
