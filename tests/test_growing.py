@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from shelfcast.config import BoosterSettings
@@ -46,3 +47,16 @@ def test_a_single_row_is_predicted_and_an_endless_target_refused(sales):
     assert rows(fit_model(single, FEATURES, SETTINGS, "units").predict(single, "guess"), "guess") == [(7.0,)]
     with pytest.raises(ValueError, match="not finite"):
         fit_model(single.withColumn("units", F.lit(float("inf"))), FEATURES, SETTINGS, "units")
+
+
+def test_below_the_root_only_one_of_two_siblings_is_summed(sales, monkeypatch):
+    nodes, reduce = [], RDD.reduce
+
+    def counting(parts, add):
+        sums = reduce(parts, add)
+        nodes.append(len(sums))
+        return sums
+
+    monkeypatch.setattr(RDD, "reduce", counting)
+    model = fit_model(sales, FEATURES, replace(SETTINGS, trees=1), "units")
+    assert (nodes, model.trees.totalNumNodes) == ([1, 1, 2], 15)
