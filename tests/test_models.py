@@ -1,6 +1,7 @@
 """Models are evaluated on held-out days against a constant baseline, and their rows against SQL."""
 
 import json
+import threading
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import date
@@ -327,3 +328,11 @@ def test_intervals_can_be_calibrated_when_the_last_day_holds_most_rows(features)
     train = split_by_date(features, SplitDates())[0].withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
     model = fit_intervals(train, SMALL_CONFIG.training)
     assert model.below < model.above
+
+
+def test_large_candidates_are_fitted_one_after_another(features, trained, monkeypatch):
+    threads = set()
+    monkeypatch.setattr(boosting, "_MAX_ROWS_AT_ONCE", 1)
+    monkeypatch.setattr(experiments, "fit_model", lambda *_: threads.add(threading.get_ident()) or trained.model)
+    assert len(experiments.tune(features, SMALL_CONFIG.training, (2, 3), (0.1,))) == 2
+    assert len(threads) == 1
