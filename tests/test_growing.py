@@ -60,3 +60,15 @@ def test_below_the_root_only_one_of_two_siblings_is_summed(sales, monkeypatch):
     monkeypatch.setattr(RDD, "reduce", counting)
     model = fit_model(sales, FEATURES, replace(SETTINGS, trees=1), "units")
     assert (nodes, model.trees.totalNumNodes) == ([1, 1, 2], 15)
+
+
+def test_more_rows_get_more_tasks_and_the_same_sampled_model(sales, monkeypatch):
+    settings = replace(SETTINGS, trees=2, row_share=0.9, feature_share=0.6)
+    dealt, pin = [], boosting.pin_partitions
+    monkeypatch.setattr(boosting, "pin_partitions", lambda examples: dealt.append(examples) or pin(examples))
+    few = fit_model(sales, FEATURES, settings, "units")
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 5_000)
+    monkeypatch.setattr(boosting, "_MAX_ROWS_PER_TASK", 5_000)
+    many = fit_model(sales, FEATURES, settings, "units")
+    assert [examples.rdd.getNumPartitions() for examples in dealt] == [2, 6]
+    assert rows(few.predict(sales)) == rows(many.predict(sales))
