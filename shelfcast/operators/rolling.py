@@ -22,11 +22,19 @@ STORED_SCHEMA = StructType(
 )
 
 _RECORD = (*KEY, "units_sold", "origin", *STAMP)
+# One date for each of these is broadcast, which takes at most 16 MB however many series there are.
+_SERIES_BUCKETS = 1 << 19
 
 
 def initial_rows(facts: DataFrame) -> DataFrame:
-    """The rolling features of the distinct records that have a complete key."""
-    records = drop_incomplete(facts, KEY)
+    """The rolling features of the distinct records that have a complete key.
+
+    The other columns only tell apart records with the same key and units, so a 64-bit hash travels in their place.
+    """
+    others = [facts[name] for name in facts.columns if name not in (*KEY, "units_sold")]
+    # Spark's hash skips nulls, so it must be told which of the values are there.
+    rest = F.xxhash64(F.lit(0), *others, *(value.isNull() for value in others))
+    records = drop_incomplete(facts, KEY).select(*KEY, "units_sold", rest.alias("_rest"))
     rows = over_series(records, ["date", "units_sold"], _columns, before=len(LAGS), after=1, distinct=True)
     return as_history(rows).withColumn(ROLLING_MEAN, mean_of_lags()).select(*STORED_SCHEMA.names)
 
@@ -35,8 +43,12 @@ def stale_rows(stored: DataFrame, winners: DataFrame) -> tuple[DataFrame, HotSer
     """Each reported series from the row before its earliest report on, as a stored table, and the hot series."""
     hot, next_date = find_hot_series(stored), F.col("next_date")
     first_changes = winners.groupBy(*SERIES).agg(F.min("date").alias("_first_change"))
-    reported = salted_join(stored, first_changes, SERIES, hot=hot)
-    return materialize(reported.where(next_date.isNull() | (next_date >= F.col("_first_change")))), hot
+    # Most rows lie before every change in their bucket of series, and are left out before the shuffle.
+    bucket = F.pmod(F.xxhash64(*SERIES), F.lit(_SERIES_BUCKETS))
+    bounds = winners.groupBy(bucket.alias("_bucket")).agg(F.min("date").alias("_first_change"))
+    is_stale = next_date.isNull() | (next_date >= F.col("_first_change"))
+    candidates = stored.join(F.broadcast(bounds), (bucket == F.col("_bucket")) & is_stale, "left_semi")
+    return materialize(salted_join(candidates, first_changes, SERIES, hot=hot).where(is_stale)), hot
 
 
 def recomputed_rows(stale: DataFrame, winners: DataFrame, hot: HotSeries) -> DataFrame:
