@@ -3,14 +3,19 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
+TASK_BYTES_SETTING = "spark.shelfcast.storedBytesPerTask"
+
+_DEFAULT_TASK_BYTES = 8 << 20
+_UNKNOWN_SIZE = 1 << 62
 
 
 def run_together(
@@ -29,3 +34,20 @@ def run_together(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks after a shuffle. Naming it in ``repartition`` keeps Spark from merging small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows come from, as the planner knows it."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks leave each at most ``spark.shelfcast.storedBytesPerTask`` (8 MiB) of the rows' stored tables.
+
+    Rows take tens of times more room in a sort or a hash table than in Parquet. If one task is not enough, there
+    are at least as many as cores. Tables of unknown size count as small, and so are left to Spark's own plan.
+    """
+    spark, size = rows.sparkSession, stored_bytes(rows)
+    tasks = ceil(size / int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES))))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 and size < _UNKNOWN_SIZE else 1

@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import tasks_for
 from shelfcast.functions.calendar import week_start
 from shelfcast.functions.lags import MeanFrame, mean_of_lags, rolling_mean, unit_lags
 from shelfcast.operators.cleaning import drop_incomplete
 from shelfcast.operators.features import history_columns, record_order
 from shelfcast.operators.ordering import top_per_group, with_position
+from shelfcast.operators.skew import salted_join
 from shelfcast.schema import FACT_COLUMNS, KEY, LAGS, ROLLING_MEAN, SERIES, TARGET
+from shelfcast.sources.scratch import materialize
 
 SEGMENTS = ("low", "medium", "high")
 UNRATED = "unrated"
@@ -32,7 +35,12 @@ def daily_units(facts: DataFrame) -> DataFrame:
 
 def last_records(facts: DataFrame) -> DataFrame:
     """Each series' most recent record. All values come from that one row."""
-    return last_of(facts, SERIES)
+    records = drop_incomplete(facts.select(*FACT_COLUMNS), KEY)
+    if tasks_for(records) > 1:
+        # Picking a row sorts all candidates, so only those of a series' last day are let in.
+        last_days = materialize(records.groupBy(*SERIES).agg(F.max("date").alias("date")))
+        records = salted_join(records, last_days, KEY, "left_semi")
+    return last_of(records, SERIES)
 
 
 def last_of(facts: DataFrame, groups: Sequence[str]) -> DataFrame:

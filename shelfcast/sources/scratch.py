@@ -14,7 +14,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.concurrency import shuffle_partitions
+from shelfcast.concurrency import shuffle_partitions, stored_bytes
 from shelfcast.sources import filesystem
 
 _SUMMARISED_BYTES_PER_TASK = 2 << 20
@@ -60,9 +60,7 @@ def materialize_summary(rows: DataFrame) -> DataFrame:
 
     A small aggregate then makes few files, even if there are thousands of shuffle partitions that Spark may not merge.
     """
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    tasks = min(size // _SUMMARISED_BYTES_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
+    tasks = min(stored_bytes(rows) // _SUMMARISED_BYTES_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
     return materialize(rows.coalesce(tasks))
 
 
