@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField
 from shelfcast.config import ISO_DATE
 from shelfcast.functions.csv import parse_date
 from shelfcast.functions.names import clean_name
+from shelfcast.operators.skew import fold_by_series
 from shelfcast.schema import ESSENTIAL_COLUMNS
 
 logger = logging.getLogger(__name__)
@@ -73,7 +74,7 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def essential_rows(facts: DataFrame) -> DataFrame:
     """The distinct rows that have a key, units sold and both prices."""
-    return drop_incomplete(facts, ESSENTIAL_COLUMNS).distinct()
+    return fold_by_series(drop_incomplete(facts, ESSENTIAL_COLUMNS), lambda rows: rows.distinct())
 
 
 def in_date_range(rows: DataFrame, start: date, end: date) -> DataFrame:

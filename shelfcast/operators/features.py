@@ -19,7 +19,7 @@ from shelfcast.functions.pricing import price_gap, promo_from_number, promo_from
 from shelfcast.operators.cleaning import drop_incomplete, require_columns
 from shelfcast.operators.encoding import ordinal_codes, with_codes
 from shelfcast.operators.ordering import top_per_group
-from shelfcast.operators.skew import find_hot_series, over_series, without_hot_copies
+from shelfcast.operators.skew import find_hot_series, fold_by_series, over_series, without_hot_copies
 from shelfcast.schema import ESSENTIAL_COLUMNS, FACT_COLUMNS, FEATURE_COLUMNS, KEY, LAGS, ROLLING_MEAN, SERIES, TARGET
 
 
@@ -110,14 +110,15 @@ def latest_with_lags(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def latest_features(facts: DataFrame, weather: DataFrame) -> DataFrame:
     """The standard features of each series' last dated record, which has no target yet.
 
-    Every task keeps only its latest few different records of a series, so the history is not shuffled.
+    Only the latest few different records of a series are kept, those of a hot series before any shuffle.
     """
     require_columns(facts, FACT_COLUMNS, "The daily table")
     order = record_order(facts)
     # All copies of a record share its rank, so a mass of them has to go first.
     records = without_hot_copies(drop_incomplete(facts, SERIES))
     rank = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(*map(F.desc, order)))
-    recent = records.withColumn("_rank", rank).where(F.col("_rank") <= len(LAGS) + 1).drop("_rank").distinct()
+    recent = fold_by_series(records, lambda rows: rows.withColumn("_rank", rank).where(F.col("_rank") <= len(LAGS) + 1))
+    recent = recent.drop("_rank").distinct()
     return with_row_features(drop_incomplete(latest_with_lags(recent, order), ["date"]), weather)
 
 

@@ -12,7 +12,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import shuffle_partitions
+from shelfcast.concurrency import shuffle_partitions, tasks_for
 from shelfcast.operators.ordering import Order, with_position
 from shelfcast.schema import SERIES
 
@@ -55,6 +55,21 @@ def without_hot_copies(rows: DataFrame) -> DataFrame:
     return rows.where(~_is_among(hot)).unionByName(rows.where(_is_among(hot)).distinct())
 
 
+def fold_by_series(rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that merges or drops rows within a series, in tasks whose size does not grow with the table.
+
+    Spark would run such a step before its shuffle too, holding a whole file split in memory although most rows have
+    nothing to merge with. In a large table only hot series get that first pass.
+    """
+    tasks = tasks_for(rows)
+    if tasks == 1:
+        return fold(rows)
+    if hot := find_hot_series(rows):
+        ordinary = rows.where(~_is_among(hot)).repartition(tasks, *SERIES)
+        return fold(ordinary).unionByName(fold(rows.where(_is_among(hot))))
+    return fold(rows.repartition(tasks, *SERIES))
+
+
 def over_series(
     rows: DataFrame,
     order: Order,

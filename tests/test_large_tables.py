@@ -32,3 +32,9 @@ def test_only_the_last_days_are_sorted_for_the_last_state(spark, large_dir):
     state = features.last_known_state(spark, large_dir)
     assert "LeftSemi" in plan(state)
     assert_same_rows(state, run_sql(features.LAST_KNOWN_STATE_SQL, large_dir))
+
+
+def test_repeats_are_dropped_in_tasks_of_a_bounded_size(spark, large_dir):
+    cleaned = essential_rows(read_table(spark, large_dir, "daily_facts"))
+    assert_dealt_by_size(cleaned)
+    assert_same_rows(cleaned, run_sql(features.CLEAN_ESSENTIAL_ROWS_SQL, large_dir))
