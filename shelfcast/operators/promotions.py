@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.pricing import promo_from_text
 from shelfcast.operators.lookup import join_lookup
-from shelfcast.operators.series import by_date, last_of
-from shelfcast.schema import KEY
+from shelfcast.operators.series import last_of
+from shelfcast.operators.skew import fold_by_series
+from shelfcast.schema import KEY, SERIES
 from shelfcast.sources.scratch import materialize, stores_only_result
 
 
@@ -21,12 +22,13 @@ def promotion_and_price_features(facts: DataFrame) -> DataFrame:
     - ``chain_mean_price``, the product's mean price over all stores that day
     """
     flag = promo_from_text(F.col("holiday_promotion")).alias("promo_flag")
-    days = materialize(last_of(facts, KEY).select(*KEY, flag, "price", "competitor_pricing"))
-    stores = materialize(days.groupBy("date", "store_id").agg(F.avg("promo_flag").alias("store_promo_share")))
-    products = materialize(days.groupBy("date", "product_id").agg(F.avg("price").alias("chain_mean_price")))
+    days = fold_by_series(facts, lambda rows: last_of(rows, KEY))
+    # A sort compares whole rows wherever its first key ties, so both windows lead with a hash of their group.
+    days = days.select(*KEY, flag, "price", "competitor_pricing", F.xxhash64(*SERIES).alias("_series"))
+    series = Window.partitionBy("_series", *SERIES).orderBy("date")
 
     def latest(value: Column, last_row: int = -1) -> Column:
-        return F.last(value, ignorenulls=True).over(by_date().rowsBetween(Window.unboundedPreceding, last_row))
+        return F.last(value, ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, last_row))
 
     day, is_flagged = F.col("date"), F.col("promo_flag") == 1
     run_start = latest(F.when(is_flagged & ~F.col("days_since_promo").eqNullSafe(1), day), last_row=0)
@@ -37,8 +39,13 @@ def promotion_and_price_features(facts: DataFrame) -> DataFrame:
         "days_since_promo",
         (F.col("price") - latest(F.col("price"))).alias("price_change"),
         (F.col("competitor_pricing") - latest(F.col("competitor_pricing"))).alias("competitor_change"),
+        "price",
     )
-    with_store = join_lookup(timed, stores, ["date", "store_id"], spread="product_id")
-    with_both = join_lookup(with_store, products, ["date", "product_id"], spread="store_id")
-    *timing, price_change, competitor_change = timed.columns
+    timed = materialize(timed)
+    stores = materialize(timed.groupBy("date", "store_id").agg(F.avg("promo_flag").alias("store_promo_share")))
+    # By now a product's day has at most one row per store.
+    product_day = Window.partitionBy(F.xxhash64("date", "product_id"), "date", "product_id")
+    priced = timed.repartition("date", "product_id").withColumn("chain_mean_price", F.avg("price").over(product_day))
+    with_both = join_lookup(priced, stores, ["date", "store_id"], spread="product_id")
+    *timing, price_change, competitor_change, _ = timed.columns
     return with_both.select(*timing, "store_promo_share", price_change, competitor_change, "chain_mean_price")

@@ -38,3 +38,16 @@ def test_repeats_are_dropped_in_tasks_of_a_bounded_size(spark, large_dir):
     cleaned = essential_rows(read_table(spark, large_dir, "daily_facts"))
     assert_dealt_by_size(cleaned)
     assert_same_rows(cleaned, run_sql(features.CLEAN_ESSENTIAL_ROWS_SQL, large_dir))
+
+
+def test_the_chains_prices_need_no_lookup(spark, large_dir, monkeypatch):
+    looked_up = []
+
+    def recording(rows, table, keys, **options):
+        looked_up.append(keys)
+        return join_lookup(rows, table, keys, **options)
+
+    monkeypatch.setattr(promotions, "join_lookup", recording)
+    result = features.promo_price_features(spark, large_dir)
+    assert looked_up == [["date", "store_id"]]
+    assert_same_rows(result, run_sql(features.PROMO_PRICE_FEATURES_SQL, large_dir))
