@@ -1,7 +1,7 @@
 """Series with one value per day, and what is derived from them.
 
-``daily_units`` folds repeated keys before any shuffle. After it a series has at most one row per
-calendar day, however skewed the input, so a plain window over a series is bounded.
+``daily_units`` folds repeated keys, those of hot series before any shuffle. After it a series has at most one row
+per calendar day, however skewed the input, so a plain window over a series is bounded.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from shelfcast.functions.lags import MeanFrame, mean_of_lags, rolling_mean, unit
 from shelfcast.operators.cleaning import drop_incomplete
 from shelfcast.operators.features import history_columns, record_order
 from shelfcast.operators.ordering import top_per_group, with_position
-from shelfcast.operators.skew import salted_join
+from shelfcast.operators.skew import fold_by_series, salted_join
 from shelfcast.schema import FACT_COLUMNS, KEY, LAGS, ROLLING_MEAN, SERIES, TARGET
 from shelfcast.sources.scratch import materialize
 
@@ -30,7 +30,8 @@ def by_date() -> WindowSpec:
 
 def daily_units(facts: DataFrame) -> DataFrame:
     """One row per complete key with the largest ``units_sold`` that was recorded for it."""
-    return drop_incomplete(facts, [*KEY, "units_sold"]).groupBy(*KEY).agg(F.max("units_sold").alias("units_sold"))
+    sales = drop_incomplete(facts, [*KEY, "units_sold"])
+    return fold_by_series(sales, lambda rows: rows.groupBy(*KEY).agg(F.max("units_sold").alias("units_sold")))
 
 
 def last_records(facts: DataFrame) -> DataFrame:

@@ -51,3 +51,9 @@ def test_the_chains_prices_need_no_lookup(spark, large_dir, monkeypatch):
     result = features.promo_price_features(spark, large_dir)
     assert looked_up == [["date", "store_id"]]
     assert_same_rows(result, run_sql(features.PROMO_PRICE_FEATURES_SQL, large_dir))
+
+
+def test_daily_units_are_folded_in_tasks_of_a_bounded_size(spark, large_dir):
+    forecast = forecasts.moving_average_forecast(spark, large_dir)
+    assert_dealt_by_size(forecast)
+    assert_same_rows(forecast, run_sql(forecasts.MOVING_AVERAGE_FORECAST_SQL, large_dir))
