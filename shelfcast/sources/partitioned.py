@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from shelfcast.operators.lookup import join_lookup
+from shelfcast.operators.lookup import fits_broadcast, join_lookup
+from shelfcast.operators.skew import salted_join
 from shelfcast.schema import SERIES
 from shelfcast.sources import filesystem
 from shelfcast.sources.tables import small_table
@@ -108,9 +109,17 @@ class Snapshot:
 
     def overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         """The newer rows, and the older ones that have other keys."""
-        hidden = newer.select(*self.keys, F.lit(True).alias("_hidden")).distinct()
-        marked = join_lookup(older, hidden, self.keys, "left", spread="_row")
-        return marked.where(F.col("_hidden").isNull()).drop("_hidden").union(newer)
+        hidden = newer.select(*self.keys)
+        if not set(SERIES) <= set(self.keys) or fits_broadcast(hidden):
+            return self._without(older, hidden).union(newer)
+        # Complete keys take one plain join, which spreads only hot series. Just the others need null to equal null.
+        is_complete = ~F.array_contains(F.array(*map(F.isnull, self.keys)), True)
+        kept = salted_join(older.where(is_complete), hidden.where(is_complete).distinct(), self.keys, "left_anti")
+        return self._without(older.where(~is_complete), hidden.where(~is_complete)).unionByName(kept).union(newer)
+
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        marked = join_lookup(rows, keys.distinct().withColumn("_hidden", F.lit(True)), self.keys, "left", spread="_row")
+        return marked.where(F.col("_hidden").isNull()).drop("_hidden")
 
 
 @dataclass(frozen=True, eq=False)

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.operators.lookup import join_lookup
 from shelfcast.plans.updates import DailyTable, RollingFeatureTable
 from shelfcast.queries.feed import REFRESH_FEATURE_TABLE_SQL, UPSERT_DAILY_FACTS_SQL
 from shelfcast.schema import FEED_SCHEMA, KEY, RAW_SCHEMA
@@ -110,3 +111,20 @@ def test_a_table_cannot_be_opened_with_another_grain(spark, tmp_path):
     created(DailyTable, spark, tmp_path)
     with pytest.raises(ValueError, match="partitioned by month_of, not week_of"):
         DailyTable(spark, str(tmp_path), "week")
+
+
+def test_many_changes_hide_their_keys_and_only_incomplete_ones_are_spread(spark, tmp_path, as_if_large, monkeypatch):
+    spread = []
+
+    def recording(stored, *arguments, **options):
+        spread.append(stored.count())
+        return join_lookup(stored, *arguments, **options)
+
+    table = PartitionedTable(spark, str(tmp_path), RAW_SCHEMA, by_period("month"), KEY)
+    kept = [*(record(when, when) for when in range(2, 30)), record(2, 2, None)]
+    changes = [record(1, 100), record(1, 200, None)]
+    table.create(facts(spark, [*kept, record(1, 1), record(1, 2), record(1, 3, None)]))
+    table.replace(facts(spark, changes))
+    monkeypatch.setattr("shelfcast.sources.partitioned.join_lookup", recording)
+    assert_same_rows(table.read(), facts(spark, kept + changes))
+    assert spread == [2]
