@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import ForecastConfig, ForecastLimits
 from shelfcast.operators.cleaning import drop_incomplete, on_date, require_columns
 from shelfcast.operators.series import by_date
+from shelfcast.operators.skew import fold_by_series
 from shelfcast.schema import KEY, PREDICTION, SERIES
 
 
@@ -46,7 +47,8 @@ def series_completeness(facts: DataFrame) -> DataFrame:
 
 def missing_day_runs(facts: DataFrame) -> DataFrame:
     """Each unbroken run of absent days between two present days of a series."""
-    days = drop_incomplete(facts, KEY).select(*KEY).distinct().withColumn("previous", F.lag("date").over(by_date()))
+    days = fold_by_series(drop_incomplete(facts, KEY).select(*KEY), lambda rows: rows.distinct())
+    days = days.withColumn("previous", F.lag("date").over(by_date()))
     return days.select(
         *SERIES,
         F.date_add("previous", 1).alias("gap_start"),

@@ -57,3 +57,9 @@ def test_daily_units_are_folded_in_tasks_of_a_bounded_size(spark, large_dir):
     forecast = forecasts.moving_average_forecast(spark, large_dir)
     assert_dealt_by_size(forecast)
     assert_same_rows(forecast, run_sql(forecasts.MOVING_AVERAGE_FORECAST_SQL, large_dir))
+
+
+def test_gaps_are_found_in_tasks_of_a_bounded_size(spark, large_dir):
+    gaps = quality.missing_day_runs(spark, large_dir)
+    assert_dealt_by_size(gaps)
+    assert_same_rows(gaps, run_sql(quality.MISSING_DAY_RUNS_SQL, large_dir))
