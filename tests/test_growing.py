@@ -5,12 +5,13 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
 from shelfcast.config import BoosterSettings
-from shelfcast.models import boosting
+from shelfcast.models import boosting, histograms
 from shelfcast.models.boosting import fit_model
 from tests.support import rows
 
@@ -72,3 +73,30 @@ def test_more_rows_get_more_tasks_and_the_same_sampled_model(sales, monkeypatch)
     many = fit_model(sales, FEATURES, settings, "units")
     assert [examples.rdd.getNumPartitions() for examples in dealt] == [2, 6]
     assert rows(few.predict(sales)) == rows(many.predict(sales))
+
+
+@pytest.mark.parametrize("sample", [None, (2654435761, 2**31)])
+@pytest.mark.parametrize("moves", [[], [(0, 0, 20, 1), (0, 4, 700, 2), (1, 2, 3, 3), (3, 3, 0, 4)]])
+def test_features_that_share_a_word_get_their_own_exact_sums(moves, sample):
+    random, widths, count = np.random.default_rng(1), [64, 64, 7, 2, 5000, 1, 13], 150_000
+    bins = [random.integers(width, size=count) for width in widths]
+    labels, hashes = random.integers(-50, 50, count).astype(float), random.integers(2**32, size=count)
+    edges = [np.arange(width - 1) + 0.5 for width in widths]
+    layout = histograms.lay_out(edges)
+    batches = pa.table([*bins, labels, hashes], names=list("abcdefghi")).to_batches(10_000)
+    packed = pa.Table.from_batches(histograms.pack(edges, layout, 1.0, True, batches)).to_pylist()
+    blocks = list(histograms.unpack(layout, True, (row.values() for row in packed)))
+    assert {len(words) for words, *_ in blocks} == {3}
+
+    slots, wanted = np.zeros(count, int), [4, 0, 2] if moves else [0]
+    for slot, feature, cut, later in moves:
+        slots[(slots == slot) & (bins[feature] > cut)] = later
+    counted = hashes.astype(np.uint32) * np.uint32(sample[0]) < sample[1] if sample else True
+    (sums,) = histograms.sum_by_bin(layout, moves, wanted, sample, blocks)
+    for slot, of_slot in zip(wanted, sums, strict=True):
+        inside = (slots == slot) & counted
+        for column, found in zip(bins, of_slot, strict=True):
+            np.testing.assert_array_equal(found.real, np.bincount(column, labels * inside, len(found)))
+            np.testing.assert_array_equal(found.imag, np.bincount(column, inside, len(found)))
+    after = histograms.subtract(layout, moves, np.arange(1.0, 6.0), blocks)
+    np.testing.assert_array_equal(np.concatenate([residuals for _, residuals, _ in after]), labels - slots - 1)
