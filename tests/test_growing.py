@@ -1,5 +1,7 @@
 """Trees grown on packed rows are Spark ML's trees, at a fraction of the room."""
 
+import inspect
+import socket
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -100,3 +102,15 @@ def test_features_that_share_a_word_get_their_own_exact_sums(moves, sample):
             np.testing.assert_array_equal(found.imag, np.bincount(column, inside, len(found)))
     after = histograms.subtract(layout, moves, np.arange(1.0, 6.0), blocks)
     np.testing.assert_array_equal(np.concatenate([residuals for _, residuals, _ in after]), labels - slots - 1)
+
+
+def test_a_worker_sends_its_sums_without_delay(spark):
+    sum_by_bin = histograms.sum_by_bin
+
+    def sends_at_once(nothing):
+        connection = next(call.frame.f_locals["sock"] for call in inspect.stack(0) if call.function == "worker")
+        connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, 0)
+        list(sum_by_bin([(0, 0, 1)], [], [0], None, nothing))
+        yield bool(connection.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY))
+
+    assert spark.sparkContext.parallelize([], 1).mapPartitions(sends_at_once).collect() == [True]
