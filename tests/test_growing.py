@@ -114,3 +114,10 @@ def test_a_worker_sends_its_sums_without_delay(spark):
         yield bool(connection.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY))
 
     assert spark.sparkContext.parallelize([], 1).mapPartitions(sends_at_once).collect() == [True]
+
+
+def test_a_level_takes_no_second_wave_for_a_few_tasks(spark, sales, monkeypatch):
+    cores, tasks, reduce = spark.sparkContext.defaultParallelism, set(), RDD.reduce
+    monkeypatch.setattr(RDD, "reduce", lambda parts, add: tasks.add(parts.getNumPartitions()) or reduce(parts, add))
+    fit_model(sales, FEATURES, replace(SETTINGS, tasks=cores + 1), "units")
+    assert tasks == {cores}
