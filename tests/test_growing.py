@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.sql import functions as F
 
 from shelfcast.config import BoosterSettings
@@ -121,3 +121,16 @@ def test_a_level_takes_no_second_wave_for_a_few_tasks(spark, sales, monkeypatch)
     monkeypatch.setattr(RDD, "reduce", lambda parts, add: tasks.add(parts.getNumPartitions()) or reduce(parts, add))
     fit_model(sales, FEATURES, replace(SETTINGS, tasks=cores + 1), "units")
     assert tasks == {cores}
+
+
+def test_the_code_of_the_tasks_is_not_pickled_again_for_each_level(sales, monkeypatch):
+    pickled, reduce = [], cloudpickle.Pickler.reducer_override
+
+    def recording(pickler, value):
+        pickled.append(value)
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", recording)
+    fit_model(sales, FEATURES, SETTINGS, "units")
+    assert any(value is histograms.unpack for value in pickled)
+    assert sum(value is histograms.sum_by_bin for value in pickled) <= 1
