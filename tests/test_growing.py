@@ -134,3 +134,14 @@ def test_the_code_of_the_tasks_is_not_pickled_again_for_each_level(sales, monkey
     fit_model(sales, FEATURES, SETTINGS, "units")
     assert any(value is histograms.unpack for value in pickled)
     assert sum(value is histograms.sum_by_bin for value in pickled) <= 1
+
+
+def test_a_level_of_hundreds_of_nodes_is_sorted_into_them_at_once():
+    bins = np.random.default_rng(2).permutation(np.arange(1200, dtype=np.uint16) % 600)
+    layout, moves = [(0, 0, 10)], [(0, 0, slot - 1, slot) for slot in range(599, 0, -1)]
+    wanted = list(range(599, 0, -2))
+    marks = {slot: mark for mark, slot in enumerate(wanted, 1)}
+    marked = histograms._mark(layout, bins[None], moves, marks, np.ones(len(bins), bool))
+    assert marked.tolist() == [marks.get(slot, 0) for slot in bins.tolist()]
+    (sums,) = histograms.sum_by_bin(layout, moves, wanted, None, [(bins[None], bins.astype(float), bins[:0])] * 2)
+    np.testing.assert_array_equal(sums[:, 0], np.diag(4 * np.arange(1024) + 4j)[wanted])
