@@ -6,17 +6,17 @@ change is credited to the feature that the node splits on (Saabas 2014). The cha
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.boosting import DemandModel, model_inputs
+from shelfcast.models.ensemble import node_table
 from shelfcast.operators.lookup import unused_name
-from shelfcast.sources.scratch import scratch_folder, scratch_scope
 
 
 def with_effects(rows: DataFrame, model: DemandModel) -> DataFrame:
     """Add ``base_units``, the mean prediction on the rows that the trees saw, and each ``<feature>_effect``."""
-    nodes = _nodes(rows.sparkSession, model)
+    nodes = node_table(rows.sparkSession, model.trees)
     tree, feature, cut = nodes["tree"], nodes["feature"], nodes["cut"]
     roots = np.flatnonzero(nodes["id"] == 0)
     left, right = (nodes[side] + roots[tree] for side in ("leftChild", "rightChild"))
@@ -39,15 +39,3 @@ def with_effects(rows: DataFrame, model: DemandModel) -> DataFrame:
     columns = {f"{name}_effect": F.col(listed)[index] for index, name in enumerate(model.features)}
     explained = rows.withColumn(listed, follow_paths(model_inputs(model.features)))
     return explained.withColumns({"base_units": F.lit(float(value[roots].sum())), **columns}).drop(listed)
-
-
-@scratch_scope()
-def _nodes(spark: SparkSession, model: DemandModel) -> dict[str, np.ndarray]:
-    """All nodes, tree by tree. Spark ML shows the values of inner nodes only in the table that it saves."""
-    folder = scratch_folder(spark)
-    model.trees.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
-    split = {"feature": F.col("split.featureIndex"), "cut": F.get("split.leftCategoriesOrThreshold", 0)}
-    table = nodes.withColumns(split).select("tree", "id", "prediction", "leftChild", "rightChild", *split).toArrow()
-    table = table.sort_by([("tree", "ascending"), ("id", "ascending")])
-    return {name: table[name].to_numpy() for name in table.column_names}

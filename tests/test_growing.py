@@ -145,3 +145,13 @@ def test_a_level_of_hundreds_of_nodes_is_sorted_into_them_at_once():
     assert marked.tolist() == [marks.get(slot, 0) for slot in bins.tolist()]
     (sums,) = histograms.sum_by_bin(layout, moves, wanted, None, [(bins[None], bins.astype(float), bins[:0])] * 2)
     np.testing.assert_array_equal(sums[:, 0], np.diag(4 * np.arange(1024) + 4j)[wanted])
+
+
+@pytest.mark.parametrize("depth", [0, 9])
+def test_the_error_curve_is_spark_mls_without_its_pass_row_by_row(sales, monkeypatch, depth):
+    model = fit_model(sales.where("id < 300"), FEATURES, replace(SETTINGS, max_depth=depth), "units")
+    expected = model.trees.evaluateEachIteration(boosting._examples(sales, FEATURES, "units"), "squared")
+    monkeypatch.delattr(type(model.trees), "evaluateEachIteration")
+    curve = sorted(model.error_curve(sales, "units").collect())
+    np.testing.assert_allclose(curve, [(count, 30_000, mse**0.5) for count, mse in enumerate(expected, 1)], 1e-12)
+    assert rows(model.error_curve(sales.where("id < 0"), "units"), "test_rows", "rmse") == [(0, None)] * 3
