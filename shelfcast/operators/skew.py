@@ -143,7 +143,10 @@ def _is_among(hot: HotSeries) -> Column:
 
 
 def _over_whole_series(rows: DataFrame, order: Order, columns: WindowColumns, distinct: bool) -> DataFrame:
-    rows = rows.repartition(*SERIES)
+    tasks = tasks_for(rows)
+    # Spark merges small shuffle partitions but never splits those of a window, however large the table grows.
+    is_large = tasks > shuffle_partitions(rows.sparkSession)
+    rows = rows.repartition(tasks, *SERIES) if is_large else rows.repartition(*SERIES)
     if distinct:
         rows = rows.distinct()
     # A sort compares whole rows wherever its first key ties. Stores are few, so the series' hash goes first.

@@ -7,6 +7,7 @@ import pytest
 from shelfcast.concurrency import TASK_BYTES_SETTING, stored_bytes
 from shelfcast.operators import promotions
 from shelfcast.operators.cleaning import essential_rows
+from shelfcast.operators.features import build_features
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.queries import features, forecasts, quality
 from shelfcast.sources.tables import read_table
@@ -63,3 +64,9 @@ def test_gaps_are_found_in_tasks_of_a_bounded_size(spark, large_dir):
     gaps = quality.missing_day_runs(spark, large_dir)
     assert_dealt_by_size(gaps)
     assert_same_rows(gaps, run_sql(quality.MISSING_DAY_RUNS_SQL, large_dir))
+
+
+def test_features_are_built_in_tasks_of_a_bounded_size(spark, large_dir):
+    table = build_features(read_table(spark, large_dir, "daily_facts"))
+    assert_dealt_by_size(table)
+    assert_same_rows(table, run_sql(features.BUILD_FEATURE_TABLE_SQL, large_dir))
