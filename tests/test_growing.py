@@ -155,3 +155,17 @@ def test_the_error_curve_is_spark_mls_without_its_pass_row_by_row(sales, monkeyp
     curve = sorted(model.error_curve(sales, "units").collect())
     np.testing.assert_allclose(curve, [(count, 30_000, mse**0.5) for count, mse in enumerate(expected, 1)], 1e-12)
     assert rows(model.error_curve(sales.where("id < 0"), "units"), "test_rows", "rmse") == [(0, None)] * 3
+
+
+def test_nodes_that_split_alike_compare_the_rows_once():
+    compared = []
+
+    class Counting(np.ndarray):
+        def __gt__(self, cut):
+            compared.append(cut)
+            return np.asarray(self) > cut
+
+    words = np.arange(13, dtype=np.uint8)[None].view(Counting)
+    layout, moves = [(0, 0, 2), (0, 2, 2)], [(0, 0, 1, 1), (0, 1, 0, 2), (1, 1, 0, 3)]
+    marked = histograms._mark(layout, words, moves, {1: 1, 2: 2, 3: 3}, np.arange(13) != 7)
+    assert (marked.tolist(), compared) == ([0, 0, 1, 1, 2, 2, 3, 0, 2, 2, 3, 3, 2], [1, 0])

@@ -1,13 +1,15 @@
 """A model version goes live only if it beats the older model, and never at the cost of an earlier one."""
 
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.config import Release
+from shelfcast.models.boosting import DemandModel
 from shelfcast.operators.accuracy import compare_models
-from shelfcast.plans import release
+from shelfcast.plans import release, training
 from shelfcast.queries.models import release_model
 from shelfcast.schema import PREDICTION
 from shelfcast.sources.tables import read_table
@@ -58,3 +60,23 @@ def test_the_query_reports_every_level(spark, sample_dir):
     comparison = release_model(spark, sample_dir, SMALL_CONFIG)
     assert len(set(rows(comparison.groupBy("level").sum("n").drop("level")))) == 1
     assert all(mae <= rmse + 1e-9 for mae, rmse in rows(comparison, "new_mae", "new_rmse"))
+
+
+def test_saving_scoring_and_reporting_do_not_wait_for_each_other(spark, seasonal_dir, tmp_path, monkeypatch):
+    def meet(barrier, owner, name):
+        step = getattr(owner, name)
+
+        def start_together(*arguments):
+            barrier.wait(timeout=30)
+            return step(*arguments)
+
+        monkeypatch.setattr(owner, name, start_together)
+
+    after_fit, after_scoring = Barrier(2), Barrier(2)
+    meet(after_fit, DemandModel, "save")
+    meet(after_fit, DemandModel, "pairs")
+    meet(after_scoring, DemandModel, "error_curve")
+    meet(after_scoring, training, "write_json")
+    history = read_table(spark, seasonal_dir, "daily_facts")
+    release.release_version(history, history.withColumn(PREDICTION, F.lit(-500.0)), str(tmp_path), SMALL_CONFIG)
+    assert release.live_version(spark, str(tmp_path), SMALL_CONFIG.release.name) == "1.0.0"
