@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.concurrency import shuffle_partitions
-from shelfcast.operators.lookup import join_lookup
+from shelfcast.operators.lookup import fits_broadcast, join_lookup
 from shelfcast.sources import filesystem
 from shelfcast.sources.scratch import materialize, scratch_scope
 
@@ -43,21 +43,21 @@ def land_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None
             (F.max(line_no) - F.col("piece") - 1 > F.count_if(line_no > 1)).alias("skips_lines")
         )
     )
+    names = materialize(pieces.select(_label().alias("file"), "file_name").distinct())
     first_lines = lines.where(line_no == 1).select("file_name", "line_text")
     headers = pieces.join(first_lines, "file_name", "left").select(
         "file_name", "piece", F.lit(1).alias("line_no"), F.coalesce("line_text", F.lit("")).alias("line_text")
     )
     body = lines.where(line_no > 1).select(*headers.columns)
     (
-        headers.unionByName(body)
-        .withColumn("file", _label())
+        _with_labels(headers.unionByName(body), names)
         .repartition(shuffle_partitions(lines.sparkSession), "piece", "file")
         .sortWithinPartitions("piece", "file", "line_no")
         .select("piece", "file", _single_line("line_text"))
         .write.partitionBy("piece", "file")
         .save(folder, format="text", mode="overwrite", partitionOverwriteMode="static", lineSep="\r\n")
     )
-    pieces.select(_label().alias("file"), "file_name").distinct().write.parquet(f"{folder}/{_NAMES}")
+    names.write.parquet(f"{folder}/{_NAMES}")
     _store_skips(body, pieces.where("skips_lines"), folder)
 
 
@@ -147,6 +147,11 @@ def _label() -> Column:
     return F.concat_ws("-", plain, F.left(F.sha2("file_name", 256), F.lit(32)))
 
 
+def _with_labels(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Looking a label up is far cheaper than a digest for every line, unless it takes a shuffle."""
+    return join_lookup(lines, names, ["file_name"]) if fits_broadcast(names) else lines.withColumn("file", _label())
+
+
 def _with_file_and_piece(blocks: DataFrame, folder: str) -> DataFrame:
     """A landed piece belongs to its upload; any other file is named by its path below the folder."""
     spark = blocks.sparkSession

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.csv import BYTE_ORDER_MARK
 from shelfcast.operators.uploads import check_lines
 from shelfcast.plans.ingest import NothingLoadedError, ingest_uploads, load_raw_folder
-from shelfcast.sources import tables
+from shelfcast.sources import csv_files, tables
 from shelfcast.sources.csv_files import land_files, read_lines
 from shelfcast.sources.scratch import materialize, scratch_scope, shared_folder, stores_only_result
 from tests.support import HEADER, assert_same_rows, csv_line, numbered, rows, upload_lines
@@ -194,3 +194,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_label_is_worked_out_per_upload_and_not_per_line(spark, tmp_path, monkeypatch):
+    labelled, label = spark.sparkContext.accumulator(0), csv_files._label
+    counting = F.udf(lambda text: labelled.add(1) or text, "string", useArrow=False)
+    monkeypatch.setattr(csv_files, "_label", lambda: counting(label()))
+    columns = "concat(id % 2, '.csv') AS file_name", "id div 2 + 1 AS line_no", "string(id) AS line_text"
+    lines = spark.range(200).selectExpr(*columns)
+    csv_files.land_files(lines, f"{tmp_path}/raw")
+    assert labelled.value == 2
+    assert rows(csv_files.read_lines(spark, f"{tmp_path}/raw")) == rows(lines)
