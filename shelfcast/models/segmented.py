@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import run_together
+from shelfcast.concurrency import run_together, tasks_for
 from shelfcast.config import COMPACT_TRAINING, TrainingConfig
 from shelfcast.models.boosting import DemandModel, fit_model
 from shelfcast.operators.series import SEGMENTS, UNRATED
@@ -34,7 +34,8 @@ class SegmentedModel:
 
 def with_segments(rows: DataFrame, segments: DataFrame, hot: HotSeries | None = None) -> DataFrame:
     """Add each row's ``segment``; series that ``segments`` does not know are unrated."""
-    return salted_join(rows, segments.select(*SERIES, "segment"), SERIES, "left", hot).fillna({"segment": UNRATED})
+    joined = salted_join(rows, segments.select(*SERIES, "segment"), SERIES, "left", hot, min_tasks=tasks_for(rows))
+    return joined.fillna({"segment": UNRATED})
 
 
 def fit_segmented(train: DataFrame, to_score: DataFrame, config: TrainingConfig = COMPACT_TRAINING) -> SegmentedModel:

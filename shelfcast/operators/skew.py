@@ -96,23 +96,35 @@ def over_series(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotSeries | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotSeries | None = None,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Join rows of any skew to a ``lookup`` that has few rows per key; the keys include the series.
 
     Rows of a hot series are dealt to several tasks, each of which gets a copy of that series' lookup
     rows. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    The salt undoes any earlier dealing by series. ``min_tasks`` keeps a salted join from having fewer tasks than that.
     """
     if hot is None:
         hot = find_hot_series(rows)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    tasks_by_series = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    growth = max(min_tasks / shuffle_partitions(rows.sparkSession), 1)
+    spreads = [ceil(spread * growth) for spread in hot.values()]
+    tasks_by_series = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(spreads))
     tasks = F.when(_is_among(hot), tasks_by_series[_series_hash()]).otherwise(1)
     # The input partition spreads equal rows. Unlike a random salt, it is the same when a task is retried.
     salt = F.when(_is_among(hot), F.pmod(F.hash(F.spark_partition_id(), *rows.columns), tasks)).otherwise(0)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", salt)
+    if growth > 1:
+        salted = salted.repartition(min_tasks, *keys, "_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def match_all(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

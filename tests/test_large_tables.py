@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.concurrency import TASK_BYTES_SETTING, stored_bytes
+from shelfcast.models.segmented import with_segments
 from shelfcast.operators import promotions
 from shelfcast.operators.cleaning import essential_rows
 from shelfcast.operators.features import build_features
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.queries import features, forecasts, quality
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql
 
@@ -71,3 +74,15 @@ def test_features_are_built_in_tasks_of_a_bounded_size(spark, large_dir):
     # The facts just fill seven tasks, and the weather codes that are joined to them count as well.
     assert re.search(r"hashpartitioning\(store_id#\d+, product_id#\d+, 8\)", plan(table))
     assert_same_rows(table, run_sql(features.BUILD_FEATURE_TABLE_SQL, large_dir))
+
+
+def test_segments_are_joined_in_tasks_of_a_bounded_size(spark, large_dir):
+    segments = materialize(features.volatility_segments(spark, large_dir))
+    table = with_segments(build_features(read_table(spark, large_dir, "daily_facts")), segments)
+    table = materialize(table.withColumn("task", F.spark_partition_id()))
+    assert table.select("task").distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    expected = f"""
+        SELECT built.*, coalesce(segment, 'unrated') AS segment
+        FROM ({features.BUILD_FEATURE_TABLE_SQL}) built
+        LEFT JOIN ({features.VOLATILITY_SEGMENTS_SQL}) USING (store_id, product_id)"""
+    assert_same_rows(table.drop("task"), run_sql(expected, large_dir))
